@@ -1,0 +1,110 @@
+"""Strict JSON decoding with built-in expressions.
+
+``from_json`` alone is too forgiving for a topic that anyone can write to: it accepts single
+quotes and trailing garbage, and cannot tell a cut-off text from one ill-typed field. Here a text
+is either one valid JSON object or nothing, and an ill-typed field costs only that field. Sound
+texts are parsed once; only those that fail their declared types are looked at a second time.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from dockpulse.schemas import BOOLEAN, DOUBLE, STRING, VARIANT, record
+
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
+
+# The JSON type behind the first letters of each type name that ``schema_of_variant`` gives.
+_JSON_TYPES = {
+    "VOID": "null",
+    "BOOL": "boolean",
+    "BIGI": "number",
+    "DECI": "number",
+    "DOUB": "number",
+    "STRI": "string",
+    "ARRA": "array",
+    "OBJE": "object",
+}
+
+
+def parse_message(value: Column, schema: T.StructType) -> Column:
+    """Decode UTF-8 bytes into a flat struct, or null unless they hold one JSON object.
+
+    Integer fields take only JSON integers in their range, double fields any JSON number, and
+    string fields the JSON text of whatever is no string. Of a repeated field the last counts.
+    """
+    text = F.try_validate_utf8(value.cast("string"))
+    untyped = record(**{f.name: STRING if f.dataType == STRING else VARIANT for f in schema})
+
+    def field_by_field(message: Column) -> Column:
+        fields = [_typed(message[f.name], f, text).alias(f.name) for f in schema]
+        return F.when(message.isNotNull(), F.struct(*fields))
+
+    return F.coalesce(_parse(text, schema), _let(_parse(text, untyped), field_by_field))
+
+
+def parse_document(text: Column, schema: T.StructType) -> Column:
+    """Decode a nested JSON object, or null if it is none. Parts of another shape become null."""
+    reshaped = F.try_parse_json(_enclosed(text)).try_cast(_envelope(schema))
+    return F.coalesce(_parse(text, schema), _let(reshaped, _only_item))
+
+
+def json_type(value: Column) -> Column:
+    """The JSON type of a variant: null, boolean, number, string, array or object."""
+    names = F.create_map(*[F.lit(word) for pair in _JSON_TYPES.items() for word in pair])
+    return names[F.substring(F.schema_of_variant(value), 1, 4)]
+
+
+def as_number(value: Column) -> Column:
+    """A variant as a double if it is a JSON number, else null."""
+    return F.when(json_type(value) == "number", finite(value.try_cast("double")))
+
+
+def as_whole_number(value: Column, kind: str) -> Column:
+    """A number cut toward zero, or a string of digits, as the integer type ``kind``; else null."""
+    return F.when(F.to_json(value).rlike(r'\A(-?[0-9]|"[0-9]+"\z)'), value.try_cast(kind))
+
+
+def finite(number: Column) -> Column:
+    """The number, or null if it overflowed a double."""
+    return F.when(F.abs(number) < float("inf"), number)
+
+
+def _typed(value: Column, field: T.StructField, text: Column) -> Column:
+    if field.dataType == STRING:
+        return value
+    if field.dataType == DOUBLE:
+        # A variant drops the sign of -0.0, which notifications show.
+        signed_zero = F.from_json(text, T.StructType([field]))[field.name]
+        number = as_number(value)
+        return F.when(number == 0, signed_zero).otherwise(number)
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(field.dataType))
+
+
+def _parse(text: Column, schema: T.StructType) -> Column:
+    return _let(F.from_json(_enclosed(text), _envelope(schema), _OPTIONS), _only_item)
+
+
+def _enclosed(text: Column) -> Column:
+    """Wrap a text so that the parser has to get past its end, which exposes trailing garbage."""
+    return F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
+
+
+def _envelope(schema: T.StructType) -> T.StructType:
+    return record(items=T.ArrayType(schema), closed=BOOLEAN, fault=STRING)
+
+
+def _only_item(envelope: Column) -> Column:
+    sound = envelope["fault"].isNull() & envelope["closed"] & (F.size(envelope["items"]) == 1)
+    return F.when(sound, envelope["items"][0])
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
