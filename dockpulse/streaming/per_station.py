@@ -1,0 +1,76 @@
+"""Building blocks for jobs that keep a small state machine per station."""
+
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+COMBINED_ROWS = 1_000_000
+
+Step = Callable[[Iterable[pd.DataFrame], GroupState], Sequence[tuple]]
+
+
+def combine_in_task(
+    rows: DataFrame, keys: Sequence[str], folds: Mapping[str, str], order: str | None = None
+) -> DataFrame:
+    """Merge each task's rows with equal keys, without a shuffle and in bounded memory.
+
+    Spark allows no aggregation ahead of a custom state operator, so the busiest station would
+    send all its messages to one task. This stands in for the missing partial aggregation.
+
+    Args:
+        folds: The Arrow aggregate for each column, such as ``min``, ``sum`` or ``last``.
+        order: The column by which ``first`` and ``last`` go.
+    """
+    rows = rows.select(*keys, *folds)
+    names, aggregates = rows.columns, list(folds.items())
+
+    def fold(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(held)
+        groups = (table.sort_by(order) if order else table).group_by(keys, use_threads=False)
+        return groups.aggregate(aggregates).rename_columns(names).to_batches()
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += len(batch)
+            if size >= COMBINED_ROWS:
+                yield from fold(held)
+                held, size = [], 0
+        if held:
+            yield from fold(held)
+
+    return rows.mapInArrow(combine, rows.schema)
+
+
+def per_station(
+    rows: DataFrame,
+    step: Step,
+    output: T.StructType,
+    state: T.StructType,
+    timeout: str = GroupStateTimeout.NoTimeout,
+) -> DataFrame:
+    """Feed each station's new rows and its state to ``step``, and emit the tuples it returns.
+
+    The result has ``station_id`` and the ``output`` columns. On a timeout there are no rows.
+    """
+    schema = T.StructType([rows.schema["station_id"], *output])
+
+    def advance(key: tuple, batches: Iterable, memory: GroupState) -> Iterator[pd.DataFrame]:
+        emitted = step(() if memory.hasTimedOut else batches, memory)
+        if emitted:
+            # Objects keep 64-bit ids exact next to nulls, where pandas would make them floats.
+            yield pd.DataFrame([(*key, *row) for row in emitted], None, schema.names, object)
+
+    grouped = rows.groupBy("station_id")
+    return grouped.applyInPandasWithState(advance, schema, state, "append", timeout)
+
+
+def tuples(batches: Iterable[pd.DataFrame], *columns: str) -> Iterator[tuple]:
+    """The given columns of all rows as plain Python values, one batch in memory at a time."""
+    for batch in batches:
+        yield from zip(*[batch[column].tolist() for column in columns])
