@@ -32,17 +32,20 @@ def load_table(rows: DataFrame, table: ArchiveTable, rejects: str) -> None:
         RuntimeError: The stored and rejected rows do not add up to the input.
     """
     schemas.require_schema(rows.schema, table.schema, f"the input for {table.path}")
-    table.create().import_rows(rows.where(name_fits()))
     dated = rows.withColumn("event_date", utc_date("event_time"))
-    parquet.write_partitions(dated.where(~name_fits()), rejects, "event_date")
+
+    def tally(side: DataFrame) -> dict[tuple[datetime.date, bool], int]:
+        counts = side.groupBy("event_date", name_fits()).count().collect()
+        return {(day, fits): size for day, fits, size in counts}
+
+    given = tally(dated)
+    table.create().import_rows(rows.where(name_fits()))
+    if not all(fits for _, fits in given):
+        parquet.write_partitions(dated.where(~name_fits()), rejects, "event_date")
 
     stored = table.read().where(F.col("load") == IMPORT_LOAD)
-    rejected = parquet.read_folder(table.spark, rejects, dated.schema)
-    given, taken = (
-        dict(side.groupBy("event_date").count().collect())
-        for side in (dated, stack([stored, rejected]))
-    )
-    uneven = sorted(day.isoformat() for day in given if taken.get(day) != given[day])
+    taken = tally(stack([stored, parquet.read_folder(table.spark, rejects, dated.schema)]))
+    uneven = sorted({str(day) for (day, _), _ in given.items() - taken.items()})
     if uneven:
         raise RuntimeError(f"stored and rejected rows do not add up to the input on {uneven}")
 

@@ -41,7 +41,7 @@ def pair_with_weather(
 
 
 def batch_figures(rules: Rules = DEFAULT_RULES) -> list[Column]:
-    """The aggregates by which the monitor describes a batch of pairs."""
+    """The aggregates that describe a batch of pairs."""
     return [
         F.count("*").alias("row_count"),
         F.count_if(is_low(rules)).alias("alert_count"),

@@ -1,11 +1,11 @@
 """Posting alerts to Discord and Telegram, with a receipt for every attempt to deliver one."""
 
-import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from time import sleep
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -90,7 +90,7 @@ class HttpSender:
             except OSError as fault:
                 error = type(fault).__name__
             if attempt < self.max_attempts:
-                time.sleep(min(pause, self.longest_pause_seconds))
+                sleep(min(pause, self.longest_pause_seconds))
         return Receipt("failed", attempt, error)
 
     def _url(self, channel: str) -> str:

@@ -114,28 +114,27 @@ def write_batch(
     pairs: DataFrame, number: int, job: StreamJob, sinks: MonitorSinks, rules: Rules
 ) -> None:
     """Send one cached batch of pairs to all sinks and record its figures."""
-    figures = pairs.agg(
-        F.lit(number).cast("long").alias("batch_number"),
-        *batch_figures(rules),
-        F.count_if(~name_fits()).alias("rejected_count"),
-    ).first()
-    if not figures.row_count:
+    by_fit = pairs.groupBy(name_fits()).agg(F.struct(*batch_figures(rules))).collect()
+    if not by_fit:
         return
+    figures = {"batch_number": number, "row_count": 0, "alert_count": 0, "rejected_count": 0}
+    for fits, part in by_fit:
+        figures.update(part.asDict() if fits else {"rejected_count": part.row_count})
 
     load = job.load_name(number)
     accepted = pairs.where(name_fits())
     sinks.store(sinks.history, accepted, load)
-    if figures.alert_count:
+    if figures["alert_count"]:
         alerts = accepted.where(is_low(rules))
         sinks.store(sinks.alerts, alerts, load)
         sinks.alert_topic.publish(encode_alerts(alerts), load)
-    if figures.rejected_count:
+    if figures["rejected_count"]:
         parquet.append_once(pairs.where(~name_fits()), job.path(REJECTED_TABLE), load)
 
-    literals = [F.lit(figures[f.name]).cast(f.dataType).alias(f.name) for f in STATISTICS]
+    literals = [F.lit(figures.get(f.name)).cast(f.dataType).alias(f.name) for f in STATISTICS]
     one_row = job.spark.range(1, numPartitions=1).select(*literals)
     parquet.append_once(one_row, job.path(STATISTICS_TABLE), load)
-    log.info("batch done: %s", figures.asDict())
+    log.info("batch done: %s", figures)
 
 
 def _stored_pairs(table: ArchiveTable) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 import uuid
 from collections import defaultdict
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from dockpulse import schemas
+from dockpulse.sources import files
 
 # Midnight UTC at the start of Monday, 20 October 2025.
 T0 = 1_760_918_400
@@ -108,6 +110,7 @@ def values(result, *columns):
 
 def duckdb_records(sql, data_dir):
     with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
         for name in INPUT_SCHEMAS:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return pa.table(connection.sql(sql)).to_pylist()
@@ -131,6 +134,18 @@ def assert_same_rows(actual, expected):
             assert all(close), (key, a, b)
 
 
+def broken_notes(path_part):
+    """A context in which recording progress under a matching path fails, as in a crash."""
+    write_note = files.write_note
+
+    def unless_matching(spark, path, value):
+        if path_part in path:
+            raise OSError("disk full")
+        write_note(spark, path, value)
+
+    return mock.patch.object(files, "write_note", unless_matching)
+
+
 def physical_plan(result):
     """The plan that Spark ends up running for a DataFrame."""
     result.collect()
