@@ -182,12 +182,7 @@ def _deliver(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Create the archive's tables and import Parquet exports into them."""
-    for table, export in (
-        (ArchiveTable.history(spark, args.archive), args.history),
-        (ArchiveTable.alerts(spark, args.archive), args.alert_log),
-    ):
-        rejects = f"{args.archive}/rejected/{table.name}"
-        archiving.load_table(spark.read.parquet(export), table, rejects)
+    archiving.load_archive(spark, args.history, args.alert_log, args.archive)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:

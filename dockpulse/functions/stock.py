@@ -54,4 +54,5 @@ def is_full() -> Column:
 
 def name_fits() -> Column:
     """Whether ``name`` is null or short enough for the history and alert tables."""
-    return F.col("name").isNull() | (F.length("name") <= MAX_NAME_LENGTH)
+    few_bytes = F.coalesce(F.octet_length("name"), F.lit(0)) <= MAX_NAME_LENGTH
+    return few_bytes | (F.length("name") <= MAX_NAME_LENGTH)

@@ -9,9 +9,9 @@ BROADCAST_ROWS = 1_000_000
 SALTS = 64
 
 
-def salt(unique_column: str, salts: int) -> Column:
-    """A repeatable number below ``salts`` that spreads the rows of any key evenly."""
-    return F.pmod(F.xxhash64(unique_column), F.lit(salts)).cast("int")
+def salt(identity: Column | str, salts: int) -> Column:
+    """A repeatable number below ``salts`` over which different identities spread evenly."""
+    return F.pmod(F.xxhash64(identity), F.lit(salts)).cast("int")
 
 
 def every_salt(salts: int) -> Column:

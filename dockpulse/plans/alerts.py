@@ -7,13 +7,14 @@ from dockpulse import schemas
 from dockpulse.catalog import query
 from dockpulse.functions.clock import from_iso
 from dockpulse.functions.stock import is_low
-from dockpulse.functions.strict_json import finite
+from dockpulse.functions.variant import finite
 from dockpulse.operators.rows import having
+from dockpulse.operators.strict_json import with_body
 from dockpulse.plans import messages
 from dockpulse.plans.enrichment import PAIR_COLUMNS, pair_with_weather
 from dockpulse.rules import DEFAULT_RULES, Rules
 from dockpulse.sources import tables
-from dockpulse.sources.scratch import cached, scratch_folder
+from dockpulse.sources.scratch import scratch_folder
 from dockpulse.sources.topics import FolderTopic, Topic
 
 # What a notification shows for a field that its alert lacks.
@@ -42,8 +43,8 @@ def publish_alerts(
 ) -> None:
     """Publish an alert for each pair of a low reading and its weather; nothing if there is none."""
     topic.create(readings.sparkSession)
-    with cached(pair_with_weather(readings.where(is_low(rules)), weather, rules)) as pairs:
-        topic.publish(encode_alerts(pairs), load)
+    pairs = pair_with_weather(readings.where(is_low(rules)), weather, rules)
+    topic.publish(encode_alerts(pairs), load)
 
 
 def decode_alerts(alert_messages: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def decode_alerts(alert_messages: DataFrame) -> DataFrame:
         value = finite(value) if field.dataType == schemas.DOUBLE else value
         fields[field.name] = F.coalesce(value, F.lit(DEFAULTS.get(field.name)))
     fields["event_time"] = from_iso(F.col("body.event_time"))
-    return messages.with_body(alert_messages, schemas.ALERT_MESSAGE).withColumns(fields)
+    return with_body(alert_messages, schemas.ALERT_MESSAGE).withColumns(fields)
 
 
 def readable_alerts(alert_messages: DataFrame) -> DataFrame:

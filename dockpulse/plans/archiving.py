@@ -1,9 +1,10 @@
 """Filling, repairing and bounding the stored history."""
 
 import datetime
-from itertools import count
+import uuid
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse import schemas
@@ -14,6 +15,7 @@ from dockpulse.operators.rows import stack
 from dockpulse.plans import messages
 from dockpulse.plans.enrichment import pair_with_weather
 from dockpulse.rules import DEFAULT_RULES, Rules
+from dockpulse.session import run_together
 from dockpulse.sources import parquet, tables
 from dockpulse.sources.archive import IMPORT_LOAD, ArchiveTable
 from dockpulse.sources.scratch import cached, scratch_folder
@@ -33,21 +35,59 @@ def load_table(rows: DataFrame, table: ArchiveTable, rejects: str) -> None:
     """
     schemas.require_schema(rows.schema, table.schema, f"the input for {table.path}")
     dated = rows.withColumn("event_date", utc_date("event_time"))
+    day, seen = F.col("event_date"), Observation()
+    observed = dated.withColumn("fits", name_fits()).observe(
+        seen,
+        F.count("*").alias("rows"),
+        F.collect_set(F.when(F.col("fits"), day)).alias("stored_days"),
+        F.collect_set(F.when(~F.col("fits"), day)).alias("rejected_days"),
+    )
+    table.create().import_rows(observed.where("fits"))
+    given = seen.get
 
-    def tally(side: DataFrame) -> dict[tuple[datetime.date, bool], int]:
-        counts = side.groupBy("event_date", name_fits()).count().collect()
-        return {(day, fits): size for day, fits, size in counts}
-
-    given = tally(dated)
-    table.create().import_rows(rows.where(name_fits()))
-    if not all(fits for _, fits in given):
+    kept = table.read().where(day.isin(given["stored_days"]) & (F.col("load") == IMPORT_LOAD))
+    if given["rejected_days"]:
         parquet.write_partitions(dated.where(~name_fits()), rejects, "event_date")
+        rejected = parquet.read_folder(table.spark, rejects, dated.schema)
+        kept = stack([kept, rejected.where(day.isin(given["rejected_days"]))])
+    if (found := kept.count()) != given["rows"]:
+        raise RuntimeError(f"{found} rows are stored or rejected, but {given['rows']} were read")
+
+
+def load_archive(
+    spark: SparkSession, history_export: str, alert_export: str, archive: str
+) -> list[ArchiveTable]:
+    """Create an archive's two tables if absent, import Parquet exports, and return the tables."""
+    targets = [ArchiveTable.history(spark, archive), ArchiveTable.alerts(spark, archive)]
+    loads = [
+        partial(load_table, spark.read.parquet(export), table, f"{archive}/rejected/{table.name}")
+        for export, table in zip((history_export, alert_export), targets)
+    ]
+    run_together(spark, loads)
+    return targets
 
-    stored = table.read().where(F.col("load") == IMPORT_LOAD)
-    taken = tally(stack([stored, parquet.read_folder(table.spark, rejects, dated.schema)]))
-    uneven = sorted({str(day) for (day, _), _ in given.items() - taken.items()})
-    if uneven:
-        raise RuntimeError(f"stored and rejected rows do not add up to the input on {uneven}")
+
+def daily_contents(table: ArchiveTable) -> DataFrame:
+    """Per date, a table's rows and stations and the range of its ids and times."""
+    stations = (
+        table.read()
+        .groupBy("event_date", "station_id")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("id").alias("min_id"),
+            F.max("id").alias("max_id"),
+            F.min("event_time").alias("first_event"),
+            F.max("event_time").alias("last_event"),
+        )
+    )
+    return stations.groupBy(F.lit(table.name).alias("table_name"), "event_date").agg(
+        F.sum("row_count").alias("row_count"),
+        F.count("station_id").alias("stations"),
+        F.min("min_id").alias("min_id"),
+        F.max("max_id").alias("max_id"),
+        F.min("first_event").alias("first_event"),
+        F.max("last_event").alias("last_event"),
+    )
 
 
 def backfill(
@@ -56,22 +96,26 @@ def backfill(
     history: ArchiveTable,
     rejects: str,
     rules: Rules = DEFAULT_RULES,
-) -> None:
-    """Add the pairs of retained readings whose station and time the history lacks.
+) -> int:
+    """Add the pairs of retained readings whose station and time the history lacks; count them.
 
-    Only the dates on which the topic has weather are read from the history. An interrupted run
-    leaves an unfinished load; the next run ignores its rows and writes the load again.
+    Only the dates on which the topic has weather are read from the history. Each date's new rows
+    appear all at once, so a run after an interruption adds exactly the dates that are missing.
     """
     spark = history.spark
-    load = next(f"backfill-{n}" for n in count(1) if not history.has_load(f"backfill-{n}"))
-    weather_readings = messages.weather_readings(weather.read(spark), rules)
-    first_day = history.create().first_day()
-    if first_day:
-        weather_readings = weather_readings.where(utc_date("weather_time") >= first_day)
-    days = [row[0] for row in weather_readings.select(utc_date("weather_time")).distinct().collect()]
+    conditions = messages.weather_readings(weather.read(spark), rules)
+    if first_day := history.create().first_day():
+        conditions = conditions.where(utc_date("weather_time") >= first_day)
+    days, first_bucket = conditions.agg(
+        F.collect_set(utc_date("weather_time")), F.min("bucket")
+    ).first()
+    if not days:
+        return 0
+
+    since = F.timestamp_seconds(F.lit(first_bucket * rules.bucket_seconds))
     archived = (
         history.read()
-        .where(F.col("event_date").isin(days) & (F.col("load") != load))
+        .where(F.col("event_date").isin(days) & (F.col("event_time") >= since))
         .select(F.col("station_id").alias("known_id"), F.col("event_time").alias("known_time"))
         .distinct()
     )
@@ -79,11 +123,12 @@ def backfill(
         F.col("station_id").eqNullSafe(F.col("known_id")),
         F.col("event_time") == F.col("known_time"),
     ]
-    missing = messages.station_readings(stations.read(spark), rules).join(archived, is_known, "anti")
-    with cached(pair_with_weather(missing, weather_readings, rules)) as pairs:
+    readings = messages.station_readings(stations.read(spark), rules).drop("key", "value", "body")
+    with cached(readings.join(archived, is_known, "anti")) as missing:
+        pairs = pair_with_weather(missing, conditions, rules)
         too_long = pairs.where(~name_fits()).withColumn("event_date", utc_date("event_time"))
         parquet.write_partitions(too_long, rejects, "event_date")
-        history.append(pairs.where(name_fits()), load)
+        return history.append(pairs.where(name_fits()), f"backfill-{uuid.uuid4().hex[:12]}")
 
 
 def hourly_summary(history: DataFrame) -> DataFrame:
@@ -135,23 +180,9 @@ def _copy_of_history(spark: SparkSession, data_dir: str, archive: str) -> Archiv
 @query
 def load_archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each day holds after loading the history and the alerts into tables laid out by day."""
-    archive = scratch_folder(spark, "archive")
-    targets = {
-        "station_status": ArchiveTable.history(spark, archive),
-        "alert_log": ArchiveTable.alerts(spark, archive),
-    }
-    for name, table in targets.items():
-        export = spark.read.parquet(tables.path(data_dir, name))
-        load_table(export, table, f"{archive}/rejected/{name}")
-    stored = stack([t.read().withColumn("table_name", F.lit(name)) for name, t in targets.items()])
-    return stored.groupBy("table_name", "event_date").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("station_id").alias("stations"),
-        F.min("id").alias("min_id"),
-        F.max("id").alias("max_id"),
-        F.min("event_time").alias("first_event"),
-        F.max("event_time").alias("last_event"),
-    )
+    exports = tables.path(data_dir, "station_status"), tables.path(data_dir, "alert_log")
+    loaded = load_archive(spark, *exports, scratch_folder(spark, "archive"))
+    return stack([daily_contents(table) for table in loaded])
 
 
 @query

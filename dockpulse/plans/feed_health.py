@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockpulse.catalog import query
-from dockpulse.functions.strict_json import json_type
+from dockpulse.functions.variant import json_type
 from dockpulse.operators.rows import having
 from dockpulse.operators.timeline import with_adjacent
 from dockpulse.plans.polls import each_place, open_station_polls, place_readings, request_failed

@@ -2,25 +2,20 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dockpulse import schemas
 from dockpulse.catalog import query
 from dockpulse.functions import stock
 from dockpulse.functions.clock import bucket, from_epoch, seconds_between
-from dockpulse.functions.strict_json import finite, parse_message
-from dockpulse.operators.rows import having, with_costly_column
+from dockpulse.functions.variant import finite
+from dockpulse.operators.rows import having
+from dockpulse.operators.strict_json import with_body
 from dockpulse.rules import DEFAULT_RULES, Rules
 from dockpulse.sources import tables
 
 STATION_FIELDS = ("station_id", "name", *stock.COUNTS)
 
 
-def with_body(messages: DataFrame, schema: T.StructType) -> DataFrame:
-    """Add ``body``: the decoded ``value``, null unless that is a JSON object."""
-    return with_costly_column(messages, "body", parse_message(F.col("value"), schema))
-
-
 def decode_stations(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add to every station message its fields, ``event_time``, ``bucket`` and occupancy."""
     fields = {name: F.col("body")[name] for name in STATION_FIELDS}

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockpulse.functions.strict_json import as_number, as_whole_number, parse_document
-from dockpulse.operators.rows import having, with_costly_column
+from dockpulse.functions.variant import as_number, as_whole_number
+from dockpulse.operators.rows import having
+from dockpulse.operators.strict_json import with_document
 from dockpulse.schemas import STRING, VARIANT, record
 
 # Feeds send numbers in many spellings, so those fields keep their JSON type until they are read.
@@ -75,8 +76,7 @@ def request_failed() -> Column:
 
 
 def _with_response(polls: DataFrame, schema: T.StructType) -> DataFrame:
-    response = F.when(~request_failed(), parse_document(F.col("body"), schema))
-    return with_costly_column(polls, "response", response)
+    return with_document(polls, "response", F.when(~request_failed(), F.col("body")), schema)
 
 
 def _reason(needed: Column, if_missing: str) -> Column:

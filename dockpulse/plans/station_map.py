@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dockpulse.catalog import query
 from dockpulse.functions import sphere, stock
 from dockpulse.functions.clock import HOUR, bucket
-from dockpulse.functions.strict_json import as_number
+from dockpulse.functions.variant import as_number
 from dockpulse.operators.components import with_component
 from dockpulse.operators.proximity import nearest, pairs_within
 from dockpulse.operators.rows import having, latest, stack

@@ -31,5 +31,10 @@ class Rules:
         if self.reach_seconds < 0 or self.lateness_seconds < 0:
             raise ValueError("reach_seconds and lateness_seconds must not be negative")
 
+    @property
+    def reach_covers_bucket(self) -> bool:
+        """Whether every reading of a bucket pairs with all of that bucket's weather."""
+        return self.reach_seconds >= self.bucket_seconds - 1
+
 
 DEFAULT_RULES = Rules()

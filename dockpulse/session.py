@@ -1,5 +1,9 @@
-"""A Spark session for the command line, the tests and notebooks."""
+"""Creating a Spark session and sharing out its cores."""
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -34,3 +38,14 @@ def task_count(spark: SparkSession) -> int:
     """Tasks for a stage that Spark cannot resize: the session's own choice, else one per core."""
     chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
     return int(chosen) if chosen else spark.sparkContext.defaultParallelism
+
+
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
+    """The results of independent Spark actions, run side by side so that no core waits.
+
+    The first failure is raised once all have ended. Cancelling the caller's jobs cancels these.
+    """
+    as_part_of_caller = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(as_part_of_caller(action)) for action in actions]
+    return [action.result() for action in running]

@@ -3,7 +3,7 @@
 import datetime
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,8 +20,8 @@ class ArchiveTable:
     """Plain Parquet in folders ``event_date=<UTC date>/load=<name>``.
 
     The date lets a day be read or replaced alone. The load names the write that brought the rows,
-    so repeating an interrupted write replaces its own files and nobody else's. One job writes to
-    a table at a time.
+    so repeating an interrupted write adds only the folders that are missing. One job writes to a
+    table at a time.
 
     Attributes:
         stamp: The column that records when the table took a row.
@@ -71,29 +71,24 @@ class ArchiveTable:
         """The rows of one completed load, found without listing the other loads."""
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/event_date=*/load={load}")
 
-    def has_load(self, load: str) -> bool:
-        """Whether rows were appended completely under this name."""
-        return files.exists(self.spark, self._note(f"loads/{load}"))
-
-    def append(self, rows: DataFrame, load: str) -> None:
-        """Add cached rows once per ``load`` name, giving each an unused id and the time."""
-        if self.has_load(load):
-            return
-        numbered = self._ids().assign(rows, "id")
-        if numbered is not None:
-            self._write(self._dated(numbered.withColumn(self.stamp, F.current_timestamp())), load)
-            files.write_note(self.spark, self._note(f"loads/{load}"), "complete")
+    def append(self, rows: DataFrame, load: str) -> int:
+        """Add rows once per ``load`` name, each with an unused id and the time; count them."""
+        given = [name for name in self.schema.names if name not in ("id", self.stamp)]
+        stamped = rows.select(
+            F.lit(None).alias("id"), *given, F.current_timestamp().alias(self.stamp), _event_date()
+        )
+        return parquet.append_once(stamped, self.path, load, "event_date", self._ids())
 
     def import_rows(self, rows: DataFrame) -> None:
         """Store rows that bring their ids, replacing an earlier import of the same dates.
 
-        Files are sorted by station and time, so that filters on either skip most of them.
+        Nothing is shuffled: each task writes one file per date that it holds.
         """
-        greatest_id = rows.agg(F.max("id")).first()[0]
-        if greatest_id is not None:
-            self._ids().skip_past(greatest_id)
-            order = ["station_id", "event_time"]
-            self._write(parquet.clustered(self._dated(rows), "event_date", order), IMPORT_LOAD)
+        imported = Observation()
+        dated = rows.select(*self.schema.names, _event_date(), F.lit(IMPORT_LOAD).alias("load"))
+        observed = dated.observe(imported, F.max("id").alias("greatest_id"))
+        parquet.write_partitions(observed, self.path, "event_date", "load")
+        self._ids().skip_past(imported.get["greatest_id"])
 
     def first_day(self) -> datetime.date | None:
         """The date before which all rows have expired, if any have."""
@@ -104,15 +99,18 @@ class ArchiveTable:
         """Take all earlier dates out of the table in one step, without rewriting a file."""
         files.write_note(self.spark, self._note("first_day"), day.isoformat())
 
-    def _dated(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names, utc_date("event_time").alias("event_date"))
-
-    def _write(self, rows: DataFrame, load: str) -> None:
-        named = rows.withColumn("load", F.lit(load))
-        parquet.write_partitions(named, self.path, "event_date", "load")
+    def expired_folders(self) -> list[str]:
+        """The folders that no reader sees any more, for the storage's owner to reclaim."""
+        first_day = self.first_day()
+        days = [name for name in files.subfolders(self.spark, self.path) if "=" in name]
+        return [f"{self.path}/{d}" for d in days if first_day and d < f"event_date={first_day}"]
 
     def _ids(self) -> IdSequence:
-        return IdSequence(self.spark, self._note("next_id"))
+        return IdSequence(self.spark, self._note("next_id"), "id")
 
     def _note(self, name: str) -> str:
         return f"{self.path}/_table/{name}"
+
+
+def _event_date() -> Column:
+    return utc_date("event_time").alias("event_date")

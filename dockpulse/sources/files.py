@@ -1,7 +1,9 @@
-"""Small operations on whichever Hadoop file system a path names. Nothing here deletes."""
+"""Small operations on whichever Hadoop file system a path names."""
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,12 +15,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether a path lies on an ordinary or a network disk rather than in HDFS or a bucket."""
+    system, _ = _resolve(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything under a folder."""
     system, target = _resolve(spark, path)
     return system.getContentSummary(target).getLength()
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of the folders directly inside a folder."""
+    system, target = _resolve(spark, path)
+    entries = system.listStatus(target)
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they are there."""
     system, target = _resolve(spark, path)
@@ -26,13 +41,25 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, source: str, destination: str) -> None:
-    """Rename a folder to a name that is still free."""
+    """Rename a folder to a name that is still free, creating its parents."""
     system, origin = _resolve(spark, source)
     _, target = _resolve(spark, destination)
+    system.mkdirs(target.getParent())
     if system.exists(target) or not system.rename(origin, target):
         raise OSError(f"cannot move {source} to {destination}")
 
 
+@contextmanager
+def draft_folder(spark: SparkSession, table: str) -> Iterator[str]:
+    """A new folder that a table's readers do not see. What is left in it afterwards is removed."""
+    path = f"{table}/_drafts/{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        system, draft = _resolve(spark, path)
+        system.delete(draft, True)
+
+
 def read_note(spark: SparkSession, path: str, default: Any = None) -> Any:
     """The value of a small JSON file, or ``default`` if there is none."""
     system, target = _resolve(spark, path)
@@ -48,19 +75,20 @@ def read_note(spark: SparkSession, path: str, default: Any = None) -> Any:
 def write_note(spark: SparkSession, path: str, value: Any) -> None:
     """Set a small JSON file in one step: readers see the old value or the new, never a part."""
     system, target = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{path}.{uuid.uuid4().hex}")
+    draft = target.suffix(f".{uuid.uuid4().hex}")
     stream = system.create(draft)
     try:
         stream.write(json.dumps(value).encode())
     finally:
         stream.close()
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
-    context.rename(draft, target, options)
+    if system.exists(target) or not system.rename(draft, target):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+        context.rename(draft, target, options)
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,11 +34,15 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The state after the last load that was merged."""
+        progress = self._progress()
+        if progress["position"] is None:
+            return parquet.no_rows(self.spark, self.schema)
         stored = parquet.read_folder(self.spark, self.path, self.schema)
-        if self._progress()["copied"]:
+        if progress["copied"]:
             return stored
         pending = self._pending()
-        return stored.where(~self._touched_by(pending)).unionByName(pending)
+        replaced = F.col(self.partition).isin(self._partitions_of(pending))
+        return stored.where(~replaced).unionByName(pending)
 
     def merge(
         self,
@@ -48,16 +52,25 @@ class MergedTable:
     ) -> None:
         """Replace the touched partitions by ``combine(their rows, changes)``.
 
-        Positions rise from load to load; a load at or before the recorded one is skipped.
+        Args:
+            changes: Rows as the table would hold them if this were its only load.
+            position: Rises from load to load; a load at or before the recorded one is skipped.
         """
         self._complete_copy()
+        reached = self.position()
+        if reached is None:
+            parquet.write_partitions(self._arranged(changes), self.path, self.partition)
+            self._record(position, copied=True)
+            return
         with cached(changes):
-            touched = self._touched_by(changes)
-            reached = self.position()
-            if reached is not None and position <= reached:
+            # Even a skipped load is computed: a stateful stream saves its state only that way.
+            touched = self._partitions_of(changes)
+            if position <= reached or not touched:
                 return
-            merged = combine(self.read().where(touched), changes).select(*self.schema.names)
-            parquet.write_table(parquet.clustered(merged, self.partition), self._side, "pending")
+            stored = parquet.read_partitions(
+                self.spark, self.path, self.schema, self.partition, touched
+            )
+            parquet.write_table(self._arranged(combine(stored, changes)), self._side, "pending")
         self._record(position, copied=False)
         self._complete_copy()
 
@@ -71,9 +84,11 @@ class MergedTable:
     def _side(self) -> str:
         return f"{self.path}/_merge"
 
-    def _touched_by(self, rows: DataFrame) -> Column:
-        values = [row[0] for row in rows.select(self.partition).distinct().collect()]
-        return F.col(self.partition).isin(values)
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return parquet.clustered(rows.select(*self.schema.names), self.partition)
+
+    def _partitions_of(self, rows: DataFrame) -> list:
+        return [row[0] for row in rows.select(self.partition).distinct().collect()]
 
     def _pending(self) -> DataFrame:
         return parquet.read_folder(self.spark, f"{self._side}/pending", self.schema)

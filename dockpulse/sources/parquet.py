@@ -1,24 +1,50 @@
 """Parquet reads, and writes that are safe to repeat."""
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable
+from contextlib import nullcontext
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockpulse.sources import files
+from dockpulse.sources.sequence import IdSequence
+
+BATCH_BYTES_PER_CORE = 64 * 1024 * 1024
 
 _WORTH_SPREADING_BYTES = 64 * 1024
 _ENOUGH_BYTES_PER_CORE = 2 * 1024 * 1024
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty table with the given columns."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+
+
 def read_folder(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The given columns of a job's output; no rows if the job has written none yet."""
     if not files.exists(spark, path):
-        return spark.createDataFrame([], schema).limit(0)
+        return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def read_partitions(
+    spark: SparkSession, path: str, schema: T.StructType, partition: str, values: Iterable
+) -> DataFrame:
+    """Like :func:`read_folder` for some partitions, without listing the files of the others."""
+    folders = [f"{path}/{partition}={value}" for value in values]
+    present = [folder for folder in folders if files.exists(spark, folder)]
+    if not present:
+        return no_rows(spark, schema)
+    reader = spark.read.schema(schema).option("basePath", path)
+    return reader.parquet(*present).select(*schema.names)
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """How much stored input a streaming job takes on at a time while it catches up."""
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def spread_if_small(rows: DataFrame, path: str, unique_column: str) -> DataFrame:
     """Share the rows of an input with too few file splits among all cores.
 
@@ -39,9 +65,9 @@ def write_table(rows: DataFrame, output: str, name: str) -> DataFrame:
     return read_folder(rows.sparkSession, path, rows.schema)
 
 
-def clustered(rows: DataFrame, partition: str, order: Sequence[str] = ()) -> DataFrame:
-    """Arrange rows into few, evenly sized, sorted files per partition; large ones are split."""
-    return rows.hint("rebalance", partition).sortWithinPartitions(partition, *order)
+def clustered(rows: DataFrame, partition: str) -> DataFrame:
+    """Arrange rows into few, evenly sized files per partition; large partitions are split."""
+    return rows.hint("rebalance", partition)
 
 
 def write_partitions(rows: DataFrame, path: str, *partition: str) -> None:
@@ -50,25 +76,35 @@ def write_partitions(rows: DataFrame, path: str, *partition: str) -> None:
     writer.partitionBy(*partition).parquet(path)
 
 
-def has_load(spark: SparkSession, path: str, load: str) -> bool:
-    """Whether :func:`append_once` has completed under this name."""
-    return files.exists(spark, f"{path}/load={load}")
+def append_once(
+    rows: DataFrame,
+    path: str,
+    load: str,
+    partition: str | None = None,
+    ids: IdSequence | None = None,
+) -> int:
+    """Add rows to a table in folders ``load=<name>``, except where that folder is already there.
 
+    The files are written out of sight and each folder appears through one rename, so even a
+    stream that follows the table never sees half a folder, or one load twice. A load without rows
+    leaves no trace.
 
-def append_once(rows: DataFrame, path: str, load: str) -> None:
-    """Add rows to a folder under the name ``load``, unless that has been done before.
+    Args:
+        partition: A column that splits the table; each of its values gets a folder of the load.
+        ids: Numbers the rows. The numbers are used up before any row becomes visible.
 
-    The files are written out of sight and appear through one rename, so even a stream that
-    follows the folder never sees half a load, or one load twice.
+    Returns:
+        The number of rows in the load.
     """
-    spark = rows.sparkSession
-    if not has_load(spark, path, load):
-        draft = f"{path}/_drafts/{uuid.uuid4().hex}"
-        rows.write.parquet(draft)
-        files.move(spark, draft, f"{path}/load={load}")
-
-
-def append_if_any(rows: DataFrame, path: str, load: str) -> None:
-    """Like :func:`append_once` for cached rows, but leave no trace of an empty load."""
-    if not rows.isEmpty():
-        append_once(rows, path, load)
+    spark, written = rows.sparkSession, Observation()
+    with files.draft_folder(spark, path) as draft:
+        with ids.numbering(rows) if ids else nullcontext(rows) as numbered:
+            counted = numbered.observe(written, F.count("*").alias("rows"))
+            counted.write.parquet(draft, partitionBy=partition)
+        size = written.get["rows"]
+        parts = [f"/{name}" for name in files.subfolders(spark, draft)] if partition else [""]
+        for part in parts:
+            target = f"{path}{part}/load={load}"
+            if size and not files.exists(spark, target):
+                files.move(spark, draft + part, target)
+    return size

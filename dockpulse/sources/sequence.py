@@ -1,50 +1,49 @@
-"""Unique row numbers for stored rows, handed out without a shuffle or a single-task window."""
+"""Unique row numbers for stored rows, handed out without a shuffle or a counting pass."""
 
-import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.sources import files
 
-# ``monotonically_increasing_id`` counts a partition's rows in its lower 33 bits.
-_ROW_IN_PARTITION_MASK = 2**33 - 1
+_MAX_TASKS = 2**20
+# ``monotonically_increasing_id`` counts a task's rows in its lower 33 bits.
+_ROW_IN_TASK_MASK = 2**33 - 1
 
 
 @dataclass(frozen=True)
 class IdSequence:
-    """A counter kept in a file. Like a database sequence it leaves a gap after a failed write."""
+    """A counter kept in a file. Its numbers rise from write to write, with gaps.
+
+    Attributes:
+        column: The name under which rows get their number.
+    """
 
     spark: SparkSession
     path: str
+    column: str
 
-    def skip_past(self, used: int) -> None:
+    def skip_past(self, used: int | None) -> None:
         """Never hand out ``used`` or anything below it."""
-        if used >= self._next():
+        if used is not None and used >= self._next():
             files.write_note(self.spark, self.path, used + 1)
 
-    def assign(self, rows: DataFrame, column: str) -> DataFrame | None:
-        """Add a column of unused numbers; ``None`` if there are no rows.
+    @contextmanager
+    def numbering(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """The rows with unused numbers. The block must write them, once.
 
-        Each partition is counted and gets its own range, so ``rows`` must be cached or derived
-        from cached rows without a shuffle. A partition that outgrows its range fails the job.
+        The tasks' numbers interleave, so no task needs to know how many rows the others have.
         """
-        sizes = dict(rows.groupBy(F.spark_partition_id()).count().collect())
-        if not sizes:
-            return None
-        in_order = (sizes.get(partition, 0) for partition in range(max(sizes) + 1))
-        bounds = list(accumulate(in_order, initial=self._next()))
-        files.write_note(self.spark, self.path, bounds[-1])
-
-        starts = F.from_json(F.lit(json.dumps(bounds)), "array<bigint>")
-        partition = F.spark_partition_id()
-        position = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK)
-        in_range = F.when(F.col(column) < F.get(starts, partition + 1), F.col(column))
-        return rows.withColumn(column, position + F.get(starts, partition)).withColumn(
-            column, in_range.otherwise(F.raise_error("rows moved between partitions"))
-        )
+        task = F.spark_partition_id()
+        lane = F.when(task < _MAX_TASKS, task).otherwise(F.raise_error("too many tasks to number"))
+        row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
+        numbered = rows.withColumn(self.column, row_in_task * _MAX_TASKS + lane + self._next())
+        used = Observation()
+        yield numbered.observe(used, F.max(self.column).alias("greatest"))
+        self.skip_past(used.get["greatest"])
 
     def _next(self) -> int:
         return files.read_note(self.spark, self.path, default=1)

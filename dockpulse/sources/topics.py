@@ -21,7 +21,6 @@ class FolderTopic:
     """A topic in a Parquet file, or in a folder that gains files in arrival order."""
 
     path: str
-    options: Mapping[str, str] = field(default_factory=dict)
 
     def create(self, spark: SparkSession) -> None:
         """Create the topic if it is absent, so that consumers can start before any message."""
@@ -36,27 +35,29 @@ class FolderTopic:
         """Like :meth:`scan`, spread over the cores for decoding."""
         return parquet.spread_if_small(self.scan(spark, **extra_columns), self.path, "message_id")
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The messages as a stream."""
-        reader = spark.readStream.schema(schemas.TOPIC).options(**self.options)
+    def stream(self, spark: SparkSession, any_order: bool = False) -> DataFrame:
+        """The messages as a stream.
+
+        Args:
+            any_order: The consumer does not depend on arrival order, so a backlog may come a few
+                files at a time. Otherwise each batch takes all new files.
+        """
+        limit = {"maxBytesPerTrigger": parquet.batch_bytes(spark)} if any_order else {}
+        reader = spark.readStream.schema(schemas.TOPIC).options(**limit)
         messages = reader.parquet(self.path, recursiveFileLookup=True)
         return parquet.spread_if_small(messages, self.path, "message_id")
 
     def publish(self, messages: DataFrame, load: str) -> None:
-        """Append cached rows of ``value`` and optionally ``key``, once per ``load`` name.
+        """Append rows of ``value`` and optionally ``key``, once per ``load`` name.
 
         They arrive now unless they bring a ``received_at``. Further columns are kept.
         """
-        spark = messages.sparkSession
-        if parquet.has_load(spark, self.path, load):
-            return
-        numbered = IdSequence(spark, f"{self.path}/_next_id").assign(messages, "message_id")
-        if numbered is None:
-            return
         defaults = {"received_at": F.current_timestamp(), "key": F.lit(None)}
         absent = {name: value for name, value in defaults.items() if name not in messages.columns}
         as_bytes = {name: F.col(name).cast("binary") for name in ("key", "value")}
-        parquet.append_once(numbered.withColumns(absent).withColumns(as_bytes), self.path, load)
+        records = messages.withColumns(absent).withColumns(as_bytes)
+        ids = IdSequence(messages.sparkSession, f"{self.path}/_next_id", "message_id")
+        parquet.append_once(records, self.path, load, ids=ids)
 
 
 @dataclass(frozen=True)
@@ -74,8 +75,8 @@ class KafkaTopic:
         """All retained messages."""
         return from_kafka(spark.read.format("kafka").options(**self.consumer_options()).load())
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The messages as a stream; a new job starts with the oldest retained one."""
+    def stream(self, spark: SparkSession, any_order: bool = False) -> DataFrame:
+        """The messages as a stream, always in order; a new job starts with the oldest one."""
         reader = spark.readStream.format("kafka").options(**self.consumer_options())
         return from_kafka(reader.load())
 

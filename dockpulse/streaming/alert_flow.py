@@ -4,14 +4,11 @@ These jobs go by arrival time, so they rely on the topic being read in arrival o
 ``ARRIVAL_SKEW_SECONDS`` between its partitions.
 """
 
-from collections import Counter
-from collections.abc import Iterable
-
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from dockpulse.catalog import query
 from dockpulse.functions.clock import HOUR, MICROS, QUARTER_HOUR
@@ -20,9 +17,10 @@ from dockpulse.plans.alerts import readable_alerts
 from dockpulse.schemas import DOUBLE, LONG, TIMESTAMP, record
 from dockpulse.sources import tables
 from dockpulse.sources.topics import Topic
-from dockpulse.streaming.per_station import combine_in_task, per_station, tuples
+from dockpulse.streaming import in_task
 from dockpulse.streaming.replay import replay
 from dockpulse.streaming.runtime import StreamJob
+from dockpulse.streaming.station_state import follow_stations
 
 ARRIVAL_SKEW_SECONDS = 60
 COOLDOWN_SECONDS = 1_800
@@ -49,34 +47,52 @@ ALERT_LOAD = record(window_start=TIMESTAMP, alerts=LONG, stations=LONG, empty_st
 def start_cooldown(job: StreamJob, alerts: Topic) -> StreamingQuery:
     """Append to ``passed_alerts`` at most one alert per station every half hour.
 
-    Alerts arrive in bursts that share an instant, and a station's state machine sees only the
-    bursts. Alerts without a station need no state and bypass it.
+    Alerts arrive in bursts that share an instant, and the state sees only the bursts. Alerts
+    without a station need no state and bypass it.
     """
     decoded = readable_alerts(alerts.stream(job.spark)).withColumns(
         {"micros": F.unix_micros("received_at"), "alerts": F.lit(1).cast("long")}
     )
-    bursts = combine_in_task(
+    bursts = in_task.combine(
         having(decoded, "station_id"),
         keys=["station_id", "micros"],
         folds={"message_id": "first", "occupancy_rate": "first", "alerts": "sum"},
         order="message_id",
     )
-    passed = per_station(
-        bursts,
-        _follow_cooldown,
-        output=record(micros=LONG, message_id=LONG, occupancy_rate=DOUBLE, suppressed_before=LONG),
-        state=record(quiet_until=LONG, suppressed=LONG),
+    output = record(
+        message_id=LONG, station_id=LONG, micros=LONG, occupancy_rate=DOUBLE, suppressed_before=LONG
     )
-    anonymous = decoded.where(F.col("station_id").isNull()).withColumn("suppressed_before", F.lit(0))
-    rows = passed.unionByName(anonymous.select(*passed.columns))
+    passed = follow_stations(job, bursts.withColumn("settled", F.lit(False)), cooldowns, output)
+    anonymous = decoded.where("station_id IS NULL").withColumn("suppressed_before", F.lit(0))
+    rows = passed.unionByName(anonymous.select(*output.names))
     dated = rows.withColumn("received_at", F.timestamp_micros("micros"))
     return job.append_to(dated, "passed_alerts", PASSED_ALERTS)
 
 
+def cooldowns(bursts: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The bursts whose first alert passes, and each station's last such burst to keep.
+
+    A kept burst counts all ``alerts`` since it passed, which the next one reports as suppressed.
+    """
+    in_order = bursts.sort_values(
+        ["station_id", "settled", "micros", "message_id"], ascending=[True, False, True, True]
+    )
+    starts, cooling, quiet_until = [], None, 0
+    for row, (station, micros) in enumerate(zip(in_order.station_id, in_order.micros)):
+        if station != cooling or micros >= quiet_until:
+            starts.append(row)
+            cooling, quiet_until = station, micros + COOLDOWN_SECONDS * MICROS
+
+    periods = in_order.iloc[starts].assign(alerts=np.add.reduceat(in_order.alerts.values, starts))
+    suppressed = periods.groupby("station_id").alerts.shift(fill_value=1) - 1
+    passed = periods.assign(suppressed_before=suppressed)[~periods.settled]
+    return passed, periods.drop_duplicates("station_id", keep="last").assign(settled=True)
+
+
 def start_incidents(job: StreamJob, alerts: Topic) -> StreamingQuery:
-    """Append a station's burst of alerts to ``incidents`` once it has been quiet for half an hour."""
-    decoded = readable_alerts(alerts.stream(job.spark))
-    known = having(decoded, "station_id").select("station_id", "received_at", "occupancy_rate", "rain")
+    """Append a station's burst of alerts to ``incidents`` after half an hour of quiet."""
+    decoded = having(readable_alerts(alerts.stream(job.spark)), "station_id")
+    known = decoded.select("station_id", "received_at", "occupancy_rate", "rain")
     incidents = (
         job.with_watermark(known, "received_at", ARRIVAL_SKEW_SECONDS)
         .groupBy("station_id", F.session_window("received_at", f"{INCIDENT_GAP_SECONDS} seconds"))
@@ -99,6 +115,7 @@ def start_alert_load(job: StreamJob, alerts: Topic) -> StreamingQuery:
     decoded = readable_alerts(alerts.stream(job.spark))
     needed = decoded.select("station_id", "received_at", "bikes_available")
     past_hour = F.window("received_at", f"{HOUR} seconds", f"{QUARTER_HOUR} seconds")
+    empty_station = F.when(F.col("fewest_bikes") <= 0, F.col("station_id"))
     load = (
         job.with_watermark(needed, "received_at", ARRIVAL_SKEW_SECONDS)
         .groupBy(past_hour, "station_id")
@@ -107,36 +124,18 @@ def start_alert_load(job: StreamJob, alerts: Topic) -> StreamingQuery:
         .agg(
             F.sum("alerts").alias("alerts"),
             F.count("station_id").alias("stations"),
-            F.count(F.when(F.col("fewest_bikes") <= 0, F.col("station_id"))).alias("empty_stations"),
+            F.count(empty_station).alias("empty_stations"),
         )
         .withColumn("window_start", F.col("window.start"))
     )
     return job.append_to(load, "alert_load", ALERT_LOAD)
 
 
-def _follow_cooldown(batches: Iterable[pd.DataFrame], state: GroupState) -> list[tuple]:
-    firsts, sizes = {}, Counter()
-    for micros, size, *alert in tuples(batches, "micros", "alerts", "message_id", "occupancy_rate"):
-        firsts[micros] = min(firsts.get(micros, alert), alert)
-        sizes[micros] += size
-
-    passed = []
-    quiet_until, suppressed = state.get if state.exists else (min(firsts), 0)
-    for micros in sorted(firsts):
-        if micros >= quiet_until:
-            passed.append((micros, *firsts[micros], suppressed))
-            quiet_until, suppressed = micros + COOLDOWN_SECONDS * MICROS, sizes[micros] - 1
-        else:
-            suppressed += sizes[micros]
-    state.update((quiet_until, suppressed))
-    return passed
-
-
 @query
 def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most one alert per station every half hour, with the number suppressed before it."""
     job = StreamJob.one_off(spark, "cooldown")
-    replay(start_cooldown, job, tables.alert_topic(data_dir), restarts=1)
+    replay(start_cooldown, job, tables.alert_topic(data_dir))
     return job.read("passed_alerts", PASSED_ALERTS)
 
 

@@ -79,7 +79,7 @@ def start_weather_report(
     Every reading of a bucket pairs with all of its weather, so the sums over the pairs are the
     readings' sums times the weather's counts. The state is one row per bucket; no pair is formed.
     """
-    if rules.bucket_seconds > rules.reach_seconds + 1:
+    if not rules.reach_covers_bucket:
         raise ValueError("the live report needs all weather of a bucket to be within reach")
     readings = timely_stations(stations.stream(job.spark), rules).select(
         "event_time", "occupancy_rate", "bikes_available"
@@ -108,8 +108,10 @@ def start_weather_report(
 def hourly_weather_report(job: StreamJob) -> DataFrame:
     """Pairs, mean occupancy and mean bikes per hour and kind of weather, as of the last batch."""
     kinds = [
-        F.struct(F.lit(rain).alias("rain_label"), F.lit(temp).alias("temp_label"), F.col(k).alias("n"))
-        for k, (rain, temp) in WEATHER_KINDS.items()
+        F.struct(
+            F.lit(rain).alias("rain_label"), F.lit(temp).alias("temp_label"), F.col(kind).alias("n")
+        )
+        for kind, (rain, temp) in WEATHER_KINDS.items()
     ]
 
     def over_pairs(total: str) -> Column:

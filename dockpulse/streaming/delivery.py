@@ -2,15 +2,15 @@
 
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 from time import sleep
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.streaming import StreamingQuery
 
 from dockpulse.catalog import query
@@ -25,7 +25,6 @@ from dockpulse.plans.notifications import (
 from dockpulse.schemas import INT, LONG, STRING, record
 from dockpulse.sources import tables
 from dockpulse.sources.topics import Topic
-from dockpulse.streaming.replay import replay
 from dockpulse.streaming.runtime import StreamJob
 
 RECEIPTS_TABLE = "receipts"
@@ -42,7 +41,10 @@ RECEIPTS = record(
 # Both services refuse a message whose text has more characters than this.
 MAX_TEXT_LENGTH = 4_096
 
-_RECEIPT_TYPE = pa.struct({"status": pa.string(), "attempts": pa.int32(), "error": pa.string()})
+# How many tasks may post at a time before the services begin to limit the rate.
+SENDERS = 4
+
+_RECEIPT = record(status=STRING, attempts=INT, error=STRING)
 
 
 class Receipt(NamedTuple):
@@ -99,12 +101,16 @@ class HttpSender:
         return f"https://api.telegram.org/bot{self.accounts.telegram_token}/sendMessage"
 
 
-def post(outgoing: DataFrame, send: Sender, senders: int = 4) -> DataFrame:
+def post(outgoing: DataFrame, send: Sender, senders: int | None = SENDERS) -> DataFrame:
     """Receipts for rows of ``message_id``, ``channel``, ``station_id`` and ``payload``.
 
     Messages go out whenever the result is computed, so write it once. Failed receipts can be
-    passed in again. At most ``senders`` tasks talk to the services at a time.
+    passed in again.
+
+    Args:
+        senders: How many tasks may talk to the services at a time; ``None`` sets no limit.
     """
+    receipt_type = to_arrow_type(_RECEIPT)
 
     def deliver(channel: str, payload: str, too_long: bool) -> Receipt:
         if too_long:
@@ -114,19 +120,20 @@ def post(outgoing: DataFrame, send: Sender, senders: int = 4) -> DataFrame:
         except Exception as fault:
             return Receipt("failed", 1, type(fault).__name__)
 
-    def deliver_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            inputs = (batch[name].to_pylist() for name in ("channel", "payload", "too_long"))
-            receipts = pa.array(list(map(deliver, *inputs)), _RECEIPT_TYPE)
-            columns = [*batch.drop_columns("too_long").columns, *receipts.flatten()]
-            yield pa.record_batch(columns, names=RECEIPTS.names)
+    @F.arrow_udf(_RECEIPT)
+    def deliver_all(channels: pa.Array, payloads: pa.Array, too_long: pa.Array) -> pa.Array:
+        receipts = map(deliver, channels.to_pylist(), payloads.to_pylist(), too_long.to_pylist())
+        return pa.array(list(receipts), receipt_type)
 
-    rows = outgoing.select("message_id", "channel", "station_id", "payload", _too_long())
-    return rows.repartition(senders, "message_id").mapInArrow(deliver_all, RECEIPTS)
+    rows = outgoing.select("message_id", "channel", "station_id", "payload")
+    if senders:
+        rows = rows.repartition(senders, "message_id")
+    receipt = deliver_all.asNondeterministic()("channel", "payload", _too_long())
+    return rows.withColumn("receipt", receipt).select(*rows.columns, "receipt.*")
 
 
 def start_delivery(
-    job: StreamJob, alerts: Topic, channels: Channels, send: Sender, senders: int = 4
+    job: StreamJob, alerts: Topic, channels: Channels, send: Sender, senders: int | None = SENDERS
 ) -> StreamingQuery:
     """Post each alert of the topic to the enabled chat services and append to ``receipts``.
 
@@ -136,20 +143,20 @@ def start_delivery(
     payloads = chat_payloads(channels)
     if not payloads:
         raise ValueError("no chat service is enabled")
-    outgoing = for_each_channel(readable_alerts(alerts.stream(job.spark)), payloads)
+    outgoing = for_each_channel(readable_alerts(alerts.stream(job.spark, any_order=True)), payloads)
     return job.append_to(post(outgoing, send, senders), RECEIPTS_TABLE, RECEIPTS)
 
 
 def _too_long() -> Column:
     texts = [F.get_json_object("payload", path) for path in ("$.text", "$.embeds[0].description")]
-    beyond = (F.length("payload") > MAX_TEXT_LENGTH) & (F.length(F.coalesce(*texts)) > MAX_TEXT_LENGTH)
-    return beyond.alias("too_long")
+    worth_a_look = F.octet_length("payload") > MAX_TEXT_LENGTH
+    return worth_a_look & (F.length(F.coalesce(*texts)) > MAX_TEXT_LENGTH)
 
 
 @query
 def deliver_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receipts of a dry run that takes every alert up to the door of both chat services."""
     job = StreamJob.one_off(spark, "delivery")
-    start = partial(start_delivery, channels=ALL_CHANNELS, send=dry_run)
-    replay(start, job, tables.alert_topic(data_dir))
+    alerts = tables.alert_topic(data_dir)
+    start_delivery(job, alerts, ALL_CHANNELS, dry_run, senders=None).awaitTermination()
     return job.read(RECEIPTS_TABLE, RECEIPTS)

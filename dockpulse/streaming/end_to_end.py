@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dockpulse.catalog import query
 from dockpulse.functions.stock import is_low
 from dockpulse.functions.weather import is_wet
-from dockpulse.plans.notifications import Channels
+from dockpulse.plans.notifications import CONSOLE_ONLY, Channels
 from dockpulse.plans.reports import station_summary, write_reports
 from dockpulse.rules import DEFAULT_RULES, Rules
 from dockpulse.sources import tables
@@ -15,7 +15,7 @@ from dockpulse.sources.topics import FolderTopic
 from dockpulse.streaming.ingest import start_station_ingest, start_weather_ingest
 from dockpulse.streaming.monitor import MonitorSinks, start_monitor
 from dockpulse.streaming.notifier import start_notifier
-from dockpulse.streaming.runtime import StreamJob
+from dockpulse.streaming.runtime import StreamJob, alongside
 
 
 def run_all(
@@ -24,7 +24,7 @@ def run_all(
     weather_polls: str,
     output: str,
     rules: Rules = DEFAULT_RULES,
-    channels: Channels = Channels(),
+    channels: Channels = CONSOLE_ONLY,
 ) -> DataFrame:
     """Ingest, pair, archive, alert, notify and report; return the stored history.
 
@@ -39,12 +39,12 @@ def run_all(
     )
     sinks = MonitorSinks.under(spark, f"{output}/archive", alerts)
 
-    start_station_ingest(job("station_ingest"), station_polls, stations).awaitTermination()
-    start_weather_ingest(job("weather_ingest"), weather_polls, weather).awaitTermination()
+    with alongside(start_station_ingest(job("station_ingest"), station_polls, stations)):
+        start_weather_ingest(job("weather_ingest"), weather_polls, weather).awaitTermination()
     start_monitor(job("monitor"), stations, weather, sinks, rules).awaitTermination()
-    start_notifier(job("notifier"), alerts, channels).awaitTermination()
     history = sinks.history.read()
-    write_reports(history, f"{output}/reports")
+    with alongside(start_notifier(job("notifier"), alerts, channels)):
+        write_reports(history, f"{output}/reports")
     return history
 
 

@@ -1,0 +1,71 @@
+"""Shrinking a stream inside each task, before it is shuffled into a stateful operator.
+
+Spark allows no aggregation ahead of a stream-stream join or a custom state operator. These steps
+stand in for it. They keep nothing between batches and hold a bounded number of rows in memory.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+GATHERED_ROWS = 200_000
+BLOCK_ROWS = 500
+
+
+def combine(
+    rows: DataFrame, keys: Sequence[str], folds: Mapping[str, str], order: str | None = None
+) -> DataFrame:
+    """Merge rows with equal keys, so that the busiest station cannot flood one task.
+
+    Args:
+        folds: The Arrow aggregate for each column, such as ``min``, ``sum`` or ``last``.
+        order: The column by which ``first`` and ``last`` go.
+    """
+    rows = rows.select(*keys, *folds)
+    names, aggregates = rows.columns, list(folds.items())
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _gathered(batches):
+            groups = (table.sort_by(order) if order else table).group_by(keys, use_threads=False)
+            yield from groups.aggregate(aggregates).rename_columns(names).to_batches()
+
+    return rows.mapInArrow(fold, rows.schema)
+
+
+def pack(rows: DataFrame, time: str, seconds: int) -> DataFrame:
+    """Pack rows of the same epoch-aligned interval into arrays of at most ``BLOCK_ROWS``.
+
+    A state store costs far more per row than per byte, so it keeps such blocks much more cheaply.
+
+    Returns:
+        ``block``, and the ``time`` of its first row, which keeps the column's watermark.
+    """
+    item = T.StructType([T.StructField(field.name, field.dataType) for field in rows.schema])
+    schema = T.StructType([rows.schema[time], T.StructField("block", T.ArrayType(item))])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _gathered(batches):
+            items = table.sort_by(time).to_struct_array().combine_chunks()
+            intervals = items.field(time).cast(pa.int64()).to_numpy() // (seconds * 1_000_000)
+            new_interval = np.flatnonzero(np.diff(intervals)) + 1
+            starts = np.union1d(new_interval, np.arange(0, len(items), BLOCK_ROWS))
+            blocks = pa.ListArray.from_arrays([*starts, len(items)], items)
+            yield pa.record_batch({time: items.field(time).take(starts), "block": blocks})
+
+    return rows.mapInArrow(cut, schema)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A task's rows as tables of about ``GATHERED_ROWS`` rows."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= GATHERED_ROWS:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if size:
+        yield pa.Table.from_batches(held)

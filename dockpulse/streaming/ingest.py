@@ -5,6 +5,7 @@ a rerun picks up only new ones.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockpulse import schemas
 from dockpulse.catalog import query
-from dockpulse.plans.messages import with_body
+from dockpulse.operators.strict_json import with_body
 from dockpulse.plans.polls import open_station_polls, open_weather_polls, place_readings
+from dockpulse.session import run_together
 from dockpulse.sources import parquet, tables
 from dockpulse.sources.scratch import cached
 from dockpulse.sources.topics import FolderTopic, Topic
@@ -28,7 +30,8 @@ def start_station_ingest(job: StreamJob, poll_log: str, topic: Topic) -> Streami
     polls = open_station_polls(_follow(job.spark, poll_log, schemas.STATION_POLLS))
 
     def encode(usable: DataFrame) -> DataFrame:
-        return _messages(place_readings(usable), schemas.STATION_MESSAGE, ["poll_id", "place_index"])
+        origin = ["poll_id", "place_index"]
+        return _messages(place_readings(usable), schemas.STATION_MESSAGE, origin)
 
     return _publish(job, polls, schemas.STATION_POLLS, encode, topic)
 
@@ -44,7 +47,8 @@ def start_weather_ingest(job: StreamJob, poll_log: str, topic: Topic) -> Streami
 
 
 def _follow(spark: SparkSession, poll_log: str, schema: T.StructType) -> DataFrame:
-    polls = spark.readStream.schema(schema).parquet(poll_log, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=parquet.batch_bytes(spark))
+    polls = reader.parquet(poll_log, recursiveFileLookup=True)
     return parquet.spread_if_small(polls, poll_log, "poll_id")
 
 
@@ -66,9 +70,10 @@ def _publish(
     def handle(batch: DataFrame, number: int) -> None:
         load = job.load_name(number)
         with cached(batch):
-            topic.publish(encode(batch.where(~skipped)), load)
-            set_aside = batch.where(skipped).select(*poll_schema.names, "reason")
-            parquet.append_if_any(set_aside, job.path(SKIPPED_TABLE), load)
+            unusable = batch.where(skipped).select(*poll_schema.names, "reason")
+            publish = partial(topic.publish, encode(batch.where(~skipped)), load)
+            set_aside = partial(parquet.append_once, unusable, job.path(SKIPPED_TABLE), load)
+            run_together(job.spark, [publish, set_aside])
 
     topic.create(job.spark)
     return job.for_each_batch(polls.withColumn("body", F.when(skipped, F.col("body"))), handle)

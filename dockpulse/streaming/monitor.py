@@ -16,6 +16,7 @@ from dockpulse.plans.alerts import encode_alerts
 from dockpulse.plans.enrichment import PAIR_COLUMNS, batch_figures
 from dockpulse.rules import DEFAULT_RULES, Rules
 from dockpulse.schemas import DOUBLE, LONG, record
+from dockpulse.session import run_together
 from dockpulse.sources import parquet, tables
 from dockpulse.sources.archive import ArchiveTable
 from dockpulse.sources.database import Database
@@ -27,6 +28,8 @@ from dockpulse.streaming.runtime import StreamJob, watermark_delay
 
 log = logging.getLogger(__name__)
 
+LOGGED_ALERTS = 20
+
 REJECTED_TABLE = "rejected_pairs"
 STATISTICS_TABLE = "batch_statistics"
 STATISTICS = record(
@@ -71,9 +74,8 @@ class MonitorSinks:
                 self.database.create(spark, table.name, table.schema)
 
     def store(self, table: ArchiveTable, pairs: DataFrame, load: str) -> None:
-        """Append cached pairs to one of the two tables and to its copy."""
-        table.append(pairs, load)
-        if self.database and table.has_load(load):
+        """Append pairs to one of the two tables and to its copy."""
+        if table.append(pairs, load) and self.database:
             self.database.mirror(table.read_load(load), table.name)
 
 
@@ -86,7 +88,7 @@ def start_monitor(
 ) -> StreamingQuery:
     """Start the monitor, or resume it where it stopped.
 
-    A failed write fails its batch, and the repeated batch skips the writes that had succeeded.
+    A failed write fails its batch, and the repeated batch adds only what is still missing.
     Tables and folder topics thus get each row exactly once, and Kafka at least once.
     """
     sinks.create(job.spark)
@@ -113,28 +115,40 @@ def start_monitor(
 def write_batch(
     pairs: DataFrame, number: int, job: StreamJob, sinks: MonitorSinks, rules: Rules
 ) -> None:
-    """Send one cached batch of pairs to all sinks and record its figures."""
-    by_fit = pairs.groupBy(name_fits()).agg(F.struct(*batch_figures(rules))).collect()
-    if not by_fit:
+    """Send one cached batch of pairs to all sinks at once and record its figures."""
+    figures = _figures(pairs, number, rules)
+    if not figures["row_count"] and not figures["rejected_count"]:
         return
-    figures = {"batch_number": number, "row_count": 0, "alert_count": 0, "rejected_count": 0}
-    for fits, part in by_fit:
-        figures.update(part.asDict() if fits else {"rejected_count": part.row_count})
 
     load = job.load_name(number)
-    accepted = pairs.where(name_fits())
-    sinks.store(sinks.history, accepted, load)
+    accepted, rejected = pairs.where(name_fits()), pairs.where(~name_fits())
+    alerts = accepted.where(is_low(rules))
+    literals = [F.lit(figures.get(f.name)).cast(f.dataType).alias(f.name) for f in STATISTICS]
+    statistics = job.spark.range(1, numPartitions=1).select(*literals)
+    writes = [
+        partial(sinks.store, sinks.history, accepted, load),
+        partial(parquet.append_once, statistics, job.path(STATISTICS_TABLE), load),
+    ]
     if figures["alert_count"]:
-        alerts = accepted.where(is_low(rules))
-        sinks.store(sinks.alerts, alerts, load)
-        sinks.alert_topic.publish(encode_alerts(alerts), load)
+        writes.append(partial(sinks.store, sinks.alerts, alerts, load))
+        writes.append(partial(sinks.alert_topic.publish, encode_alerts(alerts), load))
     if figures["rejected_count"]:
-        parquet.append_once(pairs.where(~name_fits()), job.path(REJECTED_TABLE), load)
+        writes.append(partial(parquet.append_once, rejected, job.path(REJECTED_TABLE), load))
+    run_together(job.spark, writes)
 
-    literals = [F.lit(figures.get(f.name)).cast(f.dataType).alias(f.name) for f in STATISTICS]
-    one_row = job.spark.range(1, numPartitions=1).select(*literals)
-    parquet.append_once(one_row, job.path(STATISTICS_TABLE), load)
     log.info("batch done: %s", figures)
+    if figures["alert_count"] and log.isEnabledFor(logging.INFO):
+        emptiest = alerts.select("name", "occupancy_rate").distinct().orderBy("occupancy_rate")
+        for name, rate in emptiest.take(LOGGED_ALERTS):
+            log.info("low stock: %s at %.1f%%", name, rate)
+
+
+def _figures(pairs: DataFrame, number: int, rules: Rules) -> dict[str, float]:
+    """A batch's row of the statistics table. Rejected pairs are only counted."""
+    figures = {"batch_number": number, "row_count": 0, "alert_count": 0, "rejected_count": 0}
+    for fits, part in pairs.groupBy(name_fits()).agg(F.struct(*batch_figures(rules))).collect():
+        figures.update(part.asDict() if fits else {"rejected_count": part.row_count})
+    return figures
 
 
 def _stored_pairs(table: ArchiveTable) -> DataFrame:

@@ -1,5 +1,6 @@
 """The alert bot: one formatted notification per alert and enabled channel, in an outbox."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockpulse.catalog import query
 from dockpulse.plans.alerts import decode_alerts
-from dockpulse.plans.notifications import ALL_CHANNELS, Channels, notifications
+from dockpulse.plans.notifications import ALL_CHANNELS, CONSOLE_ONLY, Channels, notifications
 from dockpulse.schemas import DOUBLE, INT, LONG, STRING, TOPIC, record
+from dockpulse.session import run_together
 from dockpulse.sources import parquet, tables
 from dockpulse.sources.scratch import cached
 from dockpulse.sources.topics import Topic
-from dockpulse.streaming.replay import replay
 from dockpulse.streaming.runtime import StreamJob
 
+log = logging.getLogger(__name__)
+
+LOGGED_NOTIFICATIONS = 20
+
 OUTBOX_TABLE = "outbox"
 UNDECODABLE_TABLE = "undecodable_alerts"
 OUTBOX = record(
@@ -30,11 +35,17 @@ OUTBOX = record(
 )
 
 
-def start_notifier(job: StreamJob, alerts: Topic, channels: Channels = Channels()) -> StreamingQuery:
-    """Fill ``outbox`` from the alert topic; what is no alert goes to ``undecodable_alerts``."""
+def start_notifier(
+    job: StreamJob, alerts: Topic, channels: Channels = CONSOLE_ONLY
+) -> StreamingQuery:
+    """Fill ``outbox`` from the alert topic; what is no alert goes to ``undecodable_alerts``.
+
+    Each batch is stored under its own name, so a restart neither loses nor repeats a notification.
+    The first console blocks of each batch also go to the log.
+    """
     readable = F.col("readable")
     decoded = (
-        decode_alerts(alerts.stream(job.spark))
+        decode_alerts(alerts.stream(job.spark, any_order=True))
         .withColumn("readable", F.col("body").isNotNull())
         .withColumn("value", F.when(~readable, F.col("value")))
         .drop("body", "event_time")
@@ -44,9 +55,13 @@ def start_notifier(job: StreamJob, alerts: Topic, channels: Channels = Channels(
         load = job.load_name(number)
         with cached(batch):
             outgoing = notifications(batch.where(readable), channels).select(*OUTBOX.names)
-            parquet.append_if_any(outgoing, job.path(OUTBOX_TABLE), load)
-            set_aside = batch.where(~readable).select(*TOPIC.names)
-            parquet.append_if_any(set_aside, job.path(UNDECODABLE_TABLE), load)
+            broken = batch.where(~readable).select(*TOPIC.names)
+            notify = partial(parquet.append_once, outgoing, job.path(OUTBOX_TABLE), load)
+            set_aside = partial(parquet.append_once, broken, job.path(UNDECODABLE_TABLE), load)
+            run_together(job.spark, [notify, set_aside])
+            if log.isEnabledFor(logging.INFO):
+                for block in outgoing.where("channel = 'console'").take(LOGGED_NOTIFICATIONS):
+                    log.info("\n%s", block.payload)
 
     return job.for_each_batch(decoded, handle)
 
@@ -55,6 +70,5 @@ def start_notifier(job: StreamJob, alerts: Topic, channels: Channels = Channels(
 def notify_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbox after the alert bot, with all channels on, has streamed the alert topic."""
     job = StreamJob.one_off(spark, "notifier")
-    start = partial(start_notifier, channels=ALL_CHANNELS)
-    replay(start, job, tables.alert_topic(data_dir), restarts=1)
+    start_notifier(job, tables.alert_topic(data_dir), ALL_CHANNELS).awaitTermination()
     return job.read(OUTBOX_TABLE, OUTBOX)

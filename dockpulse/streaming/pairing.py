@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dockpulse.operators.joins import every_salt, salt
 from dockpulse.rules import Rules
 from dockpulse.session import task_count
+from dockpulse.streaming import in_task
 from dockpulse.streaming.runtime import StreamJob
 
 SALTS_PER_TASK = 4
@@ -16,10 +17,14 @@ def join_weather(
 ) -> DataFrame:
     """Join streams with an ``event_time`` and a ``weather_time`` on their time bucket.
 
-    All live readings share one bucket, so on that key alone one task would do all the work.
-    Readings are salted by ``message_id``, which also splits the busiest station, and the few
-    weather rows are copied to every salt. As the key is a time window, both sides leave the state
-    as soon as the watermark passes their bucket.
+    Readings that find the same weather wait for it in blocks, one state row per block. All live
+    blocks share one bucket, so on that key alone one task would do all the work. They are salted
+    by ``message_id``, which also splits the busiest station, and the few weather rows are copied
+    to every salt. As the key is a time window, both sides leave the state as soon as the
+    watermark passes their bucket.
+
+    Args:
+        how: ``inner``, or ``left`` to emit readings without weather once their bucket is over.
     """
     salts = job.fixed("salts", SALTS_PER_TASK * task_count(job.spark))
     if job.fixed("bucket_seconds", rules.bucket_seconds) != rules.bucket_seconds:
@@ -33,13 +38,15 @@ def join_weather(
             F.unix_seconds(time).alias(f"{side}_second"),
         )
 
-    left = keyed(readings, "event").withColumn("event_salt", salt("message_id", salts))
+    same_weather_seconds = rules.bucket_seconds if rules.reach_covers_bucket else 1
+    blocks = in_task.pack(readings, "event_time", same_weather_seconds)
+    first_message = F.col("block")[0]["message_id"]
+    left = keyed(blocks, "event").withColumn("event_salt", salt(first_message, salts))
     right = keyed(weather, "weather").withColumn("weather_salt", every_salt(salts))
     matches = [
         F.col("event_window") == F.col("weather_window"),
         F.col("event_salt") == F.col("weather_salt"),
         F.abs(F.col("event_second") - F.col("weather_second")) <= rules.reach_seconds,
     ]
-    return left.join(right, matches, how).withColumn(
-        "event_time", F.timestamp_seconds("event_second")
-    )
+    conditions = [column for column in weather.columns if column != "weather_time"]
+    return left.join(right, matches, how).select(F.inline("block"), *conditions)

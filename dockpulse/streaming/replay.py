@@ -5,27 +5,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dockpulse.sources import files
+from dockpulse.sources import files, parquet
 from dockpulse.sources.topics import FolderTopic
 from dockpulse.streaming.runtime import StreamJob
 
-PORTION_BYTES_PER_CORE = 64 * 1024 * 1024
-
 StartJob = Callable[..., StreamingQuery]
 
 
-def replay(start: StartJob, job: StreamJob, *topics: FolderTopic, restarts: int = 0) -> None:
+def replay(start: StartJob, job: StreamJob, *topics: FolderTopic) -> None:
     """Run ``start(job, *topics)`` over all retained messages and drain the job.
 
     The files of a retained topic need not be in arrival order, so they cannot be read a few at a
     time without losing rows to the watermark. A topic too large for one batch is therefore cut by
-    arrival time, which keeps the job's state proportional to the cluster instead of the topic.
-
-    Args:
-        restarts: Stop and resume the job at least this often on the way.
+    arrival time, and the job resumes from its checkpoint for each portion. That keeps its state
+    proportional to the cluster instead of the topic.
     """
-    portion = PORTION_BYTES_PER_CORE * job.spark.sparkContext.defaultParallelism
-    cuts = max(restarts, files.size_in_bytes(job.spark, topics[0].path) // portion)
+    cuts = files.size_in_bytes(job.spark, topics[0].path) // parquet.batch_bytes(job.spark)
     stops = []
     if cuts:
         shares = [(n + 1) / (cuts + 1) for n in range(cuts)]

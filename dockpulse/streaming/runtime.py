@@ -17,14 +17,22 @@ from dockpulse.session import task_count
 from dockpulse.sources import files, parquet
 from dockpulse.sources.scratch import scratch_folder
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 # State lives on the executors' disks instead of their heaps, each batch uploads only its changes,
-# and session windows are merged before the shuffle. A session's own choices take precedence.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+# and a join keeps one store per task instead of four.
+_ROCKSDB_SETTINGS = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
+# On a mounted disk the default writer of checkpoints starts several processes for each rename.
+_MOUNTED_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 # The start of the year 9000, in epoch seconds: where a drained job's watermark goes.
@@ -112,10 +120,21 @@ class StreamJob:
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.path("checkpoint")).trigger(**trigger)
-        tasks = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
-        with _defaults(self.spark, {**STATE_SETTINGS, **tasks}):
+        with _defaults(self.spark, self._settings()):
             return writer.start()
 
+    def _settings(self) -> dict[str, str]:
+        """What the job prefers wherever the session has made no choice of its own."""
+        settings = {
+            "spark.sql.shuffle.partitions": str(task_count(self.spark)),
+            "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        }
+        if self.spark.conf.get(_STATE_STORE, None) is None:
+            settings |= _ROCKSDB_SETTINGS
+        if files.is_mounted(self.spark, self.folder):
+            settings |= _MOUNTED_DISK_SETTINGS
+        return settings
+
 
 def watermark_delay(lateness_seconds: int) -> str:
     """The delay that admits a row of exactly this lateness; Spark drops rows at the watermark."""
@@ -136,6 +155,16 @@ def run_until_stopped(query: StreamingQuery) -> None:
             signal.signal(number, handler)
 
 
+@contextmanager
+def alongside(query: StreamingQuery) -> Iterator[None]:
+    """Do other work while a query runs, then wait for it. A failure of the work stops it."""
+    try:
+        yield
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset settings while a query starts and copies them; leave the session as it was."""

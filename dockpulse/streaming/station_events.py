@@ -1,18 +1,16 @@
 """Changes in a station's condition: running low, recovering, falling silent, resuming.
 
-Messages arrive out of order, so a station's state holds the last few minutes back until the
-watermark says that nothing earlier can follow. It holds seconds, never messages.
+Messages arrive out of order, so the state holds the last few minutes back until the watermark
+says that nothing earlier can follow. It holds seconds, never messages, and forgets a station as
+soon as there is nothing to remember about it.
 """
 
-from collections.abc import Iterable
 from functools import partial
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dockpulse.catalog import query
 from dockpulse.functions.clock import bucket, seconds_between
@@ -22,16 +20,15 @@ from dockpulse.rules import DEFAULT_RULES, Rules
 from dockpulse.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, record
 from dockpulse.sources import tables
 from dockpulse.sources.topics import Topic
-from dockpulse.streaming.per_station import combine_in_task, per_station, tuples
+from dockpulse.streaming import in_task
 from dockpulse.streaming.replay import replay
 from dockpulse.streaming.runtime import StreamJob
+from dockpulse.streaming.station_state import follow_stations
 
 SILENCE_SECONDS = 300
 
 TRANSITIONS = record(station_id=LONG, event_time=TIMESTAMP, change=STRING, occupancy_rate=DOUBLE)
-SILENCE_EVENTS = record(station_id=LONG, last_seen=TIMESTAMP, resumed_at=TIMESTAMP)
-
-_LONGS = T.ArrayType(LONG)
+PRESENCE = record(station_id=LONG, event_time=TIMESTAMP, change=STRING)
 
 
 def start_stock_transitions(
@@ -40,123 +37,127 @@ def start_stock_transitions(
     """Append to ``transitions`` when a station becomes low and when it ceases to be."""
     messages = timely_stations(stations.stream(job.spark), rules)
     rated = having(messages, "station_id", "occupancy_rate")
-    readings = combine_in_task(
+    readings = in_task.combine(
         rated.withColumn("second", F.unix_seconds("event_time")),
         keys=["station_id", "second"],
         folds={"message_id": "last", "occupancy_rate": "last"},
         order="message_id",
     )
-    changes = per_station(
-        _watermarked(job, readings, "second", rules),
-        partial(_follow_stock, threshold=rules.low_stock_percent),
-        output=record(second=LONG, change=STRING, occupancy_rate=DOUBLE),
-        state=record(low=BOOLEAN, seconds=_LONGS, message_ids=_LONGS, rates=T.ArrayType(DOUBLE)),
-        timeout=GroupStateTimeout.EventTimeTimeout,
+    changes = follow_stations(
+        job,
+        _waiting(job, readings, rules),
+        partial(stock_changes, threshold=rules.low_stock_percent),
+        record(station_id=LONG, second=LONG, change=STRING, occupancy_rate=DOUBLE),
+        timed=True,
     )
-    dated = changes.withColumn("event_time", F.timestamp_seconds("second"))
-    return job.append_to(dated, "transitions", TRANSITIONS)
+    return job.append_to(_dated(changes), "transitions", TRANSITIONS)
+
+
+def stock_changes(
+    readings: pd.DataFrame, watermark: int, threshold: float
+) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The readings up to the watermark that change a station's state, and the readings to keep.
+
+    A station starts as not low, so only a low station needs its last settled reading kept.
+    """
+    in_order = readings.sort_values(["station_id", "second", "message_id"])
+    newest = in_order.drop_duplicates(["station_id", "second"], keep="last")
+    due = newest[newest.second <= watermark]
+
+    low = due.occupancy_rate < threshold
+    was_low = low.groupby(due.station_id).shift(fill_value=False)
+    labelled = due.assign(change=low.map({True: "raised", False: "cleared"}))
+    still_low = due[low & ~due.station_id.duplicated(keep="last")].assign(settled=True)
+    kept = pd.concat([still_low, newest[newest.second > watermark]])
+    return labelled[(low != was_low) & ~due.settled], kept
 
 
 def start_silence_watch(
     job: StreamJob, stations: Topic, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
-    """Append to ``silence_events`` when a station falls silent, and again when it resumes.
+    """Append to ``presence`` when a station is first ``heard`` and when it falls ``silent``.
 
-    No silence fits inside a cell of its own length, so only each cell's ends are kept.
+    No silence fits inside a cell of its own length, so only each cell's ends are kept. Messages
+    without an id are followed as one anonymous station, since they show how far the stream got.
     """
     second = F.unix_seconds("event_time")
-    messages = timely_stations(stations.stream(job.spark), rules).withColumns(
-        {"cell": bucket("event_time", SILENCE_SECONDS), "first": second, "last": second}
+    messages = timely_stations(stations.stream(job.spark), rules).select(
+        F.col("station_id").isNull().alias("anonymous"),
+        F.coalesce("station_id", F.lit(0)).alias("station_id"),
+        bucket("event_time", SILENCE_SECONDS).alias("cell"),
+        second.alias("first"),
+        second.alias("last"),
+    )
+    cells = in_task.combine(
+        messages, keys=["anonymous", "station_id", "cell"], folds={"first": "min", "last": "max"}
     )
-    spans = combine_in_task(messages, ["station_id", "cell"], {"first": "min", "last": "max"})
-    events = per_station(
-        _watermarked(job, spans, "last", rules),
-        _follow_presence,
-        output=record(last_seen=LONG, resumed_at=LONG),
-        state=record(last_seen=LONG, reported=BOOLEAN, seconds=_LONGS),
-        timeout=GroupStateTimeout.EventTimeTimeout,
+    ends = F.explode(F.array_distinct(F.array("first", "last"))).alias("second")
+    changes = follow_stations(
+        job,
+        _waiting(job, cells.select("anonymous", "station_id", ends), rules),
+        presence_changes,
+        record(anonymous=BOOLEAN, station_id=LONG, second=LONG, change=STRING),
+        timed=True,
     )
-    times = {name: F.timestamp_seconds(name) for name in ("last_seen", "resumed_at")}
-    return job.append_to(events.withColumns(times), "silence_events", SILENCE_EVENTS)
+    named = changes.withColumn("station_id", F.when(~F.col("anonymous"), F.col("station_id")))
+    return job.append_to(_dated(named), "presence", PRESENCE)
+
+
+def presence_changes(sightings: pd.DataFrame, watermark: int) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The sightings up to the watermark that begin or end a station's presence, and those to keep.
+
+    A station that has been reported silent is forgotten; its return is a first sighting again.
+    """
+    station = ["anonymous", "station_id"]
+    distinct = sightings.sort_values([*station, "second"]).drop_duplicates([*station, "second"])
+    due = distinct[distinct.second <= watermark]
+
+    seconds = due.groupby(station).second
+    since_previous, until_next = seconds.diff(), -seconds.diff(-1)
+    heard = ~due.settled & (since_previous.isna() | (since_previous > SILENCE_SECONDS))
+    silent = until_next.fillna(watermark + 1 - due.second) > SILENCE_SECONDS
+    changes = pd.concat([due[heard].assign(change="heard"), due[silent].assign(change="silent")])
+    present = due[until_next.isna() & ~silent].assign(settled=True)
+    return changes, pd.concat([present, distinct[distinct.second > watermark]])
 
 
 def silences(job: StreamJob) -> DataFrame:
     """One row per silence, with ``resumed_at`` null while it lasts.
 
-    Draining a job makes every station fall silent. Of those last events only the ones count that
-    the stream itself outlasted.
+    A station has at most two changes in five minutes, however much it sends. Draining a job makes
+    every station fall silent; of those last silences only the ones count that the stream itself
+    outlasted.
     """
-    events = job.read("silence_events", SILENCE_EVENTS)
+    changes = job.read("presence", PRESENCE)
+    in_order = Window.partitionBy("station_id").orderBy("event_time", "change")
     spells = (
-        having(events, "station_id")
-        .groupBy("station_id", "last_seen")
-        .agg(F.max("resumed_at").alias("resumed_at"))
+        having(changes, "station_id")
+        .withColumn("resumed_at", F.lead("event_time").over(in_order))
+        .where(F.col("change") == "silent")
+        .select("station_id", F.col("event_time").alias("last_seen"), "resumed_at")
     )
     if not job.is_drained():
         return spells
-    stream_end = events.select(F.max("last_seen")).scalar()
+    stream_end = changes.select(F.max("event_time")).scalar()
     lasted = seconds_between("last_seen", F.coalesce("resumed_at", stream_end))
     return spells.where(lasted > SILENCE_SECONDS)
 
 
-def _watermarked(job: StreamJob, rows: DataFrame, second: str, rules: Rules) -> DataFrame:
-    dated = rows.withColumn("event_time", F.timestamp_seconds(second))
-    return job.with_watermark(dated, "event_time", rules.lateness_seconds)
-
-
-def _follow_stock(
-    batches: Iterable[pd.DataFrame], state: GroupState, threshold: float
-) -> list[tuple]:
-    low, seconds, message_ids, rates = state.get if state.exists else (False, [], [], [])
-    waiting = dict(zip(seconds, zip(message_ids, rates)))
-    for second, message_id, rate in tuples(batches, "second", "message_id", "occupancy_rate"):
-        if second not in waiting or message_id > waiting[second][0]:
-            waiting[second] = (message_id, rate)
-
-    changes = []
-    settled_until = state.getCurrentWatermarkMs() // 1_000
-    for second in sorted(second for second in waiting if second <= settled_until):
-        _, rate = waiting.pop(second)
-        if (rate < threshold) != low:
-            low = not low
-            changes.append((second, "raised" if low else "cleared", rate))
-
-    held = waiting.values()
-    state.update((low, list(waiting), [number for number, _ in held], [rate for _, rate in held]))
-    if waiting:
-        state.setTimeoutTimestamp(min(waiting) * 1_000)
-    return changes
-
-
-def _follow_presence(batches: Iterable[pd.DataFrame], state: GroupState) -> list[tuple]:
-    last_seen, reported, seconds = state.get if state.exists else (None, True, [])
-    waiting = set(seconds)
-    for span in tuples(batches, "first", "last"):
-        waiting.update(span)
-
-    events = []
-    settled_until = state.getCurrentWatermarkMs() // 1_000
-    for second in sorted(second for second in waiting if second <= settled_until):
-        waiting.remove(second)
-        if last_seen is not None and second - last_seen > SILENCE_SECONDS:
-            events.append((last_seen, second))
-        last_seen, reported = second, False
-    if not reported and last_seen + SILENCE_SECONDS <= settled_until:
-        events.append((last_seen, None))
-        reported = True
-
-    state.update((last_seen, reported, list(waiting)))
-    alarms = waiting if reported else waiting | {last_seen + SILENCE_SECONDS}
-    if alarms:
-        state.setTimeoutTimestamp(min(alarms) * 1_000)
-    return events
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("event_time", F.timestamp_seconds("second"))
+
+
+def _waiting(job: StreamJob, rows: DataFrame, rules: Rules) -> DataFrame:
+    """New rows under a watermark, marked as not yet ``settled``."""
+    watermarked = job.with_watermark(_dated(rows), "event_time", rules.lateness_seconds)
+    return watermarked.withColumn("settled", F.lit(False))
 
 
 @query
 def stream_stock_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert when a station runs low and one when it recovers, instead of one per poll."""
     job = StreamJob.one_off(spark, "transitions")
-    replay(start_stock_transitions, job, tables.station_topic(data_dir), restarts=1)
+    replay(start_stock_transitions, job, tables.station_topic(data_dir))
     return job.read("transitions", TRANSITIONS)
 
 

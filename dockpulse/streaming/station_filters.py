@@ -1,25 +1,24 @@
 """Jobs that pass on single station readings: the distinct ones, the low ones, the unusual ones."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dockpulse.catalog import query
-from dockpulse.functions.clock import utc_hour
+from dockpulse.functions.clock import HOUR, bucket, utc_hour
 from dockpulse.functions.stock import is_low
-from dockpulse.operators.joins import SALTS, join_lookup, salt
+from dockpulse.operators.joins import join_lookup
 from dockpulse.operators.quantiles import with_quantile
 from dockpulse.operators.rows import having
 from dockpulse.plans.messages import timely_stations, timely_weather
 from dockpulse.rules import DEFAULT_RULES, Rules
 from dockpulse.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, record
-from dockpulse.sources import parquet, tables
+from dockpulse.sources import files, parquet, tables
+from dockpulse.sources.scratch import cached
 from dockpulse.sources.topics import Topic
 from dockpulse.streaming.pairing import join_weather
 from dockpulse.streaming.replay import replay
-from dockpulse.streaming.runtime import StreamJob, watermark_delay
+from dockpulse.streaming.runtime import StreamJob
 
 CLEAN_READINGS = record(
     station_id=LONG,
@@ -49,18 +48,36 @@ FLOOR_MIN_ROWS = 20
 def start_dedupe(job: StreamJob, stations: Topic, rules: Rules = DEFAULT_RULES) -> StreamingQuery:
     """Append each distinct reading once to ``clean_readings``.
 
-    Copies first meet in salted groups, so a poller that floods the topic with one message is
-    thinned out by many tasks before the survivors meet in one.
+    The table itself remembers what was seen, so no second copy of every reading has to pass
+    through a state store. A batch is compared only with the stored minutes that it covers, which
+    the lateness limit keeps short. A repeated batch finds its rows there and adds none.
     """
-    return job.append_to(
-        timely_stations(stations.stream(job.spark), rules)
-        .select(*CLEAN_READINGS.names, salt("message_id", SALTS).alias("salt"))
-        .withWatermark("event_time", watermark_delay(rules.lateness_seconds))
-        .dropDuplicates()
-        .dropDuplicates(CLEAN_READINGS.names),
-        "clean_readings",
-        CLEAN_READINGS,
-    )
+    path = job.path("clean_readings")
+
+    def append(readings: DataFrame) -> None:
+        readings.write.partitionBy("epoch_hour").parquet(path, mode="append")
+
+    def handle(batch: DataFrame, _: int) -> None:
+        readings = batch.distinct().withColumn("epoch_hour", bucket("event_time", HOUR))
+        if not files.exists(job.spark, path):
+            append(readings)
+            return
+        with cached(readings):
+            append(_not_yet_stored(readings, path))
+
+    messages = timely_stations(stations.stream(job.spark, any_order=True), rules)
+    return job.for_each_batch(messages.select(*CLEAN_READINGS.names), handle)
+
+
+def _not_yet_stored(readings: DataFrame, path: str) -> DataFrame:
+    second = F.unix_seconds("event_time")
+    first_seconds = dict(readings.groupBy("epoch_hour").agg(F.min(second)).collect())
+    since = F.timestamp_seconds(F.lit(min(first_seconds.values(), default=0)))
+    stored = parquet.read_partitions(
+        readings.sparkSession, path, readings.schema, "epoch_hour", first_seconds
+    ).where(F.col("event_time") >= since)
+    same = [readings[name].eqNullSafe(stored[name]) for name in CLEAN_READINGS.names]
+    return readings.join(stored, same, "anti")
 
 
 def start_low_readings(
@@ -106,7 +123,7 @@ def start_below_usual(
     The floors are learned and stored at each start, so batches never read the history.
     """
     floors = parquet.write_table(usual_floors(history), job.folder, "usual_floors")
-    readings = timely_stations(stations.stream(job.spark), rules).withColumn(
+    readings = timely_stations(stations.stream(job.spark, any_order=True), rules).withColumn(
         "hour_of_day", utc_hour("event_time")
     )
     compared = join_lookup(readings, floors, ["station_id", "hour_of_day"], floors.count())
@@ -118,7 +135,7 @@ def start_below_usual(
 def stream_dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station stream without redelivered messages."""
     job = StreamJob.one_off(spark, "dedupe")
-    replay(start_dedupe, job, tables.station_topic(data_dir), restarts=1)
+    start_dedupe(job, tables.station_topic(data_dir)).awaitTermination()
     return job.read("clean_readings", CLEAN_READINGS)
 
 
@@ -134,6 +151,6 @@ def stream_alerts_despite_weather_gaps(spark: SparkSession, data_dir: str) -> Da
 def stream_below_usual_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live readings with fewer bikes than is usual for that station and hour."""
     job = StreamJob.one_off(spark, "below-usual")
-    start = partial(start_below_usual, history=tables.history(spark, data_dir))
-    replay(start, job, tables.station_topic(data_dir))
+    history = tables.history(spark, data_dir)
+    start_below_usual(job, tables.station_topic(data_dir), history).awaitTermination()
     return job.read("below_usual", BELOW_USUAL)

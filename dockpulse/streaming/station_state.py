@@ -1,0 +1,65 @@
+"""Custom state for jobs that follow each station's rows in order.
+
+Calling Python once per station and batch costs a thousand times more than the station's few rows
+do. Stations are therefore hashed into shards. A shard's state is simply the rows that its job
+still needs, and one vectorized step advances all its stations together.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from dockpulse.operators.joins import salt
+from dockpulse.schemas import BINARY, record
+from dockpulse.session import task_count
+from dockpulse.streaming.runtime import StreamJob
+
+SHARDS_PER_TASK = 8
+
+Step = Callable[..., tuple[pd.DataFrame, pd.DataFrame]]
+
+
+def follow_stations(
+    job: StreamJob, rows: DataFrame, step: Step, output: T.StructType, timed: bool = False
+) -> DataFrame:
+    """Run a step over each shard's kept and new rows, in every batch.
+
+    Args:
+        rows: A stream with a ``station_id`` and no nulls, which would turn integers into floats.
+        step: Takes the rows and returns those to emit and those to keep for the next batch.
+        output: The columns to emit.
+        timed: The stream has a watermark. The step also gets its epoch second, and runs whenever
+            it moves, even without new rows.
+    """
+
+    def advance(_: tuple, new: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held = [_thawed(*state.get)] if state.exists else []
+        known = pd.concat(held if state.hasTimedOut else [*held, *new], ignore_index=True)
+        clock = [state.getCurrentWatermarkMs() // 1_000] if timed else []
+        emitted, kept = step(known, *clock)
+        if kept.empty:
+            state.remove()
+        else:
+            state.update((_frozen(kept),))
+            if timed:
+                state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + 1)
+        if not emitted.empty:
+            # Spark may pad the output with nulls; objects keep 64-bit ids exact beside them.
+            yield emitted[output.names].astype(object)
+
+    shards = job.fixed("shards", SHARDS_PER_TASK * task_count(job.spark))
+    timeout = GroupStateTimeout.EventTimeTimeout if timed else GroupStateTimeout.NoTimeout
+    grouped = rows.withColumn("shard", salt("station_id", shards)).groupBy("shard")
+    return grouped.applyInPandasWithState(advance, output, record(rows=BINARY), "append", timeout)
+
+
+def _frozen(rows: pd.DataFrame) -> bytes:
+    return pa.ipc.serialize_pandas(rows, nthreads=1, preserve_index=False).to_pybytes()
+
+
+def _thawed(frozen: bytes) -> pd.DataFrame:
+    return pa.ipc.deserialize_pandas(frozen, use_threads=False)
