@@ -40,8 +40,7 @@ def compact(history: DataFrame, output: str) -> DataFrame:
         .withColumn("event_date", utc_date("event_time"))
     )
     path = f"{output}/readings"
-    arranged = parquet.clustered(readings, "event_date", ["station_id", "event_time"])
-    parquet.write_partitions(arranged, path, "event_date")
+    parquet.write_partitions(parquet.clustered(readings, "event_date"), path, "event_date")
     return parquet.read_folder(history.sparkSession, path, readings.schema)
 
 

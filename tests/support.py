@@ -134,16 +134,16 @@ def assert_same_rows(actual, expected):
             assert all(close), (key, a, b)
 
 
-def broken_notes(path_part):
-    """A context in which recording progress under a matching path fails, as in a crash."""
-    write_note = files.write_note
+def crashing(operation, path_part):
+    """A context in which ``files.<operation>`` fails for matching paths, as in a crash."""
+    working = getattr(files, operation)
 
-    def unless_matching(spark, path, value):
+    def unless_matching(spark, path, *arguments):
         if path_part in path:
             raise OSError("disk full")
-        write_note(spark, path, value)
+        return working(spark, path, *arguments)
 
-    return mock.patch.object(files, "write_note", unless_matching)
+    return mock.patch.object(files, operation, unless_matching)
 
 
 def physical_plan(result):

@@ -13,7 +13,7 @@ from dockpulse.rules import Rules
 from dockpulse.sources.topics import FolderTopic
 from dockpulse.streaming import monitor
 from dockpulse.streaming.runtime import StreamJob, run_until_stopped
-from tests.support import add_file, broken_notes, records, station_message, values, weather_message
+from tests.support import add_file, crashing, records, station_message, values, weather_message
 
 
 class Rig:
@@ -82,10 +82,12 @@ def test_each_sink_gets_its_rows(spark, rig):
     assert values(statistics, "*") == [(0, 2, 1, 7.5, 7.5, 1.5, 1)]
 
 
-@pytest.mark.parametrize("failing_note", ["station_status/_table/loads", "alert_messages/_next_id"])
-def test_a_failed_write_fails_the_batch_and_its_retry_doubles_nothing(spark, rig, failing_note):
+@pytest.mark.parametrize("step", ["write_note", "move"])
+@pytest.mark.parametrize("sink", ["station_status", "alert_messages"])
+def test_a_failed_write_fails_the_batch_and_its_retry_doubles_nothing(spark, rig, step, sink):
+    rig.sinks.create(spark)
     arrivals = [station_message(1, 0, bikes=0)], [weather_message(1, 0)]
-    with broken_notes(failing_note), pytest.raises(StreamingQueryException, match="disk full"):
+    with crashing(step, sink), pytest.raises(StreamingQueryException, match="disk full"):
         rig.run(*arrivals)
     rig.run()
     assert rig.pairs() == [(1, 12.0)]

@@ -10,10 +10,10 @@ from dockpulse.plans import archiving, readings, station_tables
 from dockpulse.sources import parquet, tables
 from dockpulse.sources.archive import ArchiveTable
 from dockpulse.sources.merged import MergedTable
-from dockpulse.sources.scratch import cached
+from dockpulse.sources.scratch import materialize
 from dockpulse.sources.sequence import IdSequence
 from tests.support import (
-    broken_notes,
+    crashing,
     frame,
     history_row,
     station_message,
@@ -36,12 +36,14 @@ def history(spark):
 
 
 def test_ids_are_unique_across_partitions_and_calls(spark, tmp_path):
-    ids = IdSequence(spark, str(tmp_path / "next"))
+    ids = IdSequence(spark, str(tmp_path / "next"), "id")
     ids.skip_past(100)
-    with cached(spark.range(0, 50, 1, 7).toDF("n")) as rows:
-        assert ids.assign(rows.where("n < 0"), "id") is None
-        both = ids.assign(rows.where("n < 5 or n > 39"), "id").union(ids.assign(rows, "id"))
-        assert values(both, "id") == [(n,) for n in range(101, 166)]
+    handed_out = []
+    for condition in ("n < 5 or n > 39", "n < 0", "n >= 0"):
+        with ids.numbering(spark.range(0, 50, 1, 7).toDF("n").where(condition)) as numbered:
+            handed_out += values(materialize(numbered, "numbered"), "id")
+    assert handed_out == sorted(set(handed_out))
+    assert len(handed_out) == 65 and handed_out[0] == (101,)
 
 
 def test_loading_one_date_again_replaces_only_that_date(spark, table, history, tmp_path):
@@ -90,8 +92,9 @@ def test_an_interrupted_or_repeated_backfill_adds_no_row_twice(spark, table, his
             station_message(2, 0, station_id=None),
             station_message(3, 60, delay=9_000),
             station_message(4, 120, name="x" * 256),
+            station_message(5, DAY),
         ],
-        weather_messages=[weather_message(1, 0), weather_message(2, 300)],
+        weather_messages=[weather_message(1, 0), weather_message(2, 300), weather_message(3, DAY)],
     )
 
     def backfill():
@@ -99,10 +102,11 @@ def test_an_interrupted_or_repeated_backfill_adds_no_row_twice(spark, table, his
         archiving.backfill(*topics, table, str(tmp_path / "rejects"))
         return values(table.read(), "id", "processed_at")
 
-    with broken_notes("_table/loads"), pytest.raises(OSError):
+    with crashing("move", "event_date=2025-10-21"), pytest.raises(OSError):
         backfill()
+    assert table.read().count() == 4
     repaired = backfill()
-    assert len({row_id for row_id, stamp in repaired if stamp}) == len(repaired) == 4
+    assert len({row_id for row_id, stamp in repaired if stamp}) == len(repaired) == 5
     assert backfill() == repaired
     assert spark.read.parquet(str(tmp_path / "rejects")).count() == 2
 
@@ -111,7 +115,7 @@ def test_old_days_leave_only_after_their_summary_is_stored(spark, table, history
     seconds = [0, 10, DAY - 1, DAY, 8 * DAY + 5]
     table.create().import_rows(history(*[history_row(n, s) for n, s in enumerate(seconds)]))
     summaries = str(tmp_path / "hourly")
-    with broken_notes("first_day"), pytest.raises(OSError):
+    with crashing("write_note", "first_day"), pytest.raises(OSError):
         archiving.expire(table, summaries)
     assert table.read().count() == 5
 

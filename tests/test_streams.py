@@ -6,9 +6,9 @@ import pytest
 
 from dockpulse import schemas
 from dockpulse.catalog import all_queries, plain_sql
-from dockpulse.sources import files, tables
+from dockpulse.sources import files, parquet, tables
 from dockpulse.sources.topics import FolderTopic
-from dockpulse.streaming import alert_flow, dashboards, ingest, replay, station_events, station_filters
+from dockpulse.streaming import alert_flow, dashboards, ingest, station_events, station_filters
 from dockpulse.streaming.end_to_end import run_all
 from dockpulse.streaming.runtime import StreamJob
 from tests.support import (
@@ -54,8 +54,7 @@ def state_rows(query):
 
 @pytest.mark.parametrize("name", STREAMED)
 def test_batch_boundaries_and_restarts_change_nothing(spark, awkward_dir, monkeypatch, name):
-    portion = replay.PORTION_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    monkeypatch.setattr(files, "size_in_bytes", lambda *_: 2 * portion)
+    monkeypatch.setattr(files, "size_in_bytes", lambda *_: 2 * parquet.batch_bytes(spark))
     expected = duckdb_records(plain_sql(name), awkward_dir)
     assert_same_rows(records(all_queries()[name](spark, awkward_dir)), expected)
 
