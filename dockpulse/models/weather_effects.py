@@ -1,11 +1,12 @@
 """A least-squares fit per station of occupancy on temperature, rain and the time of day.
 
-The fit needs only means and covariances, which Spark aggregates before the shuffle. A task then
-solves thousands of stations' four-by-four systems at once and never sees their rows.
+The fit needs only sums of products, which Spark aggregates before the shuffle. A task then solves
+thousands of stations' normal equations at once and never sees their rows.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -31,64 +32,80 @@ EFFECTS = record(
     rmse=DOUBLE,
 )
 
-# The four predictors and, last, what they predict.
-_VARIABLES = ("temp", "wet", "sine", "cosine", "occupancy_rate")
-_UPPER = np.triu_indices(len(_VARIABLES))
-# Predictors count as dependent when an eigenvalue of their correlations is rounding noise.
+# The five predictors and, last, what they predict. Each is the product of a value that differs
+# from row to row and one that holds for a whole hour.
+_VARIABLES = (
+    ("one", "one"),
+    ("temp", "one"),
+    ("wet", "one"),
+    ("one", "sine"),
+    ("one", "cosine"),
+    ("rate", "one"),
+)
+# Predictors count as dependent when an eigenvalue of their scaled products is rounding noise.
 _LEAST_EIGENVALUE = 1e-11
 
 
 def weather_effects(history: DataFrame) -> DataFrame:
     """The coefficients of each station with enough hours whose rows determine them uniquely."""
-
-    def by_hour(wave) -> Column:
-        # Rounding makes hours with the same true value, such as 0 and 12 for the sine, equal.
-        values = [round(wave(2 * math.pi * hour / 24), 14) + 0.0 for hour in range(24)]
-        return F.lit(values)[F.pmod("hour", F.lit(24))]
-
-    rows = (
+    rate, one = F.col("occupancy_rate"), F.lit(1.0)
+    of_row = {"one": one, "rate": rate, "temp": F.col("temp"), "wet": is_wet().cast("double")}
+    of_hour = {"one": one, "sine": _daily_wave(math.sin), "cosine": _daily_wave(math.cos)}
+    row_products = [
+        F.sum(of_row[a] * of_row[b]).alias(f"{a}_{b}")
+        for a, b in combinations_with_replacement(sorted(of_row), 2)
+    ]
+    products = [
+        F.sum(F.col("_".join(sorted((row_a, row_b)))) * F.col(hour_a) * F.col(hour_b))
+        for (row_a, hour_a), (row_b, hour_b) in combinations_with_replacement(_VARIABLES, 2)
+    ]
+    return (
         having(history, "station_id", "occupancy_rate", "temp", "rain")
-        .withColumn("hour", bucket("event_time", HOUR))
-        .withColumns(
-            {"wet": is_wet().cast("double"), "sine": by_hour(math.sin), "cosine": by_hour(math.cos)}
+        .groupBy("station_id", bucket("event_time", HOUR).alias("hour"))
+        .agg(*row_products, F.min(rate).alias("lowest"), F.max(rate).alias("highest"))
+        .withColumns(of_hour)
+        .groupBy("station_id")
+        .agg(
+            F.array(*products).alias("products"),
+            ((F.count("*") >= MIN_HOURS) & (F.min("lowest") < F.max("highest"))).alias("eligible"),
         )
+        .where("eligible")
+        .mapInArrow(_solve, EFFECTS)
     )
-    covariances = [F.covar_pop(_VARIABLES[i], _VARIABLES[j]) for i, j in zip(*_UPPER)]
-    moments = rows.groupBy("station_id").agg(
-        F.count("*").alias("samples"),
-        F.array(*[F.avg(name) for name in _VARIABLES]).alias("means"),
-        F.array(*covariances).alias("covariances"),
-        F.least(*[F.min(name) < F.max(name) for name in _VARIABLES]).alias("all_vary"),
-    )
-    coverage = rows.groupBy("station_id").agg(F.count_distinct("hour").alias("hours"))
-    eligible = moments.where("all_vary").join(coverage.where(F.col("hours") >= MIN_HOURS), "station_id")
-    return eligible.mapInArrow(_solve, EFFECTS)
+
+
+def _daily_wave(wave: Callable[[float], float]) -> Column:
+    # Rounding makes hours with the same true value, such as 0 and 12 for the sine, equal.
+    values = [round(wave(2 * math.pi * hour / 24), 14) for hour in range(24)]
+    return F.lit(values)[F.pmod("hour", F.lit(24))]
 
 
 def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     size = len(_VARIABLES)
+    first, second = np.triu_indices(size)
     for batch in batches:
-        means = batch["means"].flatten().to_numpy().reshape(-1, size)
-        upper = batch["covariances"].flatten().to_numpy().reshape(-1, len(_UPPER[0]))
-        covariance = np.empty((len(batch), size, size))
-        covariance[:, _UPPER[0], _UPPER[1]] = covariance[:, _UPPER[1], _UPPER[0]] = upper
-
-        spread = np.sqrt(np.diagonal(covariance, axis1=1, axis2=2))
-        correlation = np.nan_to_num(covariance / spread[:, :, None] / spread[:, None, :], posinf=0)
-        among, with_rate = correlation[:, :-1, :-1], correlation[:, :-1, -1]
-        unique = np.linalg.eigvalsh(among)[:, 0] > _LEAST_EIGENVALUE
-        means, spread, with_rate = means[unique], spread[unique], with_rate[unique]
-
-        weights = np.linalg.solve(among[unique], with_rate[:, :, None])[:, :, 0]
-        slopes = weights * spread[:, -1:] / spread[:, :-1]
+        sums = np.empty((len(batch), size, size))
+        products = batch["products"].flatten().to_numpy().reshape(-1, len(first))
+        sums[:, first, second] = sums[:, second, first] = products
+
+        norm = np.sqrt(np.diagonal(sums, axis1=1, axis2=2))
+        with np.errstate(all="ignore"):
+            scaled = np.nan_to_num(sums / norm[:, :, None] / norm[:, None, :], posinf=0, neginf=0)
+        unique = np.linalg.eigvalsh(scaled[:, :-1, :-1])[:, 0] > _LEAST_EIGENVALUE
+        among, with_rate = scaled[unique, :-1, :-1], scaled[unique, :-1, -1]
+        samples, norm = sums[unique, 0, 0], norm[unique]
+
+        weights = np.linalg.solve(among, with_rate[:, :, None])[:, :, 0]
+        intercept, temp_effect, rain_effect, *waves = (weights * norm[:, -1:] / norm[:, :-1]).T
         unexplained = np.maximum(1 - (weights * with_rate).sum(axis=1), 0)
         columns = [
-            *batch.select(["station_id", "samples"]).filter(unique).columns,
-            means[:, -1] - (slopes * means[:, :-1]).sum(axis=1),
-            slopes[:, 0],
-            slopes[:, 1],
-            np.hypot(slopes[:, 2], slopes[:, 3]),
-            spread[:, -1] * np.sqrt(unexplained),
+            batch["station_id"].filter(unique),
+            samples.astype("int64"),
+            intercept,
+            temp_effect,
+            rain_effect,
+            np.hypot(*waves),
+            norm[:, -1] * np.sqrt(unexplained / samples),
         ]
         yield pa.record_batch(columns, names=EFFECTS.names)
 

@@ -20,6 +20,7 @@ def nearest(
     radius_m: int,
     count: int,
     per_cell: int = TARGETS_PER_CELL,
+    sparse: bool = False,
 ) -> DataFrame:
     """Exactly the best ``count`` targets within the radius of each seeker.
 
@@ -33,6 +34,7 @@ def nearest(
         targets: A unique ``target_id``, a ``point`` and any columns to carry along. Three are
             optional and have a meaning: ``head_start`` is added to the distance, ``tie`` replaces
             ``target_id`` in settling ties, and each ``group`` is searched separately.
+        sparse: The targets are among points that passed :func:`is_sparse`, which spares a check.
 
     Returns:
         ``seeker_id``, the target's columns but its point, ``cost`` (head start plus distance in
@@ -44,7 +46,7 @@ def nearest(
     carried = ["seeker_id", *[name for name in waiting.columns if name != "point"], "cost"]
     per_cell = max(per_cell, count)
 
-    edge = 2.0 * (radius_m + 1)
+    edge = _edge_for(radius_m)
     visits = seekers.select(
         "seeker_id",
         F.col("point").alias("origin"),
@@ -53,8 +55,7 @@ def nearest(
     meet_on, found = ["cell"], None
     while True:
         waiting = waiting.withColumn("cell", sphere.cell(F.col("point"), edge))
-        sizes = waiting.groupBy("cell", "group").count()
-        crowded = not sizes.where(F.col("count") > per_cell).isEmpty()
+        crowded = not sparse and _any_group_exceeds(waiting, ["cell", "group"], per_cell)
         offered = waiting
         if crowded:
             offered = first_few(waiting, ["cell", "group"], ["head_start", "tie"], per_cell, "_n")
@@ -73,7 +74,8 @@ def nearest(
 
         edge /= _SPLIT
         found = materialize(found, "nearest")
-        waiting = materialize(waiting.join(offered.select("target_id"), "target_id", "anti"), "rest")
+        not_offered = waiting.join(offered.select("target_id"), "target_id", "anti")
+        waiting = materialize(not_offered, "rest")
         visits = _descend(visits, waiting, found, meet_on, edge, radius_m, count)
         visits, meet_on = materialize(visits, "visits"), ["cell", "group"]
         if visits.isEmpty():
@@ -81,13 +83,19 @@ def nearest(
     return found.select("seeker_id", *given, "cost", "rank")
 
 
+def is_sparse(points: DataFrame, radius_m: int) -> bool:
+    """Whether :func:`nearest` finds no crowded cell, whichever of these points are its targets."""
+    cell = sphere.cell(F.col("point"), _edge_for(radius_m))
+    return not _any_group_exceeds(points, [cell], TARGETS_PER_CELL)
+
+
 def pairs_within(points: DataFrame, radius_m: int) -> DataFrame:
     """Each pair of rows with a ``station_id`` and a ``point`` that lie within the radius.
 
     The result has the rows as structs ``a`` and ``b``, smaller id first, and ``distance_m``. The
     work for a crowded cell is cut into parts that go to different tasks.
     """
-    edge = 2.0 * (radius_m + 1)
+    edge = _edge_for(radius_m)
     row = F.struct(*points.columns)
     homes = points.select(row.alias("a"), sphere.cell(F.col("point"), edge).alias("cell"))
     cells = homes.groupBy("cell").agg(F.ceil(F.count("*") / POINTS_PER_PART).alias("parts"))
@@ -96,8 +104,9 @@ def pairs_within(points: DataFrame, radius_m: int) -> DataFrame:
         .select("a", "cell", F.pmod(F.xxhash64("a.station_id"), F.col("parts")).alias("part"))
         .repartition(task_count(points.sparkSession), "cell", "part")
     )
+    cells_around = F.explode(sphere.cells_near(F.col("point"), edge))
     visitors = (
-        points.select(row.alias("b"), F.explode(sphere.cells_near(F.col("point"), edge)).alias("cell"))
+        points.select(row.alias("b"), cells_around.alias("cell"))
         .join(cells, "cell")
         .select("b", "cell", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     )
@@ -109,6 +118,15 @@ def pairs_within(points: DataFrame, radius_m: int) -> DataFrame:
     )
 
 
+def _edge_for(radius_m: int) -> float:
+    """The edge of cubes of which eight hold everything whose distance rounds to the radius."""
+    return 2.0 * (radius_m + 1)
+
+
+def _any_group_exceeds(rows: DataFrame, keys: list[Column | str], size: int) -> bool:
+    return not rows.groupBy(*keys).count().where(F.col("count") > size).isEmpty()
+
+
 def _descend(
     visits: DataFrame,
     waiting: DataFrame,
@@ -136,7 +154,8 @@ def _descend(
     return (
         visits.join(boxes, meet_on)
         .where(distance <= radius_m)
-        .select("seeker_id", "origin", "group", F.col("child").alias("cell"), promise.alias("promise"))
+        .withColumns({"cell": F.col("child"), "promise": promise})
+        .select("seeker_id", "origin", "group", "cell", "promise")
         .join(bars, ["seeker_id", "group"], "left")
         .where(F.col("bar").isNull() | (F.col("promise") < F.col("bar")))
         .drop("promise", "bar")

@@ -6,6 +6,8 @@ is either one valid JSON object or nothing, and an ill-typed field costs only th
 texts are parsed once; only the doubtful ones are looked at a second time.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,35 +29,36 @@ def with_body(messages: DataFrame, schema: T.StructType) -> DataFrame:
     Integer fields take only JSON integers in their range, double fields any JSON number, and
     string fields the JSON text of whatever is no string. Of a repeated field the last counts.
     """
-    text, typed, untyped = F.col("_text"), F.col("_typed"), F.col("_untyped")
+    value = F.col("value")
+    text = F.try_validate_utf8(value.cast("string"))
     # Nothing can trail an object whose text has its only closing brace at the very end.
-    ends_once = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
-    sound = typed["fault"].isNull() & ends_once
+    ends_once = ~F.substring(value, 1, F.octet_length(value) - 1).cast("string").contains("}")
 
-    variants = record(**{f.name: STRING if f.dataType == STRING else VARIANT for f in schema})
-    second_look = F.from_json(_enclosed(text), _envelope(variants), _OPTIONS)
-    fields = [_read_field(field, untyped["items"][0], typed).alias(field.name) for field in schema]
-    body = F.when(sound, typed.dropFields("fault")).when(_holds_one(untyped), F.struct(*fields))
+    def body(typed: Column) -> Column:
+        sound = F.when(typed["fault"].isNull() & ends_once, typed.dropFields("fault"))
+        return sound.otherwise(_field_by_field(text, typed, schema))
 
     with_fault = T.StructType([*schema, *record(fault=STRING)])
-    parsed = (
-        messages.withColumn("_text", F.try_validate_utf8(F.col("value").cast("string")))
-        .withColumn("_typed", F.from_json(text, with_fault, _OPTIONS))
-        .withColumn("_untyped", F.when(~sound, second_look))
-    )
-    return with_costly_column(parsed, "body", body).drop("_text", "_typed", "_untyped")
+    return with_costly_column(messages, "body", _let(F.from_json(text, with_fault, _OPTIONS), body))
 
 
 def with_document(rows: DataFrame, name: str, text: Column, schema: T.StructType) -> DataFrame:
     """Add a nested JSON object, or null if the text is none. Parts of another shape become null."""
-    typed, reshaped = F.col("_typed"), F.col("_reshaped")
     enclosed, envelope = _enclosed(text), _envelope(schema)
-    parsed = rows.withColumn("_typed", F.from_json(enclosed, envelope, _OPTIONS)).withColumn(
-        "_reshaped",
-        F.when(_holds_one(typed), typed).otherwise(F.try_parse_json(enclosed).try_cast(envelope)),
+    attempts = (
+        F.from_json(enclosed, envelope, _OPTIONS),
+        F.try_parse_json(enclosed).try_cast(envelope),
     )
-    document = F.when(_holds_one(reshaped), reshaped["items"][0])
-    return with_costly_column(parsed, name, document).drop("_typed", "_reshaped")
+    return with_costly_column(rows, name, F.coalesce(*[_let(a, _only_item) for a in attempts]))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once, however often ``use`` mentions it.
+
+    This also keeps rarely taken branches out of the generated code, which would otherwise grow
+    beyond the size that the JVM compiles.
+    """
+    return F.transform(F.array(value), use)[0]
 
 
 def _enclosed(text: Column) -> Column:
@@ -67,16 +70,25 @@ def _envelope(schema: T.StructType) -> T.StructType:
     return record(items=T.ArrayType(schema), closed=BOOLEAN, fault=STRING)
 
 
-def _holds_one(envelope: Column) -> Column:
-    """Whether an enclosed text was exactly one object."""
+def _only_item(envelope: Column) -> Column:
+    """The object in an envelope, if the enclosed text was exactly one."""
     items = envelope["items"]
-    complete = envelope["fault"].isNull() & envelope["closed"]
-    return complete & (F.size(items) == 1) & F.get(items, 0).isNotNull()
+    return F.when(envelope["fault"].isNull() & envelope["closed"] & (F.size(items) == 1), items[0])
+
+
+def _field_by_field(text: Column, typed: Column, schema: T.StructType) -> Column:
+    """A doubtful text parsed once more, with each field judged by its own JSON type."""
+    variants = record(**{f.name: STRING if f.dataType == STRING else VARIANT for f in schema})
+
+    def fields(untyped: Column) -> Column:
+        read = [_read_field(f, untyped[f.name], typed).alias(f.name) for f in schema]
+        return F.when(untyped.isNotNull(), F.struct(*read))
+
+    envelope = F.from_json(_enclosed(text), _envelope(variants), _OPTIONS)
+    return _let(_let(envelope, _only_item), fields)
 
 
-def _read_field(field: T.StructField, untyped: Column, typed: Column) -> Column:
-    """One field of a doubtful message, judged by its own JSON type."""
-    value = untyped[field.name]
+def _read_field(field: T.StructField, value: Column, typed: Column) -> Column:
     if field.dataType == STRING:
         return value
     if field.dataType == DOUBLE:

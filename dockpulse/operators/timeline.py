@@ -28,12 +28,13 @@ def with_adjacent(
     order: Sequence[str],
     previous: Sequence[str] = (),
     following: Sequence[str] = (),
+    slice_seconds: int = SLICE_SECONDS,
 ) -> DataFrame:
     """Add ``previous_<column>`` and ``next_<column>`` from each row's neighbours within its key.
 
     ``order`` starts with a timestamp column and has no ties within a key.
     """
-    piece = bucket(order[0], SLICE_SECONDS)
+    piece = bucket(order[0], slice_seconds)
     inside = Window.partitionBy(*keys, piece).orderBy(*order)
     wanted = [(f"previous_{c}", F.lag(c), "_opens") for c in previous]
     wanted += [(f"next_{c}", F.lead(c), "_closes") for c in following]

@@ -6,18 +6,28 @@ from pyspark.sql import types as T
 
 from dockpulse.catalog import query
 from dockpulse.functions.variant import json_type
-from dockpulse.operators.rows import having
 from dockpulse.operators.timeline import with_adjacent
-from dockpulse.plans.polls import each_place, open_station_polls, place_readings, request_failed
+from dockpulse.plans.polls import (
+    each_place,
+    identified_places,
+    open_station_polls,
+    place_count,
+    place_type,
+    request_failed,
+)
 from dockpulse.schemas import STRING, VARIANT
 from dockpulse.sources import tables
 from dockpulse.sources.scratch import materialize
 
+# Any number of pollers may ask one feed at once, so its polls are ordered in short slices.
+_POLL_SLICE_SECONDS = 30
+
 
 def poll_health(polls: DataFrame) -> DataFrame:
     """Per feed, its failed, unreadable and usable polls and how many places the usable ones had."""
     usable = F.col("places").isNotNull()
-    sized = open_station_polls(polls).withColumn("size", F.array_size(F.array_compact("places")))
+    opened = open_station_polls(polls, place_type("name"))
+    sized = opened.withColumn("size", F.array_size(F.array_compact("places")))
     return sized.groupBy("feed_id").agg(
         F.count("*").alias("polls"),
         F.count_if(request_failed()).alias("failed"),
@@ -49,7 +59,7 @@ def change_log(polls: DataFrame) -> DataFrame:
     poll ends and to the one that the next poll ends, where it meets its counterpart.
     """
     header = ["feed_id", "poll_id", "fetched_at"]
-    readings = having(place_readings(open_station_polls(polls)), "station_id")
+    readings = identified_places(polls, "bikes").withColumn("bikes_available", place_count("bikes"))
     listings = materialize(
         readings.select(*header, "station_id", "place_index", "bikes_available"), "listings"
     )
@@ -59,10 +69,13 @@ def change_log(polls: DataFrame) -> DataFrame:
         order=["fetched_at", "poll_id"],
         previous=["poll_id"],
         following=["poll_id", "fetched_at"],
+        slice_seconds=_POLL_SLICE_SECONDS,
     )
 
-    def comparison(side: str, poll: Column, fetched_at: str) -> Column:
-        return F.struct(F.lit(side).alias("side"), poll.alias("poll"), F.col(fetched_at).alias("at"))
+    def comparison(side: str, poll: Column, time: str) -> Column:
+        return F.struct(
+            F.lit(side).alias("side"), poll.alias("poll_id"), F.col(time).alias("fetched_at")
+        )
 
     def bikes(side: str) -> Column:
         return F.max_by("bikes_available", F.when(F.col("side") == side, F.col("place_index")))
@@ -72,6 +85,7 @@ def change_log(polls: DataFrame) -> DataFrame:
         comparison("after", unless_first, "fetched_at"),
         comparison("before", F.col("next_poll_id"), "next_fetched_at"),
     )
+    keys = ["poll_id", "station_id", "feed_id", "fetched_at"]
     before, after = F.col("bikes_before"), F.col("bikes_after")
     change = (
         F.when(before.isNull(), "appeared")
@@ -81,11 +95,11 @@ def change_log(polls: DataFrame) -> DataFrame:
     return (
         listings.join(links, header)
         .select("feed_id", "station_id", "place_index", "bikes_available", F.inline(comparisons))
-        .where(F.col("poll").isNotNull())
-        .groupBy(F.col("poll").alias("poll_id"), "station_id", "feed_id", F.col("at").alias("fetched_at"))
+        .where(F.col("poll_id").isNotNull())
+        .groupBy(*keys)
         .agg(bikes("before").alias("bikes_before"), bikes("after").alias("bikes_after"))
         .where(~before.eqNullSafe(after))
-        .select("poll_id", "station_id", "feed_id", "fetched_at", change.alias("change"), before, after)
+        .select(*keys, change.alias("change"), before, after)
     )
 
 

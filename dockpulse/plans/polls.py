@@ -9,25 +9,27 @@ from dockpulse.operators.rows import having
 from dockpulse.operators.strict_json import with_document
 from dockpulse.schemas import STRING, VARIANT, record
 
-# Feeds send numbers in many spellings, so those fields keep their JSON type until they are read.
-PLACE = record(
-    uid=VARIANT,
-    name=STRING,
-    bikes=VARIANT,
-    bike_racks=VARIANT,
-    free_racks=VARIANT,
-    lat=VARIANT,
-    lng=VARIANT,
-)
+READING_FIELDS = ("uid", "name", "bikes", "bike_racks", "free_racks")
 WEATHER_RESPONSE = record(main=record(temp=VARIANT), rain=record(**{"1h": VARIANT}))
 
 
-def open_station_polls(polls: DataFrame, place: T.DataType = PLACE) -> DataFrame:
+def place_type(*fields: str) -> T.StructType:
+    """The schema of a place with just the given fields; the parser skips all others.
+
+    Feeds send numbers in many spellings, so those fields keep their JSON type until they are read.
+    """
+    return record(**{field: STRING if field == "name" else VARIANT for field in fields})
+
+
+def open_station_polls(polls: DataFrame, place: T.DataType | None = None) -> DataFrame:
     """Add to each poll the ``places`` of its first city, or the ``reason`` why it has none.
 
     Elements of the list that are no objects become null, so the others keep their index.
+
+    Args:
+        place: The type to read each place as; by default the fields of a station reading.
     """
-    city = record(places=T.ArrayType(place))
+    city = record(places=T.ArrayType(place or place_type(*READING_FIELDS)))
     response = record(countries=T.ArrayType(record(cities=T.ArrayType(city))))
     places = F.get(F.get("response.countries", 0)["cities"], 0)["places"]
     columns = {"places": places, "reason": _reason(places, "no_places")}
@@ -40,24 +42,39 @@ def each_place(opened_polls: DataFrame) -> DataFrame:
     return having(opened_polls.select("poll_id", "feed_id", "fetched_at", places), "place")
 
 
-def place_readings(opened_polls: DataFrame) -> DataFrame:
-    """One station reading per place. An unreadable id is null and an unreadable count is 0."""
+def place_id() -> Column:
+    """The station id of a ``place``; null if it is unreadable."""
+    return as_whole_number(F.col("place.uid"), "bigint")
+
 
-    def count(field: str) -> Column:
-        return F.coalesce(as_whole_number(F.col("place")[field], "int"), F.lit(0))
+def place_count(field: str) -> Column:
+    """One of the counts of a ``place``; 0 if it is unreadable."""
+    return F.coalesce(as_whole_number(F.col("place")[field], "int"), F.lit(0))
 
+
+def place_state() -> dict[str, Column]:
+    """The name and the three counts of a ``place``, named as in a station reading."""
+    return {
+        "name": F.col("place.name"),
+        "bikes_available": place_count("bikes"),
+        "bike_racks": place_count("bike_racks"),
+        "free_racks": place_count("free_racks"),
+    }
+
+
+def place_readings(opened_polls: DataFrame) -> DataFrame:
+    """One station reading per place, stamped with the second of its poll."""
     return each_place(opened_polls).withColumns(
-        {
-            "station_id": as_whole_number(F.col("place.uid"), "bigint"),
-            "name": F.col("place.name"),
-            "bikes_available": count("bikes"),
-            "bike_racks": count("bike_racks"),
-            "free_racks": count("free_racks"),
-            "timestamp": F.unix_seconds("fetched_at"),
-        }
+        {"station_id": place_id(), **place_state(), "timestamp": F.unix_seconds("fetched_at")}
     )
 
 
+def identified_places(polls: DataFrame, *fields: str) -> DataFrame:
+    """Each ``place`` that has a ``station_id``, with the given further fields still unread."""
+    places = each_place(open_station_polls(polls, place_type("uid", *fields)))
+    return having(places.withColumn("station_id", place_id()), "station_id")
+
+
 def open_weather_polls(polls: DataFrame) -> DataFrame:
     """Add to each poll its weather reading, or the ``reason`` why it has none."""
     temp = as_number(F.col("response.main.temp"))

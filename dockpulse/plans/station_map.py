@@ -1,6 +1,6 @@
 """The station map, and questions about stations and their neighbours."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.catalog import query
@@ -8,9 +8,9 @@ from dockpulse.functions import sphere, stock
 from dockpulse.functions.clock import HOUR, bucket
 from dockpulse.functions.variant import as_number
 from dockpulse.operators.components import with_component
-from dockpulse.operators.proximity import nearest, pairs_within
+from dockpulse.operators.proximity import is_sparse, nearest, pairs_within
 from dockpulse.operators.rows import having, latest, stack
-from dockpulse.plans.polls import open_station_polls, place_readings
+from dockpulse.plans.polls import READING_FIELDS, identified_places, place_state
 from dockpulse.sources import parquet, tables
 from dockpulse.sources.scratch import materialize, scratch_folder
 
@@ -18,22 +18,25 @@ SHORT_WALK_M = 500
 NEIGHBOURHOOD_M = 1_000
 ALTERNATIVES = 3
 
+_POSITION = ("lat", "lng")
+
 
 def write_map_layer(polls: DataFrame, output: str) -> DataFrame:
-    """Store each station's latest position and stock, across all feeds, in ``station_map``."""
-    lat, lng = as_number(F.col("place.lat")), as_number(F.col("place.lng"))
-    readings = having(place_readings(open_station_polls(polls)), "station_id")
+    """Store each station's latest position and stock, across all feeds, in ``station_map``.
+
+    Only the id of every place is read; the other fields are converted once per station.
+    """
     newest = latest(
-        readings.withColumns({"lat": lat, "lng": lng}),
+        identified_places(polls, *READING_FIELDS, *_POSITION),
         keys=["station_id"],
         order=["fetched_at", "poll_id", "place_index"],
-        columns=["name", "lat", "lng", *stock.COUNTS, "fetched_at"],
-    )
+        columns=["place", "fetched_at"],
+    ).withColumns({axis: as_number(F.col("place")[axis]) for axis in _POSITION} | place_state())
     on_earth = F.col("lat").between(-90, 90) & F.col("lng").between(-180, 180)
     layer = newest.withColumns(stock.occupancy_columns()).select(
         "station_id",
         "name",
-        *[F.when(on_earth, F.col(axis)).alias(axis) for axis in ("lat", "lng")],
+        *[F.when(on_earth, F.col(axis)).alias(axis) for axis in _POSITION],
         "bikes_available",
         "capacity",
         "occupancy_rate",
@@ -116,16 +119,18 @@ def walks_to_bikes(layer: DataFrame) -> DataFrame:
     frontier = stations.where(~F.col("low_stock")).select(
         "station_id", "point", F.lit(0).cast("long"), "station_id"
     )
-    reached = []
+    merged = [F.max(name).alias(name) for name in ("point", "cost", "tie")]
+    counts = [F.count("cost").alias("found"), F.count("*").alias("all")]
+    sparse, reached = is_sparse(stations, SHORT_WALK_M), []
     while True:
         targets = frontier.toDF("target_id", "point", "head_start", "tie")
-        paths = nearest(unreached, targets, SHORT_WALK_M, count=1).select("seeker_id", "cost", "tie")
-        outcome = materialize(unreached.join(paths, "seeker_id", "left"), "walks")
+        paths = nearest(unreached, targets, SHORT_WALK_M, count=1, sparse=sparse)
+        tried, tally = stack([unreached, paths]).groupBy("seeker_id").agg(*merged), Observation()
+        outcome = materialize(tried.observe(tally, *counts), "walks")
         frontier = having(outcome, "cost")
         unreached = outcome.where(F.col("cost").isNull()).select("seeker_id", "point")
         reached.append(frontier.withColumn("hops", F.lit(len(reached) + 1)))
-        newly_reached, tried = outcome.agg(F.count("cost"), F.count("*")).first()
-        if newly_reached in (0, tried):
+        if tally.get["found"] in (0, tally.get["all"]):
             break
     return stack([*reached, unreached]).select(
         F.col("seeker_id").alias("station_id"),

@@ -62,28 +62,29 @@ def update_current_stations(
 
     if table.position() is None:
         apply(history, "archive", "id", _SEED_POSITION)
-    for position, load in _new_loads(station_messages, "received_at", table.position(), loads):
-        readings = messages.decode_stations(load).where(F.col("event_time") <= F.col("received_at"))
-        apply(readings, "topic", "message_id", position)
+    readings = messages.decode_stations(station_messages).where("event_time <= received_at")
+    for position, in_load in _new_loads(station_messages, "received_at", table.position(), loads):
+        apply(readings.where(in_load), "topic", "message_id", position)
     return table.read().drop("source_id", "shard")
 
 
 def update_daily_rollup(history: DataFrame, path: str, loads: int = 1) -> DataFrame:
     """Merge the rows archived since the last load into the daily summary, and return it."""
     table = MergedTable(history.sparkSession, path, DAILY_ROLLUP, "event_date")
-    for position, load in _new_loads(history, "processed_at", table.position(), loads):
-        single_rows = load.select(
-            "station_id",
-            utc_date("event_time").alias("event_date"),
-            F.lit(1).alias("row_count"),
-            F.when(is_low(), 1).otherwise(0).alias("alert_rows"),
-            F.col("bikes_available").alias("min_bikes"),
-            F.col("bikes_available").alias("max_bikes"),
-            F.col("processed_at").alias("last_processed_at"),
-            F.col("occupancy_rate").isNotNull().cast("int").alias("rated_rows"),
-            F.col("occupancy_rate").alias("occupancy_sum"),
-        )
-        changes = _add_up_days(single_rows)
+    single_rows = history.withColumns(
+        {
+            "event_date": utc_date("event_time"),
+            "row_count": F.lit(1),
+            "alert_rows": F.when(is_low(), 1).otherwise(0),
+            "min_bikes": F.col("bikes_available"),
+            "max_bikes": F.col("bikes_available"),
+            "last_processed_at": F.col("processed_at"),
+            "rated_rows": F.col("occupancy_rate").isNotNull().cast("int"),
+            "occupancy_sum": F.col("occupancy_rate"),
+        }
+    )
+    for position, in_load in _new_loads(history, "processed_at", table.position(), loads):
+        changes = _add_up_days(single_rows.where(in_load))
         table.merge(changes, position, lambda stored, new: _add_up_days(stored.unionByName(new)))
     return table.read().drop("rated_rows", "occupancy_sum")
 
@@ -108,8 +109,12 @@ def write_station_versions(history: DataFrame, output: str) -> DataFrame:
 
 def _new_loads(
     rows: DataFrame, stamp: str, reached: int | None, loads: int
-) -> Iterator[tuple[int, DataFrame]]:
-    """Cut the rows stamped after the microsecond ``reached`` into equally long periods."""
+) -> Iterator[tuple[int, Column]]:
+    """Cut the rows stamped after the microsecond ``reached`` into equally long periods.
+
+    Yields:
+        Each period's last microsecond and the condition that selects its rows.
+    """
 
     def after(position: int | None) -> Column:
         if position in (None, _SEED_POSITION):
@@ -121,7 +126,7 @@ def _new_loads(
     if first is None:
         return
     for end in sorted({first + (last - first) * n // loads for n in range(1, loads + 1)}):
-        yield end, rows.where(after(reached) & ~after(end))
+        yield end, after(reached) & ~after(end)
         reached = end
 
 

@@ -6,6 +6,17 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streaming jobs build and run the same plans every few seconds. These settings spare them a
+    # stack trace for each expression and let all their batches share one cache of compiled code.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(
     app_name: str = "dockpulse",
@@ -17,13 +28,7 @@ def build_session(
     The library works in any session, whatever its time zone. Without ``local_cores`` the master
     and all sizing are left to ``spark-submit``.
     """
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    )
+    builder = SparkSession.builder.appName(app_name).config(map=_SETTINGS)
     if local_cores:
         builder = (
             builder.master(f"local[{local_cores}]")

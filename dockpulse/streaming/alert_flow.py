@@ -77,18 +77,30 @@ def cooldowns(bursts: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     in_order = bursts.sort_values(
         ["station_id", "settled", "micros", "message_id"], ascending=[True, False, True, True]
     )
-    starts, cooling, quiet_until = [], None, 0
-    for row, (station, micros) in enumerate(zip(in_order.station_id, in_order.micros)):
-        if station != cooling or micros >= quiet_until:
-            starts.append(row)
-            cooling, quiet_until = station, micros + COOLDOWN_SECONDS * MICROS
-
+    never_earlier = in_order.groupby("station_id").micros.cummax()
+    starts = _passing_rows(in_order.station_id.values, never_earlier.values)
     periods = in_order.iloc[starts].assign(alerts=np.add.reduceat(in_order.alerts.values, starts))
     suppressed = periods.groupby("station_id").alerts.shift(fill_value=1) - 1
     passed = periods.assign(suppressed_before=suppressed)[~periods.settled]
     return passed, periods.drop_duplicates("station_id", keep="last").assign(settled=True)
 
 
+def _passing_rows(stations: np.ndarray, micros: np.ndarray) -> np.ndarray:
+    """In sorted rows, each station's first and every row that ends the cooldown of one such.
+
+    All stations jump from one passing row to their next together, over any rows in between.
+    """
+    keys = np.rec.fromarrays([stations, micros])
+    _, rows, sizes = np.unique(stations, return_index=True, return_counts=True)
+    ends, passing = rows + sizes, []
+    while len(rows):
+        passing.append(rows)
+        cooled = np.rec.fromarrays([stations[rows], micros[rows] + COOLDOWN_SECONDS * MICROS])
+        rows = keys.searchsorted(cooled)
+        rows, ends = rows[rows < ends], ends[rows < ends]
+    return np.sort(np.concatenate(passing))
+
+
 def start_incidents(job: StreamJob, alerts: Topic) -> StreamingQuery:
     """Append a station's burst of alerts to ``incidents`` after half an hour of quiet."""
     decoded = having(readable_alerts(alerts.stream(job.spark)), "station_id")
@@ -135,7 +147,7 @@ def start_alert_load(job: StreamJob, alerts: Topic) -> StreamingQuery:
 def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most one alert per station every half hour, with the number suppressed before it."""
     job = StreamJob.one_off(spark, "cooldown")
-    replay(start_cooldown, job, tables.alert_topic(data_dir))
+    replay(start_cooldown, job, tables.alert_topic(data_dir), drain=False)
     return job.read("passed_alerts", PASSED_ALERTS)
 
 

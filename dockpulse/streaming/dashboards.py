@@ -152,7 +152,7 @@ def _upsert_into(
 def stream_window_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's occupancy per quarter hour, as the live dashboard shows it."""
     job = StreamJob.one_off(spark, "window-occupancy")
-    replay(start_window_occupancy, job, tables.station_topic(data_dir))
+    replay(start_window_occupancy, job, tables.station_topic(data_dir), drain=False)
     return window_occupancy_table(job).read().drop("epoch_hour")
 
 
@@ -161,5 +161,5 @@ def stream_weather_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather report hour by hour, kept live from the two streams."""
     job = StreamJob.one_off(spark, "weather-report")
     topics = tables.station_topic(data_dir), tables.weather_topic(data_dir)
-    replay(start_weather_report, job, *topics)
+    replay(start_weather_report, job, *topics, drain=False)
     return hourly_weather_report(job)

@@ -9,6 +9,7 @@ from collections.abc import Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 GATHERED_ROWS = 200_000
@@ -58,6 +59,11 @@ def pack(rows: DataFrame, time: str, seconds: int) -> DataFrame:
     return rows.mapInArrow(cut, schema)
 
 
+def unpack(blocks: DataFrame) -> DataFrame:
+    """The rows of each ``block``, every one with the block's other columns."""
+    return blocks.select(F.inline("block"), *[name for name in blocks.columns if name != "block"])
+
+
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """A task's rows as tables of about ``GATHERED_ROWS`` rows."""
     held, size = [], 0

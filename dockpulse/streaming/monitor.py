@@ -22,8 +22,9 @@ from dockpulse.sources.archive import ArchiveTable
 from dockpulse.sources.database import Database
 from dockpulse.sources.scratch import cached
 from dockpulse.sources.topics import FolderTopic, Topic
+from dockpulse.streaming.in_task import unpack
 from dockpulse.streaming.pairing import join_weather
-from dockpulse.streaming.replay import replay, replay_with_stops
+from dockpulse.streaming.replay import replay
 from dockpulse.streaming.runtime import StreamJob, watermark_delay
 
 log = logging.getLogger(__name__)
@@ -103,13 +104,13 @@ def start_monitor(
         .select("temp", "rain", "weather_time")
         .withWatermark("weather_time", delay)
     )
-    pairs = join_weather(job, readings, conditions, rules).withColumns(occupancy_columns(rules))
 
-    def handle(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            write_batch(batch, number, job, sinks, rules)
+    def handle(blocks: DataFrame, number: int) -> None:
+        with cached(blocks):
+            pairs = unpack(blocks).withColumns(occupancy_columns(rules)).select(*PAIR_COLUMNS)
+            write_batch(pairs, number, job, sinks, rules)
 
-    return job.for_each_batch(pairs.select(*PAIR_COLUMNS), handle)
+    return job.for_each_batch(join_weather(job, readings, conditions, rules), handle)
 
 
 def write_batch(
@@ -161,7 +162,7 @@ def monitor_stations_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     job = StreamJob.one_off(spark, "monitor")
     sinks = MonitorSinks.under(spark, job.folder)
     topics = tables.station_topic(data_dir), tables.weather_topic(data_dir)
-    replay(partial(start_monitor, sinks=sinks), job, *topics)
+    replay(partial(start_monitor, sinks=sinks), job, *topics, drain=False)
     return _stored_pairs(sinks.history)
 
 
@@ -175,5 +176,5 @@ def monitor_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     first, last = topics[0].scan(spark).agg(F.min(arrival), F.max(arrival)).first()
     width = DEFAULT_RULES.bucket_seconds * MICROS
     stops = [] if first is None else [(first + last) // 2 // width * width + width // 2]
-    replay_with_stops(partial(start_monitor, sinks=sinks), job, topics, stops)
+    replay(partial(start_monitor, sinks=sinks), job, *topics, drain=False, stops=stops)
     return _stored_pairs(sinks.alerts)

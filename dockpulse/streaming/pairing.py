@@ -25,6 +25,9 @@ def join_weather(
 
     Args:
         how: ``inner``, or ``left`` to emit readings without weather once their bucket is over.
+
+    Returns:
+        Each ``block`` of readings with the columns of each weather reading that it pairs with.
     """
     salts = job.fixed("salts", SALTS_PER_TASK * task_count(job.spark))
     if job.fixed("bucket_seconds", rules.bucket_seconds) != rules.bucket_seconds:
@@ -49,4 +52,4 @@ def join_weather(
         F.abs(F.col("event_second") - F.col("weather_second")) <= rules.reach_seconds,
     ]
     conditions = [column for column in weather.columns if column != "weather_time"]
-    return left.join(right, matches, how).select(F.inline("block"), *conditions)
+    return left.join(right, matches, how).select("block", *conditions)

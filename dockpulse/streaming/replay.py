@@ -1,7 +1,11 @@
 """Running a streaming job over retained topics, from their first message to their last."""
 
-from collections.abc import Callable, Sequence
+import dataclasses
+import math
+from collections.abc import Callable, Iterator, Sequence
 
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,44 +16,62 @@ from dockpulse.streaming.runtime import StreamJob
 StartJob = Callable[..., StreamingQuery]
 
 
-def replay(start: StartJob, job: StreamJob, *topics: FolderTopic) -> None:
-    """Run ``start(job, *topics)`` over all retained messages and drain the job.
+def replay(
+    start: StartJob,
+    job: StreamJob,
+    *topics: FolderTopic,
+    drain: bool = True,
+    stops: Sequence[int] = (),
+) -> None:
+    """Run ``start(job, *topics)`` over all retained messages. The first topic is the largest.
 
     The files of a retained topic need not be in arrival order, so they cannot be read a few at a
     time without losing rows to the watermark. A topic too large for one batch is therefore cut by
     arrival time, and the job resumes from its checkpoint for each portion. That keeps its state
     proportional to the cluster instead of the topic.
+
+    Args:
+        drain: Make the job emit what still waits for its watermark. Jobs that emit every row at
+            once can do without the extra batch.
+        stops: Further arrival microseconds just before which the job stops and restarts.
     """
-    cuts = files.size_in_bytes(job.spark, topics[0].path) // parquet.batch_bytes(job.spark)
-    stops = []
-    if cuts:
-        shares = [(n + 1) / (cuts + 1) for n in range(cuts)]
-        quantiles = F.percentile_approx(F.unix_micros("received_at"), shares)
-        stops = topics[0].scan(job.spark).agg(quantiles).first()[0] or []
-    replay_with_stops(start, job, topics, sorted(set(stops)))
+    stops = sorted({*stops, *_even_cuts(job.spark, topics[0])})
+    for portion, arrived in enumerate(_arrivals(job, topics, stops)):
+        draining = drain and portion == len(stops)
+        if draining:
+            job.drain()
+        start(dataclasses.replace(job, idle_batches=draining), *arrived).awaitTermination()
 
 
-def replay_with_stops(
-    start: StartJob, job: StreamJob, topics: Sequence[FolderTopic], stops: Sequence[int]
-) -> None:
-    """Like :func:`replay`, stopping the job just before each of these arrival microseconds."""
+def _even_cuts(spark: SparkSession, topic: FolderTopic) -> list[int]:
+    """The arrival microseconds that cut a topic into portions of at most about one batch."""
+    cuts = files.size_in_bytes(spark, topic.path) // parquet.batch_bytes(spark)
+    if not cuts:
+        return []
+    shares = [(n + 1) / (cuts + 1) for n in range(cuts)]
+    quantiles = F.percentile_approx(F.unix_micros("received_at"), shares)
+    return topic.scan(spark).agg(quantiles).first()[0] or []
+
+
+def _arrivals(
+    job: StreamJob, topics: Sequence[FolderTopic], stops: Sequence[int]
+) -> Iterator[Sequence[FolderTopic]]:
+    """The topics as they stood just before each stop, and at last with all their messages."""
     if not stops:
-        job.drain()
-        start(job, *topics).awaitTermination()
+        yield topics
         return
 
-    spark = job.spark
-    passed = F.filter(F.lit(list(stops)), lambda stop: stop <= F.unix_micros("received_at"))
     inboxes = [FolderTopic(job.path(f"replay/topic-{n}")) for n in range(len(topics))]
+    cutter = Bucketizer(splits=[-math.inf, *stops, math.inf], inputCol="micros", outputCol="cut")
     for topic, inbox in zip(topics, inboxes):
-        portions = topic.read(spark).withColumn("portion", F.size(passed))
+        messages = topic.read(job.spark)
+        cut = cutter.transform(messages.withColumn("micros", F.unix_micros("received_at")))
+        portions = cut.select(*messages.columns, F.col("cut").cast("int").alias("portion"))
         portions.write.partitionBy("portion").parquet(f"{inbox.path}/_waiting")
 
     for portion in range(len(stops) + 1):
         for inbox in inboxes:
             waiting = f"{inbox.path}/_waiting/portion={portion}"
-            if files.exists(spark, waiting):
-                files.move(spark, waiting, f"{inbox.path}/portion={portion}")
-        if portion == len(stops):
-            job.drain()
-        start(job, *inboxes).awaitTermination()
+            if files.exists(job.spark, waiting):
+                files.move(job.spark, waiting, f"{inbox.path}/portion={portion}")
+        yield inboxes

@@ -46,11 +46,14 @@ class StreamJob:
     Attributes:
         folder: Holds the job's checkpoint and its tables.
         interval: How often a batch starts; ``None`` processes what is there and then stops.
+        idle_batches: Whether a batch without input runs when the watermark has moved. Otherwise
+            the next batch with input emits what has become due and forgets what is over.
     """
 
     spark: SparkSession
     folder: str
     interval: str | None = "10 seconds"
+    idle_batches: bool = True
 
     @classmethod
     def one_off(cls, spark: SparkSession, label: str) -> "StreamJob":
@@ -127,6 +130,7 @@ class StreamJob:
         """What the job prefers wherever the session has made no choice of its own."""
         settings = {
             "spark.sql.shuffle.partitions": str(task_count(self.spark)),
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(self.idle_batches).lower(),
             "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         }
         if self.spark.conf.get(_STATE_STORE, None) is None:

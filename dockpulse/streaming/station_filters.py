@@ -16,6 +16,7 @@ from dockpulse.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, record
 from dockpulse.sources import files, parquet, tables
 from dockpulse.sources.scratch import cached
 from dockpulse.sources.topics import Topic
+from dockpulse.streaming.in_task import unpack
 from dockpulse.streaming.pairing import join_weather
 from dockpulse.streaming.replay import replay
 from dockpulse.streaming.runtime import StreamJob
@@ -95,7 +96,7 @@ def start_low_readings(
     conditions = timely_weather(weather.stream(job.spark), rules).select(
         F.col("message_id").alias("weather_message_id"), "temp", "rain", "weather_time"
     )
-    paired = join_weather(job, low, conditions, rules, how="left")
+    paired = unpack(join_weather(job, low, conditions, rules, how="left"))
     return job.append_to(paired, "low_readings", LOW_READINGS)
 
 
