@@ -7,6 +7,7 @@ import logging
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,7 @@ from dockpulse.streaming import (
     dashboards,
     delivery,
     ingest,
+    poller,
     station_events,
     station_filters,
 )
@@ -34,8 +36,18 @@ from dockpulse.streaming.notifier import start_notifier
 from dockpulse.streaming.runtime import StreamJob, run_until_stopped
 
 _TOPIC = "a folder or kafka://host:port/topic"
+_RULES = {
+    rule.name.replace("_", "-"): {
+        "type": rule.type,
+        "default": rule.default,
+        "help": "default: %(default)s",
+    }
+    for rule in dataclasses.fields(Rules)
+}
 
 OPTIONS = {
+    "feeds": {"required": True, "help": "CSV file with the header feed_id,url"},
+    "poll-log": {"required": True, "help": "folder of the Parquet log that gets the responses"},
     "station-polls": {"required": True, "help": "Parquet log of the station feeds' responses"},
     "weather-polls": {"required": True, "help": "Parquet log of the weather service's responses"},
     "stations": {"required": True, "type": topic_at, "help": f"station topic: {_TOPIC}"},
@@ -52,13 +64,9 @@ OPTIONS = {
     "dry-run": {"action": "store_true", "help": "write receipts without contacting anybody"},
     "kept-days": {"type": int, "default": archiving.KEPT_DAYS, "help": "days kept in full"},
     "loads": {"type": int, "default": 1, "help": "number of loads to split the new rows into"},
-    **{
-        rule.name.replace("_", "-"): {"type": rule.type, "default": rule.default, "help": "%(default)s"}
-        for rule in dataclasses.fields(Rules)
-    },
+    **_RULES,
 }
 _STREAM = ("output", "trigger", "once", "drain")
-_RULES = tuple(rule.name.replace("_", "-") for rule in dataclasses.fields(Rules))
 
 # Streaming jobs and the options that they take, in the order of their parameters.
 _PLAIN_STREAMS = {
@@ -121,16 +129,21 @@ def _parser() -> argparse.ArgumentParser:
     named = add("query", _query)
     named.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     named.add_argument("--data", required=True, help="folder with the input tables")
-    named.add_argument("--output", help="store the result under this folder instead of showing it")
+    script = add("sql", _sql, "archive")
+    script.add_argument("script", type=Path, help="file with one Spark SQL statement")
+    for command in (named, script):
+        command.add_argument("--output", help="store the result in this folder, don't show it")
 
     topics = ("stations", "weather")
+    add("poll", _poll, "feeds", "poll-log", *_STREAM).set_defaults(trigger="60 seconds")
     add("run-all", _run_all, "station-polls", "weather-polls", "output", *_RULES)
     add("monitor", _monitor, *topics, "alerts", "archive", "jdbc-url", *_STREAM, *_RULES)
     add("notify", _notify, "alerts", *_STREAM)
     add("deliver", _deliver, "alerts", "dry-run", *_STREAM)
     for name, (start, *inputs) in _PLAIN_STREAMS.items():
         rules = _RULES if "rules" in inspect.signature(start).parameters else ()
-        add(name, _plain_stream(start, inputs, rules), *inputs, *_STREAM, *rules, described_by=start)
+        run = _plain_stream(start, inputs, takes_rules=bool(rules))
+        add(name, run, *inputs, *_STREAM, *rules, described_by=start)
     add("load", _load, "history", "alert-log", "archive")
     add("backfill", _backfill, *topics, "archive", *_RULES)
     add("expire", _expire, "archive", "kept-days")
@@ -145,11 +158,21 @@ def _parser() -> argparse.ArgumentParser:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of input tables."""
-    result = all_queries()[args.name](spark, args.data)
-    if args.output:
-        parquet.write_table(result, args.output, args.name)
-    else:
-        result.show(truncate=False)
+    _present(all_queries()[args.name](spark, args.data), args.output, args.name)
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run your own SQL over the archive's ``station_status`` and ``alert_log``."""
+    for kind in (ArchiveTable.history, ArchiveTable.alerts):
+        table = kind(spark, args.archive)
+        table.read().createOrReplaceTempView(table.name)
+    _present(spark.sql(args.script.read_text(encoding="utf-8")), args.output, args.script.stem)
+
+
+def _poll(spark: SparkSession, args: Namespace) -> None:
+    """Ask the station feeds or the weather service, and log their responses."""
+    feeds = poller.read_feeds(spark, args.feeds)
+    run_until_stopped(poller.start_poller(_job(spark, args), feeds, args.poll_log))
 
 
 def _run_all(spark: SparkSession, args: Namespace) -> None:
@@ -193,9 +216,11 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def _expire(spark: SparkSession, args: Namespace) -> None:
-    """Replace the archive's old days by hourly summaries."""
+    """Replace the archive's old days by hourly summaries; print the folders now unused."""
     history = ArchiveTable.history(spark, args.archive)
     archiving.expire(history, f"{args.archive}/hourly_history", args.kept_days)
+    for folder in history.expired_folders():
+        print(folder)
 
 
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
@@ -205,9 +230,8 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
 
 def _current_stations(spark: SparkSession, args: Namespace) -> None:
     """Update the table of each station's latest state."""
-    station_tables.update_current_stations(
-        _history(spark, args), args.stations.read(spark), f"{args.output}/current_stations", args.loads
-    )
+    sources = _history(spark, args), args.stations.read(spark)
+    station_tables.update_current_stations(*sources, f"{args.output}/current_stations", args.loads)
 
 
 def _daily_rollup(spark: SparkSession, args: Namespace) -> None:
@@ -221,13 +245,13 @@ def _station_map(spark: SparkSession, args: Namespace) -> None:
     station_map.write_map_layer(tables.station_polls_at(spark, args.station_polls), args.output)
 
 
-def _plain_stream(start: Callable, inputs: Sequence[str], rules: Sequence[str]) -> Callable:
+def _plain_stream(start: Callable, inputs: Sequence[str], takes_rules: bool) -> Callable:
     def run(spark: SparkSession, args: Namespace) -> None:
         values = [
             _history(spark, args) if name == "history" else getattr(args, name.replace("-", "_"))
             for name in inputs
         ]
-        settings = {"rules": _rules(args)} if rules else {}
+        settings = {"rules": _rules(args)} if takes_rules else {}
         run_until_stopped(start(_job(spark, args), *values, **settings))
 
     return run
@@ -237,6 +261,13 @@ def _history_job(job: Callable[[DataFrame, str], object]) -> Callable:
     return lambda spark, args: job(_history(spark, args), args.output)
 
 
+def _present(result: DataFrame, output: str | None, name: str) -> None:
+    if output:
+        parquet.write_table(result, output, name)
+    else:
+        result.show(truncate=False)
+
+
 def _job(spark: SparkSession, args: Namespace) -> StreamJob:
     job = StreamJob(spark, args.output, None if args.once or args.drain else args.trigger)
     if args.drain:

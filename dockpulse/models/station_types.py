@@ -27,9 +27,9 @@ def daily_profiles(history: DataFrame) -> DataFrame:
     curve = F.array(*[F.max(F.when(F.col("hour") == hour, F.col("mean"))) for hour in _HOURS])
     return (
         hours.groupBy("station_id")
-        .agg(curve.alias("profile"), F.avg("mean").alias("profile_mean"), F.count("*").alias("hours"))
-        .where(F.col("hours") == len(_HOURS))
-        .drop("hours")
+        .agg(curve.alias("profile"), F.avg("mean").alias("profile_mean"), F.count("*").alias("n"))
+        .where(F.col("n") == len(_HOURS))
+        .drop("n")
     )
 
 
@@ -46,8 +46,9 @@ def learn_types(history: DataFrame, output: str, types: int = TYPES) -> DataFram
         mean_curve.alias("mean_profile"), F.count("*").alias("stations")
     )
     means = parquet.write_table(means, output, "types")
+    distance = _distance("profile", "mean_profile")
     return members.join(means, "cluster_no").select(
-        "station_id", "profile_mean", "cluster_no", _distance("profile", "mean_profile").alias("distance")
+        "station_id", "profile_mean", "cluster_no", distance.alias("distance")
     )
 
 

@@ -15,10 +15,12 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from dockpulse.functions import sphere
 from dockpulse.operators.proximity import nearest
 from dockpulse.operators.rows import first_few, stack
+from dockpulse.schemas import BOOLEAN, INT, LONG, record
 from dockpulse.sources.scratch import materialize
 
 LISTED_PARTNERS = 48
@@ -26,10 +28,7 @@ QUEUED_STATIONS = 1_000
 SITES_PER_BLOCK = 5_000
 
 _BLOCK_ORDER_EDGES_M = (65_536, 4_096, 256, 16)
-_PAIRS = "receiver_id long, donor_id long, distance_m int, settled boolean"
-_ARROW_PAIR = pa.struct(
-    {"receiver_id": pa.int64(), "donor_id": pa.int64(), "distance_m": pa.int32(), "settled": pa.bool_()}
-)
+_PAIRS = record(receiver_id=LONG, donor_id=LONG, distance_m=INT, settled=BOOLEAN)
 
 
 def match_closest_first(stations: DataFrame, radius_m: int) -> DataFrame:
@@ -49,7 +48,8 @@ def match_closest_first(stations: DataFrame, radius_m: int) -> DataFrame:
         accepted.append(pairs.where("settled").drop("settled"))
         if pairs.where(~F.col("settled")).isEmpty():
             return stack(accepted)
-        taken = accepted[-1].select(F.explode(F.array("receiver_id", "donor_id")).alias("station_id"))
+        both_ends = F.explode(F.array("receiver_id", "donor_id"))
+        taken = accepted[-1].select(both_ends.alias("station_id"))
         hopeful = free.join(sites, ["point", "gives"], "semi")
         free = materialize(hopeful.join(taken, "station_id", "anti"), "unmatched")
 
@@ -104,7 +104,8 @@ def _match_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Go through a block's links in greedy order, accepting pairs only while their turn is sure.
 
     A site falls in doubt when a partner outside the block or beyond its list might come first, or
-    when its queue runs out early. Doubt spreads along links. One unsettled row asks for another pass.
+    when its queue runs out early. Doubt spreads along links. One unsettled row asks for another
+    pass.
     """
     sites = {row["site"]: row for batch in batches for row in batch.to_pylist()}
     queues = {site: deque(row["queue"]) for site, row in sites.items()}
@@ -127,7 +128,8 @@ def _match_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if len(heads) == 2 and heads != (receiver, donor):
             heapq.heappush(turns, (distance, *heads, *ends))
             continue
-        in_sight = [distance, donor] <= horizon[ends[0]] and [distance, receiver] <= horizon[ends[1]]
+        partners = zip(ends, (donor, receiver))
+        in_sight = all([distance, partner] <= horizon[end] for end, partner in partners)
         if len(heads) == 2 and in_sight and in_doubt.isdisjoint(ends):
             pairs.append((*[queues[end].popleft() for end in ends], distance, True))
             heapq.heappush(turns, (distance, receiver, donor, *ends))
@@ -140,4 +142,4 @@ def _match_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     if any(map(may_still_match, sites)):
         pairs.append((None, None, None, False))
-    yield pa.RecordBatch.from_struct_array(pa.array(pairs, _ARROW_PAIR))
+    yield pa.RecordBatch.from_struct_array(pa.array(pairs, to_arrow_type(_PAIRS)))

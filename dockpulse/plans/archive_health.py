@@ -1,5 +1,7 @@
 """Whether the monitor's writes arrived: completely, once, and on time."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,30 +9,26 @@ from dockpulse.catalog import query
 from dockpulse.functions.clock import HOUR, bucket_start, seconds_between
 from dockpulse.functions.stock import is_low
 from dockpulse.operators.quantiles import banded_quantiles
+from dockpulse.operators.rows import stack
+from dockpulse.plans.alerts import readable_alerts
 from dockpulse.sources import tables
 
 
 def alert_discrepancies(history: DataFrame, alert_log: DataFrame) -> DataFrame:
     """The readings with a different number of low history rows and of logged alerts."""
-    reading = ["station_id", "event_time"]
-    due = history.where(is_low()).select(*reading, F.lit(False).alias("logged"))
-    both = due.unionByName(alert_log.select(*reading, F.lit(True).alias("logged")))
-    archived, logged = F.col("history_rows"), F.col("logged_rows")
-    finding = (
-        F.when(logged == 0, "not_logged")
-        .when(archived == 0, "not_archived")
-        .when(logged < archived, "fewer_logged")
-        .otherwise("more_logged")
-    )
-    return (
-        both.groupBy(*reading)
-        .agg(
-            F.count_if(~F.col("logged")).alias("history_rows"),
-            F.count_if("logged").alias("logged_rows"),
-        )
-        .where(archived != logged)
-        .withColumn("finding", finding)
-    )
+    sides = {"history_rows": history.where(is_low()), "logged_rows": alert_log}
+    return _unequal_counts(sides, first_step="archived", second_step="logged")
+
+
+def publishing_discrepancies(alert_log: DataFrame, alert_messages: DataFrame) -> DataFrame:
+    """The readings with a different number of logged alerts and of messages on the alert topic.
+
+    Readings from before the topic's oldest retained message are left out, since their messages
+    may simply have expired.
+    """
+    sides = {"logged_rows": alert_log, "published_rows": readable_alerts(alert_messages)}
+    retained = F.col("event_time") >= alert_messages.select(F.min("received_at")).scalar()
+    return _unequal_counts(sides, first_step="logged", second_step="published").where(retained)
 
 
 def write_delays(history: DataFrame) -> DataFrame:
@@ -48,12 +46,38 @@ def write_delays(history: DataFrame) -> DataFrame:
     )
 
 
+def _unequal_counts(sides: Mapping[str, DataFrame], first_step: str, second_step: str) -> DataFrame:
+    """Count two tables' rows per reading in one aggregation, and name each difference."""
+    reading = ["station_id", "event_time"]
+    first, second = map(F.col, sides)
+    finding = (
+        F.when(second == 0, f"not_{second_step}")
+        .when(first == 0, f"not_{first_step}")
+        .when(second < first, f"fewer_{second_step}")
+        .otherwise(f"more_{second_step}")
+    )
+    return (
+        stack([rows.select(*reading, F.lit(True).alias(name)) for name, rows in sides.items()])
+        .groupBy(*reading)
+        .agg(*[F.count(name).alias(name) for name in sides])
+        .where(first != second)
+        .withColumn("finding", finding)
+    )
+
+
 @query
 def reconcile_alert_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts that were lost or doubled, found by comparing the history with the alert table."""
     return alert_discrepancies(tables.history(spark, data_dir), tables.alert_log(spark, data_dir))
 
 
+@query
+def reconcile_alert_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged alerts of which nobody was told, or told twice, found on the alert topic."""
+    topic = tables.alert_topic(data_dir).read(spark)
+    return publishing_discrepancies(tables.alert_log(spark, data_dir), topic)
+
+
 @query
 def archive_write_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long readings took to reach the archive, per hour, which exposes stalls."""

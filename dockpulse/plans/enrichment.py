@@ -109,7 +109,9 @@ def unpaired_readings(
     """
     week, width = 7 * DAY, rules.bucket_seconds
     second = F.unix_seconds("weather_time")
-    covered = weather.groupBy("bucket").agg(F.min(second).alias("first"), F.max(second).alias("last"))
+    covered = weather.groupBy("bucket").agg(
+        F.min(second).alias("first"), F.max(second).alias("last")
+    )
     before_all = weather.sparkSession.range(-1, 0, numPartitions=1).toDF("bucket")
     covered = stack([covered, before_all]).withColumn(
         "start", F.timestamp_seconds(F.col("bucket") * width)

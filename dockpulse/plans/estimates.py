@@ -79,7 +79,7 @@ def noisiest_stations(alert_log: DataFrame) -> DataFrame:
     """
     alerts = having(alert_log, "station_id")
     most = int(1 / NOISY_SHARE) + 1
-    sketch = F.call_function("approx_top_k", F.col("station_id"), F.lit(most), F.lit(TRACKED_STATIONS))
+    sketch = F.call_function("approx_top_k", "station_id", F.lit(most), F.lit(TRACKED_STATIONS))
     return (
         alerts.groupBy(salt("station_id", _NOISE_SHARDS))
         .agg(sketch.alias("frequent"))
@@ -99,8 +99,9 @@ def weather_sample(history: DataFrame, size: int = 1_000, seed: int = 0) -> Data
     rows = history.withColumns(label_columns())
     kinds = rows.groupBy(*kind).agg(F.count("*").alias("population"))
     lot = F.xxhash64("id", F.lit(seed)) / 2.0**64 + 0.5
+    has_chance = lot * F.col("population") <= 2 * size + 200
     # There are six kinds of weather, whatever the size of the history.
-    contenders = rows.join(F.broadcast(kinds), kind).where(lot * F.col("population") <= 2 * size + 200)
+    contenders = rows.join(F.broadcast(kinds), kind).where(has_chance)
     weight = F.col("population") / F.least("population", F.lit(size))
     return first_few(contenders, kind, [lot, "id"], size, "draw").select(
         "id", *kind, "station_id", "event_time", "occupancy_rate", weight.alias("weight")

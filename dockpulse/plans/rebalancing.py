@@ -7,11 +7,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from dockpulse.catalog import query
 from dockpulse.functions.sphere import AXES
 from dockpulse.operators.matching import match_closest_first
 from dockpulse.plans.station_map import NEIGHBOURHOOD_M, located, station_map_layer
+from dockpulse.schemas import INT, LONG, record
 from dockpulse.session import task_count
 
 DONOR_PERCENT = 50
@@ -27,22 +29,13 @@ DISTRICT_STOPS = 500
 _DISTRICT_DEGREES = 0.32
 _HALVINGS = 6
 
-_STOPS = "route_id long, stop_no int, station_id long, change int, van_bikes int, leg_m int"
-_ARROW_STOP = pa.struct(
-    {
-        "route_id": pa.int64(),
-        "stop_no": pa.int32(),
-        "station_id": pa.int64(),
-        "change": pa.int32(),
-        "van_bikes": pa.int32(),
-        "leg_m": pa.int32(),
-    }
-)
+_STOPS = record(route_id=LONG, stop_no=INT, station_id=LONG, change=INT, van_bikes=INT, leg_m=INT)
 
 
 def donors_for_low_stations(layer: DataFrame) -> DataFrame:
     """Each low station with its own well-stocked neighbour, or nulls if none is left for it."""
-    gives = (F.col("occupancy_rate") > DONOR_PERCENT) & (F.col("bikes_available") >= DONOR_MIN_BIKES)
+    rate, bikes = F.col("occupancy_rate"), F.col("bikes_available")
+    gives = (rate > DONOR_PERCENT) & (bikes >= DONOR_MIN_BIKES)
     stations = located(layer).withColumn("gives", gives).where(F.col("low_stock") | F.col("gives"))
     stock = stations.where("gives").select("station_id", "bikes_available")
     pairs = match_closest_first(stations, NEIGHBOURHOOD_M).join(
@@ -112,7 +105,8 @@ def _with_district(stops: DataFrame) -> DataFrame:
         .select("lat", "lng", "count", F.coalesce(*fitting, squares[-1]).alias("square"))
     )
     part = F.pmod(F.xxhash64("station_id"), F.ceil(F.col("count") / DISTRICT_STOPS))
-    return stops.join(choices, ["lat", "lng"]).withColumn("district", F.array_append("square", part))
+    district = F.array_append("square", part)
+    return stops.join(choices, ["lat", "lng"]).withColumn("district", district)
 
 
 def _plan_district(stops: pa.Table) -> pa.Table:
@@ -127,9 +121,10 @@ def _plan_district(stops: pa.Table) -> pa.Table:
         aboard = 0
         for number, (stop, change) in enumerate(tour, start=1):
             aboard += change
-            rows.append((ids[first], number, ids[stop], change, aboard, round(metres[previous, stop])))
+            leg = round(metres[previous, stop])
+            rows.append((ids[first], number, ids[stop], change, aboard, leg))
             previous = stop
-    return pa.Table.from_struct_array(pa.array(rows, _ARROW_STOP))
+    return pa.Table.from_struct_array(pa.array(rows, to_arrow_type(_STOPS)))
 
 
 def _tours(metres: np.ndarray, balance: np.ndarray) -> Iterator[list[tuple[int, int]]]:

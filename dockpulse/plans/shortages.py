@@ -43,7 +43,8 @@ def service_levels(history: DataFrame) -> DataFrame:
 
     A reading holds until the next one or until it is stale, and is split at midnight.
     """
-    readings = distinct_readings(history.withColumn("full", is_full()), ["occupancy_rate"], ["full"])
+    flagged = history.withColumn("full", is_full())
+    readings = distinct_readings(flagged, ["occupancy_rate"], ["full"])
     followed = with_adjacent(readings, ["station_id"], ["event_time"], following=["event_time"])
     start = F.unix_micros("event_time")
     end = F.least(F.unix_micros("next_event_time"), start + STALE_SECONDS * MICROS)
@@ -58,7 +59,8 @@ def service_levels(history: DataFrame) -> DataFrame:
         having(followed, "next_event_time")
         .withColumn("day", F.explode(days))
         .withColumn("held", F.least(end, midnight + DAY * MICROS) - F.greatest(start, midnight))
-        .groupBy("station_id", F.date_from_unix_date(F.col("day").cast("int")).alias("service_date"))
+        .withColumn("service_date", F.date_from_unix_date(F.col("day").cast("int")))
+        .groupBy("station_id", "service_date")
         .agg(
             (F.sum(held) / MICROS).alias("covered_seconds"),
             seconds_while(is_low()).alias("low_seconds"),

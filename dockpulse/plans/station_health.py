@@ -30,7 +30,7 @@ def reporting_gaps(history: DataFrame) -> DataFrame:
     )
     resumed = F.lead("first").over(Window.partitionBy("station_id").orderBy("hour"))
     gaps = (
-        hours.select("station_id", "hour", F.col("last").alias("gap_start"), resumed.alias("gap_end"))
+        hours.withColumns({"gap_start": F.col("last"), "gap_end": resumed})
         .withColumn("gap_seconds", seconds_between("gap_start", "gap_end"))
         .where(F.col("gap_seconds") > STALE_SECONDS)
     )

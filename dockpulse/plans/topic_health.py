@@ -80,8 +80,8 @@ def late_messages(
             F.unix_seconds(time).alias("second"),
         )
 
-    both = stack([stamped("station", readings, "event_time"), stamped("weather", weather, "weather_time")])
-    arrivals = materialize(both, "arrivals").withColumn(
+    both = [stamped("station", readings, "event_time"), stamped("weather", weather, "weather_time")]
+    arrivals = materialize(stack(both), "arrivals").withColumn(
         "cell", bucket("received_at", _ARRIVAL_CELL_SECONDS)
     )
     steps = materialize(_watermark_steps(arrivals), "watermark-steps")
@@ -194,5 +194,5 @@ def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def topic_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a poller published nothing, the usual cause of an empty archive."""
-    station = outages("station", tables.station_topic(data_dir).read(spark))
-    return station.unionByName(outages("weather", tables.weather_topic(data_dir).read(spark)))
+    station = outages("station", tables.station_topic(data_dir).scan(spark))
+    return station.unionByName(outages("weather", tables.weather_topic(data_dir).scan(spark)))

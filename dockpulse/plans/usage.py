@@ -41,7 +41,7 @@ def regular_series(history: DataFrame, step_seconds: int = QUARTER_HOUR) -> Data
 
 
 def network_timeline(history: DataFrame) -> DataFrame:
-    """Per quarter hour, the parked bikes and the empty, low and full stations, each counted once."""
+    """Per quarter hour, parked bikes and empty, low and full stations, each counted once."""
     flagged = having(history, "station_id", "bikes_available").withColumns(
         {
             "bucket_start": clock.bucket_start("event_time", QUARTER_HOUR),

@@ -29,7 +29,7 @@ class Database:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """A whole table, read in parallel by ranges of ``id``."""
-        extremes = f"SELECT MIN(id) AS least_id, MAX(id) AS greatest_id FROM {table}"
+        extremes = f'SELECT MIN("id") AS least_id, MAX("id") AS greatest_id FROM {table}'
         least, greatest = self._select(spark, query=extremes).first()
         return self._by_ranges(spark, table, least or 0, greatest or 0)
 

@@ -15,6 +15,8 @@ from dockpulse import schemas
 from dockpulse.sources import files, parquet
 from dockpulse.sources.sequence import IdSequence
 
+KAFKA_RECORDS_PER_CORE = 1_000_000
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -76,8 +78,15 @@ class KafkaTopic:
         return from_kafka(spark.read.format("kafka").options(**self.consumer_options()).load())
 
     def stream(self, spark: SparkSession, any_order: bool = False) -> DataFrame:
-        """The messages as a stream, always in order; a new job starts with the oldest one."""
-        reader = spark.readStream.format("kafka").options(**self.consumer_options())
+        """The messages as a stream; a new job starts with the oldest one.
+
+        Args:
+            any_order: The consumer does not depend on arrival order, so a backlog may come in
+                portions, in which one partition can run ahead of another.
+        """
+        most = KAFKA_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism
+        limit = {"maxOffsetsPerTrigger": most} if any_order else {}
+        reader = spark.readStream.format("kafka").options(**(limit | self.consumer_options()))
         return from_kafka(reader.load())
 
     def publish(self, messages: DataFrame, load: str) -> None:

@@ -1,5 +1,6 @@
 """What every streaming job needs: a checkpoint, a trigger, state settings and a way to finish."""
 
+import logging
 import signal
 import threading
 import uuid
@@ -17,6 +18,8 @@ from dockpulse.session import task_count
 from dockpulse.sources import files, parquet
 from dockpulse.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 # State lives on the executors' disks instead of their heaps, each batch uploads only its changes,
@@ -146,13 +149,22 @@ def watermark_delay(lateness_seconds: int) -> str:
 
 
 def run_until_stopped(query: StreamingQuery) -> None:
-    """Wait for a query to end, and stop it on SIGINT or SIGTERM. Its failure is raised."""
-    asked_to_stop = threading.Event()
+    """Wait for a query to end, and stop it on SIGINT or SIGTERM. Its failure is raised.
+
+    The size of its state is logged as it goes: when one of two input topics falls silent, the
+    watermark stands still and the state keeps growing.
+    """
+    asked_to_stop, reported = threading.Event(), None
     numbers = (signal.SIGINT, signal.SIGTERM)
     before = {number: signal.signal(number, lambda *_: asked_to_stop.set()) for number in numbers}
     try:
         while not query.awaitTermination(1) and not asked_to_stop.is_set():
-            pass
+            progress = query.lastProgress
+            if progress and progress.stateOperators and progress.batchId != reported:
+                reported = progress.batchId
+                held = sum(part.numRowsTotal for part in progress.stateOperators)
+                dropped = sum(part.numRowsDroppedByWatermark for part in progress.stateOperators)
+                log.info("batch %d: %d rows of state, %d dropped as late", reported, held, dropped)
     finally:
         query.stop()
         for number, handler in before.items():

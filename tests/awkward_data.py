@@ -109,7 +109,8 @@ def _station_messages(rng):
             counts = {k: _sometimes(rng, v, "7", 2.0, 2**31, True) for k, v in _counts(rng).items()}
             fields = {"station_id": station, "name": rng.choice(NAMES), **counts}
             if not 8_000 < second < 9_500:
-                rows.append(message(0, second + _delay(rng), **fields, timestamp=_stamp(rng, second)))
+                received = second + _delay(rng)
+                rows.append(message(0, received, **fields, timestamp=_stamp(rng, second)))
             second += rng.choice([0, 1, 149, 150, 150, 300, 300, 301, 900])
     return rows
 
@@ -117,7 +118,8 @@ def _station_messages(rng):
 def _weather_messages(rng):
     rows, second = [], 900
     while second < 18_000:
-        rows.append(message(0, second + _delay(rng), **_weather(rng), timestamp=_stamp(rng, second)))
+        received = second + _delay(rng)
+        rows.append(message(0, received, **_weather(rng), timestamp=_stamp(rng, second)))
         second += rng.choice([0, 1, 299, 300, 300, 300, 600] * 3 + [3_600, 4_500])
     return rows
 

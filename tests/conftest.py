@@ -3,6 +3,7 @@ import os
 import pytest
 
 from dockpulse.session import build_session
+from dockpulse.streaming.runtime import StreamJob
 from tests import awkward_data
 
 
@@ -34,3 +35,9 @@ def awkward_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
     awkward_data.write_all(folder, seed=1)
     return str(folder)
+
+
+@pytest.fixture
+def job(spark, tmp_path):
+    """A new streaming job that processes what is there and then stops."""
+    return StreamJob(spark, str(tmp_path / "job"), interval=None)

@@ -31,7 +31,8 @@ def rates(rows):
 
 
 def test_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
-    hours = grouped(data_dir, lambda row: row["event_time"].replace(minute=0, second=0, microsecond=0))
+    on_the_hour = {"minute": 0, "second": 0, "microsecond": 0}
+    hours = grouped(data_dir, lambda row: row["event_time"].replace(**on_the_hour))
     bands = records(estimates.approx_occupancy_quantiles(spark, data_dir))
     assert len(bands) == sum(1 for rows in hours.values() if rates(rows))
     for band in bands:
@@ -50,7 +51,8 @@ def test_distinct_counts_are_close(spark, data_dir):
     assert {r["event_date"]: r["row_count"] for r in result} == {d: len(days[d]) for d in days}
     for row in result:
         for suffix, span in (("", 1), ("_7d", 7)):
-            seen = [r for day in days if 0 <= (row["event_date"] - day).days < span for r in days[day]]
+            in_span = [day for day in days if 0 <= (row["event_date"] - day).days < span]
+            seen = [r for day in in_span for r in days[day]]
             low = [r for r in seen if r["occupancy_rate"] is not None and r["occupancy_rate"] < 10]
             for name, rows in (("stations", seen), ("low_stations", low)):
                 exact = len({r["station_id"] for r in rows})
@@ -66,11 +68,13 @@ def test_large_distinct_counts_ignore_repeats_and_order(spark):
     figures = ["stations", "stations_7d", "low_stations"]
     (once,) = values(estimates.active_stations(history), *figures)
     assert once == pytest.approx((90_000, 90_000, 0), rel=0.02)
-    assert values(estimates.active_stations(history.union(history).repartition(40)), *figures) == [once]
+    twice = history.union(history).repartition(40)
+    assert values(estimates.active_stations(twice), *figures) == [once]
 
 
 def test_noisy_stations_are_found(spark, data_dir):
-    exact = Counter(s for (s,) in values(tables.alert_log(spark, data_dir), "station_id") if s is not None)
+    alerts = values(tables.alert_log(spark, data_dir), "station_id")
+    exact = Counter(station for (station,) in alerts if station is not None)
     total = exact.total()
     found = {s: (n, t) for s, n, t in estimates.approx_noisiest_stations(spark, data_dir).collect()}
     assert {s for s, n in exact.items() if n >= 0.002 * total} <= set(found)
@@ -83,7 +87,8 @@ def test_noisy_stations_stand_out_among_more_stations_than_a_sketch_tracks(spark
     number = F.col("id")
     station = F.when(number % 3 == 0, -1).when(number % 300 == 1, -2).otherwise(number)
     found = estimates.noisiest_stations(spark.range(900_000).select(station.alias("station_id")))
-    assert dict(values(found, "station_id", "alerts")) == pytest.approx({-1: 300_000, -2: 3_000}, abs=900)
+    counts = dict(values(found, "station_id", "alerts"))
+    assert counts == pytest.approx({-1: 300_000, -2: 3_000}, abs=900)
 
 
 def test_the_sample_is_weighted_representative_and_repeatable(spark, data_dir):

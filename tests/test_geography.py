@@ -46,14 +46,18 @@ def scattered(rng, count, lat, lng, span_m, bikes=(0, 0, 0, 5, 18)):
         return rng.uniform(-span_m, span_m) / DEGREE_M
 
     return [
-        (lat + offset(), (lng + offset() + 180) % 360 - 180, rng.choice(bikes)) for _ in range(count)
+        (lat + offset(), (lng + offset() + 180) % 360 - 180, rng.choice(bikes))
+        for _ in range(count)
     ]
 
 
 def seams():
     """Towns on the date line, on the equator's origin and around the pole."""
     rng = random.Random(1)
-    polar = [(90 - rng.uniform(0, 0.012), rng.uniform(-180, 180), rng.choice([0, 0, 18])) for _ in range(40)]
+    polar = [
+        (90 - rng.uniform(0, 0.012), rng.uniform(-180, 180), rng.choice([0, 0, 18]))
+        for _ in range(40)
+    ]
     return stations_at(scattered(rng, 90, 10, 180, 1_800) + scattered(rng, 90, 0, 0, 1_800) + polar)
 
 
@@ -133,7 +137,8 @@ def test_nearest_stocked_stations(spark, stations):
 def test_pairs_within_a_radius(spark, stations):
     points = station_map.located(frame(spark, stations, LAYER)).select("station_id", "point")
     pairs = proximity.pairs_within(points, 1_000)
-    assert values(pairs.select("a.station_id", "b.station_id", "distance_m").toDF("a", "b", "d"), "*") == sorted(
+    flat = pairs.select("a.station_id", "b.station_id", "distance_m").toDF("a", "b", "distance_m")
+    assert values(flat, "*") == sorted(
         (a["station_id"], b["station_id"], distance)
         for a, b in permutations(stations, 2)
         if a["station_id"] < b["station_id"] and (distance := metres(a, b)) <= 1_000

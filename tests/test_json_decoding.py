@@ -80,7 +80,8 @@ def test_the_last_of_a_repeated_field_counts_and_case_matters(spark):
 
 
 def test_measures_take_any_json_number(spark):
-    cases = {"23": 23.0, "1e-2": 0.01, "0.30000000000000004": 0.1 + 0.2, '"NaN"': None, "1e999": None}
+    cases = {"23": 23.0, "1e-2": 0.01, "0.30000000000000004": 0.1 + 0.2}
+    cases |= {'"NaN"': None, "1e999": None}
     for rain in ("0", '"wet"'):
         payloads = [f'{{"temp": {text}, "rain": {rain}}}'.encode() for text in cases]
         decoded = messages.decode_weather(topic(spark, payloads))
@@ -107,7 +108,8 @@ def test_iso_instants_need_an_offset(spark):
         "now": None,
     }
     texts = spark.createDataFrame(list(enumerate(cases)), "n int, text string")
-    assert in_order(texts.withColumn("t", from_iso(F.col("text"))), "t", "n") == list(cases.values())
+    instants = texts.withColumn("instant", from_iso(F.col("text")))
+    assert in_order(instants, "instant", "n") == list(cases.values())
 
 
 def test_filters_do_not_repeat_the_parse(spark):

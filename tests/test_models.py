@@ -38,7 +38,8 @@ def test_the_forecast_beats_the_previous_hour(spark, sample_dir, tmp_path):
 
 def test_the_risk_ranks_and_is_calibrated(spark, sample_dir, tmp_path):
     rows = records(next_hour.run_risk(tables.history(spark, sample_dir), str(tmp_path)))
-    sql = f"SELECT station_id, hour_start, ran_low FROM ({plain_sql('held_out_hours')}) WHERE stocked"
+    held_out = plain_sql("held_out_hours")
+    sql = f"SELECT station_id, hour_start, ran_low FROM ({held_out}) WHERE stocked"
     assert_same_rows(without(rows, "risk"), duckdb_records(sql, sample_dir))
 
     ran_low, risk = columns(rows, "ran_low", "risk")
@@ -48,14 +49,21 @@ def test_the_risk_ranks_and_is_calibrated(spark, sample_dir, tmp_path):
     assert recorded == pytest.approx((len(rows), roc_area, risk.mean(), ran_low.mean()), abs=0.005)
 
 
-@pytest.mark.parametrize("run, guess", [(next_hour.run_forecast, "predicted"), (next_hour.run_risk, "risk")])
-def test_nothing_from_an_hour_or_later_influences_its_prediction(spark, awkward_dir, tmp_path, run, guess):
+@pytest.mark.parametrize(
+    "run, guess", [(next_hour.run_forecast, "predicted"), (next_hour.run_risk, "risk")]
+)
+def test_nothing_from_an_hour_or_later_influences_its_prediction(
+    spark, awkward_dir, tmp_path, run, guess
+):
     history = tables.history(spark, awkward_dir)
     hour = datetime.datetime(2025, 10, 29, 12, tzinfo=datetime.timezone.utc)
     later = F.col("event_time") >= hour
-    changed = {c: F.when(later, 77 - F.col(c)).otherwise(F.col(c)) for c in ("occupancy_rate", "temp", "rain")}
+    measures = ("occupancy_rate", "temp", "rain")
+    changed = {c: F.when(later, 77 - F.col(c)).otherwise(F.col(c)) for c in measures}
     original, altered = (
-        run(rows, str(tmp_path / name)).where(F.col("hour_start") <= hour).select("station_id", "hour_start", guess)
+        run(rows, str(tmp_path / name))
+        .where(F.col("hour_start") <= hour)
+        .select("station_id", "hour_start", guess)
         for name, rows in (("original", history), ("altered", history.withColumns(changed)))
     )
     assert (hour,) in values(original, "hour_start")
@@ -102,7 +110,8 @@ def least_squares(history):
     stations = defaultdict(list)
     for row in history:
         if None not in [row[name] for name in ("station_id", "occupancy_rate", "temp", "rain")]:
-            stations[row["station_id"]].append({**row, "hour": row["event_time"].timestamp() // HOUR})
+            hour = row["event_time"].timestamp() // HOUR
+            stations[row["station_id"]].append({**row, "hour": hour})
     for station, rows in sorted(stations.items()):
         rate, temp, rain, hour = columns(rows, "occupancy_rate", "temp", "rain", "hour")
         angle = 2 * np.pi * (hour % 24) / 24
@@ -135,7 +144,8 @@ def test_stations_whose_rows_leave_a_coefficient_open_are_left_out(spark):
     rows = []
     for station, variant in enumerate(variants.values()):
         for n in range(120):
-            usual = {"second": n * HOUR, "bikes": n * n % 17, "temp": n % 7 * 1.1, "rain": n % 2 * 0.5}
+            weather = {"temp": n % 7 * 1.1, "rain": n % 2 * 0.5}
+            usual = {"second": n * HOUR, "bikes": n * n % 17, **weather}
             rows.append(history_row(n, station_id=station, **{**usual, **variant(n)}))
     fitted = records(weather_effects.weather_effects(frame(spark, rows, schemas.HISTORY)))
     assert [row["station_id"] for row in fitted] == [0]

@@ -16,7 +16,6 @@ from dockpulse.plans.notifications import ALL_CHANNELS, Channels, ChatAccounts
 from dockpulse.schemas import TOPIC
 from dockpulse.sources.topics import FolderTopic
 from dockpulse.streaming import delivery, notifier
-from dockpulse.streaming.runtime import StreamJob
 from tests import support
 from tests.support import add_file, assert_same_rows, duckdb_records, message, records, values
 
@@ -52,7 +51,8 @@ def test_one_decimal_prints_like_python(spark):
     numbers = [n / 20 for n in range(-60, 2_000)] + [-0.0, -0.04, 5e-324, 0.049, 2.0**53, 1e23]
     numbers += [rng.uniform(-1, 1) * 10.0**power for power in [*range(-5, 309), *[14, 15, 16] * 50]]
     rows = spark.createDataFrame(list(enumerate(numbers)), "n int, x double")
-    assert values(rows, "n", one_decimal(F.col("x"))) == [(n, f"{x:.1f}") for n, x in enumerate(numbers)]
+    printed = values(rows, "n", one_decimal(F.col("x")))
+    assert printed == [(n, f"{x:.1f}") for n, x in enumerate(numbers)]
 
 
 def test_an_empty_alert_is_shown_with_defaults(spark, tmp_path):
@@ -99,7 +99,8 @@ def test_published_alerts_decode_to_their_pairs(spark, awkward_dir):
     assert_same_rows(decoded, [{k: v for k, v in p.items() if v is not None} for p in pairs])
     for row, fields in zip(published, decoded):
         assert row["key"] == (str(fields["station_id"]) if "station_id" in fields else None)
-        assert (row["field_count"], row["occupancy_rate"]) == (len(fields), fields["occupancy_rate"])
+        assert row["field_count"] == len(fields)
+        assert row["occupancy_rate"] == fields["occupancy_rate"]
         assert row["event_time"].isoformat()[:19] == fields["event_time"][:19]
 
 
@@ -130,8 +131,8 @@ def test_secrets_are_never_printed():
     assert "made-up" not in repr(delivery.HttpSender(ACCOUNTS))
 
 
-def test_the_notifier_resumes_and_sets_undecodable_messages_aside(spark, tmp_path):
-    topic, job = FolderTopic(str(tmp_path / "alerts")), StreamJob(spark, str(tmp_path / "job"), None)
+def test_the_notifier_resumes_and_sets_undecodable_messages_aside(job, tmp_path):
+    topic = FolderTopic(str(tmp_path / "alerts"))
     for arrivals in ([message(1, 0), {**message(2, 1), "value": b"\xff"}], [message(3, 2)], []):
         add_file(topic.path, arrivals)
         notifier.start_notifier(job, topic).awaitTermination()
@@ -171,13 +172,13 @@ def test_the_http_sender_retries_only_what_may_pass(monkeypatch, faults, receipt
     assert set(requests) == {(url, '{"text": "ż"}'.encode())}
 
 
-def test_delivery_records_failures_and_goes_on(spark, tmp_path):
+def test_delivery_records_failures_and_goes_on(job, tmp_path):
     def discord_is_down(channel, payload):
         if channel == "discord":
             raise ConnectionError("https://chat.invalid/hook/made-up")
         return delivery.Receipt("sent", 1)
 
-    topic, job = FolderTopic(str(tmp_path / "alerts")), StreamJob(spark, str(tmp_path / "job"), None)
+    topic = FolderTopic(str(tmp_path / "alerts"))
     add_file(topic.path, [message(1, 0, station_id=2**62 + 1), message(2, 0, name="x" * 5_000)])
     for _ in range(2):
         delivery.start_delivery(job, topic, ALL_CHANNELS, discord_is_down).awaitTermination()

@@ -22,7 +22,8 @@ def rated(spark, rules):
     schema = "n int, bikes_available int, bike_racks int, free_racks int"
     counts = spark.createDataFrame([(n, *case[:3]) for n, case in enumerate(CASES)], schema)
     figures = ["capacity", stock.capacity_source(), "occupancy_rate", stock.low_flag(rules)]
-    return [row[1:] for row in values(counts.withColumns(stock.occupancy_columns(rules)), "n", *figures)]
+    rated = counts.withColumns(stock.occupancy_columns(rules))
+    return [row[1:] for row in values(rated, "n", *figures)]
 
 
 def test_capacity_falls_back_and_the_rate_is_never_clamped(spark):

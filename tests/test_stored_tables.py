@@ -52,8 +52,8 @@ def test_loading_one_date_again_replaces_only_that_date(spark, table, history, t
     for _ in range(2):
         archiving.load_table(rows, table, rejects)
     archiving.load_table(history(history_row(4, DAY)), table, rejects)
-    first_day = datetime.date(2025, 10, 20)
-    assert values(table.read(), "id", "event_date") == [(1, first_day), (4, first_day.replace(day=21))]
+    first_day, second_day = datetime.date(2025, 10, 20), datetime.date(2025, 10, 21)
+    assert values(table.read(), "id", "event_date") == [(1, first_day), (4, second_day)]
     assert values(spark.read.parquet(rejects), "id") == [(3,)]
 
 
@@ -138,7 +138,8 @@ def test_the_rollup_merges_late_rows_and_counts_none_twice(history, tmp_path):
     late = history_row(3, 60, bikes=8, processed_at=history_row(0, 2 * DAY)["processed_at"])
     for rows in (early, early, [*early, late], [*early, late]):
         summary = station_tables.update_daily_rollup(history(*rows), str(tmp_path / "rollup"))
-    assert values(summary, "row_count", "alert_rows", "avg_occupancy") == [(1, 0, 20.0), (2, 1, 20.0)]
+    figures = values(summary, "row_count", "alert_rows", "avg_occupancy")
+    assert figures == [(1, 0, 20.0), (2, 1, 20.0)]
 
 
 def test_a_late_message_never_overwrites_newer_state(spark, history, tmp_path):
@@ -153,7 +154,9 @@ def test_a_late_message_never_overwrites_newer_state(spark, history, tmp_path):
 
 
 @pytest.mark.parametrize("failing_write, visible", [("write_table", 1), ("write_partitions", 11)])
-def test_an_interrupted_merge_shows_a_whole_state(spark, tmp_path, monkeypatch, failing_write, visible):
+def test_an_interrupted_merge_shows_a_whole_state(
+    spark, tmp_path, monkeypatch, failing_write, visible
+):
     schema = schemas.record(day=schemas.INT, total=schemas.LONG)
     totals = MergedTable(spark, str(tmp_path / "totals"), schema, "day")
 

@@ -1,6 +1,7 @@
 """What the streaming jobs do between their first and their last message."""
 
 import json
+from unittest import mock
 
 import pytest
 
@@ -10,7 +11,6 @@ from dockpulse.sources import files, parquet, tables
 from dockpulse.sources.topics import FolderTopic
 from dockpulse.streaming import alert_flow, dashboards, ingest, station_events, station_filters
 from dockpulse.streaming.end_to_end import run_all
-from dockpulse.streaming.runtime import StreamJob
 from tests.support import (
     T0,
     add_file,
@@ -28,11 +28,6 @@ from tests.support import (
 STREAMED = [name for name in all_queries() if "stream" in name and plain_sql(name)]
 
 
-@pytest.fixture
-def job(spark, tmp_path):
-    return StreamJob(spark, str(tmp_path / "job"), interval=None)
-
-
 @pytest.fixture
 def feed(job, tmp_path):
     """Deliver one list of messages to each topic of a job, and let the job catch up."""
@@ -59,19 +54,21 @@ def test_batch_boundaries_and_restarts_change_nothing(spark, awkward_dir, monkey
     assert_same_rows(records(all_queries()[name](spark, awkward_dir)), expected)
 
 
-def test_repeats_are_recognized_after_a_restart_and_then_forgotten(job, feed):
+def test_repeats_are_recognized_after_a_restart_without_reading_past_hours(job, feed):
     feed(station_filters.start_dedupe, [station_message(1, 0), station_message(2, 600, delay=0)])
     repeat, correction = station_message(3, 0, delay=600), station_message(4, 0, bikes=6, delay=600)
     feed(station_filters.start_dedupe, [repeat, correction])
-    query = feed(station_filters.start_dedupe, [station_message(5, 9_000)])
+    with mock.patch.object(parquet, "read_partitions", wraps=parquet.read_partitions) as reading:
+        feed(station_filters.start_dedupe, [station_message(5, 9_000)])
     clean = job.read("clean_readings", station_filters.CLEAN_READINGS)
     expected = [(at(0), 5), (at(0), 6), (at(600), 5), (at(9_000), 5)]
     assert values(clean, "event_time", "bikes_available") == expected
-    assert state_rows(query) == len(query.lastProgress.stateOperators)
+    assert list(reading.call_args.args[-1]) == [(T0 + 9_000) // 3_600]
 
 
 def test_alerts_go_out_while_the_weather_is_still_down(job, feed):
-    feed(station_filters.start_low_readings, [station_message(1, 900, bikes=0)], [weather_message(1, 0)])
+    last_weather = [weather_message(1, 0)]
+    feed(station_filters.start_low_readings, [station_message(1, 900, bikes=0)], last_weather)
     query = feed(station_filters.start_low_readings, [station_message(2, 2_500, bikes=9)], [])
     low = job.read("low_readings", station_filters.LOW_READINGS)
     assert values(low, "message_id", "weather_message_id") == [(1, None)]
@@ -95,7 +92,8 @@ def test_transitions_follow_event_order_and_survive_restarts(job, feed):
     job.drain()
     feed(start, [station_message(4, 2_100, bikes=2)])
     transitions = job.read("transitions", station_events.TRANSITIONS)
-    assert values(transitions, "event_time", "change") == [(at(100), "raised"), (at(2_100), "cleared")]
+    expected = [(at(100), "raised"), (at(2_100), "cleared")]
+    assert values(transitions, "event_time", "change") == expected
 
 
 def test_a_silence_is_reported_while_it_lasts_and_closed_when_it_ends(job, feed):
@@ -116,7 +114,8 @@ def test_a_cooldown_passes_at_once_and_survives_restarts(job, feed):
 
     feed(alert_flow.start_cooldown, [message(2, 0, station_id=1), message(1, 0, station_id=1)])
     assert passed() == [(1, 0)]
-    feed(alert_flow.start_cooldown, [message(3, 1_799, station_id=1), message(4, 1_800, station_id=1)])
+    too_early, due = message(3, 1_799, station_id=1), message(4, 1_800, station_id=1)
+    feed(alert_flow.start_cooldown, [too_early, due])
     assert passed() == [(1, 0), (4, 2)]
 
 
@@ -139,7 +138,8 @@ def test_a_rerun_of_the_whole_system_leaves_the_same_outputs(spark, awkward_dir,
     def outputs():
         logs = [tables.path(awkward_dir, f"{kind}_polls") for kind in ("station", "weather")]
         run_all(spark, *logs, str(tmp_path))
-        folders = [*tmp_path.glob("topics/*"), *tmp_path.glob("archive/*"), *tmp_path.glob("reports/*")]
+        kinds = ("topics", "archive", "reports")
+        folders = [folder for kind in kinds for folder in tmp_path.glob(f"{kind}/*")]
         folders.append(tmp_path / "notifier/outbox")
         return {folder.name: records(spark.read.parquet(str(folder))) for folder in folders}
 
