@@ -27,6 +27,9 @@ DEFAULTS = {
     "rain": 0.0,
 }
 
+# What a folder topic keeps beside each message, so that readers can filter without decoding.
+ATTACHED = {"event_time": schemas.TIMESTAMP, "occupancy_rate": schemas.DOUBLE}
+
 _UTC_TEXT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"}
 
 
@@ -35,6 +38,7 @@ def encode_alerts(pairs: DataFrame) -> DataFrame:
     return pairs.select(
         F.col("station_id").cast("string").alias("key"),
         F.to_json(F.struct(*PAIR_COLUMNS), _UTC_TEXT).alias("value"),
+        *ATTACHED,
     )
 
 
@@ -69,12 +73,11 @@ def publish_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(scratch_folder(spark, "alert-topic"))
     publish_alerts(*messages.retained_readings(spark, data_dir), topic, "retained")
     value = F.col("value").cast("string")
-    return decode_alerts(topic.read(spark)).select(
+    return topic.scan(spark, **ATTACHED).select(
         F.col("key").cast("string"),
         value.alias("value"),
         F.size(F.json_object_keys(value)).alias("field_count"),
-        "event_time",
-        "occupancy_rate",
+        *ATTACHED,
     )
 
 

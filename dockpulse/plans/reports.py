@@ -1,11 +1,14 @@
 """The two standing reports over the history table."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.catalog import query
 from dockpulse.functions.text import report_figure
 from dockpulse.functions.weather import rain_label, temp_label
+from dockpulse.session import run_together
 from dockpulse.sources import parquet, tables
 
 # The captions of the weather report: wet and dry; cold, mild and warm.
@@ -48,8 +51,11 @@ def weather_vs_occupancy(history: DataFrame) -> DataFrame:
 
 def write_reports(history: DataFrame, output: str) -> None:
     """Store both reports as the tables ``emptiest_stations`` and ``weather_vs_occupancy``."""
-    parquet.write_table(emptiest_stations(history), output, "emptiest_stations")
-    parquet.write_table(weather_vs_occupancy(history), output, "weather_vs_occupancy")
+    writes = [
+        partial(parquet.write_table, report(history), output, report.__name__)
+        for report in (emptiest_stations, weather_vs_occupancy)
+    ]
+    run_together(history.sparkSession, writes)
 
 
 @query

@@ -28,11 +28,12 @@ def run_all(
 ) -> DataFrame:
     """Ingest, pair, archive, alert, notify and report; return the stored history.
 
-    Each stage resumes from its checkpoint, so a rerun handles only poll files added since.
+    Each stage resumes from its checkpoint, so a rerun handles only poll files added since. If
+    those reach back behind the monitor's watermark, a backfill adds what it had to drop.
     """
 
     def job(name: str) -> StreamJob:
-        return StreamJob(spark, f"{output}/{name}", interval=None)
+        return StreamJob(spark, f"{output}/{name}", interval=None, idle_batches=False)
 
     stations, weather, alerts = (
         FolderTopic(f"{output}/topics/{name}_messages") for name in ("station", "weather", "alert")

@@ -38,6 +38,9 @@ _MOUNTED_DISK_SETTINGS = {
     ),
 }
 
+# Jobs take their settings from the session, so they start one at a time.
+_STARTING = threading.Lock()
+
 # The start of the year 9000, in epoch seconds: where a drained job's watermark goes.
 END_OF_TIME = 221_845_392_000
 
@@ -126,21 +129,31 @@ class StreamJob:
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.path("checkpoint")).trigger(**trigger)
-        with _defaults(self.spark, self._settings()):
+        with _STARTING, _overridden(self.spark, self._preferences() | self._requirements()):
             return writer.start()
 
-    def _settings(self) -> dict[str, str]:
-        """What the job prefers wherever the session has made no choice of its own."""
+    def _requirements(self) -> dict[str, str]:
+        """The settings that the job's results depend on, whatever the session says."""
+        return {
+            "spark.sql.streaming.multipleWatermarkPolicy": "min",
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(self.idle_batches).lower(),
+        }
+
+    def _preferences(self) -> dict[str, str]:
+        """The settings that make the job faster, wherever the session has made no choice."""
+
+        def is_open(key: str) -> bool:
+            return self.spark.conf.get(key, None) is None
+
         settings = {
             "spark.sql.shuffle.partitions": str(task_count(self.spark)),
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(self.idle_batches).lower(),
             "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         }
-        if self.spark.conf.get(_STATE_STORE, None) is None:
+        if is_open(_STATE_STORE):
             settings |= _ROCKSDB_SETTINGS
         if files.is_mounted(self.spark, self.folder):
             settings |= _MOUNTED_DISK_SETTINGS
-        return settings
+        return {key: value for key, value in settings.items() if is_open(key)}
 
 
 def watermark_delay(lateness_seconds: int) -> str:
@@ -182,13 +195,16 @@ def alongside(query: StreamingQuery) -> Iterator[None]:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings while a query starts and copies them; leave the session as it was."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings while a query starts and copies them; leave the session as it was."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

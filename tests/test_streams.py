@@ -54,6 +54,15 @@ def test_batch_boundaries_and_restarts_change_nothing(spark, awkward_dir, monkey
     assert_same_rows(records(all_queries()[name](spark, awkward_dir)), expected)
 
 
+def test_a_session_without_idle_batches_still_gets_the_last_rows(spark, awkward_dir):
+    name, setting = "stream_alert_incidents", "spark.sql.streaming.noDataMicroBatches.enabled"
+    session = spark.newSession()
+    session.conf.set(setting, "false")
+    expected = duckdb_records(plain_sql(name), awkward_dir)
+    assert_same_rows(records(all_queries()[name](session, awkward_dir)), expected)
+    assert session.conf.get(setting) == "false"
+
+
 def test_repeats_are_recognized_after_a_restart_without_reading_past_hours(job, feed):
     feed(station_filters.start_dedupe, [station_message(1, 0), station_message(2, 600, delay=0)])
     repeat, correction = station_message(3, 0, delay=600), station_message(4, 0, bikes=6, delay=600)
