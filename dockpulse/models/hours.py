@@ -1,12 +1,6 @@
-"""What the next-hour models learn from: each station's hours and its usual day.
+"""What the next-hour models learn from: each station's hours, with what was known before them."""
 
-Every feature of an hour comes from earlier hours or from a profile learned before the cutoff, so
-nothing that is to be predicted can leak into its prediction.
-"""
-
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockpulse.functions import clock
@@ -20,9 +14,6 @@ HELD_OUT_DAYS = 2
 
 # Within an hour, a row counts e times as much toward the closing level as one this much older.
 _RECENCY_SECONDS = 120.0
-# A profile value counts as if this many hours without any effect had been seen as well.
-_PRIOR_HOURS = 2.0
-_SLOT = ["station_id", "hour_of_day", "weekend"]
 
 
 def station_hours(history: DataFrame) -> DataFrame:
@@ -66,39 +57,3 @@ def station_hours(history: DataFrame) -> DataFrame:
     )
     consecutive = described.where(F.col("previous_hour") == F.col("hour") - 1)
     return materialize(consecutive.drop("hour", "previous_hour"), "station-hours")
-
-
-def learn_profile(hours: DataFrame, quantities: Mapping[str, Column]) -> DataFrame:
-    """The number of hours and the sum of each quantity per station, hour of day and kind of day."""
-    sums = [F.sum(value).alias(f"{name}_sum") for name, value in quantities.items()]
-    return hours.groupBy(*_SLOT).agg(F.count("*").alias("hours_seen"), *sums)
-
-
-def with_profile(
-    hours: DataFrame, profile: DataFrame, quantities: Mapping[str, Column]
-) -> DataFrame:
-    """Add ``usual_<quantity>``, shrunk toward zero where few hours were seen.
-
-    An hour that the profile was learned from is taken out of its own value; otherwise a model
-    would trust the profile far more than it deserves.
-    """
-
-    def others(total: str, own: Column) -> Column:
-        return F.coalesce(total, F.lit(0)) - F.when(F.col("held_out"), 0).otherwise(own)
-
-    seen = others("hours_seen", F.lit(1)) + _PRIOR_HOURS
-    usual = {f"usual_{n}": others(f"{n}_sum", value) / seen for n, value in quantities.items()}
-    return hours.join(profile, _SLOT, "left").withColumns(usual)
-
-
-def bounded(value: Column, limit: float = 100.0) -> Column:
-    """A feature within plus or minus the limit and 0 if unknown, so a bad counter cannot rule."""
-    return F.greatest(F.least(F.coalesce(value, F.lit(0.0)), F.lit(limit)), F.lit(-limit))
-
-
-def with_neutral_examples(examples: DataFrame, width: int, labels: Sequence[float]) -> DataFrame:
-    """Add one featureless example per label, which keeps a fit defined for the shortest history."""
-    neutral = examples.sparkSession.range(1, numPartitions=1).select(
-        F.array_repeat(F.lit(0.0), width).alias("features"), F.explode(F.lit(labels)).alias("label")
-    )
-    return examples.select("features", "label").unionByName(neutral)

@@ -1,58 +1,64 @@
 """Each station's coming hour: its occupancy, and the risk that it runs low."""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockpulse.catalog import query
-from dockpulse.models.hours import (
-    bounded,
-    learn_profile,
-    station_hours,
-    with_neutral_examples,
-    with_profile,
-)
+from dockpulse.models.hours import station_hours
+from dockpulse.models.regression import ProfiledRegression, bounded
 from dockpulse.sources import parquet, tables
 from dockpulse.sources.scratch import scratch_folder
 
 _RISK_LEVELS = 10_000
 
 
-def train_forecast(hours: DataFrame, folder: str) -> None:
-    """Learn the change of a station's mean from hour to hour, and save it in a folder."""
-    training = hours.where(~F.col("held_out"))
-    profile = parquet.write_table(learn_profile(training, _changes()), folder, "profile")
-    features = _forecast_features()
-    examples = with_profile(training, profile, _changes()).withColumns(
-        {"features": F.array(*features), "label": bounded(F.col("mean") - F.col("previous_mean"))}
+def change_model() -> ProfiledRegression:
+    """The change of a station's mean from one hour to the next, as its ``prediction``."""
+    profiled = {
+        "change": bounded(F.col("mean") - F.col("previous_closing")),
+        "level": bounded(F.col("mean")),
+        "trust": F.lit(1.0),
+    }
+    change, wet = F.col("usual_change"), bounded(F.col("previous_wet"))
+    pull_to_usual_level = F.col("usual_level") - F.col("usual_trust") * _closing()
+    return ProfiledRegression(
+        LinearRegression(solver="normal", regParam=0.01),
+        LinearRegressionModel,
+        label=bounded(F.col("mean") - F.col("previous_mean")),
+        profiled=profiled,
+        features=[*_recent_course(), change, change * wet, pull_to_usual_level],
+        neutral_labels=[0.0],
     )
-    examples = _as_vectors(with_neutral_examples(examples, len(features), [0.0]))
-    model = LinearRegression(solver="normal", regParam=0.01).fit(examples)
-    model.write().overwrite().save(f"{folder}/regression")
 
 
-def forecast(hours: DataFrame, folder: str) -> DataFrame:
-    """Add the ``predicted`` mean of the model that is saved in a folder."""
-    profile = hours.sparkSession.read.parquet(f"{folder}/profile")
-    rows = with_profile(hours, profile, _changes())
-    rows = _as_vectors(rows.withColumn("features", F.array(*_forecast_features())))
-    scored = LinearRegressionModel.load(f"{folder}/regression").transform(rows)
-    predicted = F.col("previous_mean") + F.col("prediction")
-    return scored.select(*hours.columns, predicted.alias("predicted"))
+def risk_model() -> ProfiledRegression:
+    """Whether a station that was not low in one hour is in the next, with its ``probability``."""
+    low = F.col("low").cast("double")
+    levels = [_closing(), _closing() + F.col("usual_dip"), bounded(F.col("previous_lowest"))]
+    margins = [F.log1p(F.greatest(level, F.lit(0.0))) for level in levels]
+    return ProfiledRegression(
+        LogisticRegression(regParam=1e-4, tol=1e-4),
+        LogisticRegressionModel,
+        label=low,
+        profiled={"dip": bounded(F.col("lowest") - F.col("previous_closing")), "low": low},
+        features=[*_recent_course(), F.col("usual_dip"), F.col("usual_low"), *margins],
+        neutral_labels=[0.0, 1.0],
+    )
 
 
 def run_forecast(history: DataFrame, output: str) -> DataFrame:
     """Train, forecast the held-out hours from the saved model, and record both errors."""
-    hours = station_hours(history)
-    train_forecast(hours, f"{output}/model")
-    forecasts = forecast(hours.where("held_out"), f"{output}/model").select(
+    hours, model = station_hours(history), change_model()
+    model.train(hours, f"{output}/model")
+    forecasts = model.apply(hours.where("held_out"), f"{output}/model").select(
         "station_id",
         "hour_start",
         F.col("mean").alias("actual"),
         F.col("previous_mean").alias("previous"),
-        "predicted",
+        (F.col("previous_mean") + F.col("prediction")).alias("predicted"),
     )
     forecasts = parquet.write_table(forecasts, output, "forecasts")
 
@@ -68,35 +74,15 @@ def run_forecast(history: DataFrame, output: str) -> DataFrame:
     return forecasts
 
 
-def train_risk(hours: DataFrame, folder: str) -> None:
-    """Learn whether a station that was not low in one hour is in the next, and save it."""
-    training = hours.where(~F.col("held_out") & ~F.col("previous_low"))
-    profile = parquet.write_table(learn_profile(training, _dips()), folder, "profile")
-    features = _risk_features()
-    examples = with_profile(training, profile, _dips()).withColumns(
-        {"features": F.array(*features), "label": F.col("low").cast("double")}
-    )
-    examples = _as_vectors(with_neutral_examples(examples, len(features), [0.0, 1.0]))
-    model = LogisticRegression(regParam=1e-4, tol=1e-4).fit(examples)
-    model.write().overwrite().save(f"{folder}/regression")
-
-
-def score_risk(hours: DataFrame, folder: str) -> DataFrame:
-    """Add the ``risk`` of running low by the model that is saved in a folder."""
-    profile = hours.sparkSession.read.parquet(f"{folder}/profile")
-    rows = with_profile(hours, profile, _dips())
-    rows = _as_vectors(rows.withColumn("features", F.array(*_risk_features())))
-    scored = LogisticRegressionModel.load(f"{folder}/regression").transform(rows)
-    return scored.select(*hours.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
-
-
 def run_risk(history: DataFrame, output: str) -> DataFrame:
     """Train, score the held-out hours from the saved model, and record its quality."""
-    hours = station_hours(history)
-    train_risk(hours, f"{output}/model")
-    stocked = hours.where(F.col("held_out") & ~F.col("previous_low"))
-    risks = score_risk(stocked, f"{output}/model").select(
-        "station_id", "hour_start", F.col("low").alias("ran_low"), "risk"
+    stocked, model = station_hours(history).where(~F.col("previous_low")), risk_model()
+    model.train(stocked, f"{output}/model")
+    risks = model.apply(stocked.where("held_out"), f"{output}/model").select(
+        "station_id",
+        "hour_start",
+        F.col("low").alias("ran_low"),
+        vector_to_array(F.col("probability"))[1].alias("risk"),
     )
     risks = parquet.write_table(risks, output, "risks")
     parquet.write_table(risk_quality(risks), output, "quality")
@@ -121,10 +107,6 @@ def risk_quality(risks: DataFrame) -> DataFrame:
     )
 
 
-def _as_vectors(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.col("features")))
-
-
 def _closing() -> Column:
     return bounded(F.col("previous_closing"))
 
@@ -140,33 +122,6 @@ def _recent_course() -> list[Column]:
     ]
 
 
-def _changes() -> dict[str, Column]:
-    return {
-        "change": bounded(F.col("mean") - F.col("previous_closing")),
-        "level": bounded(F.col("mean")),
-        "trust": F.lit(1.0),
-    }
-
-
-def _forecast_features() -> list[Column]:
-    pull = F.col("usual_level") - F.col("usual_trust") * _closing()
-    usual_change = F.col("usual_change")
-    return [*_recent_course(), usual_change, usual_change * bounded(F.col("previous_wet")), pull]
-
-
-def _dips() -> dict[str, Column]:
-    return {
-        "dip": bounded(F.col("lowest") - F.col("previous_closing")),
-        "low": F.col("low").cast("double"),
-    }
-
-
-def _risk_features() -> list[Column]:
-    levels = [_closing(), _closing() + F.col("usual_dip"), bounded(F.col("previous_lowest"))]
-    margins = [F.log1p(F.greatest(level, F.lit(0.0))) for level in levels]
-    return [*_recent_course(), F.col("usual_dip"), F.col("usual_low"), *margins]
-
-
 @query
 def forecast_hourly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-hour occupancy forecasts for the history's last days, by a model learned before them."""

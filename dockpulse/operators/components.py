@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dockpulse.functions.sphere import AXES, EARTH_RADIUS_M
 from dockpulse.operators.proximity import nearest
 from dockpulse.schemas import LONG, record
-from dockpulse.sources.scratch import materialize
+from dockpulse.sources.scratch import materialize, materialize_with
 
 # A cube's number holds its three coordinates. A tile is a cube number without their lowest bits.
 _AXIS_BITS = 21
@@ -29,18 +29,18 @@ def with_component(points: DataFrame, link_m: int) -> DataFrame:
     seekers = points.select(F.col("station_id").alias("seeker_id"), "point", "component")
     targets = seekers.toDF("target_id", "point", "group")
     same_tile = [F.when(_tile("a", bits) == _tile("b", bits), bits) for bits in _TILE_BITS]
-    links = materialize(
+    links = (
         nearest(seekers, targets, link_m, count=1, per_cell=_TARGETS_PER_CUBE)
         .join(seekers, "seeker_id")
         .select(F.col("component").alias("a"), F.col("group").alias("b"))
         .where(F.col("a") < F.col("b"))
         .distinct()
-        .withColumn("bits", F.coalesce(*same_tile)),
-        "cube-links",
+        .withColumn("bits", F.coalesce(*same_tile))
     )
+    links, tile_sizes = materialize_with(links, "cube-links", F.collect_set("bits"))
 
     passes: list[DataFrame] = []
-    for (bits,) in sorted(links.select("bits").distinct().collect()):
+    for bits in sorted(tile_sizes):
         due = _relabel(_relabel(links.where(F.col("bits") == bits), "a", passes), "b", passes)
         tiles = due.select("a", "b", _tile("a", bits).alias("tile")).distinct().groupBy("tile")
         passes.append(materialize(tiles.applyInArrow(_merge_tile, _MERGES), "merges"))

@@ -9,12 +9,12 @@ BROADCAST_ROWS = 1_000_000
 SALTS = 64
 
 
-def salt(identity: Column | str, salts: int) -> Column:
+def salt(identity: Column | str, salts: Column | int) -> Column:
     """A repeatable number below ``salts`` over which different identities spread evenly."""
     return F.pmod(F.xxhash64(identity), F.lit(salts)).cast("int")
 
 
-def every_salt(salts: int) -> Column:
+def every_salt(salts: Column | int) -> Column:
     """A generator that copies a row once for each value of :func:`salt`."""
     return F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
 
@@ -26,6 +26,7 @@ def join_lookup(
     lookup_rows: int,
     condition: Column | None = None,
     how: str = "inner",
+    hot: Column | None = None,
 ) -> DataFrame:
     """Join rows that have a ``message_id`` to a lookup table of a few fixed-width columns.
 
@@ -37,15 +38,18 @@ def join_lookup(
         lookup_rows: A counted upper bound of the lookup's size.
         condition: What else a match must satisfy.
         how: ``inner`` or ``left``.
+        hot: A condition on the keys that says which of them to salt; by default all. This keeps
+            a lookup with very many keys from being copied whole for each salt.
     """
     twins = {key: f"_lookup_{key}" for key in keys}
-    lookup = lookup.withColumnsRenamed(twins)
     if lookup_rows <= BROADCAST_ROWS:
         lookup = F.broadcast(lookup)
     else:
-        messages = messages.withColumn("_salt", salt("message_id", SALTS))
-        lookup = lookup.withColumn("_lookup_salt", every_salt(SALTS)).hint("merge")
+        salts = SALTS if hot is None else F.when(hot, SALTS).otherwise(1)
+        messages = messages.withColumn("_salt", salt("message_id", salts))
+        lookup = lookup.withColumn("_salt", every_salt(salts)).hint("merge")
         twins["_salt"] = "_lookup_salt"
+    lookup = lookup.withColumnsRenamed(twins)
     matches = [F.col(key) == F.col(twin) for key, twin in twins.items()]
     if condition is not None:
         matches.append(condition)

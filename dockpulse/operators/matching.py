@@ -10,7 +10,8 @@ lists, so the bounds on lists, queues and blocks never change the result.
 import heapq
 import math
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Container, Iterable, Iterator, Mapping
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,17 +19,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from dockpulse.functions import sphere
-from dockpulse.operators.proximity import nearest
+from dockpulse.operators.proximity import is_sparse, nearest
 from dockpulse.operators.rows import first_few, stack
 from dockpulse.schemas import BOOLEAN, INT, LONG, record
-from dockpulse.sources.scratch import materialize
+from dockpulse.sources.scratch import materialize, materialize_with
 
 LISTED_PARTNERS = 48
 QUEUED_STATIONS = 1_000
 SITES_PER_BLOCK = 5_000
 
 _BLOCK_ORDER_EDGES_M = (65_536, 4_096, 256, 16)
-_PAIRS = record(receiver_id=LONG, donor_id=LONG, distance_m=INT, settled=BOOLEAN)
+_PAIRS = record(distance_m=INT, receiver_id=LONG, donor_id=LONG, settled=BOOLEAN)
+_NO_HORIZON = [math.inf, 0]
+
+# A distance, a receiver's id and a donor's id: the greedy order is the order of these tuples.
+_Pair = tuple[int, int, int]
 
 
 def match_closest_first(stations: DataFrame, radius_m: int) -> DataFrame:
@@ -41,12 +46,14 @@ def match_closest_first(stations: DataFrame, radius_m: int) -> DataFrame:
         ``receiver_id``, ``donor_id`` and ``distance_m`` of each accepted pair.
     """
     free = stations.select("station_id", "point", "gives")
-    accepted = []
+    sparse, accepted = is_sparse(free, radius_m), []
     while True:
-        sites = materialize(_sites_with_partners(free, radius_m), "sites")
-        pairs = materialize(_in_blocks(sites).mapInArrow(_match_block, _PAIRS), "pairs")
+        sites = _sites_with_partners(free, radius_m, sparse)
+        sites, site_count = materialize_with(sites, "sites", F.count("*"))
+        pairs = _in_blocks(sites, site_count).mapInArrow(_match_block, _PAIRS)
+        pairs, unsettled = materialize_with(pairs, "pairs", F.count_if(~F.col("settled")))
         accepted.append(pairs.where("settled").drop("settled"))
-        if pairs.where(~F.col("settled")).isEmpty():
+        if not unsettled:
             return stack(accepted)
         both_ends = F.explode(F.array("receiver_id", "donor_id"))
         taken = accepted[-1].select(both_ends.alias("station_id"))
@@ -54,7 +61,7 @@ def match_closest_first(stations: DataFrame, radius_m: int) -> DataFrame:
         free = materialize(hopeful.join(taken, "station_id", "anti"), "unmatched")
 
 
-def _sites_with_partners(stations: DataFrame, radius_m: int) -> DataFrame:
+def _sites_with_partners(stations: DataFrame, radius_m: int, sparse: bool) -> DataFrame:
     """The sites that have a partner in reach, with their queue and list and whether those end."""
     sites = materialize(
         first_few(stations, ["point", "gives"], ["station_id"], QUEUED_STATIONS, "_n")
@@ -70,7 +77,7 @@ def _sites_with_partners(stations: DataFrame, radius_m: int) -> DataFrame:
         seekers = sites.where(F.col("gives") == gives).select("site", "point")
         targets = sites.where(F.col("gives") != gives).select("site", "point")
         seekers, targets = seekers.toDF("seeker_id", "point"), targets.toDF("target_id", "point")
-        return nearest(seekers, targets, radius_m, LISTED_PARTNERS)
+        return nearest(seekers, targets, radius_m, LISTED_PARTNERS, sparse=sparse)
 
     lists = (
         stack([search(False), search(True)])
@@ -91,55 +98,81 @@ def _sites_with_partners(stations: DataFrame, radius_m: int) -> DataFrame:
     )
 
 
-def _in_blocks(sites: DataFrame) -> DataFrame:
+def _in_blocks(sites: DataFrame, site_count: int) -> DataFrame:
     """Blocks of nearby sites. Mutual first choices sort as equals, so every pass makes progress."""
     halfway = sphere.midpoint(F.col("point"), F.col("choice_at"))
     order = [sphere.cell(halfway, edge) for edge in _BLOCK_ORDER_EDGES_M]
     order += [F.least("site", "choice"), F.greatest("site", "choice")]
-    blocks = max(1, math.ceil(sites.count() / SITES_PER_BLOCK))
+    blocks = max(1, math.ceil(site_count / SITES_PER_BLOCK))
     return sites.repartitionByRange(blocks, *order).drop("point", "choice", "choice_at")
 
 
-def _match_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Go through a block's links in greedy order, accepting pairs only while their turn is sure.
+@dataclass
+class _Site:
+    """A site as the task of its block sees it.
 
-    A site falls in doubt when a partner outside the block or beyond its list might come first, or
-    when its queue runs out early. Doubt spreads along links. One unsettled row asks for another
-    pass.
+    Attributes:
+        queue: The ids of its unmatched stations, in order; all of them if ``whole_queue``.
+        horizon: The distance and partner id up to which the task knows every partner.
+        in_doubt: Its next turn depends on something that the task does not know.
     """
-    sites = {row["site"]: row for batch in batches for row in batch.to_pylist()}
-    queues = {site: deque(row["queue"]) for site, row in sites.items()}
-    horizon, links = {}, set()
-    for site, row in sites.items():
-        horizon[site] = [math.inf, 0] if row["whole_list"] else row["partners"][-1]
-        for distance, partner in row["partners"]:
-            if partner not in sites:
-                horizon[site] = min(horizon[site], [distance, partner])
-            else:
-                links.add((distance, *((partner, site) if row["gives"] else (site, partner))))
-
-    pairs, in_doubt = [], set()
-    turns = sorted((*link, *link[1:]) for link in links)
-    while turns:
-        distance, receiver, donor, *ends = heapq.heappop(turns)
-        if any(not queues[end] and sites[end]["whole_queue"] for end in ends):
-            continue
-        heads = tuple(queues[end][0] for end in ends if queues[end])
-        if len(heads) == 2 and heads != (receiver, donor):
-            heapq.heappush(turns, (distance, *heads, *ends))
-            continue
-        partners = zip(ends, (donor, receiver))
-        in_sight = all([distance, partner] <= horizon[end] for end, partner in partners)
-        if len(heads) == 2 and in_sight and in_doubt.isdisjoint(ends):
-            pairs.append((*[queues[end].popleft() for end in ends], distance, True))
-            heapq.heappush(turns, (distance, receiver, donor, *ends))
-        else:
-            in_doubt.update(ends)
 
-    def may_still_match(site: int) -> bool:
-        has_stations = queues[site] or not sites[site]["whole_queue"]
-        return has_stations and (site in in_doubt or horizon[site][0] < math.inf)
+    queue: deque[int]
+    whole_queue: bool
+    horizon: list[float]
+    in_doubt: bool = False
+
+    @classmethod
+    def from_row(cls, row: dict, block: Container[int]) -> "_Site":
+        outside = [partner for partner in row["partners"] if partner[1] not in block]
+        end_of_list = _NO_HORIZON if row["whole_list"] else row["partners"][-1]
+        return cls(deque(row["queue"]), row["whole_queue"], min([*outside, end_of_list]))
+
+    def is_spent(self) -> bool:
+        return self.whole_queue and not self.queue
+
+    def is_sure_of(self, distance: int, partner: int) -> bool:
+        return bool(self.queue) and not self.in_doubt and [distance, partner] <= self.horizon
+
+    def may_still_match(self) -> bool:
+        return not self.is_spent() and (self.in_doubt or self.horizon != _NO_HORIZON)
 
-    if any(map(may_still_match, sites)):
+
+def _match_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs that a block settles, and one unsettled row if it needs another pass."""
+    rows = {row["site"]: row for batch in batches for row in batch.to_pylist()}
+    sites = {site: _Site.from_row(row, rows) for site, row in rows.items()}
+    links = {
+        (distance, partner, site) if row["gives"] else (distance, site, partner)
+        for site, row in rows.items()
+        for distance, partner in row["partners"]
+        if partner in rows
+    }
+    pairs = [(*pair, True) for pair in _sure_pairs(links, sites)]
+    if any(site.may_still_match() for site in sites.values()):
         pairs.append((None, None, None, False))
     yield pa.RecordBatch.from_struct_array(pa.array(pairs, to_arrow_type(_PAIRS)))
+
+
+def _sure_pairs(links: Iterable[_Pair], sites: Mapping[int, _Site]) -> Iterator[_Pair]:
+    """Go through the links between sites in greedy order, accepting pairs whose turn is sure.
+
+    A link takes its turn by the stations at the heads of its two queues. A site falls in doubt
+    when a partner beyond its horizon might come first, or when its queue runs out early, and
+    doubt spreads along links.
+    """
+    turns = sorted((link, link) for link in links)
+    while turns:
+        turn, link = heapq.heappop(turns)
+        distance, receiver, donor = turn
+        receivers, donors = sites[link[1]], sites[link[2]]
+        if receivers.is_spent() or donors.is_spent():
+            continue
+        heads = [site.queue[0] for site in (receivers, donors) if site.queue]
+        if len(heads) == 2 and heads != [receiver, donor]:
+            heapq.heappush(turns, ((distance, *heads), link))
+        elif receivers.is_sure_of(distance, donor) and donors.is_sure_of(distance, receiver):
+            yield distance, receivers.queue.popleft(), donors.queue.popleft()
+            heapq.heappush(turns, (turn, link))
+        else:
+            receivers.in_doubt = donors.in_doubt = True

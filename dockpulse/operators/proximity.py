@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dockpulse.functions import sphere
 from dockpulse.operators.rows import first_few
 from dockpulse.session import task_count
-from dockpulse.sources.scratch import materialize
+from dockpulse.sources.scratch import materialize, materialize_with
 
 TARGETS_PER_CELL = 128
 POINTS_PER_PART = 256
@@ -58,7 +58,8 @@ def nearest(
         crowded = not sparse and _any_group_exceeds(waiting, ["cell", "group"], per_cell)
         offered = waiting
         if crowded:
-            offered = first_few(waiting, ["cell", "group"], ["head_start", "tie"], per_cell, "_n")
+            best = first_few(waiting, ["cell", "group"], ["head_start", "tie"], per_cell, "_n")
+            offered = materialize(best, "offered")
 
         distance = sphere.distance_m(F.col("origin"), F.col("point"))
         met = (
@@ -77,9 +78,10 @@ def nearest(
         not_offered = waiting.join(offered.select("target_id"), "target_id", "anti")
         waiting = materialize(not_offered, "rest")
         visits = _descend(visits, waiting, found, meet_on, edge, radius_m, count)
-        visits, meet_on = materialize(visits, "visits"), ["cell", "group"]
-        if visits.isEmpty():
+        visits, remaining = materialize_with(visits, "visits", F.count("*"))
+        if not remaining:
             break
+        meet_on = ["cell", "group"]
     return found.select("seeker_id", *given, "cost", "rank")
 
 

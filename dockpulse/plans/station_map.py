@@ -1,6 +1,6 @@
 """The station map, and questions about stations and their neighbours."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.catalog import query
@@ -12,7 +12,7 @@ from dockpulse.operators.proximity import is_sparse, nearest, pairs_within
 from dockpulse.operators.rows import having, latest, stack
 from dockpulse.plans.polls import READING_FIELDS, identified_places, place_state
 from dockpulse.sources import parquet, tables
-from dockpulse.sources.scratch import materialize, scratch_folder
+from dockpulse.sources.scratch import materialize, materialize_with, scratch_folder
 
 SHORT_WALK_M = 500
 NEIGHBOURHOOD_M = 1_000
@@ -105,6 +105,8 @@ def shortage_areas(layer: DataFrame) -> DataFrame:
         F.count("*").alias("cluster_size"),
         F.sum("capacity").alias("cluster_capacity"),
     )
+    # Straight after an aggregation, Spark could not split a giant area's share of the join.
+    areas = materialize(areas, "areas")
     return members.select("component", "station_id").join(areas, "component").drop("component")
 
 
@@ -120,18 +122,16 @@ def walks_to_bikes(layer: DataFrame) -> DataFrame:
         "station_id", "point", F.lit(0).cast("long"), "station_id"
     )
     merged = [F.max(name).alias(name) for name in ("point", "cost", "tie")]
-    counts = [F.count("cost").alias("found"), F.count("*").alias("all")]
-    sparse, reached = is_sparse(stations, SHORT_WALK_M), []
-    while True:
+    some_but_not_all = F.count("cost").between(1, F.count("*") - 1)
+    sparse, reached, spreading = is_sparse(stations, SHORT_WALK_M), [], True
+    while spreading:
         targets = frontier.toDF("target_id", "point", "head_start", "tie")
         paths = nearest(unreached, targets, SHORT_WALK_M, count=1, sparse=sparse)
-        tried, tally = stack([unreached, paths]).groupBy("seeker_id").agg(*merged), Observation()
-        outcome = materialize(tried.observe(tally, *counts), "walks")
+        tried = stack([unreached, paths]).groupBy("seeker_id").agg(*merged)
+        outcome, spreading = materialize_with(tried, "walks", some_but_not_all)
         frontier = having(outcome, "cost")
         unreached = outcome.where(F.col("cost").isNull()).select("seeker_id", "point")
         reached.append(frontier.withColumn("hops", F.lit(len(reached) + 1)))
-        if tally.get["found"] in (0, tally.get["all"]):
-            break
     return stack([*reached, unreached]).select(
         F.col("seeker_id").alias("station_id"),
         "hops",

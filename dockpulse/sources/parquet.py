@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from dockpulse.sources import files
 from dockpulse.sources.sequence import IdSequence
 
-BATCH_BYTES_PER_CORE = 64 * 1024 * 1024
+BATCH_BYTES_PER_CORE = 32 * 1024 * 1024
 
 _WORTH_SPREADING_BYTES = 64 * 1024
 _ENOUGH_BYTES_PER_CORE = 2 * 1024 * 1024

@@ -38,9 +38,6 @@ _MOUNTED_DISK_SETTINGS = {
     ),
 }
 
-# Jobs take their settings from the session, so they start one at a time.
-_STARTING = threading.Lock()
-
 # The start of the year 9000, in epoch seconds: where a drained job's watermark goes.
 END_OF_TIME = 221_845_392_000
 
@@ -129,7 +126,9 @@ class StreamJob:
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.path("checkpoint")).trigger(**trigger)
-        with _STARTING, _overridden(self.spark, self._preferences() | self._requirements()):
+        # A query takes its settings from the session, so a session's jobs start one at a time.
+        turn = vars(self.spark).setdefault("_stream_start_lock", threading.Lock())
+        with turn, _overridden(self.spark, self._preferences() | self._requirements()):
             return writer.start()
 
     def _requirements(self) -> dict[str, str]:

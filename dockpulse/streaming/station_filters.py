@@ -45,6 +45,9 @@ BELOW_USUAL = record(
 FLOOR_PERCENT = 10
 FLOOR_MIN_ROWS = 20
 
+# The stations of this many fullest station hours are expected to crowd the live stream too.
+_BUSY_STATION_HOURS = 1_000
+
 
 def start_dedupe(job: StreamJob, stations: Topic, rules: Rules = DEFAULT_RULES) -> StreamingQuery:
     """Append each distinct reading once to ``clean_readings``.
@@ -112,7 +115,7 @@ def usual_floors(history: DataFrame) -> DataFrame:
         with_quantile(levels, group, F.col("bikes_available"), FLOOR_PERCENT, "usual_floor")
         .where(F.col("group_size") >= FLOOR_MIN_ROWS)
         .where(F.col("bikes_available") == F.col("usual_floor"))
-        .select(*group, "usual_floor")
+        .select(*group, "usual_floor", F.col("group_size").alias("samples"))
     )
 
 
@@ -127,7 +130,10 @@ def start_below_usual(
     readings = timely_stations(stations.stream(job.spark, any_order=True), rules).withColumn(
         "hour_of_day", utc_hour("event_time")
     )
-    compared = join_lookup(readings, floors, ["station_id", "hour_of_day"], floors.count())
+    busiest = floors.orderBy(F.desc("samples")).take(_BUSY_STATION_HOURS)
+    busy = F.col("station_id").isin({floor.station_id for floor in busiest})
+    slot = ["station_id", "hour_of_day"]
+    compared = join_lookup(readings, floors, slot, floors.count(), hot=busy)
     below = compared.where(F.col("bikes_available") < F.col("usual_floor"))
     return job.append_to(below, "below_usual", BELOW_USUAL)
 

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -17,7 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "4g",
     }
-    session = build_session("dockpulse tests", local_cores=4, settings=settings)
+    session = build_session("dockpulse tests", local_cores=8, settings=settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -41,3 +42,28 @@ def awkward_dir(tmp_path_factory):
 def job(spark, tmp_path):
     """A new streaming job that processes what is there and then stops."""
     return StreamJob(spark, str(tmp_path / "job"), interval=None)
+
+
+@pytest.fixture(scope="session")
+def computed_cases():
+    """The outcomes that :func:`side_by_side` holds for cases that have not run yet."""
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, computed_cases):
+    """Call a function with the parameters of the current case.
+
+    One small Spark job leaves most cores idle, so a test's first case makes the calls of all its
+    selected cases at once. Each case still gets its own result or failure.
+    """
+
+    def result_of(compute):
+        if request.node not in computed_cases:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(5) as pool:
+                for case in cases:
+                    computed_cases[case] = pool.submit(compute, **case.callspec.params)
+        return computed_cases.pop(request.node).result()
+
+    return result_of

@@ -72,12 +72,14 @@ def crowds():
     )
 
 
-@pytest.fixture(params=["sample", "seams", "crowds"])
-def stations(request, sample_dir):
-    if request.param != "sample":
-        return {"seams": seams, "crowds": crowds}[request.param]()
+@pytest.fixture(scope="module")
+def maps(sample_dir):
     layer = duckdb_records(plain_sql("station_map_layer"), sample_dir)
-    return [station for station in layer if station["lat"] is not None]
+    located = [station for station in layer if station["lat"] is not None]
+    return {"crowds": crowds(), "seams": seams(), "sample": located}
+
+
+on_every_map = pytest.mark.parametrize("map_name", ["crowds", "seams", "sample"])
 
 
 def low_ones(stations):
@@ -125,16 +127,35 @@ def brute_force_matching(stations):
     return [(s["station_id"], *chosen.get(s["station_id"], [None] * 3)) for s in low_ones(stations)]
 
 
-def test_nearest_stocked_stations(spark, stations):
-    stocked, expected = [s for s in stations if not s["low_stock"]], []
+def brute_force_alternatives(stations):
+    stocked, rows = [s for s in stations if not s["low_stock"]], []
     for low in low_ones(stations):
         near = sorted((metres(low, s), s["station_id"], s["bikes_available"]) for s in stocked)[:3]
         choices = [(n, i, d, bikes) for n, (d, i, bikes) in enumerate(near, 1) if d <= 1_000]
-        expected += [(low["station_id"], *choice) for choice in choices or [(0, None, None, None)]]
-    assert values(station_map.stocked_alternatives(frame(spark, stations, LAYER)), "*") == expected
+        rows += [(low["station_id"], *choice) for choice in choices or [(0, None, None, None)]]
+    return rows
+
+
+BRUTE_FORCE = {
+    rebalancing.donors_for_low_stations: brute_force_matching,
+    station_map.shortage_areas: brute_force_areas,
+    station_map.walks_to_bikes: brute_force_walks,
+    station_map.stocked_alternatives: brute_force_alternatives,
+}
 
 
-def test_pairs_within_a_radius(spark, stations):
+@on_every_map
+@pytest.mark.parametrize("analysis", BRUTE_FORCE)
+def test_analysis_matches_brute_force(spark, side_by_side, maps, analysis, map_name):
+    def on_spark(analysis, map_name):
+        return values(analysis(frame(spark, maps[map_name], LAYER)), "*")
+
+    assert side_by_side(on_spark) == BRUTE_FORCE[analysis](maps[map_name])
+
+
+@on_every_map
+def test_pairs_within_a_radius(spark, maps, map_name):
+    stations = maps[map_name]
     points = station_map.located(frame(spark, stations, LAYER)).select("station_id", "point")
     pairs = proximity.pairs_within(points, 1_000)
     flat = pairs.select("a.station_id", "b.station_id", "distance_m").toDF("a", "b", "distance_m")
@@ -145,21 +166,6 @@ def test_pairs_within_a_radius(spark, stations):
     )
 
 
-def test_shortage_areas(spark, stations):
-    areas = station_map.shortage_areas(frame(spark, stations, LAYER))
-    assert values(areas, "*") == brute_force_areas(stations)
-
-
-def test_walks_to_bikes(spark, stations):
-    walks = station_map.walks_to_bikes(frame(spark, stations, LAYER))
-    assert values(walks, "*") == brute_force_walks(stations)
-
-
-def test_greedy_matching(spark, stations):
-    pairs = rebalancing.donors_for_low_stations(frame(spark, stations, LAYER))
-    assert values(pairs, "*") == brute_force_matching(stations)
-
-
 def test_an_area_may_span_a_continent(spark):
     chain = stations_at([(-10 + n * 500.4 / DEGREE_M, 33.0, 0) for n in range(6_000)])
     beyond = {**chain[-1], "station_id": 1, "lat": chain[-1]["lat"] + 500.6 / DEGREE_M}
@@ -193,7 +199,9 @@ def tours_of(spark, stations):
     return list(tours.values())
 
 
-def test_van_tours_can_be_driven(spark, stations):
+@on_every_map
+def test_van_tours_can_be_driven(spark, maps, map_name):
+    stations = maps[map_name]
     by_id = {station["station_id"]: station for station in stations}
     tours = tours_of(spark, stations)
     visited = [stop["station_id"] for tour in tours for stop in tour]

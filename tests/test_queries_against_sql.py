@@ -3,15 +3,38 @@
 import pytest
 
 from dockpulse.catalog import all_queries, plain_sql
-from tests.support import assert_same_rows, duckdb_records, records
+from tests.support import assert_same_rows, at, duckdb_records, records, write_tables
 
-STATED = [name for name in all_queries() if plain_sql(name)]
+QUERIES = all_queries()
+STATED = [name for name in QUERIES if plain_sql(name)]
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+@pytest.mark.parametrize("data", ["sample", "awkward"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    expected = duckdb_records(plain_sql(name), data_dir)
+def test_query_matches_its_sql(spark, side_by_side, sample_dir, awkward_dir, name, data):
+    folders = {"sample": sample_dir, "awkward": awkward_dir}
+    expected = duckdb_records(plain_sql(name), folders[data])
     assert expected, "the input gives this query nothing to find"
-    assert_same_rows(records(all_queries()[name](spark, data_dir)), expected)
+    found = side_by_side(lambda name, data: records(QUERIES[name](spark, folders[data])))
+    assert_same_rows(found, expected)
+
+
+@pytest.fixture(scope="module")
+def bare_dir(tmp_path_factory):
+    """A folder whose tables are empty or hold one row with nothing but its id and times."""
+    row = {"id": 1, "event_time": at(0), "processed_at": at(0)}
+    return write_tables(
+        tmp_path_factory.mktemp("bare"),
+        station_polls=[{"poll_id": 1, "feed_id": 1, "fetched_at": at(0)}],
+        station_messages=[{"message_id": 1, "received_at": at(0)}],
+        station_status=[row],
+    )
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_copes_with_bare_tables(spark, side_by_side, bare_dir, name):
+    found = side_by_side(lambda name: records(QUERIES[name](spark, bare_dir)))
+    if name in STATED:
+        assert_same_rows(found, duckdb_records(plain_sql(name), bare_dir))
+    else:
+        assert len(found) == (1 if name == "sample_history_by_weather" else 0)

@@ -48,10 +48,12 @@ def state_rows(query):
 
 
 @pytest.mark.parametrize("name", STREAMED)
-def test_batch_boundaries_and_restarts_change_nothing(spark, awkward_dir, monkeypatch, name):
+def test_batch_boundaries_and_restarts_change_nothing(
+    spark, side_by_side, awkward_dir, monkeypatch, name
+):
     monkeypatch.setattr(files, "size_in_bytes", lambda *_: 2 * parquet.batch_bytes(spark))
-    expected = duckdb_records(plain_sql(name), awkward_dir)
-    assert_same_rows(records(all_queries()[name](spark, awkward_dir)), expected)
+    found = side_by_side(lambda name: records(all_queries()[name](spark, awkward_dir)))
+    assert_same_rows(found, duckdb_records(plain_sql(name), awkward_dir))
 
 
 def test_a_session_without_idle_batches_still_gets_the_last_rows(spark, awkward_dir):
