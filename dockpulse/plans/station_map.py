@@ -8,11 +8,12 @@ from dockpulse.functions import sphere, stock
 from dockpulse.functions.clock import HOUR, bucket
 from dockpulse.functions.variant import as_number
 from dockpulse.operators.components import with_component
-from dockpulse.operators.proximity import is_sparse, nearest, pairs_within
-from dockpulse.operators.rows import having, latest, stack
+from dockpulse.operators.proximity import nearest, pairs_within
+from dockpulse.operators.rows import having, latest
+from dockpulse.operators.walks import shortest_walks
 from dockpulse.plans.polls import READING_FIELDS, identified_places, place_state
 from dockpulse.sources import parquet, tables
-from dockpulse.sources.scratch import materialize, materialize_with, scratch_folder
+from dockpulse.sources.scratch import materialize, scratch_folder
 
 SHORT_WALK_M = 500
 NEIGHBOURHOOD_M = 1_000
@@ -111,33 +112,9 @@ def shortage_areas(layer: DataFrame) -> DataFrame:
 
 
 def walks_to_bikes(layer: DataFrame) -> DataFrame:
-    """For each low station the fewest short walks to bikes, then the least distance and id.
-
-    The search spreads from all stocked stations at once, one walk per pass, until it reaches no
-    further station. Each pass keeps one best path per station rather than all its links.
-    """
-    stations = located(layer)
-    unreached = stations.where("low_stock").select(F.col("station_id").alias("seeker_id"), "point")
-    frontier = stations.where(~F.col("low_stock")).select(
-        "station_id", "point", F.lit(0).cast("long"), "station_id"
-    )
-    merged = [F.max(name).alias(name) for name in ("point", "cost", "tie")]
-    some_but_not_all = F.count("cost").between(1, F.count("*") - 1)
-    sparse, reached, spreading = is_sparse(stations, SHORT_WALK_M), [], True
-    while spreading:
-        targets = frontier.toDF("target_id", "point", "head_start", "tie")
-        paths = nearest(unreached, targets, SHORT_WALK_M, count=1, sparse=sparse)
-        tried = stack([unreached, paths]).groupBy("seeker_id").agg(*merged)
-        outcome, spreading = materialize_with(tried, "walks", some_but_not_all)
-        frontier = having(outcome, "cost")
-        unreached = outcome.where(F.col("cost").isNull()).select("seeker_id", "point")
-        reached.append(frontier.withColumn("hops", F.lit(len(reached) + 1)))
-    return stack([*reached, unreached]).select(
-        F.col("seeker_id").alias("station_id"),
-        "hops",
-        F.col("cost").alias("walk_m"),
-        F.col("tie").alias("target_id"),
-    )
+    """For each low station the fewest short walks to bikes, then the least distance and id."""
+    stations, low = located(layer), F.col("low_stock")
+    return shortest_walks(stations.where(low), stations.where(~low), SHORT_WALK_M)
 
 
 @query

@@ -175,10 +175,20 @@ def test_an_area_may_span_a_continent(spark):
 
 
 def test_a_walk_may_take_many_hops(spark):
-    chain = stations_at([(n * 450 / DEGREE_M, 5.0, 0 if n else 9) for n in range(14)])
+    chain = stations_at([(n * 450 / DEGREE_M, 5.0, 0 if n else 9) for n in range(27)])
     walks = values(station_map.walks_to_bikes(frame(spark, chain, LAYER)), "*")
     assert walks == brute_force_walks(chain)
-    assert max(hops for _, hops, _, _ in walks) == 13
+    assert max(hops for _, hops, _, _ in walks) == 26
+
+
+def test_walks_lead_through_a_crowd_and_across_an_empty_town(spark):
+    rng = random.Random(6)
+    stocked = [(52.0, 21.0, 9), (52.0, 21.0005, 9)]
+    crowd = scattered(rng, 300, 52.0 + 800 / DEGREE_M, 21.0, 30, bikes=[0])
+    town = stations_at(stocked + crowd + scattered(rng, 500, 52.03, 21.0, 4_000, bikes=[0]))
+    walks = values(station_map.walks_to_bikes(frame(spark, town, LAYER)), "*")
+    assert walks == brute_force_walks(town)
+    assert max(hops or 0 for _, hops, _, _ in walks) > 15
 
 
 def test_tight_bounds_on_lists_queues_and_blocks_leave_the_matching_alone(spark, monkeypatch):
