@@ -36,25 +36,30 @@ def combine(
     return rows.mapInArrow(fold, rows.schema)
 
 
-def pack(rows: DataFrame, time: str, seconds: int) -> DataFrame:
-    """Pack rows of the same epoch-aligned interval into arrays of at most ``BLOCK_ROWS``.
+def pack(rows: DataFrame, key: str, time: str, seconds: int) -> DataFrame:
+    """Pack rows with the same integer key and epoch-aligned interval into bounded arrays.
 
     A state store costs far more per row than per byte, so it keeps such blocks much more cheaply.
+    Which rows share a block depends on their order, so shuffle blocks only by key and interval.
 
     Returns:
-        ``block``, and the ``time`` of its first row, which keeps the column's watermark.
+        The key, the ``time`` of the block's first row, which keeps the column's watermark, and
+        the ``block`` of at most ``BLOCK_ROWS`` rows.
     """
-    item = T.StructType([T.StructField(field.name, field.dataType) for field in rows.schema])
-    schema = T.StructType([rows.schema[time], T.StructField("block", T.ArrayType(item))])
+    item = T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema if f.name != key])
+    block = T.StructField("block", T.ArrayType(item))
+    schema = T.StructType([rows.schema[key], rows.schema[time], block])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _gathered(batches):
-            items = table.sort_by(time).to_struct_array().combine_chunks()
-            intervals = items.field(time).cast(pa.int64()).to_numpy() // (seconds * 1_000_000)
-            new_interval = np.flatnonzero(np.diff(intervals)) + 1
-            starts = np.union1d(new_interval, np.arange(0, len(items), BLOCK_ROWS))
-            blocks = pa.ListArray.from_arrays([*starts, len(items)], items)
-            yield pa.record_batch({time: items.field(time).take(starts), "block": blocks})
+            table = table.sort_by([(key, "ascending"), (time, "ascending")])
+            intervals = table[time].cast(pa.int64()).to_numpy() // (seconds * 1_000_000)
+            changes = np.flatnonzero(np.diff(table[key].to_numpy()) | np.diff(intervals)) + 1
+            starts = np.union1d(changes, np.arange(0, len(table), BLOCK_ROWS))
+            items = table.drop_columns(key).to_struct_array().combine_chunks()
+            blocks = pa.ListArray.from_arrays([*starts, len(table)], items)
+            headers = table.select([key, time]).take(starts)
+            yield from headers.append_column("block", blocks).to_batches()
 
     return rows.mapInArrow(cut, schema)
 

@@ -1,6 +1,6 @@
 """The stream-stream join of station readings with the weather of their bucket."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.operators.joins import every_salt, salt
@@ -19,9 +19,8 @@ def join_weather(
 
     Readings that find the same weather wait for it in blocks, one state row per block. All live
     blocks share one bucket, so on that key alone one task would do all the work. They are salted
-    by ``message_id``, which also splits the busiest station, and the few weather rows are copied
-    to every salt. As the key is a time window, both sides leave the state as soon as the
-    watermark passes their bucket.
+    regardless of their station, and the few weather rows are copied to every salt. As the key is
+    a time window, both sides leave the state as soon as the watermark passes their bucket.
 
     Args:
         how: ``inner``, or ``left`` to emit readings without weather once their bucket is over.
@@ -42,9 +41,8 @@ def join_weather(
         )
 
     same_weather_seconds = rules.bucket_seconds if rules.reach_covers_bucket else 1
-    blocks = in_task.pack(readings, "event_time", same_weather_seconds)
-    first_message = F.col("block")[0]["message_id"]
-    left = keyed(blocks, "event").withColumn("event_salt", salt(first_message, salts))
+    salted = readings.withColumn("event_salt", _salt_of_reading(salts))
+    left = keyed(in_task.pack(salted, "event_salt", "event_time", same_weather_seconds), "event")
     right = keyed(weather, "weather").withColumn("weather_salt", every_salt(salts))
     matches = [
         F.col("event_window") == F.col("weather_window"),
@@ -53,3 +51,12 @@ def join_weather(
     ]
     conditions = [column for column in weather.columns if column != "weather_time"]
     return left.join(right, matches, how).select("block", *conditions)
+
+
+def _salt_of_reading(salts: int) -> Column:
+    """One of a few salts per task, which keeps its blocks large.
+
+    The order of the task's rows plays no part, so a task that runs again after the loss of an
+    executor sends every reading to where it went before.
+    """
+    return (F.spark_partition_id() * SALTS_PER_TASK + salt("message_id", SALTS_PER_TASK)) % salts

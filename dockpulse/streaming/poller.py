@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockpulse.schemas import INT, LONG, STRING, TIMESTAMP, record
 from dockpulse.session import task_count
-from dockpulse.sources import parquet
+from dockpulse.sources import files, parquet
 from dockpulse.sources.sequence import IdSequence
 from dockpulse.streaming.runtime import StreamJob
 
@@ -78,5 +78,6 @@ def start_poller(
     def handle(_: DataFrame, number: int) -> None:
         parquet.append_once(ask(feeds, get), poll_log, job.load_name(number), ids=ids)
 
+    files.make_folder(job.spark, poll_log)
     ticks = job.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return job.for_each_batch(ticks, handle)

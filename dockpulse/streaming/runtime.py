@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from dockpulse.session import task_count
 from dockpulse.sources import files, parquet
@@ -172,11 +173,9 @@ def run_until_stopped(query: StreamingQuery) -> None:
     try:
         while not query.awaitTermination(1) and not asked_to_stop.is_set():
             progress = query.lastProgress
-            if progress and progress.stateOperators and progress.batchId != reported:
+            if progress and progress.numInputRows and progress.batchId != reported:
                 reported = progress.batchId
-                held = sum(part.numRowsTotal for part in progress.stateOperators)
-                dropped = sum(part.numRowsDroppedByWatermark for part in progress.stateOperators)
-                log.info("batch %d: %d rows of state, %d dropped as late", reported, held, dropped)
+                _report(progress)
     finally:
         query.stop()
         for number, handler in before.items():
@@ -193,6 +192,17 @@ def alongside(query: StreamingQuery) -> Iterator[None]:
         query.stop()
 
 
+def _report(progress: StreamingQueryProgress) -> None:
+    log.info(
+        "batch %d: %d rows read in %.1f s, %d rows of state, %d dropped as late",
+        progress.batchId,
+        progress.numInputRows,
+        progress.batchDuration / 1_000,
+        sum(part.numRowsTotal for part in progress.stateOperators),
+        sum(part.numRowsDroppedByWatermark for part in progress.stateOperators),
+    )
+
+
 @contextmanager
 def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings while a query starts and copies them; leave the session as it was."""

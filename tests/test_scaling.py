@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from dockpulse.catalog import all_queries, plain_sql
 from dockpulse.operators import joins, timeline
 from dockpulse.plans import enrichment, reports
+from dockpulse.rules import DEFAULT_RULES
 from dockpulse.streaming import in_task
+from dockpulse.streaming.pairing import join_weather
+from dockpulse.streaming.runtime import StreamJob
 from tests.support import assert_same_rows, duckdb_records, physical_plan, records, values
 
 LOOKUP_QUERIES = [
@@ -95,9 +98,26 @@ def test_a_hot_key_shrinks_to_one_row_per_task_ahead_of_the_state(hub):
     assert values(combined, "message_id") == [(10_800 * task - 1,) for task in range(1, 5)]
 
 
-def test_blocks_are_bounded_keep_to_their_interval_and_lose_no_row(hub):
-    blocks = in_task.pack(hub, "event_time", seconds=86_400)
+def test_blocks_are_bounded_keep_to_their_key_and_interval_and_lose_no_row(hub):
+    rows = hub.withColumn("salt", joins.salt("message_id", 2))
+    blocks = in_task.pack(rows, "salt", "event_time", seconds=86_400)
     for block in records(blocks):
         assert len(block["block"]) <= in_task.BLOCK_ROWS
         assert {row["event_time"].date() for row in block["block"]} == {block["event_time"].date()}
-    assert values(in_task.unpack(blocks.select("block")), "*") == values(hub, "*")
+    assert values(in_task.unpack(blocks.drop("event_time")), "*") == values(rows, "*")
+
+
+def test_a_reading_goes_to_the_same_task_whatever_the_order_of_its_batch(hub, tmp_path):
+    session = hub.sparkSession
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    job, instant = StreamJob(session, str(tmp_path)), F.timestamp_seconds(F.lit(0))
+    weather = session.range(1).select(instant.alias("weather_time"))
+
+    def paired(order):
+        readings = hub.sortWithinPartitions(order).withColumn("event_time", instant)
+        pairs = in_task.unpack(join_weather(job, readings, weather, DEFAULT_RULES))
+        return pairs.select("message_id", F.spark_partition_id())
+
+    forward, backward = paired(F.asc("message_id")), paired(F.desc("message_id"))
+    assert values(forward, "*") == values(backward, "*")
+    assert largest_share(forward) < 0.3
