@@ -105,7 +105,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     borrowed = SparkSession.getActiveSession()
-    spark = borrowed or build_session(f"dockpulse {args.command}", args.local_cores)
+    settings = dict(setting.split("=", 1) for setting in args.conf)
+    spark = borrowed or build_session(f"dockpulse {args.command}", args.local_cores, settings)
     try:
         args.run(spark, args)
     finally:
@@ -116,6 +117,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dockpulse", description="Bike-share station monitoring.")
     parser.add_argument("--local-cores", type=int, help="run on this many cores of this machine")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def add(name: str, run: Callable, *options: str, described_by: Callable | None = None):

@@ -90,10 +90,12 @@ def runs(
     same: Sequence[str],
     max_gap_seconds: int | None = None,
     least: Sequence[str] = (),
+    keep: Column | None = None,
 ) -> DataFrame:
     """One row per maximal run of a key's consecutive rows that agree in the ``same`` columns.
 
     A gap longer than ``max_gap_seconds`` also ends a run. ``time`` is unique within a key.
+    Runs that fail ``keep`` are left out, most of them before the seams are mended.
 
     Returns:
         The keys and ``same`` columns, ``first_at``, ``last_at``, ``length`` in rows, ``next_at``
@@ -139,5 +141,7 @@ def runs(
     )
     within_slices = fuse(single_rows, bucket("first_at", SLICE_SECONDS), across_slices=False)
     at_seam = (F.col("_run") == 1) | F.col("next_at").isNull()
-    whole = fuse(within_slices, F.when(~at_seam, F.col("_lane")), across_slices=True)
-    return whole.drop("_lane", "_run")
+    keep = F.lit(True) if keep is None else keep
+    candidates = within_slices.where(at_seam | keep)
+    whole = fuse(candidates, F.when(~at_seam, F.col("_lane")), across_slices=True)
+    return whole.where(keep).drop("_lane", "_run")

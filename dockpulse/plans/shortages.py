@@ -26,9 +26,10 @@ def episodes(history: DataFrame) -> DataFrame:
         same=["low"],
         max_gap_seconds=STALE_SECONDS,
         least=["occupancy_rate"],
+        keep=F.col("low"),
     )
     seen_to_end = seconds_between("last_at", "next_at") <= STALE_SECONDS
-    return spells.where("low").select(
+    return spells.select(
         "station_id",
         F.col("first_at").alias("started_at"),
         F.col("last_at").alias("last_low_at"),

@@ -61,17 +61,15 @@ def reporting_gaps(history: DataFrame) -> DataFrame:
 def frozen_spells(history: DataFrame) -> DataFrame:
     """The long runs of readings in which a station's bikes and free racks never changed."""
     counts = ["bikes_available", "free_racks"]
-    return (
-        runs(distinct_readings(history, counts), ["station_id"], "event_time", same=counts)
-        .where(F.col("length") >= FROZEN_READINGS)
-        .where(seconds_between("first_at", "last_at") >= FROZEN_SECONDS)
-        .select(
-            "station_id",
-            F.col("first_at").alias("frozen_from"),
-            F.col("last_at").alias("frozen_until"),
-            *counts,
-            F.col("length").alias("readings"),
-        )
+    readings = distinct_readings(history, counts)
+    lasts = seconds_between("first_at", "last_at") >= FROZEN_SECONDS
+    frozen = lasts & (F.col("length") >= FROZEN_READINGS)
+    return runs(readings, ["station_id"], "event_time", same=counts, keep=frozen).select(
+        "station_id",
+        F.col("first_at").alias("frozen_from"),
+        F.col("last_at").alias("frozen_until"),
+        *counts,
+        F.col("length").alias("readings"),
     )
 
 

@@ -1,5 +1,7 @@
 """What goes wrong on the two input topics: faulty messages, late messages and silence."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from dockpulse.operators.rows import stack
 from dockpulse.operators.timeline import with_adjacent, with_running
 from dockpulse.plans import messages
 from dockpulse.rules import DEFAULT_RULES, Rules
+from dockpulse.session import run_together
 from dockpulse.sources import parquet, tables
 from dockpulse.sources.scratch import cached, materialize, scratch_folder
 
@@ -50,13 +53,14 @@ def quarantine(station_messages: DataFrame, weather_messages: DataFrame, output:
     def clean(judged: DataFrame) -> DataFrame:
         return judged.where(F.col("reason").isNull()).drop("reason", "value")
 
+    parts = {
+        "quarantine": stack([faulty("station", stations), faulty("weather", weather)]),
+        "clean_stations": clean(stations),
+        "clean_weather": clean(weather),
+    }
+    writes = [partial(parquet.write_table, rows, output, name) for name, rows in parts.items()]
     with cached(stations), cached(weather):
-        set_aside = stack([faulty("station", stations), faulty("weather", weather)])
-        stored = [
-            parquet.write_table(set_aside, output, "quarantine"),
-            parquet.write_table(clean(stations), output, "clean_stations"),
-            parquet.write_table(clean(weather), output, "clean_weather"),
-        ]
+        stored = run_together(stations.sparkSession, writes)
     written, received = stack(stored).count(), stack([station_messages, weather_messages]).count()
     if written != received:
         raise RuntimeError(f"{written} messages were stored, but {received} were read")

@@ -46,7 +46,7 @@ FLOOR_PERCENT = 10
 FLOOR_MIN_ROWS = 20
 
 # The stations of this many fullest station hours are expected to crowd the live stream too.
-_BUSY_STATION_HOURS = 1_000
+_BUSY_STATION_HOURS = 240
 
 
 def start_dedupe(job: StreamJob, stations: Topic, rules: Rules = DEFAULT_RULES) -> StreamingQuery:

@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,6 +80,40 @@ def test_the_last_of_a_repeated_field_counts_and_case_matters(spark):
     assert in_order(decoded, "station_id") == list(cases.values())
 
 
+def damaged(rng, text):
+    """The text with up to three short stretches replaced by scraps of JSON."""
+    scraps = [*'{}[]",:\\-.e0 \t\n\'', "", "", "null", "true", "1e5", "\\u00e9", "ż", '"temp": 1,']
+    for _ in range(rng.randrange(4)):
+        start = rng.choice([0, len(text), *rng.choices(range(len(text)), k=8)])
+        text = text[:start] + rng.choice(scraps) + text[start + rng.choice([0, 0, 1, 2, 5]) :]
+    return text
+
+
+def read_by_python(text):
+    try:
+        fields = json.loads(text)
+    except ValueError:
+        return None
+    if not isinstance(fields, dict):
+        return None
+    kinds = {"temp": (int, float), "rain": (int, float), "timestamp": (int,)}
+    return {n: fields[n] if type(fields.get(n)) in kind else None for n, kind in kinds.items()}
+
+
+def test_damaged_messages_are_read_as_python_reads_them(spark):
+    rng = random.Random(7)
+    sound = ['{"temp": -12.5, "rain": 30, "timestamp": 176}', '{"by": ["a}", {}], "temp": 10}']
+    texts = [damaged(rng, rng.choice(sound)) for _ in range(20_000)]
+    decoded = messages.decode_weather(topic(spark, [text.encode() for text in texts]))
+    shown = F.struct("temp", "rain", "body.timestamp")
+    found = in_order(decoded.withColumn("read", F.when(F.col("body").isNotNull(), shown)), "read")
+    for text, fields in zip(texts, found):
+        expected = read_by_python(text)
+        for name in ("temp", "rain") if expected else ():
+            expected[name] = None if expected[name] in (math.inf, -math.inf) else expected[name]
+        assert fields == expected, text
+
+
 def test_measures_take_any_json_number(spark):
     cases = {"23": 23.0, "1e-2": 0.01, "0.30000000000000004": 0.1 + 0.2}
     cases |= {'"NaN"': None, "1e999": None}
