@@ -11,7 +11,8 @@ from dockpulse.sources.scratch import materialize, materialize_with
 TARGETS_PER_CELL = 128
 POINTS_PER_PART = 256
 
-_SPLIT = 4
+# A crowded cube's edge is divided by this; the Earth's surface crosses about 100 of the parts.
+_SPLIT = 8
 
 
 def nearest(

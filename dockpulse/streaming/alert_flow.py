@@ -14,13 +14,18 @@ from dockpulse.catalog import query
 from dockpulse.functions.clock import HOUR, MICROS, QUARTER_HOUR
 from dockpulse.operators.rows import having
 from dockpulse.plans.alerts import readable_alerts
-from dockpulse.schemas import DOUBLE, LONG, TIMESTAMP, record
+from dockpulse.schemas import BOOLEAN, DOUBLE, LONG, TIMESTAMP, record
 from dockpulse.sources import tables
 from dockpulse.sources.topics import Topic
 from dockpulse.streaming import in_task
 from dockpulse.streaming.replay import replay
 from dockpulse.streaming.runtime import StreamJob
-from dockpulse.streaming.station_state import follow_stations
+from dockpulse.streaming.station_state import (
+    STATION,
+    follow_stations,
+    with_stand_in_id,
+    without_stand_in_id,
+)
 
 ARRIVAL_SKEW_SECONDS = 60
 COOLDOWN_SECONDS = 1_800
@@ -43,29 +48,33 @@ INCIDENTS = record(
 )
 ALERT_LOAD = record(window_start=TIMESTAMP, alerts=LONG, stations=LONG, empty_stations=LONG)
 
+_PASSED = record(
+    message_id=LONG,
+    anonymous=BOOLEAN,
+    station_id=LONG,
+    micros=LONG,
+    occupancy_rate=DOUBLE,
+    suppressed_before=LONG,
+)
+
 
 def start_cooldown(job: StreamJob, alerts: Topic) -> StreamingQuery:
     """Append to ``passed_alerts`` at most one alert per station every half hour.
 
-    Alerts arrive in bursts that share an instant, and the state sees only the bursts. Alerts
-    without a station need no state and bypass it.
+    Alerts arrive in bursts that share an instant, and the state sees only the bursts. An alert
+    without a station counts as an anonymous station of its own, so it always passes.
     """
     decoded = readable_alerts(alerts.stream(job.spark)).withColumns(
         {"micros": F.unix_micros("received_at"), "alerts": F.lit(1).cast("long")}
     )
     bursts = in_task.combine(
-        having(decoded, "station_id"),
-        keys=["station_id", "micros"],
+        with_stand_in_id(decoded, F.col("message_id")),
+        keys=[*STATION, "micros"],
         folds={"message_id": "first", "occupancy_rate": "first", "alerts": "sum"},
         order="message_id",
     )
-    output = record(
-        message_id=LONG, station_id=LONG, micros=LONG, occupancy_rate=DOUBLE, suppressed_before=LONG
-    )
-    passed = follow_stations(job, bursts.withColumn("settled", F.lit(False)), cooldowns, output)
-    anonymous = decoded.where("station_id IS NULL").withColumn("suppressed_before", F.lit(0))
-    rows = passed.unionByName(anonymous.select(*output.names))
-    dated = rows.withColumn("received_at", F.timestamp_micros("micros"))
+    passed = follow_stations(job, bursts.withColumn("settled", F.lit(False)), cooldowns, _PASSED)
+    dated = without_stand_in_id(passed).withColumn("received_at", F.timestamp_micros("micros"))
     return job.append_to(dated, "passed_alerts", PASSED_ALERTS)
 
 
@@ -74,15 +83,16 @@ def cooldowns(bursts: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
 
     A kept burst counts all ``alerts`` since it passed, which the next one reports as suppressed.
     """
-    in_order = bursts.sort_values(
-        ["station_id", "settled", "micros", "message_id"], ascending=[True, False, True, True]
-    )
-    never_earlier = in_order.groupby("station_id").micros.cummax()
-    starts = _passing_rows(in_order.station_id.values, never_earlier.values)
+    numbered = bursts.assign(station=bursts.groupby(STATION).ngroup(), new=~bursts.settled)
+    in_order = numbered.sort_values(["station", "new", "micros", "message_id"])
+    never_earlier = in_order.groupby("station").micros.cummax()
+    starts = _passing_rows(in_order.station.values, never_earlier.values)
+
     periods = in_order.iloc[starts].assign(alerts=np.add.reduceat(in_order.alerts.values, starts))
-    suppressed = periods.groupby("station_id").alerts.shift(fill_value=1) - 1
-    passed = periods.assign(suppressed_before=suppressed)[~periods.settled]
-    return passed, periods.drop_duplicates("station_id", keep="last").assign(settled=True)
+    suppressed = periods.groupby("station").alerts.shift(fill_value=1) - 1
+    passed = periods.assign(suppressed_before=suppressed)[periods.new]
+    running = periods[~periods.anonymous].drop_duplicates("station", keep="last")
+    return passed, running[bursts.columns].assign(settled=True)
 
 
 def _passing_rows(stations: np.ndarray, micros: np.ndarray) -> np.ndarray:

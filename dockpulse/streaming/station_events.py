@@ -23,7 +23,12 @@ from dockpulse.sources.topics import Topic
 from dockpulse.streaming import in_task
 from dockpulse.streaming.replay import replay
 from dockpulse.streaming.runtime import StreamJob
-from dockpulse.streaming.station_state import follow_stations
+from dockpulse.streaming.station_state import (
+    STATION,
+    follow_stations,
+    with_stand_in_id,
+    without_stand_in_id,
+)
 
 SILENCE_SECONDS = 300
 
@@ -82,25 +87,25 @@ def start_silence_watch(
     """
     second = F.unix_seconds("event_time")
     messages = timely_stations(stations.stream(job.spark), rules).select(
-        F.col("station_id").isNull().alias("anonymous"),
-        F.coalesce("station_id", F.lit(0)).alias("station_id"),
+        "station_id",
         bucket("event_time", SILENCE_SECONDS).alias("cell"),
         second.alias("first"),
         second.alias("last"),
     )
     cells = in_task.combine(
-        messages, keys=["anonymous", "station_id", "cell"], folds={"first": "min", "last": "max"}
+        with_stand_in_id(messages, F.lit(0)),
+        keys=[*STATION, "cell"],
+        folds={"first": "min", "last": "max"},
     )
     ends = F.explode(F.array_distinct(F.array("first", "last"))).alias("second")
     changes = follow_stations(
         job,
-        _waiting(job, cells.select("anonymous", "station_id", ends), rules),
+        _waiting(job, cells.select(*STATION, ends), rules),
         presence_changes,
         record(anonymous=BOOLEAN, station_id=LONG, second=LONG, change=STRING),
         timed=True,
     )
-    named = changes.withColumn("station_id", F.when(~F.col("anonymous"), F.col("station_id")))
-    return job.append_to(_dated(named), "presence", PRESENCE)
+    return job.append_to(_dated(without_stand_in_id(changes)), "presence", PRESENCE)
 
 
 def presence_changes(sightings: pd.DataFrame, watermark: int) -> tuple[pd.DataFrame, pd.DataFrame]:
@@ -108,11 +113,10 @@ def presence_changes(sightings: pd.DataFrame, watermark: int) -> tuple[pd.DataFr
 
     A station that has been reported silent is forgotten; its return is a first sighting again.
     """
-    station = ["anonymous", "station_id"]
-    distinct = sightings.sort_values([*station, "second"]).drop_duplicates([*station, "second"])
+    distinct = sightings.sort_values([*STATION, "second"]).drop_duplicates([*STATION, "second"])
     due = distinct[distinct.second <= watermark]
 
-    seconds = due.groupby(station).second
+    seconds = due.groupby(STATION).second
     since_previous, until_next = seconds.diff(), -seconds.diff(-1)
     heard = ~due.settled & (since_previous.isna() | (since_previous > SILENCE_SECONDS))
     silent = until_next.fillna(watermark + 1 - due.second) > SILENCE_SECONDS

@@ -9,7 +9,8 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -20,6 +21,9 @@ from dockpulse.streaming.runtime import StreamJob
 
 SHARDS_PER_TASK = 8
 
+# What tells stations apart once those without an id have a stand-in.
+STATION = ["anonymous", "station_id"]
+
 Step = Callable[..., tuple[pd.DataFrame, pd.DataFrame]]
 
 
@@ -57,6 +61,18 @@ def follow_stations(
     return grouped.applyInPandasWithState(advance, output, record(rows=BINARY), "append", timeout)
 
 
+def with_stand_in_id(rows: DataFrame, stand_in: Column) -> DataFrame:
+    """Fill in a null ``station_id``, and mark those rows as ``anonymous``."""
+    known = F.col("station_id")
+    return rows.withColumns({"anonymous": known.isNull(), "station_id": F.nvl(known, stand_in)})
+
+
+def without_stand_in_id(rows: DataFrame) -> DataFrame:
+    """Undo :func:`with_stand_in_id`."""
+    known = F.when(~F.col("anonymous"), F.col("station_id"))
+    return rows.withColumn("station_id", known).drop("anonymous")
+
+
 def _frozen(rows: pd.DataFrame) -> bytes:
     return pa.ipc.serialize_pandas(rows, nthreads=1, preserve_index=False).to_pybytes()
 
