@@ -1,6 +1,6 @@
 """Station types, such as residential and office, learned from daily occupancy curves."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +66,7 @@ def _assign(profiles: DataFrame, types: int) -> DataFrame:
         for seed in _SEEDS
     ]
 
-    def flaws(model) -> tuple[int, float]:
+    def flaws(model: KMeansModel) -> tuple[int, float]:
         return model.summary.clusterSizes.count(0), model.summary.trainingCost
 
     return min(models, key=flaws).transform(vectors).drop("features")

@@ -1,5 +1,7 @@
 """Joins by distance over a grid of cubes, with bounded work even where points crowd together."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -141,7 +143,7 @@ def _descend(
 ) -> DataFrame:
     """The visits to those smaller cells in which a seeker might still do better."""
 
-    def corner(extreme) -> Column:
+    def corner(extreme: Callable[[Column], Column]) -> Column:
         return F.struct(*[extreme(F.col("point")[axis]).alias(axis) for axis in sphere.AXES])
 
     boxes = waiting.groupBy("cell", "group", sphere.cell(F.col("point"), edge).alias("child")).agg(

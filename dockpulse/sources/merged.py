@@ -3,12 +3,11 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockpulse.sources import files, parquet
-from dockpulse.sources.scratch import cached
 
 
 @dataclass(frozen=True)
@@ -41,8 +40,8 @@ class MergedTable:
         if progress["copied"]:
             return stored
         pending = self._pending()
-        replaced = F.col(self.partition).isin(self._partitions_of(pending))
-        return stored.where(~replaced).unionByName(pending)
+        replaced = [value for (value,) in pending.select(self.partition).distinct().collect()]
+        return stored.where(~F.col(self.partition).isin(replaced)).unionByName(pending)
 
     def merge(
         self,
@@ -62,15 +61,15 @@ class MergedTable:
             parquet.write_partitions(self._arranged(changes), self.path, self.partition)
             self._record(position, copied=True)
             return
-        with cached(changes):
+        with files.draft_folder(self.spark, self.path) as draft:
             # Even a skipped load is computed: a stateful stream saves its state only that way.
-            touched = self._partitions_of(changes)
+            new, touched = self._stage(changes, draft)
             if position <= reached or not touched:
                 return
             stored = parquet.read_partitions(
                 self.spark, self.path, self.schema, self.partition, touched
             )
-            parquet.write_table(self._arranged(combine(stored, changes)), self._side, "pending")
+            parquet.write_table(self._arranged(combine(stored, new)), self._side, "pending")
         self._record(position, copied=False)
         self._complete_copy()
 
@@ -87,8 +86,11 @@ class MergedTable:
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return parquet.clustered(rows.select(*self.schema.names), self.partition)
 
-    def _partitions_of(self, rows: DataFrame) -> list:
-        return [row[0] for row in rows.select(self.partition).distinct().collect()]
+    def _stage(self, changes: DataFrame, folder: str) -> tuple[DataFrame, list]:
+        """A load's rows, computed once, and the partitions that they touch."""
+        seen = Observation()
+        changes.observe(seen, F.collect_set(self.partition).alias("touched")).write.parquet(folder)
+        return parquet.read_folder(self.spark, folder, self.schema), seen.get["touched"]
 
     def _pending(self) -> DataFrame:
         return parquet.read_folder(self.spark, f"{self._side}/pending", self.schema)

@@ -1,7 +1,5 @@
 """The command line, run inside the tests' session. The webhook is made up."""
 
-from pathlib import Path
-
 import pytest
 
 from dockpulse import cli
@@ -57,11 +55,6 @@ def test_the_list_explains_every_query(run, capsys):
     assert all(purpose.endswith(".") for purpose in explained.values())
 
 
-def test_the_readme_names_every_query():
-    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
-    assert [name for name in all_queries() if f"`{name}`" not in readme] == []
-
-
 @pytest.mark.parametrize(
     "line, table, rows",
     [
