@@ -1,5 +1,7 @@
 """Station types, such as residential and office, learned from daily occupancy curves."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from dockpulse.catalog import query
 from dockpulse.functions.clock import utc_hour
 from dockpulse.operators.rows import having
+from dockpulse.session import run_together
 from dockpulse.sources import parquet, tables
 from dockpulse.sources.scratch import materialize, scratch_folder
 
@@ -61,10 +64,11 @@ def _assign(profiles: DataFrame, types: int) -> DataFrame:
         return profiles.withColumn("cluster_no", number.cast("int"))
 
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    models = [
-        KMeans(k=types, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_no").fit(vectors)
+    attempts = [
+        KMeans(k=types, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_no")
         for seed in _SEEDS
     ]
+    models = run_together(profiles.sparkSession, [partial(a.fit, vectors) for a in attempts])
 
     def flaws(model: KMeansModel) -> tuple[int, float]:
         return model.summary.clusterSizes.count(0), model.summary.trainingCost

@@ -58,8 +58,9 @@ def record_triggers(
 
     A pair belongs to the trigger in which the later of its two messages arrived.
     """
-    needed = ["message_id", "received_at", "bucket", "event_time", "name", "bikes_available"]
-    readings = materialize(readings.select(*needed, "occupancy_rate"), "readings")
+    needed = ["message_id", "received_at", "bucket", "event_time", "bikes_available"]
+    listed_name = F.when(is_low(rules), F.col("name")).alias("name")
+    readings = materialize(readings.select(*needed, "occupancy_rate", listed_name), "readings")
     completed = F.greatest("received_at", "weather_received_at")
     pairs = _join_buckets(readings, weather, rules).withColumn(
         "trigger_start", bucket_start(completed, TRIGGER_SECONDS)

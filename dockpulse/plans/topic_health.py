@@ -15,7 +15,7 @@ from dockpulse.plans import messages
 from dockpulse.rules import DEFAULT_RULES, Rules
 from dockpulse.session import run_together
 from dockpulse.sources import parquet, tables
-from dockpulse.sources.scratch import cached, materialize, scratch_folder
+from dockpulse.sources.scratch import cached, materialize, materialize_with, scratch_folder
 
 POLL_SECONDS = {"station": 60, "weather": 300}
 MISSED_POLLS_PER_OUTAGE = 3
@@ -88,13 +88,13 @@ def late_messages(
     arrivals = materialize(stack(both), "arrivals").withColumn(
         "cell", bucket("received_at", _ARRIVAL_CELL_SECONDS)
     )
-    steps = materialize(_watermark_steps(arrivals), "watermark-steps")
+    steps, size = materialize_with(_watermark_steps(arrivals), "watermark-steps", F.count("*"))
     came, step_at, until = F.col("received_at"), F.col("step_at"), F.col("until")
     in_force = (came >= step_at) & (until.isNull() | (came < until))
     reached = F.when(came == step_at, F.col("before")).otherwise(F.col("after"))
     limit = reached - rules.lateness_seconds
     return (
-        join_lookup(arrivals, steps, ["cell"], steps.count(), in_force)
+        join_lookup(arrivals, steps, ["cell"], size, in_force)
         .where(F.col("second") < limit)
         .select(
             "topic",

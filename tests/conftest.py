@@ -12,6 +12,7 @@ from tests import awkward_data
 def spark(tmp_path_factory):
     """A session in a zone with summer time and a 30-minute offset, to expose any reliance on it."""
     settings = {
+        "spark.master": "local[8, 2]",  # A failed task gets a second attempt, as on a cluster.
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.session.timeZone": "America/St_Johns",

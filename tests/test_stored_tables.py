@@ -3,6 +3,7 @@
 import datetime
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from dockpulse import schemas
@@ -46,6 +47,18 @@ def test_ids_are_unique_across_partitions_and_calls(spark, tmp_path):
     assert len(handed_out) == 65 and handed_out[0] == (101,)
 
 
+def test_tasks_that_die_halfway_through_a_write_leave_no_trace(table, history):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = history(*[history_row(0, n * 3_600, station_id=n) for n in range(60)]).repartition(3)
+    assert table.create().append(rows.mapInArrow(dying_once, rows.schema), "first") == 60
+    assert values(table.read(), "station_id") == [(n,) for n in range(60)]
+    assert len(set(values(table.read(), "id"))) == 60
+
+
 def test_loading_one_date_again_replaces_only_that_date(spark, table, history, tmp_path):
     rejects = str(tmp_path / "rejects")
     rows = history(history_row(1, 0), history_row(2, DAY), history_row(3, 0, name="x" * 256))
