@@ -20,6 +20,8 @@ DRY_SPELL = 8
 SHOWN_BEFORE = 4
 SHOWN_AFTER = 8
 
+_KIND = ("rain_label", "temp_label")
+
 
 def correlations(history: DataFrame) -> DataFrame:
     """Per station, the Pearson correlation of occupancy with temperature and with rain."""
@@ -47,29 +49,35 @@ def correlations(history: DataFrame) -> DataFrame:
 def occupancy_cube(history: DataFrame) -> DataFrame:
     """Occupancy by rain, temperature and hour with all subtotals.
 
-    The cube copies each row eight times, so it is built on one row per station and finest group.
+    The cube copies each row eight times, so it is built on the at most 144 finest groups. Distinct
+    stations do not add up that way and are counted separately.
     """
-    labels = ["rain_label", "temp_label", "hour_label"]
-    finest = (
-        history.withColumns(label_columns())
-        .groupBy("station_id", "rain_label", "temp_label", utc_hour("event_time").alias("hour"))
-        .agg(
-            F.count("*").alias("samples"),
-            F.count_if(is_low()).alias("low_samples"),
-            F.count("occupancy_rate").alias("rated"),
-            F.sum("occupancy_rate").alias("total"),
-        )
-        .withColumn("hour_label", F.lpad(F.col("hour").cast("string"), 2, "0"))
+    groups = [*_KIND, "hour"]
+    rows = history.withColumns({**label_columns(), "hour": utc_hour("event_time")})
+    figures = {
+        "samples": F.count("*"),
+        "low_samples": F.count_if(is_low()),
+        "rated": F.count("occupancy_rate"),
+        "total": F.sum("occupancy_rate"),
+    }
+    totals = (
+        rows.groupBy(*groups)
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
+        .cube(*groups)
+        .agg(*[F.sum(name).alias(name) for name in figures])
     )
-    return (
-        finest.cube(*labels)
-        .agg(
-            F.sum("samples").alias("samples"),
-            F.sum("low_samples").alias("low_samples"),
-            F.count_distinct("station_id").alias("stations"),
-            F.try_divide(F.sum("total"), F.sum("rated")).alias("avg_occupancy"),
-        )
-        .fillna("all", labels)
+
+    def labelled(cells: DataFrame) -> DataFrame:
+        return cells.withColumn("hour", F.lpad(F.col("hour").cast("string"), 2, "0")).fillna("all")
+
+    cells = labelled(totals).join(labelled(_stations_per_cell(rows)), groups, "left")
+    return cells.select(
+        *_KIND,
+        F.col("hour").alias("hour_label"),
+        "samples",
+        "low_samples",
+        F.coalesce("stations", F.lit(0)).alias("stations"),
+        F.try_divide("total", "rated").alias("avg_occupancy"),
     )
 
 
@@ -145,6 +153,29 @@ def onset_responses(history: DataFrame) -> DataFrame:
     )
 
 
+def _stations_per_cell(rows: DataFrame) -> DataFrame:
+    """The exact number of stations in each cell of the cube; a totalled dimension is null.
+
+    The hours of the day at which a station was seen are the bits of one number, so it has a dozen
+    rows rather than three hundred.
+    """
+    rain, temp = _KIND
+    levels = [["station_id", *kept] for kept in ([rain, temp], [rain], [temp], [])]
+    counts = {hour: F.sum(F.getbit("hours", F.lit(hour))) for hour in range(24)}
+    counts[None] = F.count("*")
+    cells = [F.struct(F.lit(hour).alias("hour"), n.alias("stations")) for hour, n in counts.items()]
+    return (
+        having(rows, "station_id")
+        .groupBy("station_id", *_KIND)
+        .agg(F.expr("bit_or(shiftleft(1, hour)) AS hours"))
+        .groupingSets(levels, "station_id", *_KIND)
+        .agg(F.bit_or("hours").alias("hours"))
+        .groupBy(*_KIND)
+        .agg(F.array(*cells).alias("cells"))
+        .select(*_KIND, F.inline("cells"))
+    )
+
+
 @query
 def weather_correlation_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of occupancy with temperature and rain, per station."""
