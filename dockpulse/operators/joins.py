@@ -2,11 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockpulse.session import task_count
+
 BROADCAST_ROWS = 1_000_000
-SALTS = 64
+LEAST_SALTS = 16
+
+
+def salt_count(spark: SparkSession) -> int:
+    """Enough salts that a key with a third of all rows burdens no task more than the average."""
+    return max(LEAST_SALTS, task_count(spark) // 3)
 
 
 def salt(identity: Column | str, salts: Column | int) -> Column:
@@ -20,18 +27,19 @@ def every_salt(salts: Column | int) -> Column:
 
 
 def join_lookup(
-    messages: DataFrame,
+    rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     lookup_rows: int,
     condition: Column | None = None,
     how: str = "inner",
     hot: Column | None = None,
+    identity: Column | str = "message_id",
 ) -> DataFrame:
-    """Join rows that have a ``message_id`` to a lookup table of a few fixed-width columns.
+    """Join rows to a lookup table of a few fixed-width columns.
 
-    A lookup known to be small is broadcast and the messages are not shuffled at all. A larger one
-    is joined on a salted key, so the messages of a hot key still go to many tasks.
+    A lookup known to be small is broadcast and the rows are not shuffled at all. A larger one is
+    joined on a salted key, so the rows of a hot key still go to many tasks.
 
     Args:
         keys: Columns of both sides that must be equal.
@@ -40,17 +48,43 @@ def join_lookup(
         how: ``inner`` or ``left``.
         hot: A condition on the keys that says which of them to salt; by default all. This keeps
             a lookup with very many keys from being copied whole for each salt.
+        identity: What tells the rows of one key apart.
     """
     twins = {key: f"_lookup_{key}" for key in keys}
     if lookup_rows <= BROADCAST_ROWS:
         lookup = F.broadcast(lookup)
     else:
-        salts = SALTS if hot is None else F.when(hot, SALTS).otherwise(1)
-        messages = messages.withColumn("_salt", salt("message_id", salts))
+        most = salt_count(rows.sparkSession)
+        salts = most if hot is None else F.when(hot, most).otherwise(1)
+        rows = rows.withColumn("_salt", salt(identity, salts))
         lookup = lookup.withColumn("_salt", every_salt(salts)).hint("merge")
         twins["_salt"] = "_lookup_salt"
     lookup = lookup.withColumnsRenamed(twins)
     matches = [F.col(key) == F.col(twin) for key, twin in twins.items()]
     if condition is not None:
         matches.append(condition)
-    return messages.join(lookup, matches, how).drop("_salt", *twins.values())
+    return rows.join(lookup, matches, how).drop("_salt", *twins.values())
+
+
+def join_groups(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], identity: Column | str
+) -> DataFrame:
+    """Give rows the figures of their group, however large a share of them one group holds.
+
+    A group with more than one task's share of the rows is salted in proportion to its size. Only
+    the list of these groups is broadcast, and it is shorter than the number of tasks.
+
+    Args:
+        groups: A stored table with one row per key, whose ``size`` counts the group's rows. That
+            column is not passed on.
+        keys: Columns of both sides, without nulls.
+        identity: What tells the rows of one group apart.
+    """
+    tasks = task_count(rows.sparkSession)
+    share = max(1.0, (groups.agg(F.sum("size")).first()[0] or 0) / tasks)
+    pieces = F.ceil(F.col("size") / share).cast("int").alias("_salts")
+    large = F.broadcast(groups.where(F.col("size") > share).select(*keys, pieces))
+    salts = F.coalesce("_salts", F.lit(1))
+    rows = rows.join(large, list(keys), "left").withColumn("_salt", salt(identity, salts))
+    groups = groups.join(large, list(keys), "left").withColumn("_salt", every_salt(salts))
+    return rows.join(groups.drop("size", "_salts"), [*keys, "_salt"]).drop("_salt", "_salts")

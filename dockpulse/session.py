@@ -1,7 +1,9 @@
 """Creating a Spark session and sharing out its cores."""
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -54,3 +56,20 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(as_part_of_caller(action)) for action in actions]
     return [action.result() for action in running]
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for a while and leave the session as it was. Threads take turns at this."""
+    with vars(spark).setdefault("_settings_lock", threading.RLock()):
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

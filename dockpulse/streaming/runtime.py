@@ -4,7 +4,7 @@ import logging
 import signal
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from dockpulse.session import task_count
+from dockpulse.session import overridden, task_count
 from dockpulse.sources import files, parquet
 from dockpulse.sources.scratch import scratch_folder
 
@@ -127,9 +127,8 @@ class StreamJob:
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.path("checkpoint")).trigger(**trigger)
-        # A query takes its settings from the session, so a session's jobs start one at a time.
-        turn = vars(self.spark).setdefault("_stream_start_lock", threading.Lock())
-        with turn, _overridden(self.spark, self._preferences() | self._requirements()):
+        # A query copies its settings from the session when it starts.
+        with overridden(self.spark, self._preferences() | self._requirements()):
             return writer.start()
 
     def _requirements(self) -> dict[str, str]:
@@ -201,19 +200,3 @@ def _report(progress: StreamingQueryProgress) -> None:
         sum(part.numRowsTotal for part in progress.stateOperators),
         sum(part.numRowsDroppedByWatermark for part in progress.stateOperators),
     )
-
-
-@contextmanager
-def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings while a query starts and copies them; leave the session as it was."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
