@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from dockpulse.llm import corpus
 from dockpulse.llm.batches import from_text
 from dockpulse.llm.words import bare_words
+from dockpulse.operators.rows import with_costly_column
 from dockpulse.sources.scratch import materialize
 
 # Each fault, and the label column and value that mark it.
 FAULTS = {"junk": ("quality", 0), "toxic": ("toxic", 1)}
 
-# A word tells of a fault if its likelihood-ratio statistic exceeds this; by chance, about one word
-# in ten thousand does.
-_TELLING = 15.0
+# A word tells of a fault if this share of its uses lies in faulty documents, and if the likelihood
+# ratio of that against chance is beyond what one word in ten thousand reaches.
+_TELLING_SHARE = 0.75
+_TELLING_STATISTIC = 15.0
 _RIDGE = 0.1
 _NEWTON_STEPS = 50
 _CHARACTER_CLASSES = tuple(
@@ -37,11 +39,12 @@ class DocumentModel:
     """Weights over a text's shape and its telltale words, one column for each of the faults.
 
     Attributes:
+        lexicons: The telltale words of each fault.
         sound_share: The share of the training sample that the model finds free of faults. It is
             the prior that the model's probabilities already contain.
     """
 
-    lexicon: tuple[bytes, ...]
+    lexicons: tuple[frozenset[bytes], ...]
     weights: np.ndarray
     sound_share: float
 
@@ -50,11 +53,11 @@ class DocumentModel:
         return from_text(self._predict, ", ".join(f"p_{name} double" for name in FAULTS), text)
 
     def _predict(self, text: bytes) -> tuple[float, ...]:
-        return tuple(_sigmoid(features(self.lexicon, text) @ self.weights))
+        return tuple(_sigmoid(features(self.lexicons, text) @ self.weights))
 
 
 def fit(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, words_per_fault: int = 64
+    docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, words_per_fault: int = 2_000
 ) -> DocumentModel:
     """Learn the model from at most ``max_labelled`` labelled documents, drawn by a hash of the id.
 
@@ -74,19 +77,19 @@ def fit(
     sample = materialize(
         texts.groupBy("doc_id", *FAULTS).agg(F.min("text").alias("text")), "labelled-sample"
     )
-    lexicon = _telltale_words(sample, words_per_fault)
-    vector = from_text(partial(features, lexicon), "array<float>", F.col("text"))
+    lexicons = _telltale_words(sample, words_per_fault)
+    vector = from_text(partial(features, lexicons), "array<float>", F.col("text"))
     table = sample.select("doc_id", *FAULTS, vector.alias("vector")).toArrow().sort_by("doc_id")
     flat = table["vector"].combine_chunks().flatten().to_numpy()
-    matrix = flat.reshape(-1, len(features(lexicon, b""))).astype(np.float64)
+    matrix = flat.reshape(-1, len(features(lexicons, b""))).astype(np.float64)
     outcomes = [np.array(table[name].to_pylist(), np.float64) for name in FAULTS]
     weights = np.column_stack([_logistic_weights(matrix, outcome) for outcome in outcomes])
     sound = (1 - _sigmoid(matrix @ weights)).prod(axis=1)
-    return DocumentModel(lexicon, weights, float((sound.sum() + 1) / (len(sound) + 2)))
+    return DocumentModel(lexicons, weights, float((sound.sum() + 1) / (len(sound) + 2)))
 
 
-def features(lexicon: tuple[bytes, ...], text: bytes) -> np.ndarray:
-    """A constant, measures of a text's shape, and how often it uses each word of the lexicon."""
+def features(lexicons: tuple[frozenset[bytes], ...], text: bytes) -> np.ndarray:
+    """A constant, measures of a text's shape, and how many words it takes from each lexicon."""
     words = text.translate(_TO_BARE_WORDS).split()
     counts = Counter(words)
     lines = [line for line in text.split(b"\n") if line.strip()]
@@ -101,39 +104,45 @@ def features(lexicon: tuple[bytes, ...], text: bytes) -> np.ndarray:
         1 - len(set(lines)) / max(len(lines), 1),
     ]
     shape = [math.log1p(len(words)), 1 / n_words, math.log1p(lengths.sum() / n_words)]
-    uses = np.log1p([counts.get(word, 0) for word in lexicon])
-    return np.concatenate([[1.0], shape, 4 * np.sqrt(shares), uses], dtype=np.float32)
+    uses = np.array([len(lexicon.intersection(counts)) for lexicon in lexicons])
+    lexical = [np.log1p(uses), np.log1p(100 * uses / n_words)]
+    return np.concatenate([[1.0], shape, 4 * np.sqrt(shares), *lexical], dtype=np.float32)
 
 
-def _telltale_words(sample: DataFrame, per_fault: int) -> tuple[bytes, ...]:
-    """For each fault, the words whose presence in a document is most surely tied to it."""
+def _telltale_words(sample: DataFrame, per_fault: int) -> tuple[frozenset[bytes], ...]:
+    """For each fault, the words most surely tied to it.
+
+    A word counts once for each word that follows it, so many copies of one text weigh as one.
+    """
     tallies = [
         F.count_if(F.col(name) == present).alias(f"{name}_{present}")
         for name in FAULTS
         for present in (True, False)
     ]
-    totals = sample.agg(*tallies).first()
-    uses = sample.select(*FAULTS, F.explode(F.array_distinct(bare_words("text"))).alias("word"))
-    scores = [_association(name, totals[f"{name}_True"], totals[f"{name}_False"]) for name in FAULTS]
-    scored = uses.groupBy("word").agg(*tallies).select(F.col("word").cast("binary"), *scores)
-    telling = materialize(scored.where(F.greatest(*FAULTS) > _TELLING), "telltale-words")
-    best = [
-        telling.where(F.col(name) > _TELLING).orderBy(F.desc(name), "word").take(per_fault)
-        for name in FAULTS
-    ]
-    return tuple(sorted({bytes(row.word) for rows in best for row in rows}))
-
-
-def _association(fault: str, faulty: int, sound: int) -> Column:
-    """The G statistic of a word that is more common with the fault than without, else 0."""
-    with_fault, without = F.col(f"{fault}_True"), F.col(f"{fault}_False")
-
-    def term(seen: Column, documents: int) -> Column:
-        expected = (with_fault + without) * (documents / max(faulty + sound, 1))
-        return F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0.0)
-
-    statistic = term(with_fault, faulty) + term(without, sound)
-    return F.when(with_fault * sound > without * faulty, statistic).otherwise(0.0).alias(fault)
+    texts = with_costly_column(sample, "words", bare_words("text"))
+    placed = texts.select(*FAULTS, "words", F.posexplode("words").alias("place", "word"))
+    follower = F.hash(F.get("words", F.col("place") + 1))
+    uses = placed.select(*FAULTS, F.col("word").cast("binary"), follower).distinct()
+    words = materialize(uses.groupBy("word").agg(*tallies), "word-uses")
+    totals = words.agg(*[F.sum(name).alias(name) for name in words.columns[1:]]).first()
+
+    def lexicon(fault: str) -> frozenset[bytes]:
+        faulty, sound = F.col(f"{fault}_True"), F.col(f"{fault}_False")
+        all_faulty, all_sound = totals[f"{fault}_True"], totals[f"{fault}_False"]
+        if not all_faulty or not all_sound:
+            return frozenset()
+
+        def term(seen: Column, overall: int) -> Column:
+            expected = (faulty + sound) * (overall / (all_faulty + all_sound))
+            return F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0.0)
+
+        statistic = term(faulty, all_faulty) + term(sound, all_sound)
+        least_share = max(_TELLING_SHARE, all_faulty / (all_faulty + all_sound))
+        telling = (faulty >= least_share * (faulty + sound)) & (statistic > _TELLING_STATISTIC)
+        best = words.where(telling).orderBy(statistic.desc(), "word").take(per_fault)
+        return frozenset(bytes(row.word) for row in best)
+
+    return tuple(map(lexicon, FAULTS))
 
 
 def _logistic_weights(matrix: np.ndarray, outcome: np.ndarray) -> np.ndarray:
