@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dockpulse.operators import joins
 from dockpulse.sources import tables
 from dockpulse.sources.parquet import spread_if_small
-from dockpulse.sources.scratch import materialize
+from dockpulse.sources.scratch import materialize_with
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,13 +55,17 @@ def keyed(docs: DataFrame, **others: Column) -> DataFrame:
 
 
 def without(docs: DataFrame, rejected: DataFrame, keep_repeats: bool = True) -> DataFrame:
-    """The rows whose key is not among those of ``rejected``.
+    """The rows whose key is not among those of ``rejected``."""
+    return unboxed(joined(boxed(docs, keep_repeats), rejected.select("key"), "left_anti"))
 
-    The keys are stored first. Spark then knows their size and, if it is small enough to broadcast,
-    does not shuffle the texts.
+
+def joined(rows: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
+    """Join rows by ``key`` to verdicts, which have a few narrow columns.
+
+    The verdicts are stored and counted. Few enough are broadcast, which spares shuffling the texts.
     """
-    keys = materialize(rejected.select("key"), "rejected-keys")
-    return unboxed(boxed(docs, keep_repeats).join(keys, "key", "left_anti"))
+    stored, count = materialize_with(verdicts, "verdicts", F.count("*"))
+    return rows.join(F.broadcast(stored) if count <= joins.BROADCAST_ROWS else stored, "key", how)
 
 
 def boxed(docs: DataFrame, keep_repeats: bool = True) -> DataFrame:

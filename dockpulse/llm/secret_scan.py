@@ -138,10 +138,10 @@ def _verified(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -
     indexed = {number: query for number, query in queries.items() if query != ANYTHING}
     if index is None:
         index = materialize(build_index(docs, _trigrams_of(indexed)), "trigram-postings")
-    suspects = materialize(candidates(index, indexed), "secret-candidates")
+    rows = corpus.joined(corpus.boxed(docs), candidates(index, indexed), "left")
     verify = partial(_verify, tuple(rules), everywhere)
     found = from_text(verify, _FINDINGS, corpus.or_empty("row.text"), F.col("rules"))
-    return corpus.boxed(docs).join(suspects, "key", "left").withColumn("found", found)
+    return rows.withColumn("found", found)
 
 
 class _Vocabulary:
