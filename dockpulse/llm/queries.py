@@ -25,6 +25,11 @@ CONTEXT_TOKENS = 2048
 VOCABULARY_FILE = "word_bpe_49k.json"
 
 
+def plain_sql(name: str) -> str:
+    """The DuckDB statement that defines the result of the query with this name."""
+    return (Path(__file__).parent / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule measures, its host's verdict, and whether it is kept."""
     return host_rules.judge(corpus.documents(spark, data_dir)).select(
