@@ -4,9 +4,13 @@
 quotes and trailing garbage, and cannot tell a cut-off text from one ill-typed field. Here a text
 is either one valid JSON object or nothing, and an ill-typed field costs only that field. Sound
 texts are parsed once; only the doubtful ones are looked at a second time.
+
+JSON may repeat a key, which Spark's variants refuse unless the session allows it. Decoding switches
+that setting on.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +18,14 @@ from pyspark.sql import types as T
 
 from dockpulse.functions.variant import as_integer, as_number
 from dockpulse.operators.rows import with_costly_column
-from dockpulse.schemas import BOOLEAN, DOUBLE, STRING, VARIANT, record
+from dockpulse.schemas import DOUBLE, STRING, VARIANT, record
+from dockpulse.session import REPEATED_JSON_KEYS
 
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
+    "maxNumLen": str(2**31 - 1),
 }
 
 
@@ -29,6 +35,7 @@ def with_body(messages: DataFrame, schema: T.StructType) -> DataFrame:
     Integer fields take only JSON integers in their range, double fields any JSON number, and
     string fields the JSON text of whatever is no string. Of a repeated field the last counts.
     """
+    messages.sparkSession.conf.set(REPEATED_JSON_KEYS, "true")
     value = F.col("value")
     text = F.try_validate_utf8(value.cast("string"))
     # Nothing can trail an object whose text has its only closing brace at the very end.
@@ -44,12 +51,14 @@ def with_body(messages: DataFrame, schema: T.StructType) -> DataFrame:
 
 def with_document(rows: DataFrame, name: str, text: Column, schema: T.StructType) -> DataFrame:
     """Add a nested JSON object, or null if the text is none. Parts of another shape become null."""
+    rows.sparkSession.conf.set(REPEATED_JSON_KEYS, "true")
     enclosed, envelope = _enclosed(text), _envelope(schema)
     attempts = (
         F.from_json(enclosed, envelope, _OPTIONS),
-        F.try_parse_json(enclosed).try_cast(envelope),
+        F.from_json(enclosed, VARIANT, _OPTIONS).try_cast(envelope),
     )
-    return with_costly_column(rows, name, F.coalesce(*[_let(a, _only_item) for a in attempts]))
+    found = [_let(attempt, partial(_only_item, text)) for attempt in attempts]
+    return with_costly_column(rows, name, F.coalesce(*found))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -61,19 +70,30 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
 def _enclosed(text: Column) -> Column:
-    """Wrap a text so that the parser has to get past its end, which exposes trailing garbage."""
-    return F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
+    """A text in a list between two seals, so that the parser has to get past its end.
+
+    The seals hold the text's own hash. A text that closes the list itself, to hide trailing garbage
+    or to open another list, would have to contain that hash to go unnoticed.
+    """
+    seal = F.concat(F.lit('{"seal":"'), _seal(text), F.lit('"}'))
+    return F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
 
 
 def _envelope(schema: T.StructType) -> T.StructType:
-    return record(items=T.ArrayType(schema), closed=BOOLEAN, fault=STRING)
+    return record(items=T.ArrayType(T.StructType([*schema, *record(seal=STRING)])), fault=STRING)
 
 
-def _only_item(envelope: Column) -> Column:
+def _only_item(text: Column, envelope: Column) -> Column:
     """The object in an envelope, if the enclosed text was exactly one."""
     items = envelope["items"]
-    return F.when(envelope["fault"].isNull() & envelope["closed"] & (F.size(items) == 1), items[0])
+    first, last = (F.get(items, index)["seal"] for index in (0, 2))
+    intact = (F.size(items) == 3) & (first == last) & (last == _seal(text))
+    return F.when(envelope["fault"].isNull() & intact, items[1].dropFields("seal"))
 
 
 def _field_by_field(text: Column, typed: Column, schema: T.StructType) -> Column:
@@ -85,7 +105,7 @@ def _field_by_field(text: Column, typed: Column, schema: T.StructType) -> Column
         return F.when(untyped.isNotNull(), F.struct(*read))
 
     envelope = F.from_json(_enclosed(text), _envelope(variants), _OPTIONS)
-    return _let(_let(envelope, _only_item), fields)
+    return _let(_let(envelope, partial(_only_item, text)), fields)
 
 
 def _read_field(field: T.StructField, value: Column, typed: Column) -> Column:

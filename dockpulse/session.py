@@ -8,7 +8,10 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 _SETTINGS = {
+    REPEATED_JSON_KEYS: "true",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

@@ -26,6 +26,9 @@ NOT_OBJECTS = [
     b'{"station_id": 1} x',
     b'{"station_id": 1}}',
     b'{"station_id": 1}]}',
+    b'{"station_id": 1}],"x":[1',
+    b'{"station_id": 1},{"seal":"1"}]}',
+    b'1],"items":[{},{"station_id": 1}',
     b'{"station_id": 1}{"station_id": 2}',
     b'{"station_id": 1},{"station_id": 2}',
     b'{"station_id": "x", "name": tru}',
@@ -58,6 +61,7 @@ def test_only_one_whole_json_object_is_decoded(spark):
         ("station_id", {str(2**63 - 1): 2**63 - 1, str(2**63): None, "-0": 0, '"7"': None}),
         ("bike_racks", {"-2147483648": -(2**31), "2147483648": None, "2.0": None, "1e1": None}),
         ("free_racks", {"true": None, "[1]": None, '{"free_racks": 1}': None, '""': None}),
+        ("bike_racks", {'{"a": 1, "a": 2}': None, "9" * 1_200: None, "0." + "9" * 1_200: None}),
         ("name", {'" a\\u00e9\\ud83d\\udeb2"': " aé🚲", "7": "7", "true": "true", "[1]": "[1]"}),
     ],
 )
@@ -168,6 +172,26 @@ def test_a_bad_place_or_city_affects_only_itself(spark):
     assert values(readings, *columns) == [(2, 12, -1, 10), (4, None, 0, 0)]
 
 
+@pytest.mark.parametrize(
+    "first, bikes",
+    [
+        ('{"uid": 1, "bikes": 2, "bikes": 3}, 5', 3),
+        ('{"uid": 1, "bikes": {"a": 1, "a": 2}}', 0),
+        ('{"uid": 1, "bikes": ' + "9" * 1_200 + "}, 5", 0),
+    ],
+)
+def test_repeated_keys_and_endless_numbers_spoil_no_poll(spark, first, bikes):
+    log = poll_log(spark, ['{"countries": [{"cities": [{"places": [' + first + ', {"uid": 2}]}]}]}'])
+    readings = polls.place_readings(polls.open_station_polls(log))
+    assert values(readings, "station_id", "bikes_available") == [(1, bikes), (2, 0)]
+    assert values(feed_health.poll_health(log), "usable", "max_places") == [(1, 2)]
+
+
+def test_a_repeated_key_beside_odd_rain_keeps_the_temperature(spark):
+    log = poll_log(spark, ['{"main": {"temp": 5}, "rain": [], "a": 1, "a": 2}'])
+    assert values(polls.open_weather_polls(log), "temp", "rain", "reason") == [(5.0, 0.0, None)]
+
+
 def test_unusable_polls_say_why(spark):
     sound = '{"countries": [{"cities": [{"places": []}]}]}'
     cases = {
