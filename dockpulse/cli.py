@@ -176,7 +176,7 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 def _poll(spark: SparkSession, args: Namespace) -> None:
     """Ask the station feeds or the weather service, and log their responses."""
     feeds = poller.read_feeds(spark, args.feeds)
-    run_until_stopped(poller.start_poller(_job(spark, args), feeds, args.poll_log))
+    _stream(spark, args, poller.start_poller, feeds, args.poll_log)
 
 
 def _run_all(spark: SparkSession, args: Namespace) -> None:
@@ -189,22 +189,20 @@ def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Pair stations with weather, archive every pair, store and publish alerts."""
     database = _database(args.jdbc_url) if args.jdbc_url else None
     sinks = MonitorSinks.under(spark, args.archive, args.alerts, database)
-    job = _job(spark, args)
-    run_until_stopped(start_monitor(job, args.stations, args.weather, sinks, _rules(args)))
+    _stream(spark, args, start_monitor, args.stations, args.weather, sinks, _rules(args))
 
 
 def _notify(spark: SparkSession, args: Namespace) -> None:
     """Fill an outbox for the console and for the chat services that the environment enables."""
     channels = ChatAccounts.from_environment(os.environ).channels()
-    run_until_stopped(start_notifier(_job(spark, args), args.alerts, channels))
+    _stream(spark, args, start_notifier, args.alerts, channels)
 
 
 def _deliver(spark: SparkSession, args: Namespace) -> None:
     """Post alerts to the chat services that the environment enables."""
     accounts = ChatAccounts.from_environment(os.environ)
     send = delivery.dry_run if args.dry_run else delivery.HttpSender(accounts)
-    job = _job(spark, args)
-    run_until_stopped(delivery.start_delivery(job, args.alerts, accounts.channels(), send))
+    _stream(spark, args, delivery.start_delivery, args.alerts, accounts.channels(), send)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -256,7 +254,7 @@ def _plain_stream(start: Callable, inputs: Sequence[str], takes_rules: bool) ->
             for name in inputs
         ]
         settings = {"rules": _rules(args)} if takes_rules else {}
-        run_until_stopped(start(_job(spark, args), *values, **settings))
+        _stream(spark, args, start, *values, **settings)
 
     return run
 
@@ -272,11 +270,13 @@ def _present(result: DataFrame, output: str | None, name: str) -> None:
         result.show(truncate=False)
 
 
-def _job(spark: SparkSession, args: Namespace) -> StreamJob:
+def _stream(spark: SparkSession, args: Namespace, start: Callable, *inputs, **settings) -> None:
+    """Run ``start(job, *inputs, **settings)`` for as long as the options say."""
     job = StreamJob(spark, args.output, None if args.once or args.drain else args.trigger)
+    run_until_stopped(start(job, *inputs, **settings))
     if args.drain:
         job.drain()
-    return job
+        run_until_stopped(start(job, *inputs, **settings))
 
 
 def _rules(args: Namespace) -> Rules:

@@ -50,12 +50,12 @@ def weather_readings(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
 def timely_stations(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The decoded station messages that live jobs admit."""
-    return decode_stations(messages, rules).where(_arrived_in_time("event_time", rules))
+    return _admitted(decode_stations(messages, rules), "event_time", rules)
 
 
 def timely_weather(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The decoded weather messages that live jobs admit."""
-    return decode_weather(messages, rules).where(_arrived_in_time("weather_time", rules))
+    return _admitted(decode_weather(messages, rules), "weather_time", rules)
 
 
 def retained_readings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -66,12 +66,16 @@ def retained_readings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     )
 
 
-def _arrived_in_time(time: str, rules: Rules) -> Column:
+def _admitted(decoded: DataFrame, time: str, rules: Rules) -> DataFrame:
     """Judge lateness by a message's own arrival, which no batch boundary can change.
 
-    Refusing stamps from the future also keeps one bad clock from dragging the watermark ahead.
+    Refusing stamps from the future also keeps one bad clock from dragging the watermark ahead. A
+    stream reports how many it ``refused`` with the progress of each batch.
     """
-    return seconds_between(time, "received_at").between(0, rules.lateness_seconds)
+    in_time = seconds_between(time, "received_at").between(0, rules.lateness_seconds)
+    if decoded.isStreaming:
+        decoded = decoded.observe(time, F.count_if(~in_time).alias("refused"))
+    return decoded.where(in_time)
 
 
 @query

@@ -1,8 +1,9 @@
 """Small operations on whichever Hadoop file system a path names."""
 
 import json
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -34,6 +35,23 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The files that one write left in a folder, in the order of their partitions."""
+    system, target = _resolve(spark, f"{path}/part-*")
+    names = [entry.getPath().getName() for entry in system.globStatus(target)]
+    return [f"{path}/{name}" for name in sorted(names, key=lambda name: (len(name), name))]
+
+
+def date_in_order(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Give files rising modification times, which is the order in which streams read files."""
+    first = int(time.time()) - len(paths)
+    for second, path in enumerate(paths, first):
+        system, target = _resolve(spark, path)
+        system.setTimes(target, second * 1_000, -1)
+        if second == first and system.getFileStatus(target).getModificationTime() != first * 1_000:
+            raise OSError(f"the file system of {path} cannot set modification times")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they are there."""
     system, target = _resolve(spark, path)

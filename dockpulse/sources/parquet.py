@@ -1,6 +1,6 @@
 """Parquet reads, and writes that are safe to repeat."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -33,11 +33,17 @@ def read_partitions(
 ) -> DataFrame:
     """Like :func:`read_folder` for some partitions, without listing the files of the others."""
     folders = [f"{path}/{partition}={value}" for value in values]
-    present = [folder for folder in folders if files.exists(spark, folder)]
-    if not present:
+    return read_parts(spark, path, schema, [f for f in folders if files.exists(spark, f)])
+
+
+def read_parts(
+    spark: SparkSession, path: str, schema: T.StructType, folders: Sequence[str]
+) -> DataFrame:
+    """The rows in some folders of the table at ``path``."""
+    if not folders:
         return no_rows(spark, schema)
     reader = spark.read.schema(schema).option("basePath", path)
-    return reader.parquet(*present).select(*schema.names)
+    return reader.parquet(*folders).select(*schema.names)
 
 
 def batch_bytes(spark: SparkSession) -> int:

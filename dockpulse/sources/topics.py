@@ -20,9 +20,14 @@ KAFKA_RECORDS_PER_CORE = 1_000_000
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic in a Parquet file, or in a folder that gains files in arrival order."""
+    """A topic in a Parquet file, or in a folder that gains files in arrival order.
+
+    Attributes:
+        files_per_batch: For evenly sized files, how many of them make a portion.
+    """
 
     path: str
+    files_per_batch: int | None = None
 
     def create(self, spark: SparkSession) -> None:
         """Create the topic if it is absent, so that consumers can start before any message."""
@@ -37,16 +42,18 @@ class FolderTopic:
         """Like :meth:`scan`, spread over the cores for decoding."""
         return parquet.spread_if_small(self.scan(spark, **extra_columns), self.path, "message_id")
 
-    def stream(self, spark: SparkSession, any_order: bool = False) -> DataFrame:
-        """The messages as a stream.
-
-        Args:
-            any_order: The consumer does not depend on arrival order, so a backlog may come a few
-                files at a time. Otherwise each batch takes all new files.
-        """
-        limit = {"maxBytesPerTrigger": parquet.batch_bytes(spark)} if any_order else {}
-        reader = spark.readStream.schema(schemas.TOPIC).options(**limit)
-        messages = reader.parquet(self.path, recursiveFileLookup=True)
+    def loads(self, spark: SparkSession) -> list[str]:
+        """The folders that :meth:`publish` has added, in the order of their names."""
+        names = [name for name in files.subfolders(spark, self.path) if name.startswith("load=")]
+        return [f"{self.path}/{name}" for name in names]
+
+    def stream(self, spark: SparkSession, in_portions: bool) -> DataFrame:
+        """The messages as a stream, whose batches take a backlog in portions or all at once."""
+        reader = spark.readStream.schema(schemas.TOPIC).option("recursiveFileLookup", True)
+        if self.files_per_batch:
+            return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
+        limit = {"maxBytesPerTrigger": parquet.batch_bytes(spark)} if in_portions else {}
+        messages = reader.options(**limit).parquet(self.path)
         return parquet.spread_if_small(messages, self.path, "message_id")
 
     def publish(self, messages: DataFrame, load: str) -> None:
@@ -77,15 +84,13 @@ class KafkaTopic:
         """All retained messages."""
         return from_kafka(spark.read.format("kafka").options(**self.consumer_options()).load())
 
-    def stream(self, spark: SparkSession, any_order: bool = False) -> DataFrame:
+    def stream(self, spark: SparkSession, in_portions: bool) -> DataFrame:
         """The messages as a stream; a new job starts with the oldest one.
 
-        Args:
-            any_order: The consumer does not depend on arrival order, so a backlog may come in
-                portions, in which one partition can run ahead of another.
+        A portion takes from each partition in proportion to its backlog.
         """
         most = KAFKA_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism
-        limit = {"maxOffsetsPerTrigger": most} if any_order else {}
+        limit = {"maxOffsetsPerTrigger": most} if in_portions else {}
         reader = spark.readStream.format("kafka").options(**(limit | self.consumer_options()))
         return from_kafka(reader.load())
 

@@ -1,33 +1,28 @@
 """Taming the alert topic for the people who read it: cooldowns, incidents and overall load.
 
-These jobs go by arrival time, so they rely on the topic being read in arrival order, give or take
-``ARRIVAL_SKEW_SECONDS`` between its partitions.
+These jobs go by arrival time, so they rely on the topic being read in arrival order.
 """
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dockpulse.catalog import query
-from dockpulse.functions.clock import HOUR, MICROS, QUARTER_HOUR
-from dockpulse.operators.rows import having
+from dockpulse.functions.clock import HOUR, QUARTER_HOUR, seconds_between
+from dockpulse.operators.joins import join_lookup
+from dockpulse.operators.rows import first_few, having, stack
 from dockpulse.plans.alerts import readable_alerts
-from dockpulse.schemas import BOOLEAN, DOUBLE, LONG, TIMESTAMP, record
+from dockpulse.schemas import DOUBLE, LONG, TIMESTAMP, record
+from dockpulse.session import overridden
 from dockpulse.sources import tables
+from dockpulse.sources.scratch import materialize_with
 from dockpulse.sources.topics import Topic
-from dockpulse.streaming import in_task
 from dockpulse.streaming.replay import replay
 from dockpulse.streaming.runtime import StreamJob
-from dockpulse.streaming.station_state import (
-    STATION,
-    follow_stations,
-    with_stand_in_id,
-    without_stand_in_id,
-)
 
-ARRIVAL_SKEW_SECONDS = 60
+# One task follows at most this many of a station's bursts at a time.
+BURSTS_PER_PASS = 20_000
+
 COOLDOWN_SECONDS = 1_800
 INCIDENT_GAP_SECONDS = 1_800
 
@@ -48,75 +43,92 @@ INCIDENTS = record(
 )
 ALERT_LOAD = record(window_start=TIMESTAMP, alerts=LONG, stations=LONG, empty_stations=LONG)
 
-_PASSED = record(
-    message_id=LONG,
-    anonymous=BOOLEAN,
-    station_id=LONG,
-    micros=LONG,
-    occupancy_rate=DOUBLE,
-    suppressed_before=LONG,
-)
-
 
 def start_cooldown(job: StreamJob, alerts: Topic) -> StreamingQuery:
-    """Append to ``passed_alerts`` at most one alert per station every half hour.
+    """Append to ``passed_alerts`` at most one alert per station every half hour."""
+    decoded = readable_alerts(job.follow(alerts)).withColumn("alerts", F.lit(1).cast("long"))
+    needed = decoded.select("message_id", "station_id", "received_at", "occupancy_rate", "alerts")
+    return job.append_with_carry_over(needed, "passed_alerts", cool_down)
+
 
-    Alerts arrive in bursts that share an instant, and the state sees only the bursts. An alert
-    without a station counts as an anonymous station of its own, so it always passes.
+def cool_down(alerts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The alerts that pass, and each station's last passed one with the ``alerts`` since then.
+
+    Alerts without a station always pass. Which of the others do depends on the one before, so a
+    station is followed in order, but only through its first bursts. If it has more, those within
+    the cooldown that it has reached shrink to a count, and a further pass takes up the rest.
     """
-    decoded = readable_alerts(alerts.stream(job.spark)).withColumns(
-        {"micros": F.unix_micros("received_at"), "alerts": F.lit(1).cast("long")}
+    anonymous = alerts.where(F.isnull("station_id")).withColumn("suppressed_before", F.lit(0))
+    passed, running = [anonymous], []
+    waiting = having(alerts, "station_id")
+    limit = {"spark.sql.optimizer.windowGroupLimitThreshold": str(BURSTS_PER_PASS)}
+    while True:
+        with overridden(alerts.sparkSession, limit):
+            chains, unfinished = materialize_with(_chains(waiting), "cooldowns", F.count_if("more"))
+        passed.append(_passed_alerts(chains))
+        last = F.element_at("passes", -1)
+        since = last.withField("alerts", F.col("alerts") - last.earlier)
+        ends = chains.select("station_id", "more", "until", F.inline(F.array(since)))
+        running.append(ends.where(~F.col("more")))
+        if not unfinished:
+            return stack([rows.select(*PASSED_ALERTS.names) for rows in passed]), stack(running)
+        waiting = _not_yet_followed(alerts, ends.where("more"), unfinished)
+
+
+def _chains(alerts: DataFrame) -> DataFrame:
+    """Per station, the ``passes`` among its first bursts: the alerts that share an instant."""
+    bursts = alerts.groupBy("station_id", "carried", "received_at").agg(
+        F.min("message_id").alias("message_id"),
+        F.min_by("occupancy_rate", "message_id").alias("occupancy_rate"),
+        F.sum("alerts").alias("alerts"),
     )
-    bursts = in_task.combine(
-        with_stand_in_id(decoded, F.col("message_id")),
-        keys=[*STATION, "micros"],
-        folds={"message_id": "first", "occupancy_rate": "first", "alerts": "sum"},
-        order="message_id",
+    order = [F.desc("carried"), "received_at"]
+    earlier = F.sum("alerts").over(Window.partitionBy("station_id").orderBy(*order)) - F.col("alerts")
+    burst = F.struct("number", "carried", "received_at", "message_id", "occupancy_rate", "earlier")
+    in_order = F.sort_array(F.collect_list(burst))
+
+    def follow(passes: Column, following: Column) -> Column:
+        waited = seconds_between(F.element_at(passes, -1).received_at, following.received_at)
+        return F.when(waited < COOLDOWN_SECONDS, passes).otherwise(F.array_append(passes, following))
+
+    return (
+        first_few(bursts, ["station_id"], order, BURSTS_PER_PASS, "number")
+        .withColumn("earlier", earlier)
+        .groupBy("station_id")
+        .agg(
+            F.aggregate(in_order, F.slice(in_order, 1, 1), follow).alias("passes"),
+            F.sum("alerts").alias("alerts"),
+            F.max_by("received_at", "number").alias("until"),
+            (F.count("*") == BURSTS_PER_PASS).alias("more"),
+        )
     )
-    passed = follow_stations(job, bursts.withColumn("settled", F.lit(False)), cooldowns, _PASSED)
-    dated = without_stand_in_id(passed).withColumn("received_at", F.timestamp_micros("micros"))
-    return job.append_to(dated, "passed_alerts", PASSED_ALERTS)
 
 
-def cooldowns(bursts: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """The bursts whose first alert passes, and each station's last such burst to keep.
+def _passed_alerts(chains: DataFrame) -> DataFrame:
+    def counted(burst: Column, index: Column) -> Column:
+        between = burst.earlier - F.get("passes", index - 1).earlier - 1
+        return burst.withField("suppressed_before", F.coalesce(between, F.lit(0)))
 
-    A kept burst counts all ``alerts`` since it passed, which the next one reports as suppressed.
-    """
-    numbered = bursts.assign(station=bursts.groupby(STATION).ngroup(), new=~bursts.settled)
-    in_order = numbered.sort_values(["station", "new", "micros", "message_id"])
-    never_earlier = in_order.groupby("station").micros.cummax()
-    starts = _passing_rows(in_order.station.values, never_earlier.values)
+    return chains.select("station_id", F.inline(F.transform("passes", counted))).where("NOT carried")
 
-    periods = in_order.iloc[starts].assign(alerts=np.add.reduceat(in_order.alerts.values, starts))
-    suppressed = periods.groupby("station").alerts.shift(fill_value=1) - 1
-    passed = periods.assign(suppressed_before=suppressed)[periods.new]
-    running = periods[~periods.anonymous].drop_duplicates("station", keep="last")
-    return passed, running[bursts.columns].assign(settled=True)
 
-
-def _passing_rows(stations: np.ndarray, micros: np.ndarray) -> np.ndarray:
-    """In sorted rows, each station's first and every row that ends the cooldown of one such.
-
-    All stations jump from one passing row to their next together, over any rows in between.
-    """
-    keys = np.rec.fromarrays([stations, micros])
-    _, rows, sizes = np.unique(stations, return_index=True, return_counts=True)
-    ends, passing = rows + sizes, []
-    while len(rows):
-        passing.append(rows)
-        cooled = np.rec.fromarrays([stations[rows], micros[rows] + COOLDOWN_SECONDS * MICROS])
-        rows = keys.searchsorted(cooled)
-        rows, ends = rows[rows < ends], ends[rows < ends]
-    return np.sort(np.concatenate(passing))
+def _not_yet_followed(alerts: DataFrame, ends: DataFrame, stations: int) -> DataFrame:
+    """The ends of unfinished chains and the alerts beyond; those in a cooldown share its instant."""
+    reached = ends.select("station_id", "until", F.col("received_at").alias("passed_at"))
+    beyond = ~F.col("carried") & (F.col("received_at") > F.col("until"))
+    cooling = seconds_between("passed_at", "received_at") < COOLDOWN_SECONDS
+    rest = join_lookup(alerts, reached, ["station_id"], stations, beyond).withColumn(
+        "received_at", F.when(cooling, F.col("passed_at")).otherwise(F.col("received_at"))
+    )
+    return stack([ends.withColumn("carried", F.lit(True)), rest])
 
 
 def start_incidents(job: StreamJob, alerts: Topic) -> StreamingQuery:
     """Append a station's burst of alerts to ``incidents`` after half an hour of quiet."""
-    decoded = having(readable_alerts(alerts.stream(job.spark)), "station_id")
+    decoded = having(readable_alerts(job.follow(alerts)), "station_id")
     known = decoded.select("station_id", "received_at", "occupancy_rate", "rain")
     incidents = (
-        job.with_watermark(known, "received_at", ARRIVAL_SKEW_SECONDS)
+        job.with_watermark(known, "received_at", lateness_seconds=0)
         .groupBy("station_id", F.session_window("received_at", f"{INCIDENT_GAP_SECONDS} seconds"))
         .agg(
             F.min("received_at").alias("opened_at"),
@@ -134,12 +146,12 @@ def start_alert_load(job: StreamJob, alerts: Topic) -> StreamingQuery:
 
     Stations are counted exactly by aggregating twice, so no state row holds a set of them.
     """
-    decoded = readable_alerts(alerts.stream(job.spark))
+    decoded = readable_alerts(job.follow(alerts))
     needed = decoded.select("station_id", "received_at", "bikes_available")
     past_hour = F.window("received_at", f"{HOUR} seconds", f"{QUARTER_HOUR} seconds")
     empty_station = F.when(F.col("fewest_bikes") <= 0, F.col("station_id"))
     load = (
-        job.with_watermark(needed, "received_at", ARRIVAL_SKEW_SECONDS)
+        job.with_watermark(needed, "received_at", lateness_seconds=0)
         .groupBy(past_hour, "station_id")
         .agg(F.count("*").alias("alerts"), F.min("bikes_available").alias("fewest_bikes"))
         .groupBy("window")

@@ -52,7 +52,7 @@ def start_window_occupancy(
     job: StreamJob, stations: Topic, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Keep each station's figures per bucket in ``window_occupancy``."""
-    readings = timely_stations(stations.stream(job.spark), rules)
+    readings = timely_stations(job.follow(stations), rules)
     windows = (
         having(readings, "station_id", "bikes_available")
         .select("message_id", "station_id", "bikes_available", "occupancy_rate", "event_time")
@@ -81,10 +81,10 @@ def start_weather_report(
     """
     if not rules.reach_covers_bucket:
         raise ValueError("the live report needs all weather of a bucket to be within reach")
-    readings = timely_stations(stations.stream(job.spark), rules).select(
+    readings = timely_stations(job.follow(stations), rules).select(
         "event_time", "occupancy_rate", "bikes_available"
     )
-    conditions = timely_weather(weather.stream(job.spark), rules).select(
+    conditions = timely_weather(job.follow(weather), rules).select(
         F.col("weather_time").alias("event_time"),
         F.concat_ws("_", rain_label(), temp_label()).alias("kind"),
     )

@@ -143,7 +143,7 @@ def start_delivery(
     payloads = chat_payloads(channels)
     if not payloads:
         raise ValueError("no chat service is enabled")
-    outgoing = for_each_channel(readable_alerts(alerts.stream(job.spark, any_order=True)), payloads)
+    outgoing = for_each_channel(readable_alerts(job.follow(alerts, any_order=True)), payloads)
     return job.append_to(post(outgoing, send, senders), RECEIPTS_TABLE, RECEIPTS)
 
 

@@ -1,19 +1,23 @@
 """The whole system in one go, from logged responses to reports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockpulse import schemas
 from dockpulse.catalog import query
 from dockpulse.functions.stock import is_low
 from dockpulse.functions.weather import is_wet
+from dockpulse.operators.rows import stack
+from dockpulse.plans.enrichment import pair_with_weather
+from dockpulse.plans.messages import station_readings, weather_readings
 from dockpulse.plans.notifications import CONSOLE_ONLY, Channels
 from dockpulse.plans.reports import station_summary, write_reports
 from dockpulse.rules import DEFAULT_RULES, Rules
-from dockpulse.sources import tables
-from dockpulse.sources.scratch import scratch_folder
+from dockpulse.sources import files, parquet, tables
+from dockpulse.sources.scratch import materialize, scratch_folder
 from dockpulse.sources.topics import FolderTopic
 from dockpulse.streaming.ingest import start_station_ingest, start_weather_ingest
-from dockpulse.streaming.monitor import MonitorSinks, start_monitor
+from dockpulse.streaming.monitor import MonitorSinks, write_batch
 from dockpulse.streaming.notifier import start_notifier
 from dockpulse.streaming.runtime import StreamJob, alongside
 
@@ -28,8 +32,8 @@ def run_all(
 ) -> DataFrame:
     """Ingest, pair, archive, alert, notify and report; return the stored history.
 
-    Each stage resumes from its checkpoint, so a rerun handles only poll files added since. If
-    those reach back behind the monitor's watermark, a backfill adds what it had to drop.
+    Each stage resumes where it was, so a rerun handles only poll files added since, however old
+    their polls are.
     """
 
     def job(name: str) -> StreamJob:
@@ -42,13 +46,51 @@ def run_all(
 
     with alongside(start_station_ingest(job("station_ingest"), station_polls, stations)):
         start_weather_ingest(job("weather_ingest"), weather_polls, weather).awaitTermination()
-    start_monitor(job("monitor"), stations, weather, sinks, rules).awaitTermination()
+    pair_new_loads(job("monitor"), stations, weather, sinks, rules)
     history = sinks.history.read()
     with alongside(start_notifier(job("notifier"), alerts, channels)):
         write_reports(history, f"{output}/reports")
     return history
 
 
+def pair_new_loads(
+    job: StreamJob, stations: FolderTopic, weather: FolderTopic, sinks: MonitorSinks, rules: Rules
+) -> None:
+    """Send to the monitor's sinks every pair with a message that earlier runs have not seen.
+
+    Each topic has one publisher, whose loads sort in the order in which they appeared. How many of
+    them a step covers is recorded before it writes, so an interrupted step is repeated as it was.
+    """
+    spark, progress = job.spark, job.path("checkpoint/progress")
+    loads = {topic: topic.loads(spark) for topic in (stations, weather)}
+    present = [len(loads[stations]), len(loads[weather])]
+
+    def between(topic: FolderTopic, first: int, end: int) -> DataFrame:
+        return parquet.read_parts(spark, topic.path, schemas.TOPIC, loads[topic][first:end])
+
+    number, done = files.read_note(spark, progress, default=[0, [0, 0]])
+    while done != present:
+        reach = job.fixed(f"loads-{number}", present)
+        new_readings = station_readings(between(stations, done[0], reach[0]), rules)
+        all_weather = weather_readings(between(weather, 0, reach[1]), rules)
+        parts = [pair_with_weather(new_readings, all_weather, rules)]
+        if done[0] and done[1] < reach[1]:
+            new_weather = weather_readings(between(weather, done[1], reach[1]), rules)
+            earlier = between(stations, 0, done[0]).where(_polled_during(new_weather, rules))
+            parts.append(pair_with_weather(station_readings(earlier, rules), new_weather, rules))
+        write_batch(materialize(stack(parts), "pairs"), number, job, sinks, rules)
+        number, done = number + 1, reach
+        files.write_note(spark, progress, [number, done])
+
+
+def _polled_during(weather: DataFrame, rules: Rules) -> Column:
+    """Whether an ingested message, which dates from its poll, lies within the weather's buckets."""
+    ends = weather.agg(F.min("bucket"), F.max("bucket") + 1).first()
+    return F.col("received_at").between(
+        *[F.timestamp_seconds(F.lit(end).cast("long") * rules.bucket_seconds) for end in ends]
+    )
+
+
 @query
 def polls_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's figures after running the whole system over the logged responses."""

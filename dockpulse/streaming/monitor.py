@@ -22,7 +22,6 @@ from dockpulse.sources.archive import ArchiveTable
 from dockpulse.sources.database import Database
 from dockpulse.sources.scratch import cached
 from dockpulse.sources.topics import FolderTopic, Topic
-from dockpulse.streaming.in_task import unpack
 from dockpulse.streaming.pairing import join_weather
 from dockpulse.streaming.replay import replay
 from dockpulse.streaming.runtime import StreamJob, watermark_delay
@@ -95,28 +94,30 @@ def start_monitor(
     sinks.create(job.spark)
     delay = watermark_delay(rules.lateness_seconds)
     readings = (
-        messages.timely_stations(stations.stream(job.spark), rules)
+        messages.timely_stations(job.follow(stations), rules)
         .select("message_id", *messages.STATION_FIELDS, "event_time")
         .withWatermark("event_time", delay)
     )
     conditions = (
-        messages.timely_weather(weather.stream(job.spark), rules)
+        messages.timely_weather(job.follow(weather), rules)
         .select("temp", "rain", "weather_time")
         .withWatermark("weather_time", delay)
     )
 
-    def handle(blocks: DataFrame, number: int) -> None:
-        with cached(blocks):
-            pairs = unpack(blocks).withColumns(occupancy_columns(rules)).select(*PAIR_COLUMNS)
+    joined = join_weather(job, readings, conditions, rules)
+
+    def handle(pairs: DataFrame, number: int) -> None:
+        with cached(pairs):
             write_batch(pairs, number, job, sinks, rules)
 
-    return job.for_each_batch(join_weather(job, readings, conditions, rules), handle)
+    rated = joined.withColumns(occupancy_columns(rules)).select(*PAIR_COLUMNS)
+    return job.for_each_batch(rated, handle)
 
 
 def write_batch(
     pairs: DataFrame, number: int, job: StreamJob, sinks: MonitorSinks, rules: Rules
 ) -> None:
-    """Send one cached batch of pairs to all sinks at once and record its figures."""
+    """Send one cached or stored batch of pairs to all sinks at once and record its figures."""
     figures = _figures(pairs, number, rules)
     if not figures["row_count"] and not figures["rejected_count"]:
         return

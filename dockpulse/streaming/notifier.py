@@ -45,7 +45,7 @@ def start_notifier(
     """
     readable = F.col("readable")
     decoded = (
-        decode_alerts(alerts.stream(job.spark, any_order=True))
+        decode_alerts(job.follow(alerts, any_order=True))
         .withColumn("readable", F.col("body").isNotNull())
         .withColumn("value", F.when(~readable, F.col("value")))
         .drop("body", "event_time")

@@ -1,12 +1,11 @@
 """The stream-stream join of station readings with the weather of their bucket."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.operators.joins import every_salt, salt
 from dockpulse.rules import Rules
 from dockpulse.session import task_count
-from dockpulse.streaming import in_task
 from dockpulse.streaming.runtime import StreamJob
 
 SALTS_PER_TASK = 4
@@ -17,16 +16,16 @@ def join_weather(
 ) -> DataFrame:
     """Join streams with an ``event_time`` and a ``weather_time`` on their time bucket.
 
-    Readings that find the same weather wait for it in blocks, one state row per block. All live
-    blocks share one bucket, so on that key alone one task would do all the work. They are salted
-    regardless of their station, and the few weather rows are copied to every salt. As the key is
-    a time window, both sides leave the state as soon as the watermark passes their bucket.
+    All live readings share one bucket, so on that key alone one task would do all the work. They
+    are salted by their message, whatever their station, and the few weather rows are copied to
+    every salt. As the key is a time window, both sides leave the state as soon as the watermark
+    passes their bucket.
 
     Args:
         how: ``inner``, or ``left`` to emit readings without weather once their bucket is over.
 
     Returns:
-        Each ``block`` of readings with the columns of each weather reading that it pairs with.
+        Each reading with the other columns of each weather reading that it pairs with.
     """
     salts = job.fixed("salts", SALTS_PER_TASK * task_count(job.spark))
     if job.fixed("bucket_seconds", rules.bucket_seconds) != rules.bucket_seconds:
@@ -40,23 +39,18 @@ def join_weather(
             F.unix_seconds(time).alias(f"{side}_second"),
         )
 
-    same_weather_seconds = rules.bucket_seconds if rules.reach_covers_bucket else 1
-    salted = readings.withColumn("event_salt", _salt_of_reading(salts))
-    left = keyed(in_task.pack(salted, "event_salt", "event_time", same_weather_seconds), "event")
+    left = keyed(readings, "event").withColumn("event_salt", salt("message_id", salts))
     right = keyed(weather, "weather").withColumn("weather_salt", every_salt(salts))
     matches = [
         F.col("event_window") == F.col("weather_window"),
         F.col("event_salt") == F.col("weather_salt"),
-        F.abs(F.col("event_second") - F.col("weather_second")) <= rules.reach_seconds,
     ]
+    if not rules.reach_covers_bucket:
+        apart = F.abs(F.col("event_second") - F.col("weather_second"))
+        matches.append(apart <= rules.reach_seconds)
     conditions = [column for column in weather.columns if column != "weather_time"]
-    return left.join(right, matches, how).select("block", *conditions)
-
-
-def _salt_of_reading(salts: int) -> Column:
-    """One of a few salts per task, which keeps its blocks large.
-
-    The order of the task's rows plays no part, so a task that runs again after the loss of an
-    executor sends every reading to where it went before.
-    """
-    return (F.spark_partition_id() * SALTS_PER_TASK + salt("message_id", SALTS_PER_TASK)) % salts
+    return (
+        left.join(right, matches, how)
+        .withColumn("event_time", F.timestamp_seconds("event_second"))
+        .select(*readings.columns, *conditions)
+    )

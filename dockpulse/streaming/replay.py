@@ -2,10 +2,10 @@
 
 import dataclasses
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
+from itertools import pairwise
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,52 +26,60 @@ def replay(
     """Run ``start(job, *topics)`` over all retained messages. The first topic is the largest.
 
     The files of a retained topic need not be in arrival order, so they cannot be read a few at a
-    time without losing rows to the watermark. A topic too large for one batch is therefore cut by
-    arrival time, and the job resumes from its checkpoint for each portion. That keeps its state
-    proportional to the cluster instead of the topic.
+    time without losing rows to the watermark. The topics are therefore range-partitioned once by
+    arrival, and one query reads the result with a file per core in each batch.
 
     Args:
         drain: Make the job emit what still waits for its watermark. Jobs that emit every row at
-            once can do without the extra batch.
-        stops: Further arrival microseconds just before which the job stops and restarts.
+            once can do without the extra batches.
+        stops: Arrival microseconds just before which the job stops and restarts.
     """
-    stops = sorted({*stops, *_even_cuts(job.spark, topics[0])})
-    for portion, arrived in enumerate(_arrivals(job, topics, stops)):
-        draining = drain and portion == len(stops)
-        if draining:
-            job.drain()
-        start(dataclasses.replace(job, idle_batches=draining), *arrived).awaitTermination()
-
-
-def _even_cuts(spark: SparkSession, topic: FolderTopic) -> list[int]:
-    """The arrival microseconds that cut a topic into portions of at most about one batch."""
-    cuts = files.size_in_bytes(spark, topic.path) // parquet.batch_bytes(spark)
-    if not cuts:
+    job = dataclasses.replace(job, interval="0 seconds", idle_batches=drain)
+    cores = job.spark.sparkContext.defaultParallelism
+    ordered = [
+        FolderTopic(job.path(f"ordered/topic-{number}"), files_per_batch=1 if number else cores)
+        for number in range(len(topics))
+    ]
+    for part, (since, until) in enumerate(pairwise([-(2**63), *sorted(stops), 2**63 - 1])):
+        _put_in_order(job.spark, topics, ordered, part, _arrival().between(since, until - 1))
+        job.catch_up(start(job, *ordered), drain=drain and part == len(stops))
+
+
+def _put_in_order(
+    spark: SparkSession,
+    topics: Sequence[FolderTopic],
+    ordered: Sequence[FolderTopic],
+    part: int,
+    wanted: Column,
+) -> None:
+    """Copy messages so that no batch of a smaller topic lags behind that of the largest."""
+    per_batch = ordered[0].files_per_batch
+    size = files.size_in_bytes(spark, topics[0].path)
+    batches = max(1, math.ceil(size / parquet.batch_bytes(spark)))
+    by_arrival = topics[0].scan(spark).where(wanted).repartitionByRange(batches * per_batch, _arrival())
+    written = _write_in_order(by_arrival, f"{ordered[0].path}/{part}")
+    for topic, target in zip(topics[1:], ordered[1:]):
+        ends = _last_arrivals(spark, written[per_batch - 1 : -1 : per_batch])
+        batch = F.size(F.filter(F.lit(ends).cast("array<long>"), lambda end: end < _arrival()))
+        in_step = topic.scan(spark).where(wanted).repartitionByRange(len(ends) + 1, batch)
+        _write_in_order(in_step, f"{target.path}/{part}")
+
+
+def _write_in_order(messages: DataFrame, folder: str) -> list[str]:
+    """Write a file per partition, dated so that a stream takes them in that order; list them."""
+    messages.write.parquet(folder)
+    written = files.data_files(messages.sparkSession, folder)
+    files.date_in_order(messages.sparkSession, written)
+    return written
+
+
+def _last_arrivals(spark: SparkSession, paths: list[str]) -> list[int]:
+    """The latest arrival microsecond in each of some files."""
+    if not paths:
         return []
-    shares = [(n + 1) / (cuts + 1) for n in range(cuts)]
-    quantiles = F.percentile_approx(F.unix_micros("received_at"), shares)
-    return topic.scan(spark).agg(quantiles).first()[0] or []
-
-
-def _arrivals(
-    job: StreamJob, topics: Sequence[FolderTopic], stops: Sequence[int]
-) -> Iterator[Sequence[FolderTopic]]:
-    """The topics as they stood just before each stop, and at last with all their messages."""
-    if not stops:
-        yield topics
-        return
-
-    inboxes = [FolderTopic(job.path(f"replay/topic-{n}")) for n in range(len(topics))]
-    cutter = Bucketizer(splits=[-math.inf, *stops, math.inf], inputCol="micros", outputCol="cut")
-    for topic, inbox in zip(topics, inboxes):
-        messages = topic.read(job.spark)
-        cut = cutter.transform(messages.withColumn("micros", F.unix_micros("received_at")))
-        portions = cut.select(*messages.columns, F.col("cut").cast("int").alias("portion"))
-        portions.write.partitionBy("portion").parquet(f"{inbox.path}/_waiting")
-
-    for portion in range(len(stops) + 1):
-        for inbox in inboxes:
-            waiting = f"{inbox.path}/_waiting/portion={portion}"
-            if files.exists(job.spark, waiting):
-                files.move(job.spark, waiting, f"{inbox.path}/portion={portion}")
-        yield inboxes
+    by_file = spark.read.parquet(*paths).groupBy("_metadata.file_path")
+    return [end for _, end in by_file.agg(F.max(_arrival())).collect()]
+
+
+def _arrival() -> Column:
+    return F.unix_micros("received_at")

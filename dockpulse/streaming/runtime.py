@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from dockpulse.session import overridden, task_count
 from dockpulse.sources import files, parquet
-from dockpulse.sources.scratch import scratch_folder
+from dockpulse.sources.scratch import cached, scratch_folder
+from dockpulse.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +42,11 @@ _MOUNTED_DISK_SETTINGS = {
 # The start of the year 9000, in epoch seconds: where a drained job's watermark goes.
 END_OF_TIME = 221_845_392_000
 
+# How far the partitions or files of a topic may run apart while a job reads them in portions.
+ARRIVAL_SKEW_SECONDS = 60
+
+Step = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -72,6 +77,14 @@ class StreamJob:
         """What the job has written to one of its tables so far."""
         return parquet.read_folder(self.spark, self.path(table), schema)
 
+    def follow(self, topic: Topic, any_order: bool = False) -> DataFrame:
+        """A topic's messages as a stream. A running job catches up in batches of bounded size.
+
+        A job that only processes what is there may be given files in no particular order. It takes
+        them all at once, unless it can use its messages in ``any_order``.
+        """
+        return topic.stream(self.spark, in_portions=any_order or self.interval is not None)
+
     def append_to(self, rows: DataFrame, table: str, schema: T.StructType) -> StreamingQuery:
         """Start appending a stream to a Parquet table, each row exactly once."""
         writer = rows.select(*schema.names).writeStream.format("parquet")
@@ -83,6 +96,26 @@ class StreamJob:
         """Start handing each batch and its number to ``handle``; a failed batch comes again."""
         return self._start(rows.writeStream.outputMode(mode).foreachBatch(handle))
 
+    def append_with_carry_over(self, rows: DataFrame, table: str, step: Step) -> StreamingQuery:
+        """Start appending what ``step`` finds in each batch and in the rows left by the last one.
+
+        The step gets both with a flag ``carried``, and returns the rows to append and those to
+        leave. These go to two tables in turn, so a repeated batch still finds its predecessor's.
+        """
+
+        def handle(batch: DataFrame, number: int) -> None:
+            if number:
+                left = self.read(f"carried/{(number - 1) % 2}", batch.schema)
+            else:
+                left = parquet.no_rows(self.spark, batch.schema)
+            with cached(batch):
+                new = batch.withColumn("carried", F.lit(False))
+                found, kept = step(new.unionByName(left.withColumn("carried", F.lit(True))))
+                parquet.write_table(kept.select(*batch.columns), self.folder, f"carried/{number % 2}")
+                parquet.append_once(found, self.path(table), self.load_name(number))
+
+        return self.for_each_batch(rows, handle)
+
     def load_name(self, batch_number: int) -> str:
         """A name for a batch's writes that its retry shares and no other job's batch has."""
         return f"{self.fixed('name', uuid.uuid4().hex[:12])}-{batch_number:09d}"
@@ -116,9 +149,15 @@ class StreamJob:
         """
         files.write_note(self.spark, f"{self._drain_folder}/order", "drain")
 
-    def is_drained(self) -> bool:
-        """Whether :meth:`drain` has been called."""
-        return files.exists(self.spark, f"{self._drain_folder}/order")
+    def catch_up(self, query: StreamingQuery, drain: bool) -> None:
+        """Let a running query process all that is there, drain the job if asked to, and stop."""
+        try:
+            query.processAllAvailable()
+            if drain:
+                self.drain()
+                query.processAllAvailable()
+        finally:
+            query.stop()
 
     @property
     def _drain_folder(self) -> str:
@@ -157,24 +196,22 @@ class StreamJob:
 
 def watermark_delay(lateness_seconds: int) -> str:
     """The delay that admits a row of exactly this lateness; Spark drops rows at the watermark."""
-    return f"{lateness_seconds + 1} seconds"
+    return f"{lateness_seconds + ARRIVAL_SKEW_SECONDS + 1} seconds"
 
 
 def run_until_stopped(query: StreamingQuery) -> None:
     """Wait for a query to end, and stop it on SIGINT or SIGTERM. Its failure is raised.
 
-    The size of its state is logged as it goes: when one of two input topics falls silent, the
-    watermark stands still and the state keeps growing.
+    Each batch's refused messages are logged, and the size of the state: when one of two input
+    topics falls silent, the watermark stands still and the state keeps growing.
     """
-    asked_to_stop, reported = threading.Event(), None
+    asked_to_stop, reported = threading.Event(), -1
     numbers = (signal.SIGINT, signal.SIGTERM)
     before = {number: signal.signal(number, lambda *_: asked_to_stop.set()) for number in numbers}
     try:
         while not query.awaitTermination(1) and not asked_to_stop.is_set():
-            progress = query.lastProgress
-            if progress and progress.numInputRows and progress.batchId != reported:
-                reported = progress.batchId
-                _report(progress)
+            reported = _report(query, reported)
+        _report(query, reported)
     finally:
         query.stop()
         for number, handler in before.items():
@@ -191,12 +228,22 @@ def alongside(query: StreamingQuery) -> Iterator[None]:
         query.stop()
 
 
-def _report(progress: StreamingQueryProgress) -> None:
-    log.info(
-        "batch %d: %d rows read in %.1f s, %d rows of state, %d dropped as late",
-        progress.batchId,
-        progress.numInputRows,
-        progress.batchDuration / 1_000,
-        sum(part.numRowsTotal for part in progress.stateOperators),
-        sum(part.numRowsDroppedByWatermark for part in progress.stateOperators),
-    )
+def _report(query: StreamingQuery, reported: int) -> int:
+    """Log the batches with input after the number ``reported``, and return the last number."""
+    if not query.lastProgress or query.lastProgress.batchId <= reported:
+        return reported
+    for progress in query.recentProgress:
+        if progress.batchId <= reported or not progress.numInputRows:
+            continue
+        reported = progress.batchId
+        log.info(
+            "batch %d: %d rows read in %.1f s, %d rows of state, %d refused as untimely",
+            progress.batchId,
+            progress.numInputRows,
+            progress.batchDuration / 1_000,
+            sum(part.numRowsTotal for part in progress.stateOperators),
+            sum(figures["refused"] for figures in progress.observedMetrics.values()),
+        )
+        if dropped := sum(part.numRowsDroppedByWatermark for part in progress.stateOperators):
+            log.warning("%d rows were read out of arrival order and dropped", dropped)
+    return reported

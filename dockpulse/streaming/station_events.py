@@ -1,34 +1,27 @@
 """Changes in a station's condition: running low, recovering, falling silent, resuming.
 
-Messages arrive out of order, so the state holds the last few minutes back until the watermark
-says that nothing earlier can follow. It holds seconds, never messages, and forgets a station as
-soon as there is nothing to remember about it.
+Messages arrive out of order. A streaming aggregation reduces them to one row per station and
+second, already within each task, and holds these back until the watermark says that nothing earlier
+can follow. Each batch of such settled rows then only needs the previous condition of its stations.
 """
 
 from functools import partial
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dockpulse.catalog import query
-from dockpulse.functions.clock import bucket, seconds_between
+from dockpulse.functions.clock import seconds_between
+from dockpulse.functions.stock import is_low
 from dockpulse.operators.rows import having
 from dockpulse.plans.messages import timely_stations
 from dockpulse.rules import DEFAULT_RULES, Rules
-from dockpulse.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, record
+from dockpulse.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
 from dockpulse.sources import tables
 from dockpulse.sources.topics import Topic
-from dockpulse.streaming import in_task
 from dockpulse.streaming.replay import replay
 from dockpulse.streaming.runtime import StreamJob
-from dockpulse.streaming.station_state import (
-    STATION,
-    follow_stations,
-    with_stand_in_id,
-    without_stand_in_id,
-)
 
 SILENCE_SECONDS = 300
 
@@ -40,41 +33,22 @@ def start_stock_transitions(
     job: StreamJob, stations: Topic, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Append to ``transitions`` when a station becomes low and when it ceases to be."""
-    messages = timely_stations(stations.stream(job.spark), rules)
-    rated = having(messages, "station_id", "occupancy_rate")
-    readings = in_task.combine(
-        rated.withColumn("second", F.unix_seconds("event_time")),
-        keys=["station_id", "second"],
-        folds={"message_id": "last", "occupancy_rate": "last"},
-        order="message_id",
-    )
-    changes = follow_stations(
-        job,
-        _waiting(job, readings, rules),
-        partial(stock_changes, threshold=rules.low_stock_percent),
-        record(station_id=LONG, second=LONG, change=STRING, occupancy_rate=DOUBLE),
-        timed=True,
-    )
-    return job.append_to(_dated(changes), "transitions", TRANSITIONS)
-
+    rated = having(timely_stations(job.follow(stations), rules), "station_id", "occupancy_rate")
+    newest = F.max_by("occupancy_rate", "message_id").alias("occupancy_rate")
+    readings = _settled(job, rated, rules, newest)
+    return job.append_with_carry_over(readings, "transitions", partial(stock_changes, rules=rules))
 
-def stock_changes(
-    readings: pd.DataFrame, watermark: int, threshold: float
-) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """The readings up to the watermark that change a station's state, and the readings to keep.
 
-    A station starts as not low, so only a low station needs its last settled reading kept.
-    """
-    in_order = readings.sort_values(["station_id", "second", "message_id"])
-    newest = in_order.drop_duplicates(["station_id", "second"], keep="last")
-    due = newest[newest.second <= watermark]
-
-    low = due.occupancy_rate < threshold
-    was_low = low.groupby(due.station_id).shift(fill_value=False)
-    labelled = due.assign(change=low.map({True: "raised", False: "cleared"}))
-    still_low = due[low & ~due.station_id.duplicated(keep="last")].assign(settled=True)
-    kept = pd.concat([still_low, newest[newest.second > watermark]])
-    return labelled[(low != was_low) & ~due.settled], kept
+def stock_changes(readings: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    """The readings that change a station's state, and the last reading of each low station."""
+    low = is_low(rules)
+    compared = readings.withColumns(
+        {"was_low": _in_order(F.lag(low, 1, False)), "next": _in_order(F.lead("event_time"))}
+    )
+    changes = compared.where((low != F.col("was_low")) & ~F.col("carried")).withColumn(
+        "change", F.when(low, "raised").otherwise("cleared")
+    )
+    return changes.select(*TRANSITIONS.names), compared.where(low & F.isnull("next"))
 
 
 def start_silence_watch(
@@ -82,79 +56,54 @@ def start_silence_watch(
 ) -> StreamingQuery:
     """Append to ``presence`` when a station is first ``heard`` and when it falls ``silent``.
 
-    No silence fits inside a cell of its own length, so only each cell's ends are kept. Messages
-    without an id are followed as one anonymous station, since they show how far the stream got.
+    Messages without an id are followed as one station, since they show how far the stream got.
     """
-    second = F.unix_seconds("event_time")
-    messages = timely_stations(stations.stream(job.spark), rules).select(
-        "station_id",
-        bucket("event_time", SILENCE_SECONDS).alias("cell"),
-        second.alias("first"),
-        second.alias("last"),
-    )
-    cells = in_task.combine(
-        with_stand_in_id(messages, F.lit(0)),
-        keys=[*STATION, "cell"],
-        folds={"first": "min", "last": "max"},
-    )
-    ends = F.explode(F.array_distinct(F.array("first", "last"))).alias("second")
-    changes = follow_stations(
-        job,
-        _waiting(job, cells.select(*STATION, ends), rules),
-        presence_changes,
-        record(anonymous=BOOLEAN, station_id=LONG, second=LONG, change=STRING),
-        timed=True,
-    )
-    return job.append_to(_dated(without_stand_in_id(changes)), "presence", PRESENCE)
+    messages = timely_stations(job.follow(stations), rules)
+    sightings = _settled(job, messages, rules, F.count("*").alias("messages"))
+    return job.append_with_carry_over(sightings, "presence", presence_changes)
 
 
-def presence_changes(sightings: pd.DataFrame, watermark: int) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """The sightings up to the watermark that begin or end a station's presence, and those to keep.
+def presence_changes(sightings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sightings that begin or end a station's presence, and each present station's last one.
 
     A station that has been reported silent is forgotten; its return is a first sighting again.
     """
-    distinct = sightings.sort_values([*STATION, "second"]).drop_duplicates([*STATION, "second"])
-    due = distinct[distinct.second <= watermark]
-
-    seconds = due.groupby(STATION).second
-    since_previous, until_next = seconds.diff(), -seconds.diff(-1)
-    heard = ~due.settled & (since_previous.isna() | (since_previous > SILENCE_SECONDS))
-    silent = until_next.fillna(watermark + 1 - due.second) > SILENCE_SECONDS
-    changes = pd.concat([due[heard].assign(change="heard"), due[silent].assign(change="silent")])
-    present = due[until_next.isna() & ~silent].assign(settled=True)
-    return changes, pd.concat([present, distinct[distinct.second > watermark]])
+    latest = F.timestamp_seconds(F.lit(sightings.agg(F.max(F.unix_seconds("event_time"))).first()[0]))
+    before = seconds_between(_in_order(F.lag("event_time")), "event_time")
+    after = seconds_between("event_time", F.coalesce("next", latest))
+    compared = sightings.withColumn("next", _in_order(F.lead("event_time"))).withColumns(
+        {
+            "heard": ~F.col("carried") & F.coalesce(before > SILENCE_SECONDS, F.lit(True)),
+            "silent": after > SILENCE_SECONDS,
+        }
+    )
+    kinds = F.array_compact(F.array(*[F.when(F.col(kind), kind) for kind in ("heard", "silent")]))
+    changes = compared.withColumn("change", F.explode(kinds)).select(*PRESENCE.names)
+    return changes, compared.where(F.isnull("next") & ~F.col("silent"))
 
 
 def silences(job: StreamJob) -> DataFrame:
     """One row per silence, with ``resumed_at`` null while it lasts.
 
-    A station has at most two changes in five minutes, however much it sends. Draining a job makes
-    every station fall silent; of those last silences only the ones count that the stream itself
-    outlasted.
+    A station has at most two changes in five minutes, however much it sends.
     """
-    changes = job.read("presence", PRESENCE)
     in_order = Window.partitionBy("station_id").orderBy("event_time", "change")
-    spells = (
-        having(changes, "station_id")
+    return (
+        having(job.read("presence", PRESENCE), "station_id")
         .withColumn("resumed_at", F.lead("event_time").over(in_order))
         .where(F.col("change") == "silent")
         .select("station_id", F.col("event_time").alias("last_seen"), "resumed_at")
     )
-    if not job.is_drained():
-        return spells
-    stream_end = changes.select(F.max("event_time")).scalar()
-    lasted = seconds_between("last_seen", F.coalesce("resumed_at", stream_end))
-    return spells.where(lasted > SILENCE_SECONDS)
 
 
-def _dated(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("event_time", F.timestamp_seconds("second"))
+def _settled(job: StreamJob, messages: DataFrame, rules: Rules, figure: Column) -> DataFrame:
+    needed = messages.select("message_id", "station_id", "occupancy_rate", "event_time")
+    watermarked = job.with_watermark(needed, "event_time", rules.lateness_seconds)
+    return watermarked.groupBy("station_id", "event_time").agg(figure)
 
 
-def _waiting(job: StreamJob, rows: DataFrame, rules: Rules) -> DataFrame:
-    """New rows under a watermark, marked as not yet ``settled``."""
-    watermarked = job.with_watermark(_dated(rows), "event_time", rules.lateness_seconds)
-    return watermarked.withColumn("settled", F.lit(False))
+def _in_order(neighbour: Column) -> Column:
+    return neighbour.over(Window.partitionBy("station_id").orderBy("event_time"))
 
 
 @query

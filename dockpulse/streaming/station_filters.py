@@ -5,21 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dockpulse.catalog import query
-from dockpulse.functions.clock import HOUR, bucket, utc_hour
+from dockpulse.functions.clock import utc_hour
 from dockpulse.functions.stock import is_low
-from dockpulse.operators.joins import join_lookup
+from dockpulse.operators import joins
 from dockpulse.operators.quantiles import with_quantile
 from dockpulse.operators.rows import having
 from dockpulse.plans.messages import timely_stations, timely_weather
 from dockpulse.rules import DEFAULT_RULES, Rules
 from dockpulse.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, record
-from dockpulse.sources import files, parquet, tables
+from dockpulse.sources import parquet, tables
 from dockpulse.sources.scratch import cached
 from dockpulse.sources.topics import Topic
-from dockpulse.streaming.in_task import unpack
 from dockpulse.streaming.pairing import join_weather
 from dockpulse.streaming.replay import replay
-from dockpulse.streaming.runtime import StreamJob
+from dockpulse.streaming.runtime import StreamJob, watermark_delay
 
 CLEAN_READINGS = record(
     station_id=LONG,
@@ -45,43 +44,15 @@ BELOW_USUAL = record(
 FLOOR_PERCENT = 10
 FLOOR_MIN_ROWS = 20
 
-# The stations of this many fullest station hours are expected to crowd the live stream too.
-_BUSY_STATION_HOURS = 240
-
 
 def start_dedupe(job: StreamJob, stations: Topic, rules: Rules = DEFAULT_RULES) -> StreamingQuery:
     """Append each distinct reading once to ``clean_readings``.
 
-    The table itself remembers what was seen, so no second copy of every reading has to pass
-    through a state store. A batch is compared only with the stored minutes that it covers, which
-    the lateness limit keeps short. A repeated batch finds its rows there and adds none.
+    A reading is remembered only for as long as the lateness limit would admit its repeat.
     """
-    path = job.path("clean_readings")
-
-    def append(readings: DataFrame) -> None:
-        readings.write.partitionBy("epoch_hour").parquet(path, mode="append")
-
-    def handle(batch: DataFrame, _: int) -> None:
-        readings = batch.distinct().withColumn("epoch_hour", bucket("event_time", HOUR))
-        if not files.exists(job.spark, path):
-            append(readings)
-            return
-        with cached(readings):
-            append(_not_yet_stored(readings, path))
-
-    messages = timely_stations(stations.stream(job.spark, any_order=True), rules)
-    return job.for_each_batch(messages.select(*CLEAN_READINGS.names), handle)
-
-
-def _not_yet_stored(readings: DataFrame, path: str) -> DataFrame:
-    second = F.unix_seconds("event_time")
-    first_seconds = dict(readings.groupBy("epoch_hour").agg(F.min(second)).collect())
-    since = F.timestamp_seconds(F.lit(min(first_seconds.values(), default=0)))
-    stored = parquet.read_partitions(
-        readings.sparkSession, path, readings.schema, "epoch_hour", first_seconds
-    ).where(F.col("event_time") >= since)
-    same = [readings[name].eqNullSafe(stored[name]) for name in CLEAN_READINGS.names]
-    return readings.join(stored, same, "anti")
+    readings = timely_stations(job.follow(stations), rules).select(*CLEAN_READINGS.names)
+    watermarked = readings.withWatermark("event_time", watermark_delay(rules.lateness_seconds))
+    return job.append_to(watermarked.dropDuplicates(), "clean_readings", CLEAN_READINGS)
 
 
 def start_low_readings(
@@ -92,14 +63,14 @@ def start_low_readings(
     Only the station stream has a watermark. One on the weather would stand still during the very
     outage that this job is for, and hold back every alert.
     """
-    readings = timely_stations(stations.stream(job.spark), rules).select(
+    readings = timely_stations(job.follow(stations), rules).select(
         "message_id", "station_id", "occupancy_rate", "event_time"
     )
     low = job.with_watermark(readings, "event_time", rules.lateness_seconds, keep=is_low(rules))
-    conditions = timely_weather(weather.stream(job.spark), rules).select(
+    conditions = timely_weather(job.follow(weather), rules).select(
         F.col("message_id").alias("weather_message_id"), "temp", "rain", "weather_time"
     )
-    paired = unpack(join_weather(job, low, conditions, rules, how="left"))
+    paired = join_weather(job, low, conditions, rules, how="left")
     return job.append_to(paired, "low_readings", LOW_READINGS)
 
 
@@ -115,7 +86,7 @@ def usual_floors(history: DataFrame) -> DataFrame:
         with_quantile(levels, group, F.col("bikes_available"), FLOOR_PERCENT, "usual_floor")
         .where(F.col("group_size") >= FLOOR_MIN_ROWS)
         .where(F.col("bikes_available") == F.col("usual_floor"))
-        .select(*group, "usual_floor", F.col("group_size").alias("samples"))
+        .select(*group, "usual_floor")
     )
 
 
@@ -124,25 +95,35 @@ def start_below_usual(
 ) -> StreamingQuery:
     """Append readings below their station's usual floor to ``below_usual``.
 
-    The floors are learned and stored at each start, so batches never read the history.
+    The floors are learned and stored at each start, so batches never read the history. If they are
+    too many to broadcast, each batch counts its own readings and splits its busy stations.
     """
     floors = parquet.write_table(usual_floors(history), job.folder, "usual_floors")
-    readings = timely_stations(stations.stream(job.spark, any_order=True), rules).withColumn(
-        "hour_of_day", utc_hour("event_time")
-    )
-    busiest = floors.orderBy(F.desc("samples")).take(_BUSY_STATION_HOURS)
-    busy = F.col("station_id").isin({floor.station_id for floor in busiest})
-    slot = ["station_id", "hour_of_day"]
-    compared = join_lookup(readings, floors, slot, floors.count(), hot=busy)
-    below = compared.where(F.col("bikes_available") < F.col("usual_floor"))
-    return job.append_to(below, "below_usual", BELOW_USUAL)
+    slot, few = ["station_id", "hour_of_day"], floors.count() <= joins.BROADCAST_ROWS
+
+    def store(compared: DataFrame, number: int) -> None:
+        below = compared.where(F.col("bikes_available") < F.col("usual_floor"))
+        load = job.load_name(number)
+        parquet.append_once(below.select(*BELOW_USUAL.names), job.path("below_usual"), load)
+
+    def handle(batch: DataFrame, number: int) -> None:
+        if few:
+            store(batch.join(F.broadcast(floors), slot), number)
+            return
+        sizes = batch.groupBy(*slot).agg(F.count("*").alias("size"))
+        with cached(batch), cached(sizes.join(floors, slot, "left")) as used:
+            store(joins.join_groups(batch, used, slot, "message_id"), number)
+
+    readings = having(timely_stations(job.follow(stations, any_order=True), rules), "station_id")
+    hour = utc_hour("event_time").alias("hour_of_day")
+    return job.for_each_batch(readings.select(*BELOW_USUAL.names[:-1], hour), handle)
 
 
 @query
 def stream_dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station stream without redelivered messages."""
     job = StreamJob.one_off(spark, "dedupe")
-    start_dedupe(job, tables.station_topic(data_dir)).awaitTermination()
+    replay(start_dedupe, job, tables.station_topic(data_dir), drain=False)
     return job.read("clean_readings", CLEAN_READINGS)
 
 

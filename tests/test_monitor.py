@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import signal
 import threading
 
@@ -110,6 +111,18 @@ def test_hourly_buckets_pair_only_within_reach_and_cannot_change_later(rig):
         rig.run()
 
 
+def test_the_log_counts_refused_messages_and_no_reading_leaves_the_jvm(rig, caplog, capsys):
+    delays = {1: 600, 2: 601, 3: -1}
+    readings = [station_message(number, 0, delay=delay) for number, delay in delays.items()]
+    query = rig.start(readings, [weather_message(1, 0, delay=9_000)])
+    with caplog.at_level("INFO", "dockpulse"):
+        run_until_stopped(query)
+    assert "3 refused as untimely" in caplog.text
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StreamingSymmetricHashJoin" in plan and not re.search("Python|Arrow|Pandas", plan)
+
+
 def test_a_running_monitor_stops_cleanly_on_a_signal(spark, rig):
     rig.job = StreamJob(spark, rig.job.folder, interval="200 milliseconds")
     settings_before = spark.conf.getAll

@@ -9,7 +9,6 @@ from dockpulse.catalog import all_queries, plain_sql
 from dockpulse.operators import joins, timeline
 from dockpulse.plans import enrichment, reports
 from dockpulse.rules import DEFAULT_RULES
-from dockpulse.streaming import in_task
 from dockpulse.streaming.pairing import join_weather
 from dockpulse.streaming.runtime import StreamJob
 from tests.support import assert_same_rows, duckdb_records, physical_plan, records, values
@@ -92,19 +91,13 @@ def test_one_stations_history_is_put_in_order_by_many_tasks(hub):
         assert largest_share(rows) < 0.2
 
 
-def test_a_hot_key_shrinks_to_one_row_per_task_ahead_of_the_state(hub):
-    folds = {"message_id": "last", "event_time": "min"}
-    combined = in_task.combine(hub, ["station_id"], folds, order="message_id")
-    assert values(combined, "message_id") == [(10_800 * task - 1,) for task in range(1, 5)]
-
-
-def test_blocks_are_bounded_keep_to_their_key_and_interval_and_lose_no_row(hub):
-    rows = hub.withColumn("salt", joins.salt("message_id", 2))
-    blocks = in_task.pack(rows, "salt", "event_time", seconds=86_400)
-    for block in records(blocks):
-        assert len(block["block"]) <= in_task.BLOCK_ROWS
-        assert {row["event_time"].date() for row in block["block"]} == {block["event_time"].date()}
-    assert values(in_task.unpack(blocks.drop("event_time")), "*") == values(rows, "*")
+def test_a_large_group_meets_its_figures_in_many_tasks(hub):
+    hub.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = hub.withColumn("station_id", F.least(F.col("message_id") % 50, F.lit(10)))
+    groups = rows.groupBy("station_id").agg(F.count("*").alias("size"), F.min("message_id"))
+    joined = joins.join_groups(rows, groups, ["station_id"], "message_id")
+    assert joined.where(F.col("min(message_id)") == F.col("station_id")).count() == hub.count()
+    assert largest_share(joined) < 0.3
 
 
 def test_a_reading_goes_to_the_same_task_whatever_the_order_of_its_batch(hub, tmp_path):
@@ -115,7 +108,7 @@ def test_a_reading_goes_to_the_same_task_whatever_the_order_of_its_batch(hub, tm
 
     def paired(order):
         readings = hub.sortWithinPartitions(order).withColumn("event_time", instant)
-        pairs = in_task.unpack(join_weather(job, readings, weather, DEFAULT_RULES))
+        pairs = join_weather(job, readings, weather, DEFAULT_RULES)
         return pairs.select("message_id", F.spark_partition_id())
 
     forward, backward = paired(F.asc("message_id")), paired(F.desc("message_id"))

@@ -1,7 +1,6 @@
 """What the streaming jobs do between their first and their last message."""
 
 import json
-from unittest import mock
 
 import pytest
 
@@ -11,11 +10,14 @@ from dockpulse.sources import files, parquet, tables
 from dockpulse.sources.topics import FolderTopic
 from dockpulse.streaming import alert_flow, dashboards, ingest, station_events, station_filters
 from dockpulse.streaming.end_to_end import run_all
+from dockpulse.streaming.replay import replay
+from dockpulse.streaming.runtime import StreamJob
 from tests.support import (
     T0,
     add_file,
     assert_same_rows,
     at,
+    crashing,
     duckdb_records,
     message,
     poll,
@@ -48,10 +50,8 @@ def state_rows(query):
 
 
 @pytest.mark.parametrize("name", STREAMED)
-def test_batch_boundaries_and_restarts_change_nothing(
-    spark, side_by_side, awkward_dir, monkeypatch, name
-):
-    monkeypatch.setattr(files, "size_in_bytes", lambda *_: 2 * parquet.batch_bytes(spark))
+def test_batch_boundaries_change_nothing(spark, side_by_side, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(files, "size_in_bytes", lambda *_: 3 * parquet.batch_bytes(spark))
     found = side_by_side(lambda name: records(all_queries()[name](spark, awkward_dir)))
     assert_same_rows(found, duckdb_records(plain_sql(name), awkward_dir))
 
@@ -65,16 +65,50 @@ def test_a_session_without_idle_batches_still_gets_the_last_rows(spark, awkward_
     assert session.conf.get(setting) == "false"
 
 
-def test_repeats_are_recognized_after_a_restart_without_reading_past_hours(job, feed):
+def test_an_unordered_backlog_is_read_once_by_one_query_in_even_batches(
+    spark, job, sample_dir, monkeypatch
+):
+    monkeypatch.setattr(files, "size_in_bytes", lambda *_: 4 * parquet.batch_bytes(spark))
+    topic, started = tables.station_topic(sample_dir), []
+
+    def start(*arguments):
+        started.append(station_filters.start_dedupe(*arguments))
+        return started[-1]
+
+    replay(start, job, topic, drain=False)
+    (query,) = started
+    sizes = [batch.numInputRows for batch in query.recentProgress if batch.numInputRows]
+    assert len(sizes) == 4 and max(sizes) < 1.3 * min(sizes)
+    assert sum(sizes) == topic.scan(spark).count()
+    assert state_rows(query) < 1.5 * max(sizes)
+
+
+def test_repeats_are_recognized_after_a_restart_and_then_forgotten(job, feed):
     feed(station_filters.start_dedupe, [station_message(1, 0), station_message(2, 600, delay=0)])
     repeat, correction = station_message(3, 0, delay=600), station_message(4, 0, bikes=6, delay=600)
     feed(station_filters.start_dedupe, [repeat, correction])
-    with mock.patch.object(parquet, "read_partitions", wraps=parquet.read_partitions) as reading:
-        feed(station_filters.start_dedupe, [station_message(5, 9_000)])
+    query = feed(station_filters.start_dedupe, [station_message(5, 9_000)])
     clean = job.read("clean_readings", station_filters.CLEAN_READINGS)
     expected = [(at(0), 5), (at(0), 6), (at(600), 5), (at(9_000), 5)]
     assert values(clean, "event_time", "bikes_available") == expected
-    assert list(reading.call_args.args[-1]) == [(T0 + 9_000) // 3_600]
+    assert state_rows(query) == 1
+
+
+def test_a_running_job_catches_up_in_bounded_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parquet, "BATCH_BYTES_PER_CORE", 1)
+    topic = FolderTopic(str(tmp_path / "topic"))
+    job = StreamJob(spark, str(tmp_path / "job"), interval="0 seconds")
+    for number in range(3):
+        add_file(topic.path, [station_message(number, number)])
+    query = station_filters.start_dedupe(job, topic)
+    job.catch_up(query, drain=False)
+    assert [batch.numInputRows for batch in query.recentProgress if batch.numInputRows] == [1] * 3
+
+
+def test_a_station_with_more_bursts_than_one_pass_takes(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(alert_flow, "BURSTS_PER_PASS", 25)
+    found = records(alert_flow.stream_alert_cooldown(spark, awkward_dir))
+    assert_same_rows(found, duckdb_records(plain_sql("stream_alert_cooldown"), awkward_dir))
 
 
 def test_alerts_go_out_while_the_weather_is_still_down(job, feed):
@@ -111,10 +145,10 @@ def test_a_silence_is_reported_while_it_lasts_and_closed_when_it_ends(job, feed)
     def other_station(first, last):
         return [station_message(10 + s, s, station_id=2) for s in range(first, last, 100)]
 
-    feed(station_events.start_silence_watch, [station_message(1, 0), *other_station(0, 1_100)])
+    feed(station_events.start_silence_watch, [station_message(1, 0), *other_station(0, 1_200)])
     assert values(station_events.silences(job), "*") == [(1, at(0), None)]
     back = [station_message(s, s) for s in range(1_200, 2_000, 300)]
-    feed(station_events.start_silence_watch, [*back, *other_station(1_100, 2_000)])
+    feed(station_events.start_silence_watch, [*back, *other_station(1_200, 2_000)])
     assert values(station_events.silences(job), "*") == [(1, at(0), at(1_200))]
 
 
@@ -159,3 +193,21 @@ def test_a_rerun_of_the_whole_system_leaves_the_same_outputs(spark, awkward_dir,
     assert len(first["outbox"]) == len(first["alert_messages"]) == len(first["alert_log"])
     for name in first:
         assert_same_rows(second[name], first[name])
+
+
+def test_old_polls_that_are_added_later_are_paired_exactly_once(spark, tmp_path):
+    logs = [str(tmp_path / name) for name in ("station_polls", "weather_polls")]
+
+    def run(station_hours, weather_hours):
+        polls = [poll(hour, hour * 3_600, [{"uid": hour}]) for hour in station_hours]
+        weather = [
+            {**poll(hour, hour * 3_600 + 60, []), "body": json.dumps({"main": {"temp": hour}})}
+            for hour in weather_hours
+        ]
+        add_file(logs[0], polls, schemas.STATION_POLLS)
+        add_file(logs[1], weather, schemas.WEATHER_POLLS)
+        return values(run_all(spark, *logs, str(tmp_path / "system")), "station_id", "temp")
+
+    with crashing("write_note", "checkpoint/progress"), pytest.raises(OSError):
+        run([2, 4], [0, 4])
+    assert run([0], [2]) == [(0, 0.0), (2, 2.0), (4, 4.0)]
