@@ -6,19 +6,15 @@ fingerprint of those words, at the same place within them. So only a fraction of
 is joined with the benchmark, and extending each hit to a whole window still finds every occurrence.
 """
 
-from collections.abc import Callable
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.llm import corpus
 from dockpulse.llm.words import BARE_WORD, bare_words, count_words
 from dockpulse.operators.joins import join_lookup
+from dockpulse.operators.rows import stack, with_costly_column
 from dockpulse.sources.scratch import materialize, materialize_with
 
-_FINGERPRINTS = "array<struct<fingerprint: long, position: int>>"
-
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """Mark the words of each document that lie in an occurrence of a benchmark window.
@@ -41,12 +37,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
-    windows, size = materialize_with(
-        _benchmark_windows(benchmark, window_words), "benchmark-windows", F.count("*")
-    )
+    windows, size = _benchmark_windows(benchmark, window_words)
+    needed = sorted(row.guarantee for row in windows.select("guarantee").distinct().collect())
     texts = corpus.keyed(docs)
-    places = materialize(_candidate_places(texts, windows, size), "candidate-places")
-    found = materialize(_confirmed(texts, places, windows, size), "contaminated-documents")
+    words = with_costly_column(texts, "words", bare_words("text")).select("key", "words")
+    suspects = [
+        _extended_hits(words, windows, size, guarantee) for guarantee in needed or [window_words]
+    ]
+    found = materialize(_confirmed(stack(suspects), windows, size), "contaminated-documents")
     counted = texts.select("key", "doc_id", count_words("text", BARE_WORD).alias("n_words"))
     lists = [F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids")]
     return counted.join(found, "key", "left").select(
@@ -59,87 +57,75 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     )
 
 
-def winnow(words: Column, guarantee: int) -> Column:
-    """Fingerprints and their positions from 1, such that any ``guarantee`` words in a row hold one.
+def winnow(texts: DataFrame, guarantee: int) -> DataFrame:
+    """One row per selected ``fingerprint`` of each row's ``words``, with its ``position`` from 1.
 
-    Of equal hashes the leftmost is taken, which depends on those words alone.
-
-    Args:
-        words: A column or a bound variable; anything else would be computed anew for each word.
+    Any ``guarantee`` words in a row hold a selected fingerprint. Of equal hashes the leftmost is
+    taken, so which one it is depends on those words alone.
     """
     gram = (guarantee + 1) // 2
     width = guarantee - gram + 1
 
-    def lowest(hashes: Column, start: Column) -> Column:
-        place = _let(F.slice(hashes, start, width), lambda run: _place_of(F.array_min(run), run))
-        return start + place - 1
-
-    def select(hashes: Column) -> Column:
-        positions = F.transform(_starts(hashes, width), lambda start: lowest(hashes, start))
-        return F.transform(
-            F.array_distinct(positions),
-            lambda at: F.struct(F.get(hashes, at - 1).alias("fingerprint"), at.alias("position")),
-        )
-
     def gram_hash(start: Column) -> Column:
-        return F.xxhash64(F.lit(guarantee), F.slice(words, start, gram))
-
-    return _let(F.transform(_starts(words, gram), gram_hash), select)
+        return F.xxhash64(*[F.get("words", start + step) for step in range(-1, gram - 1)])
+
+    def lowest(start: Column) -> Column:
+        run = F.slice("hashes", start, width)
+        return start + F.array_position(run, F.array_min(run)).cast("int") - 1
+
+    start = F.col("run_start")
+    return (
+        with_costly_column(texts, "hashes", F.transform(_starts("words", gram), gram_hash))
+        .withColumn("run_start", F.explode(_starts("hashes", width)))
+        .withColumn("position", lowest(start))
+        .where(F.when(start > 1, F.col("position") != lowest(start - 1)).otherwise(True))
+        .withColumn("fingerprint", F.get("hashes", F.col("position") - 1))
+        .drop("hashes", "run_start")
+    )
 
 
-def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each window's item, ``digest`` and ``length``, and its fingerprint with the ``offset``.
+def _benchmark_windows(benchmark: DataFrame, window_words: int) -> tuple[DataFrame, int]:
+    """Each window's ``item_id``, ``words``, ``digest`` and ``guarantee``, and their number.
 
-    A short item needs denser fingerprints, so it is winnowed for the longest ``guarantee`` that it
+    A short item needs denser fingerprints, so it is winnowed for the longest guarantee that it
     reaches among the window's length and its repeated halves.
     """
-    items = benchmark.select("item_id", bare_words(corpus.or_empty("text")).alias("words"))
-    length = F.greatest(F.least(F.size("words"), F.lit(window_words)), F.lit(1))
-    cut = items.withColumn("start", F.explode(_starts(F.col("words"), length))).select(
-        "item_id", length.alias("length"), F.slice("words", "start", length).alias("window")
-    )
-    anchors = [
-        F.when(
-            F.col("length") >= guarantee,
-            winnow(F.col("window"), guarantee)[0].withField("guarantee", F.lit(guarantee)),
-        )
-        for guarantee in (window_words >> halvings for halvings in range(window_words.bit_length()))
-    ]
-    return cut.withColumn("anchor", F.coalesce(*anchors)).select(
+    items = with_costly_column(benchmark, "all_words", bare_words(corpus.or_empty("text")))
+    length = F.greatest(F.least(F.size("all_words"), F.lit(window_words)), F.lit(1))
+    halves = [window_words >> halvings for halvings in range(window_words.bit_length())]
+    words = F.slice("all_words", "start", length)
+    windows = items.withColumn("start", F.explode(_starts("all_words", length))).select(
         "item_id",
-        "length",
-        _digest(F.col("window")).alias("digest"),
-        "anchor.guarantee",
-        "anchor.fingerprint",
-        (F.col("anchor.position") - 1).alias("offset"),
+        words.alias("words"),
+        _digest(words).alias("digest"),
+        F.coalesce(*[F.when(length >= half, half) for half in halves]).alias("guarantee"),
     )
+    return materialize_with(windows, "benchmark-windows", F.count("*"))
 
 
-def _candidate_places(texts: DataFrame, windows: DataFrame, size: int) -> DataFrame:
-    """Per ``key``, the start and length of each window that a shared fingerprint suggests."""
-    guarantees = sorted(row.guarantee for row in windows.select("guarantee").distinct().collect())
-
-    def all_fingerprints(words: Column) -> Column:
-        each = [winnow(words, guarantee) for guarantee in guarantees]
-        return reduce(F.concat, each or [F.array().cast(_FINGERPRINTS)])
-
-    selected = texts.select("key", F.inline(_let(bare_words("text"), all_fingerprints)))
-    anchors = windows.select("fingerprint", "offset", "length").distinct()
-    hits = join_lookup(selected, anchors, ["fingerprint"], size, identity="key")
-    start = F.col("position") - F.col("offset")
-    place = F.struct(start.alias("start"), "length")
-    return hits.where(start >= 1).groupBy("key").agg(F.collect_set(place).alias("places"))
+def _extended_hits(texts: DataFrame, windows: DataFrame, size: int, guarantee: int) -> DataFrame:
+    """The ``start``, ``length`` and ``digest`` of the words around each shared fingerprint.
 
+    A fingerprint takes only the words near it into the join, so texts are never shuffled. No window
+    has twice the words of its guarantee.
+    """
+    anchors = winnow(windows.where(F.col("guarantee") == guarantee), guarantee)
+    anchors = anchors.groupBy("digest", F.size("words").alias("length")).agg(
+        F.min_by("fingerprint", "position").alias("fingerprint"), F.min("position").alias("anchor")
+    )
+    first = F.greatest(F.col("position") - guarantee, F.lit(1))
+    nearby = F.slice("words", first, 3 * guarantee).alias("nearby")
+    selected = winnow(texts, guarantee).select("key", "fingerprint", "position", nearby)
+    lookup = anchors.drop("digest").distinct()
+    start = F.col("position") - F.col("anchor") + 1
+    window = F.slice("nearby", start - first + 1, "length")
+    return join_lookup(selected, lookup, ["fingerprint"], size, start >= 1, identity="key").select(
+        "key", start.alias("start"), F.size(window).alias("length"), _digest(window).alias("digest")
+    )
 
-def _confirmed(texts: DataFrame, places: DataFrame, windows: DataFrame, size: int) -> DataFrame:
-    """Extend the hits to whole windows, and sum up per ``key`` those that the benchmark has."""
-
-    def extended(words: Column) -> Column:
-        return F.transform(
-            "places", lambda at: at.withField("digest", _digest(F.slice(words, at.start, at.length)))
-        )
 
-    suspects = texts.join(places, "key").select("key", F.inline(_let(bare_words("text"), extended)))
+def _confirmed(suspects: DataFrame, windows: DataFrame, size: int) -> DataFrame:
+    """Sum up per ``key`` the suspected windows that the benchmark really has."""
     owners = windows.select("digest", "item_id").distinct()
     found = (
         join_lookup(suspects, owners, ["digest"], size, identity="key")
@@ -172,16 +158,7 @@ def _digest(words: Column) -> Column:
     return F.unhex(F.sha2(F.array_join(words, " "), 256))
 
 
-def _starts(values: Column, length: Column | int) -> Column:
+def _starts(values: str, length: Column | int) -> Column:
     """Every position, from 1, at which ``length`` consecutive values begin."""
     last = F.size(values) - length + 1
     return F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array())
-
-
-def _place_of(value: Column, values: Column) -> Column:
-    return F.array_position(values, value).cast("int")
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once for ``body``, however often that uses it inside a loop."""
-    return F.transform(F.array(value), body)[0]

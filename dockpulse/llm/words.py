@@ -5,10 +5,13 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The classes name each character, which Java tests by one lookup; it tests ranges one by one.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+
 # What stands between ASCII white space. Python's ``bytes.split`` finds the same words.
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
+SPACED_WORD = r"[^\x20\x09\x0A\x0B\x0C\x0D]+"
 # A run of ASCII letters, ASCII digits and characters beyond ASCII.
-BARE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+BARE_WORD = f"[^{_SEPARATORS}]+"
 
 
 def spaced_words(text: Column | str) -> Column:
