@@ -5,16 +5,20 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from dockpulse.catalog import query
-from dockpulse.functions.sphere import AXES
+from dockpulse.functions import sphere
+from dockpulse.operators.joins import join_groups
 from dockpulse.operators.matching import match_closest_first
+from dockpulse.operators.rows import stack
 from dockpulse.plans.station_map import NEIGHBOURHOOD_M, located, station_map_layer
-from dockpulse.schemas import INT, LONG, record
+from dockpulse.schemas import DOUBLE, INT, LONG, record
 from dockpulse.session import task_count
+from dockpulse.sources.scratch import materialize
 
 DONOR_PERCENT = 50
 DONOR_MIN_BIKES = 5
@@ -25,11 +29,18 @@ VAN_BIKES = 20
 TOUR_STOPS = 24
 DISTRICT_STOPS = 500
 
-# Districts are squares of 0.32 degrees, halved up to this often while they have too many stops.
-_DISTRICT_DEGREES = 0.32
-_HALVINGS = 6
+# The edges of the cubes within which tours are planned. Each grid is laid out in four positions,
+# and two stations less than a quarter of an edge apart share a cube in one of them.
+DISTRICT_EDGES_M = (4_000, 32_000, 256_000)
+_GRIDS = [(edge, edge * shift / 4) for edge in DISTRICT_EDGES_M for shift in range(4)]
 
-_STOPS = record(route_id=LONG, stop_no=INT, station_id=LONG, change=INT, van_bikes=INT, leg_m=INT)
+_STOP = record(route_id=LONG, stop_no=INT, change=INT, van_bikes=INT, leg_m=INT)
+_PLANNED = record(
+    station_id=LONG,
+    point=record(**dict.fromkeys(sphere.AXES, DOUBLE)),
+    balance=LONG,
+    stops=T.ArrayType(_STOP),
+)
 
 
 def donors_for_low_stations(layer: DataFrame) -> DataFrame:
@@ -51,86 +62,96 @@ def donors_for_low_stations(layer: DataFrame) -> DataFrame:
 def van_routes(layer: DataFrame) -> DataFrame:
     """Tours that take overfull stations down toward half full and refill low ones.
 
-    Every district is planned by its own task. A van starts and ends empty, never exceeds its
-    capacity, and no station is visited twice. Low stations stay unserved only when their district
-    has no spare bikes left.
+    A van starts and ends empty and never exceeds its capacity. A low station asks for one van load
+    at most, while a full one may supply many tours. A task plans one district: a cube of a grid, or
+    an even share of a crowded cube's stations. What is left of supply and demand goes into another
+    pass, on the finest grid that has both in one cube. So a low station stays short only if no
+    station within 64 km has a bike to spare.
 
     Returns:
-        One row per stop: ``route_id`` (the tour's first station), ``stop_no``, ``station_id``,
-        ``action`` (``pickup`` or ``dropoff``), ``bikes``, ``van_bikes`` after the stop and
-        ``leg_m``, the distance from the previous stop as the crow flies.
+        One row per stop: ``route_id``, ``stop_no``, ``station_id``, ``action`` (``pickup`` or
+        ``dropoff``), ``bikes``, ``van_bikes`` after the stop and ``leg_m``, the distance from the
+        previous stop as the crow flies. A station that stays short has a row without a route, with
+        the action ``unserved`` and the bikes that it still lacks.
     """
     bikes, capacity = F.col("bikes_available"), F.col("capacity")
-    spare = F.least(bikes - F.ceil(capacity / 2), F.lit(VAN_BIKES))
     wanted = F.least(F.ceil(capacity * REFILL_PERCENT / 100) - bikes, F.lit(VAN_BIKES))
     balance = F.when(F.col("low_stock"), -wanted).when(
-        F.col("occupancy_rate") > OVERFULL_PERCENT, spare
+        F.col("occupancy_rate") > OVERFULL_PERCENT, bikes - F.ceil(capacity / 2)
     )
-    stops = located(layer).withColumn("balance", balance).where(F.col("balance") != 0)
-    return (
-        _with_district(stops)
-        .select("district", "station_id", "balance", "point.*")
-        .repartition(task_count(layer.sparkSession), "district")
-        .groupBy("district")
-        .applyInArrow(_plan_district, _STOPS)
-        .select(
-            "route_id",
-            "stop_no",
-            "station_id",
-            F.when(F.col("change") > 0, "pickup").otherwise("dropoff").alias("action"),
-            F.abs("change").alias("bikes"),
-            "van_bikes",
-            "leg_m",
-        )
+    no_stops = F.array().cast(_PLANNED["stops"].dataType).alias("stops")
+    stations = located(layer).select("station_id", "point", balance.alias("balance"), no_stops)
+    passes = [materialize(stations, "balances")]
+    while True:
+        unsettled = passes[-1].where(F.col("balance") != 0)
+        grid = _finest_useful_grid(unsettled)
+        if grid is None:
+            break
+        passes.append(materialize(_plan_pass(unsettled, grid, len(passes)), "van-tours"))
+
+    stops = stack(passes).select("station_id", F.inline("stops"))
+    action = F.when(F.col("change") > 0, "pickup").otherwise("dropoff")
+    lacking = {"action": F.lit("unserved"), "bikes": -F.col("balance").cast("int")}
+    rows = [
+        stops.withColumns({"action": action, "bikes": F.abs("change")}),
+        unsettled.where(F.col("balance") < 0).withColumns(lacking),
+    ]
+    return stack(rows).select(
+        "route_id", "stop_no", "station_id", "action", "bikes", "van_bikes", "leg_m"
     )
 
 
-def _with_district(stops: DataFrame) -> DataFrame:
-    """Add the largest square with few enough stops; a crowded smallest one is split by id."""
-    step = _DISTRICT_DEGREES / 2**_HALVINGS
-    stops = stops.withColumns({axis: F.floor(F.col(axis) / step) for axis in ("lat", "lng")})
-    squares = [
-        F.array(F.lit(level), F.shiftright("lat", level), F.shiftright("lng", level))
-        for level in range(_HALVINGS, -1, -1)
-    ]
-    fitting = [
-        F.when(F.sum("count").over(Window.partitionBy("region", square)) <= DISTRICT_STOPS, square)
-        for square in squares
-    ]
-    choices = (
-        stops.groupBy("lat", "lng")
-        .count()
-        .withColumn("region", squares[0])
-        .repartition("region")
-        .select("lat", "lng", "count", F.coalesce(*fitting, squares[-1]).alias("square"))
+def _cube(grid: int) -> Column:
+    edge, shift = _GRIDS[grid]
+    shifted = F.struct(*[(F.col("point")[axis] + shift).alias(axis) for axis in sphere.AXES])
+    return sphere.cell(shifted, edge)
+
+
+def _finest_useful_grid(stations: DataFrame) -> int | None:
+    """The first grid in which some cube has both spare bikes and a need for them."""
+    cubes = F.posexplode(F.array(*map(_cube, range(len(_GRIDS))))).alias("grid", "cube")
+    has_both = ((F.min("balance") < 0) & (F.max("balance") > 0)).alias("has_both")
+    useful = stations.select("balance", cubes).groupBy("grid", "cube").agg(has_both).where("has_both")
+    return useful.agg(F.min("grid")).first()[0]
+
+
+def _plan_pass(stations: DataFrame, grid: int, number: int) -> DataFrame:
+    """Each station with the ``stops`` that this pass makes there and the ``balance`` it leaves."""
+    placed = stations.select("station_id", "point", "balance", _cube(grid).alias("cube"))
+    sizes = placed.groupBy("cube").agg(F.count("*").alias("size"))
+    cubes = materialize(sizes.withColumn("parts", F.ceil(F.col("size") / DISTRICT_STOPS)), "cubes")
+    lot = F.xxhash64(F.lit(number), "station_id")
+    return (
+        join_groups(placed, cubes, ["cube"], "station_id")
+        .withColumns({"lot": lot, "district": F.xxhash64("cube", F.pmod(lot, F.col("parts")))})
+        .repartition(task_count(stations.sparkSession), "district")
+        .groupBy("district")
+        .applyInArrow(_plan_district, _PLANNED)
     )
-    part = F.pmod(F.xxhash64("station_id"), F.ceil(F.col("count") / DISTRICT_STOPS))
-    district = F.array_append("square", part)
-    return stops.join(choices, ["lat", "lng"]).withColumn("district", district)
 
 
-def _plan_district(stops: pa.Table) -> pa.Table:
-    stops = stops.sort_by("station_id")
-    ids = stops["station_id"].to_pylist()
-    points = np.column_stack([stops[axis].to_numpy() for axis in AXES])
+def _plan_district(stations: pa.Table) -> pa.Table:
+    stations = stations.sort_by("station_id")
+    points = np.column_stack([axis.to_numpy() for axis in stations["point"].flatten()])
     metres = np.linalg.norm(points[:, None] - points[None, :], axis=2)
-    rows = []
-    for tour in _tours(metres, stops["balance"].to_numpy().copy()):
+    balance = stations["balance"].to_numpy().copy()
+    stops = [[] for _ in balance]
+    for tour_no, tour in enumerate(_tours(metres, balance)):
         tour = _shortened(tour, metres)
-        first = previous = tour[0][0]
-        aboard = 0
-        for number, (stop, change) in enumerate(tour, start=1):
+        route_id, previous, aboard = stations["lot"][0].as_py() ^ tour_no, tour[0][0], 0
+        for stop_no, (stop, change) in enumerate(tour, start=1):
             aboard += change
-            leg = round(metres[previous, stop])
-            rows.append((ids[first], number, ids[stop], change, aboard, leg))
+            stops[stop].append((route_id, stop_no, change, aboard, round(metres[previous, stop])))
             previous = stop
-    return pa.Table.from_struct_array(pa.array(rows, to_arrow_type(_STOPS)))
+    columns = [stations["station_id"], stations["point"], balance, stops]
+    return pa.table(columns, schema=to_arrow_schema(_PLANNED))
 
 
 def _tours(metres: np.ndarray, balance: np.ndarray) -> Iterator[list[tuple[int, int]]]:
     """Lists of stops and bikes taken aboard, always driving to the nearest useful stop.
 
-    A van prefers stops that it can serve in full, and settles for a part only to get empty.
+    A van prefers stops that it can serve in full, and settles for a part only to get empty or if
+    the part is a whole load. The bikes moved are taken off ``balance``.
     """
     while (balance > 0).any() and (balance < 0).any():
         to_next_low = metres[:, balance < 0].min(axis=1)
@@ -138,16 +159,18 @@ def _tours(metres: np.ndarray, balance: np.ndarray) -> Iterator[list[tuple[int,
         while True:
             unmet = -balance[balance < 0].sum() - aboard
             may_load = len(tour) < TOUR_STOPS and unmet > 0
-            useful = (balance > 0) & (balance <= VAN_BIKES - aboard) & may_load
+            room = VAN_BIKES - aboard
+            useful = (balance > 0) & (np.minimum(balance, VAN_BIKES) <= room) & may_load
             useful |= (balance < 0) & (-balance <= aboard)
             if not useful.any():
                 useful = (balance < 0) & (aboard > 0)
             if not useful.any():
                 break
             stop = int(np.where(useful, distances, np.inf).argmin())
-            change = int(np.clip(balance[stop], -aboard, unmet))
+            change = int(np.clip(balance[stop], -aboard, min(unmet, room)))
             tour.append((stop, change))
-            aboard, balance[stop], distances = aboard + change, 0, metres[stop]
+            balance[stop] -= change
+            aboard, distances = aboard + change, metres[stop]
         yield tour
 
 

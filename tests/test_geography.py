@@ -206,7 +206,7 @@ def tours_of(spark, stations):
     tours = defaultdict(list)
     for stop in records(rebalancing.van_routes(frame(spark, stations, LAYER)).orderBy("stop_no")):
         tours[stop["route_id"]].append(stop)
-    return list(tours.values())
+    return [tour for route_id, tour in tours.items() if route_id is not None]
 
 
 @on_every_map
@@ -214,17 +214,19 @@ def test_van_tours_can_be_driven(spark, maps, map_name):
     stations = maps[map_name]
     by_id = {station["station_id"]: station for station in stations}
     tours = tours_of(spark, stations)
-    visited = [stop["station_id"] for tour in tours for stop in tour]
-    assert len(visited) == len(set(visited)) > 0
+    moved = defaultdict(int)
+    assert tours
     for tour in tours:
         aboard, previous = 0, by_id[tour[0]["station_id"]]
         for number, stop in enumerate(tour, 1):
             station = by_id[stop["station_id"]]
+            moved[stop["station_id"]] += stop["bikes"]
             if stop["action"] == "pickup":
-                assert station["bikes_available"] - stop["bikes"] >= station["capacity"] / 2
+                assert station["bikes_available"] - moved[stop["station_id"]] >= station["capacity"] / 2
                 aboard += stop["bikes"]
             else:
                 assert station["low_stock"]
+                assert station["bikes_available"] + moved[stop["station_id"]] < station["capacity"] * 0.3 + 1
                 aboard -= stop["bikes"]
             assert stop["bikes"] > 0 and 0 <= aboard <= rebalancing.VAN_BIKES
             assert (stop["stop_no"], stop["van_bikes"]) == (number, aboard)
@@ -234,7 +236,7 @@ def test_van_tours_can_be_driven(spark, maps, map_name):
 
 
 def test_a_van_drives_straight_along_a_street(spark):
-    street = stations_at([(50.0 + n * 400 / DEGREE_M, 5.0, 0 if n % 2 else 16) for n in range(10)])
+    street = stations_at([(50.0 + n * 100 / DEGREE_M, 5.0, 0 if n % 2 else 16) for n in range(10)])
     (tour,) = tours_of(spark, street)
     assert [stop["station_id"] for stop in tour] == [station["station_id"] for station in street]
 
@@ -242,5 +244,19 @@ def test_a_van_drives_straight_along_a_street(spark):
 def test_a_crowded_town_is_planned_in_districts_that_still_serve_it(spark):
     town = stations_at(scattered(random.Random(5), 3_000, 52.0, 21.0, 6_000, bikes=(0, 18, 18)))
     served = [s for tour in tours_of(spark, town) for s in tour if s["action"] == "dropoff"]
-    assert len(served) >= 0.98 * len(low_ones(town))
+    assert sum(stop["bikes"] for stop in served) == 6 * len(low_ones(town))
     assert sum(stop["leg_m"] for stop in served) / len(served) < 400
+
+
+def test_supply_reaches_demand_across_every_border_and_the_rest_is_reported(spark):
+    rng = random.Random(8)
+    apart = scattered(rng, 251, 52.0, 21.0, 50, [0]) + scattered(rng, 250, 52.0063, 21.0, 50, [18])
+    across_borders = [(0.0, 179.99994, 0), (0.0, -179.99994, 18), (10.0, 0.2, 0), (10.0, -0.2, 18)]
+    around_a_depot = [(30.0 + n * 1e-4, 5.0, 0) for n in range(10)]
+    *stations, remote = stations_at([*apart, *across_borders, *around_a_depot, (-40.0, 5.0, 0)])
+    depot = dict(zip(LAYER.names, (1, 30.0, 5.0, 200, 200, 100.0, False)))
+    routes = rebalancing.van_routes(frame(spark, [*stations, remote, depot], LAYER))
+    delivered = routes.where("action = 'dropoff'").groupBy("station_id").sum("bikes")
+    assert values(delivered, "*") == sorted((s["station_id"], 6) for s in low_ones(stations))
+    unserved = routes.where("action = 'unserved'")
+    assert values(unserved, "station_id", "bikes") == [(remote["station_id"], 6)]
