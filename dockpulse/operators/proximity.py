@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.functions import sphere
+from dockpulse.operators.joins import join_lookup
 from dockpulse.operators.rows import first_few
 from dockpulse.session import task_count
 from dockpulse.sources.scratch import materialize, materialize_with
@@ -94,6 +95,24 @@ def is_sparse(points: DataFrame, radius_m: int) -> bool:
     return not _any_group_exceeds(points, [cell], TARGETS_PER_CELL)
 
 
+def with_crowding(points: DataFrame, radius_m: int) -> DataFrame:
+    """Add whether a point's cell is ``crowded``, and ``near_crowd`` if such a cell may be in reach."""
+    edge = _edge_for(radius_m)
+    own_cell = sphere.cell(F.col("point"), edge)
+    sizes = points.groupBy(own_cell.alias("cell")).count()
+    crowds, found = materialize_with(
+        sizes.where(F.col("count") > TARGETS_PER_CELL).select("cell"), "crowds", F.count("*")
+    )
+    visits = points.withColumn("cell", F.explode(sphere.cells_near(F.col("point"), edge)))
+    touching = (
+        join_lookup(visits, crowds, ["cell"], found, identity="station_id")
+        .groupBy("station_id")
+        .agg(F.bool_or(F.col("cell") == own_cell).alias("crowded"))
+    )
+    flags = {"near_crowd": F.isnotnull("crowded"), "crowded": F.col("crowded").eqNullSafe(True)}
+    return points.join(touching, "station_id", "left").withColumns(flags)
+
+
 def pairs_within(points: DataFrame, radius_m: int) -> DataFrame:
     """Each pair of rows with a ``station_id`` and a ``point`` that lie within the radius.
 

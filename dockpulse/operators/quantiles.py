@@ -28,14 +28,13 @@ def with_quantile(
 
 
 def banded_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, band_width: int, percents: Mapping[str, int]
+    counts: DataFrame, keys: Sequence[str], value: str, band_width: int, percents: Mapping[str, int]
 ) -> DataFrame:
-    """One row per group with ``group_size`` and the named quantiles of a column.
+    """One row per group with ``group_size`` and the named quantiles of values with a ``count``.
 
     This suits values that may all differ. Bands of values are counted first; only the bands that
-    hold a wanted position are then sorted, each by itself and with one row per distinct value.
+    hold a wanted position are then sorted, each by itself. The counts are read twice, so store them.
     """
-    counts = rows.groupBy(*keys, value).count()
     counts = counts.withColumn("_band", F.floor(F.col(value) / band_width))
     group = Window.partitionBy(*keys)
     bands = (

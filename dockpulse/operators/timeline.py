@@ -32,7 +32,8 @@ def with_adjacent(
 ) -> DataFrame:
     """Add ``previous_<column>`` and ``next_<column>`` from each row's neighbours within its key.
 
-    ``order`` starts with a timestamp column and has no ties within a key.
+    ``order`` starts with a timestamp column and has no ties within a key. All rows are shuffled
+    once; only those at the seams are shuffled again.
     """
     piece = bucket(order[0], slice_seconds)
     inside = Window.partitionBy(*keys, piece).orderBy(*order)
@@ -46,12 +47,13 @@ def with_adjacent(
         }
     )
     at_seam = F.col("_opens") | F.col("_closes")
-    across = Window.partitionBy(*keys, F.when(~at_seam, piece)).orderBy(*order)
+    across = Window.partitionBy(*keys).orderBy(*order)
     mended = {
         name: F.when(F.col(seam), neighbour.over(across)).otherwise(F.col(name))
         for name, neighbour, seam in wanted
     }
-    return rows.withColumns(mended).drop("_opens", "_closes")
+    seams = rows.where(at_seam).withColumns(mended)
+    return rows.where(~at_seam).unionByName(seams).drop("_opens", "_closes")
 
 
 def with_running(

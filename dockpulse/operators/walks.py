@@ -1,19 +1,24 @@
 """Shortest paths along links between nearby points, for all starting points at once.
 
-The search spreads backwards from the goals and keeps one best path per point. Where points crowd
-together, their links are too many to list, so a pass takes one hop by a nearest-neighbour search.
-Otherwise the links of the points that are left are stored and a pass follows them for many hops.
+The search spreads backwards from the goals, keeps the best path so far for each point, and goes on
+from the points whose path has improved. Outside crowded cells the links are stored, and a pass
+follows them for many hops. In and around a crowded cell they are too many to list, so there a pass
+takes one hop by a nearest-neighbour search. A crowd that no path reaches costs nothing.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockpulse.operators.proximity import is_sparse, nearest, pairs_within
-from dockpulse.operators.rows import having, stack
+from dockpulse.operators.proximity import nearest, pairs_within, with_crowding
+from dockpulse.operators.rows import stack
 from dockpulse.sources.scratch import materialize, materialize_with
 
+# A pass follows the stored links for twice as many hops as the one before, up to this many.
 HOPS_PER_PASS = 12
 
+# One more hop outweighs any walk.
+_HOP_METRES = 2**36
+
 
 def shortest_walks(starts: DataFrame, goals: DataFrame, link_m: int) -> DataFrame:
     """For each start the path to a goal with the fewest links, then metres, then the least id.
@@ -26,46 +31,77 @@ def shortest_walks(starts: DataFrame, goals: DataFrame, link_m: int) -> DataFram
     Returns:
         ``station_id``, and ``hops``, ``walk_m`` and ``target_id``, which are null without a path.
     """
-    frontier = goals.select("station_id", "point", _path(F.lit(0), F.lit(0), F.col("station_id")))
-    unreached, reached = starts.select("station_id", "point"), []
-    hops, spreading = 0, True
-    while spreading:
-        # The first hop settles most starts, so their links are never needed.
-        if hops and is_sparse(stack([frontier, unreached]), link_m):
-            paths, hops = _several_hops(frontier, unreached, link_m), hops + HOPS_PER_PASS
-        else:
-            paths, hops = _one_hop(frontier, unreached, link_m), hops + 1
-        newest = F.col("path.hops") == hops
-        goes_on = F.bool_or(newest) & F.bool_or(F.col("path").isNull())
-        tried = unreached.join(paths, "station_id", "left")
-        outcome, spreading = materialize_with(tried, "walks", goes_on)
-        frontier, unreached = outcome.where(newest), outcome.where("path IS NULL").drop("path")
-        reached.append(having(outcome, "path"))
-    return stack([*reached, unreached]).select("station_id", "path.*")
-
-
-def _one_hop(frontier: DataFrame, unreached: DataFrame, link_m: int) -> DataFrame:
-    targets = frontier.select("station_id", "point", "path.*")
-    targets = targets.toDF("target_id", "point", "hops", "head_start", "tie")
-    found = nearest(unreached.toDF("seeker_id", "point"), targets, link_m, count=1)
-    path = _path(F.col("hops") + 1, F.col("cost"), F.col("tie"))
+    starts = starts.select("station_id", "point")
+    arrived = goals.select("station_id", "point", _path(F.lit(0), F.lit(0), F.col("station_id")))
+    reached = F.col("path").isNotNull()
+    # The first hop often settles all starts, and the goals' links are never needed after it.
+    points, goes_on = materialize_with(
+        starts.join(_one_hop(arrived, starts, link_m), "station_id", "left"),
+        "walks",
+        F.bool_or(reached) & F.bool_or(~reached),
+    )
+    if goes_on:
+        points = _spread(with_crowding(points, link_m).withColumn("fresh", reached), link_m)
+    return points.select("station_id", "path.*")
+
+
+def _spread(points: DataFrame, link_m: int) -> DataFrame:
+    """Improve the paths until no point is ``fresh``: has a path that its neighbours have not seen."""
+    fresh_in_crowd = F.bool_or(F.when(F.col("fresh"), F.col("near_crowd")))
+    points, in_crowd = materialize_with(points, "walks", fresh_in_crowd)
+    links = materialize(_links(points.where(~F.col("crowded")), link_m), "links")
+    hops = HOPS_PER_PASS // 4
+    while in_crowd is not None:
+        fresh = points.where("fresh")
+        offers = [_several_hops(fresh, links, hops)]
+        if in_crowd:
+            across = _one_hop(fresh.where("near_crowd"), points.where("near_crowd"), link_m)
+            offers.append(across.withColumn("steps", F.lit(hops)))
+        best = stack(offers).groupBy("station_id").agg(_best_offer())
+        improved = F.coalesce(F.col("offer.path") < F.col("path"), F.isnotnull("offer"))
+        changes = {
+            "path": F.least("path", "offer.path"),
+            "fresh": improved & (F.col("near_crowd") | (F.col("offer.steps") == hops)),
+        }
+        tried = points.join(best, "station_id", "left").withColumns(changes).drop("offer")
+        points, in_crowd = materialize_with(tried, "walks", fresh_in_crowd)
+        hops = min(2 * hops, HOPS_PER_PASS)
+    return points
+
+
+def _one_hop(frontier: DataFrame, seekers: DataFrame, link_m: int) -> DataFrame:
+    targets = frontier.select(
+        F.col("station_id").alias("target_id"),
+        "point",
+        "path.hops",
+        (F.col("path.hops") * _HOP_METRES + F.col("path.walk_m")).alias("head_start"),
+        F.col("path.target_id").alias("tie"),
+    )
+    asking = seekers.select(F.col("station_id").alias("seeker_id"), "point")
+    path = _path(F.col("hops") + 1, F.col("cost") % _HOP_METRES, F.col("tie"))
+    found = nearest(asking, targets, link_m, count=1)
     return found.select(F.col("seeker_id").alias("station_id"), path)
 
 
-def _several_hops(frontier: DataFrame, unreached: DataFrame, link_m: int) -> DataFrame:
-    links = materialize(_links(stack([frontier.drop("path"), unreached]), link_m), "links")
-    extended = _path(
-        F.col("path.hops") + (F.col("station_id") != F.col("neighbour")).cast("int"),
-        F.col("path.walk_m") + F.col("distance_m"),
-        F.col("path.target_id"),
-    )
-    destination, best = F.col("neighbour").alias("station_id"), F.min(extended).alias("path")
-    paths = frontier.drop("point")
-    for _ in range(HOPS_PER_PASS):
-        paths = paths.join(links, "station_id").groupBy(destination).agg(best)
+def _several_hops(frontier: DataFrame, links: DataFrame, hops: int) -> DataFrame:
+    """The best ``path`` within some hops of the frontier, and how many ``steps`` away it begins."""
+    moves = (F.col("station_id") != F.col("neighbour")).cast("int")
+    walk_m = F.col("path.walk_m") + F.col("distance_m")
+    paths = frontier.select("station_id", "path", F.lit(0).alias("steps"))
+    for _ in range(hops):
+        extended = paths.join(links, "station_id").select(
+            F.col("neighbour").alias("station_id"),
+            _path(F.col("path.hops") + moves, walk_m, F.col("path.target_id")),
+            (F.col("steps") + moves).alias("steps"),
+        )
+        paths = extended.groupBy("station_id").agg(_best_offer()).select("station_id", "offer.*")
     return paths
 
 
+def _best_offer() -> Column:
+    return F.min(F.struct("path", "steps")).alias("offer")
+
+
 def _links(points: DataFrame, link_m: int) -> DataFrame:
     """Each link in both directions, and one from each point to itself that keeps its path."""
 
@@ -74,7 +110,8 @@ def _links(points: DataFrame, link_m: int) -> DataFrame:
 
     both_ways = F.inline(F.array(link("a", "b"), link("b", "a")))
     staying = points.selectExpr("station_id", "station_id AS neighbour", "0 AS distance_m")
-    return pairs_within(points, link_m).select(both_ways, "distance_m").unionByName(staying)
+    pairs = pairs_within(points.select("station_id", "point"), link_m)
+    return pairs.select(both_ways, "distance_m").unionByName(staying)
 
 
 def _path(hops: Column, walk_m: Column, target_id: Column) -> Column:

@@ -12,6 +12,7 @@ from dockpulse.operators.quantiles import banded_quantiles
 from dockpulse.operators.rows import stack
 from dockpulse.plans.alerts import readable_alerts
 from dockpulse.sources import tables
+from dockpulse.sources.scratch import materialize
 
 
 def alert_discrepancies(history: DataFrame, alert_log: DataFrame) -> DataFrame:
@@ -33,14 +34,15 @@ def publishing_discrepancies(alert_log: DataFrame, alert_messages: DataFrame) ->
 
 def write_delays(history: DataFrame) -> DataFrame:
     """Per hour of writing, the exact median, 95th percentile and maximum of the rows' delay."""
-    rows = history.select(
+    same_delay = history.groupBy(
         bucket_start("processed_at", HOUR).alias("hour_start"),
         "processed_at",
         seconds_between("event_time", "processed_at").alias("delay"),
     )
+    counts = materialize(same_delay.count(), "write-delays")
     percents = {"median_delay": 50, "p95_delay": 95, "max_delay": 100}
-    delays = banded_quantiles(rows, ["hour_start"], "delay", band_width=1, percents=percents)
-    batches = rows.groupBy("hour_start").agg(F.count_distinct("processed_at").alias("batches"))
+    delays = banded_quantiles(counts, ["hour_start"], "delay", band_width=1, percents=percents)
+    batches = counts.groupBy("hour_start").agg(F.count_distinct("processed_at").alias("batches"))
     return delays.join(batches, "hour_start").select(
         "hour_start", F.col("group_size").alias("row_count"), "batches", *percents
     )

@@ -7,11 +7,12 @@ from dockpulse.catalog import query
 from dockpulse.functions.clock import DAY, MICROS, bucket, seconds_between, utc_date
 from dockpulse.functions.stock import is_full, is_low
 from dockpulse.functions.text import report_figure
+from dockpulse.operators.joins import join_lookup
 from dockpulse.operators.rows import first_few, having
 from dockpulse.operators.timeline import runs, with_adjacent, with_running
 from dockpulse.plans.readings import STALE_SECONDS, distinct_readings
 from dockpulse.sources import tables
-from dockpulse.sources.scratch import materialize
+from dockpulse.sources.scratch import materialize, materialize_with
 
 CHRONIC_DAYS = 3
 
@@ -80,10 +81,11 @@ def recovery_times(alert_log: DataFrame, history: DataFrame) -> DataFrame:
     reading = ["station_id", "event_time"]
     alerts = alert_log.select(*reading, F.lit(True).alias("alert"))
     stocked = history.where(~is_low()).select(*reading, F.lit(False).alias("alert"))
-    instants = (
+    instants = materialize(
         having(alerts.unionByName(stocked), *reading)
         .groupBy(*reading)
-        .agg(F.count_if("alert").alias("logged_rows"), F.bool_or(~F.col("alert")).alias("stocked"))
+        .agg(F.count_if("alert").alias("logged_rows"), F.bool_or(~F.col("alert")).alias("stocked")),
+        "instants",
     )
     next_stocked = {"recovered_at": F.when(F.col("stocked"), F.col("event_time"))}
     return (
@@ -142,14 +144,16 @@ def daily_ranking(history: DataFrame, count: int = 10) -> DataFrame:
     days = materialize(days.withColumn("earlier_pct", day_before), "station-days")
 
     listed = first_few(days, ["event_date"], ["avg_occupancy_pct", "station_id"], count, "day_rank")
+    listed, size = materialize_with(listed, "listed-stations", F.count("*"))
     rivals = days.select(
         F.date_add("event_date", 1).alias("event_date"),
         F.col("avg_occupancy_pct").alias("rival_pct"),
         F.col("station_id").alias("rival_id"),
     )
+    not_after = F.struct("rival_pct", "rival_id") <= F.struct("earlier_pct", "station_id")
+    compared = having(listed, "earlier_pct")
     earlier_ranks = (
-        rivals.join(having(listed, "earlier_pct"), "event_date")
-        .where(F.struct("rival_pct", "rival_id") <= F.struct("earlier_pct", "station_id"))
+        join_lookup(rivals, compared, ["event_date"], size, not_after, identity="rival_id")
         .groupBy("event_date", "station_id")
         .agg(F.count("*").cast("int").alias("previous_rank"))
     )

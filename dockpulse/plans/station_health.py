@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from dockpulse.catalog import query
 from dockpulse.functions import stock
 from dockpulse.functions.clock import HOUR, bucket, seconds_between
+from dockpulse.operators.joins import join_lookup
 from dockpulse.operators.rows import having
 from dockpulse.operators.timeline import runs, with_adjacent
 from dockpulse.plans.readings import STALE_SECONDS, distinct_readings
 from dockpulse.sources import tables
+from dockpulse.sources.scratch import materialize_with
 
 OUTAGE_MARGIN_SECONDS = 300
 FROZEN_READINGS = 10
@@ -44,16 +46,14 @@ def reporting_gaps(history: DataFrame) -> DataFrame:
         .select(
             F.col("last").alias("quiet_from"),
             F.col("next_first").alias("quiet_until"),
-            F.explode(F.array(own_hour - 1, own_hour)).alias("quiet_hour"),
+            F.explode(F.array(own_hour - 1, own_hour)).alias("hour"),
         )
     )
-    covers_gap = [
-        F.col("hour") == F.col("quiet_hour"),
-        seconds_between("gap_start", "quiet_from") <= OUTAGE_MARGIN_SECONDS,
-        seconds_between("quiet_until", "gap_end") <= OUTAGE_MARGIN_SECONDS,
-    ]
+    outages, size = materialize_with(outages, "outages", F.count("*"))
+    margins = seconds_between("gap_start", "quiet_from"), seconds_between("quiet_until", "gap_end")
+    covers = F.greatest(*margins) <= OUTAGE_MARGIN_SECONDS
     system_wide = F.col("quiet_from").isNotNull().alias("system_wide")
-    return gaps.join(outages, covers_gap, "left").select(
+    return join_lookup(gaps, outages, ["hour"], size, covers, "left", identity="station_id").select(
         "station_id", "gap_start", "gap_end", "gap_seconds", system_wide
     )
 

@@ -1,5 +1,7 @@
 """How stations and the network are used over time."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,17 +44,20 @@ def regular_series(history: DataFrame, step_seconds: int = QUARTER_HOUR) -> Data
 
 def network_timeline(history: DataFrame) -> DataFrame:
     """Per quarter hour, parked bikes and empty, low and full stations, each counted once."""
+    # Time and id as one number: ordering by a struct would make Spark sort the whole history.
+    micros = F.unix_micros("event_time").cast("decimal(18, 0)")
     flagged = having(history, "station_id", "bikes_available").withColumns(
         {
             "bucket_start": clock.bucket_start("event_time", QUARTER_HOUR),
             "low": is_low(),
             "full": is_full(),
+            "recency": micros * F.lit(Decimal(2**64)) + F.col("id"),
         }
     )
     states = latest(
         flagged,
         keys=["bucket_start", "station_id"],
-        order=["event_time", "id"],
+        order=["recency"],
         columns=["bikes_available", "low", "full"],
     )
     return states.groupBy("bucket_start").agg(

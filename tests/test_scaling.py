@@ -114,3 +114,21 @@ def test_a_reading_goes_to_the_same_task_whatever_the_order_of_its_batch(hub, tm
     forward, backward = paired(F.asc("message_id")), paired(F.desc("message_id"))
     assert values(forward, "*") == values(backward, "*")
     assert largest_share(forward) < 0.3
+
+
+def test_only_the_rows_at_seams_are_shuffled_twice(hub):
+    steps = timeline.with_adjacent(hub, ["station_id"], ["event_time"], previous=["message_id"])
+    plan = physical_plan(steps)
+    inner, seams = (re.findall(r"(?:- |\) )(Filter|\w*Exchange)", part) for part in plan.split("Range"))
+    assert (inner, seams) == (["Filter", "Exchange"], ["Exchange", "Filter", "ReusedExchange"])
+
+
+@pytest.mark.parametrize(
+    "name", ["alert_recovery_times", "archive_write_delay", "daily_emptiest_stations"]
+)
+def test_the_history_is_aggregated_once_and_not_read_again(spark, awkward_dir, name):
+    assert "station_status" not in str(all_queries()[name](spark, awkward_dir).inputFiles())
+
+
+def test_the_fleet_timeline_does_not_sort_the_history(spark, awkward_dir):
+    assert "Sort" not in physical_plan(all_queries()["fleet_timeline"](spark, awkward_dir))
