@@ -27,7 +27,7 @@ def change_model() -> ProfiledRegression:
     return ProfiledRegression(
         LinearRegression(solver="normal", regParam=0.01),
         LinearRegressionModel,
-        label=bounded(F.col("mean") - F.col("previous_mean")),
+        label=F.col("mean") - F.col("previous_mean"),
         profiled=profiled,
         features=[*_recent_course(), change, change * wet, pull_to_usual_level],
         neutral_labels=[0.0],
