@@ -1,6 +1,7 @@
 """The history and alert tables in a relational database, for dashboards that read only SQL."""
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import types as T
 
 from dockpulse.rules import MAX_NAME_LENGTH
 
+INDEXED_COLUMNS = frozenset({"id", "event_time", "station_id"})
+
 
 @dataclass(frozen=True)
 class Database:
@@ -24,8 +27,28 @@ class Database:
     connections: int = 8
 
     def create(self, spark: SparkSession, table: str, schema: T.StructType) -> None:
-        """Create a table if it is absent."""
+        """Create a table if it is absent, and those of its indexes that it lacks.
+
+        The unique one on ``id`` keeps each batch's check for stored rows from scanning the table.
+        """
         self._insert(spark.createDataFrame([], schema).limit(0), table)
+        with self._connection(spark) as connection:
+            for column in sorted(INDEXED_COLUMNS - self.indexed_columns(spark, table)):
+                kind = "UNIQUE INDEX" if column == "id" else "INDEX"
+                connection.createStatement().executeUpdate(
+                    f'CREATE {kind} {table}_by_{column} ON {table} ("{column}")'
+                )
+
+    def indexed_columns(self, spark: SparkSession, table: str) -> set[str]:
+        """The columns that lead an index of a table."""
+        with self._connection(spark) as connection:
+            facts = connection.getMetaData()
+            stored_name = table.upper() if facts.storesUpperCaseIdentifiers() else table
+            parts, columns = facts.getIndexInfo(None, None, stored_name, False, True), set()
+            while parts.next():
+                if parts.getInt("ORDINAL_POSITION") == 1:
+                    columns.add(parts.getString("COLUMN_NAME"))
+            return columns
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """A whole table, read in parallel by ranges of ``id``."""
@@ -42,6 +65,13 @@ class Database:
         present = present.where(F.col("id").between(least, greatest)).select("id")
         self._insert(rows.join(present, "id", "anti"), table)
 
+    def _connection(self, spark: SparkSession) -> closing:
+        """A plain connection, through the connector that Spark registered at its first access."""
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        return closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties))
+
     def _by_ranges(self, spark: SparkSession, table: str, least: int, greatest: int) -> DataFrame:
         return self._select(
             spark,

@@ -105,6 +105,7 @@ def test_mirroring_adds_only_the_rows_that_the_database_lacks(spark, database):
     for _ in range(2):
         database.create(spark, "station_status", schemas.HISTORY)
     assert database.read(spark, "station_status").isEmpty()
+    assert database.indexed_columns(spark, "station_status") == {"id", "event_time", "station_id"}
     for load in (rows[1:3], [], rows):
         database.mirror(frame(spark, load, schemas.HISTORY), "station_status")
     assert_same_rows(records(database.read(spark, "station_status")), rows)
