@@ -13,12 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.catalog import all_queries, purpose
 from dockpulse.models import next_hour, station_types
-from dockpulse.plans import archiving, readings, reports, station_map, station_tables, topic_health
+from dockpulse.plans import (
+    archiving,
+    readings,
+    reports,
+    station_map,
+    station_tables,
+    topic_health,
+    upkeep,
+)
 from dockpulse.plans.notifications import ChatAccounts
 from dockpulse.rules import Rules
 from dockpulse.session import build_session
 from dockpulse.sources import parquet, tables
 from dockpulse.sources.archive import ArchiveTable
+from dockpulse.sources.chats import Chats, LiveChats, RecordedChats
 from dockpulse.sources.database import Database
 from dockpulse.sources.topics import topic_at
 from dockpulse.streaming import (
@@ -32,7 +41,7 @@ from dockpulse.streaming import (
 )
 from dockpulse.streaming.end_to_end import run_all
 from dockpulse.streaming.monitor import MonitorSinks, start_monitor
-from dockpulse.streaming.notifier import start_notifier
+from dockpulse.streaming.notifier import OUTBOX_TABLE, start_notifier
 from dockpulse.streaming.runtime import StreamJob, run_until_stopped
 
 _TOPIC = "a folder or kafka://host:port/topic"
@@ -61,12 +70,16 @@ OPTIONS = {
     "trigger": {"default": "10 seconds", "help": "interval between batches (%(default)s)"},
     "once": {"action": "store_true", "help": "process what is there, then stop"},
     "drain": {"action": "store_true", "help": "like --once, but emit everything and end for good"},
-    "dry-run": {"action": "store_true", "help": "write receipts without contacting anybody"},
-    "kept-days": {"type": int, "default": archiving.KEPT_DAYS, "help": "days kept in full"},
+    "outbox": {"required": True, "help": "the outbox table that notify or bot fills"},
+    "receipts": {"required": True, "help": "the receipts table that deliver or bot fills"},
+    "responses": {"help": "contact nobody, and answer posts from this Parquet log of responses"},
+    "posts-per-second": {"type": float, "default": 1.0, "help": "for each service (%(default)s)"},
+    "kept-days": {"type": int, "default": upkeep.KEPT_DAYS, "help": "days kept in full"},
     "loads": {"type": int, "default": 1, "help": "number of loads to split the new rows into"},
     **_RULES,
 }
 _STREAM = ("output", "trigger", "once", "drain")
+_CHATS = ("responses", "posts-per-second")
 
 # Streaming jobs and the options that they take, in the order of their parameters.
 _PLAIN_STREAMS = {
@@ -143,7 +156,9 @@ def _parser() -> argparse.ArgumentParser:
     add("run-all", _run_all, "station-polls", "weather-polls", "output", *_RULES)
     add("monitor", _monitor, *topics, "alerts", "archive", "jdbc-url", *_STREAM, *_RULES)
     add("notify", _notify, "alerts", *_STREAM)
-    add("deliver", _deliver, "alerts", "dry-run", *_STREAM)
+    add("deliver", _deliver, "outbox", *_CHATS, *_STREAM)
+    add("bot", _bot, "alerts", *_CHATS, *_STREAM)
+    add("retry", _retry, "receipts", "outbox", "output", *_CHATS)
     for name, (start, *inputs) in _PLAIN_STREAMS.items():
         rules = _RULES if "rules" in inspect.signature(start).parameters else ()
         run = _plain_stream(start, inputs, takes_rules=bool(rules))
@@ -151,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
     add("load", _load, "history", "alert-log", "archive")
     add("backfill", _backfill, *topics, "archive", *_RULES)
     add("expire", _expire, "archive", "kept-days")
+    add("merge-files", _merge_files, "archive")
     add("quarantine", _quarantine, *topics, "output")
     add("current-stations", _current_stations, "history", "stations", "output", "loads")
     add("daily-rollup", _daily_rollup, "history", "output", "loads")
@@ -199,10 +215,20 @@ def _notify(spark: SparkSession, args: Namespace) -> None:
 
 
 def _deliver(spark: SparkSession, args: Namespace) -> None:
-    """Post alerts to the chat services that the environment enables."""
-    accounts = ChatAccounts.from_environment(os.environ)
-    send = delivery.dry_run if args.dry_run else delivery.HttpSender(accounts)
-    _stream(spark, args, delivery.start_delivery, args.alerts, accounts.channels(), send)
+    """Print an outbox's console notifications and post the others to their chat services."""
+    _stream(spark, args, delivery.start_delivery, args.outbox, _chats(spark, args))
+
+
+def _bot(spark: SparkSession, args: Namespace) -> None:
+    """Print every alert and post it to the chat services that the environment enables."""
+    channels = ChatAccounts.from_environment(os.environ).channels()
+    _stream(spark, args, delivery.start_bot, args.alerts, channels, _chats(spark, args))
+
+
+def _retry(spark: SparkSession, args: Namespace) -> None:
+    """Post failed notifications again, and set aside those that cannot be delivered."""
+    undeliverable = f"{args.output}/{delivery.UNDELIVERABLE_TABLE}"
+    delivery.retry_failed(spark, args.receipts, args.outbox, undeliverable, _chats(spark, args))
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -220,11 +246,20 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 def _expire(spark: SparkSession, args: Namespace) -> None:
     """Replace the archive's old days by hourly summaries; print the folders now unused."""
     history = ArchiveTable.history(spark, args.archive)
-    archiving.expire(history, f"{args.archive}/hourly_history", args.kept_days)
-    for folder in history.expired_folders():
+    upkeep.expire(history, f"{args.archive}/hourly_history", args.kept_days)
+    for folder in history.retired_paths():
         print(folder)
 
 
+def _merge_files(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of the archive's past days; print the folders now unused."""
+    for kind in (ArchiveTable.history, ArchiveTable.alerts):
+        table = kind(spark, args.archive)
+        upkeep.merge_files(table)
+        for folder in table.retired_paths():
+            print(folder)
+
+
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
     """Sort both input topics into clean tables and a quarantine."""
     topic_health.quarantine(args.stations.read(spark), args.weather.read(spark), args.output)
@@ -289,6 +324,12 @@ def _history(spark: SparkSession, args: Namespace) -> DataFrame:
     return tables.history_at(spark, args.history)
 
 
+def _chats(spark: SparkSession, args: Namespace) -> Chats:
+    if args.responses:
+        return RecordedChats(spark.read.parquet(args.responses))
+    return LiveChats(ChatAccounts.from_environment(os.environ).urls(), args.posts_per_second)
+
+
 def _database(url: str) -> Database:
     variables = {"user": "DB_USER", "password": "DB_PASSWORD"}
     return Database(url, {key: os.environ[v] for key, v in variables.items() if v in os.environ})

@@ -1,6 +1,5 @@
-"""Filling, repairing and bounding the stored history."""
+"""Filling and repairing the stored history."""
 
-import datetime
 import uuid
 from functools import partial
 
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dockpulse import schemas
 from dockpulse.catalog import query
-from dockpulse.functions.clock import HOUR, bucket_start, utc_date
+from dockpulse.functions.clock import utc_date
 from dockpulse.functions.stock import name_fits
 from dockpulse.operators.rows import stack
 from dockpulse.plans import messages
@@ -21,8 +20,6 @@ from dockpulse.sources.archive import IMPORT_LOAD, ArchiveTable
 from dockpulse.sources.scratch import cached, scratch_folder
 from dockpulse.sources.topics import Topic
 
-KEPT_DAYS = 7
-
 
 def load_table(rows: DataFrame, table: ArchiveTable, rejects: str) -> None:
     """Import an export of the history or alert table, replacing earlier imports of its dates.
@@ -101,6 +98,8 @@ def backfill(
 
     Only the dates on which the topic has weather are read from the history. Each date's new rows
     appear all at once, so a run after an interruption adds exactly the dates that are missing.
+    Pairs whose name is too long are added to ``rejects`` unless they are there. Expired days are
+    passed over, since their summaries do not say which readings they hold.
     """
     spark = history.spark
     conditions = messages.weather_readings(weather.read(spark), rules)
@@ -127,51 +126,14 @@ def backfill(
     with cached(readings.join(archived, is_known, "anti")) as missing:
         pairs = pair_with_weather(missing, conditions, rules)
         too_long = pairs.where(~name_fits()).withColumn("event_date", utc_date("event_time"))
-        parquet.write_partitions(too_long, rejects, "event_date")
-        return history.append(pairs.where(name_fits()), f"backfill-{uuid.uuid4().hex[:12]}")
-
-
-def hourly_summary(history: DataFrame) -> DataFrame:
-    """The figures per station and hour that outlive the history's rows."""
-    return history.groupBy("station_id", bucket_start("event_time", HOUR).alias("hour_start")).agg(
-        F.count("*").alias("row_count"),
-        F.count("occupancy_rate").alias("rated_rows"),
-        F.avg("occupancy_rate").alias("avg_occupancy"),
-        F.min("bikes_available").alias("min_bikes"),
-        F.max("bikes_available").alias("max_bikes"),
-        F.avg("temp").alias("avg_temp"),
-        F.max("rain").alias("max_rain"),
-    )
-
-
-def expire(history: ArchiveTable, summaries: str, kept_days: int = KEPT_DAYS) -> DataFrame:
-    """Replace the days more than ``kept_days`` before the newest by hourly summaries.
+        unknown = too_long.exceptAll(parquet.read_folder(spark, rejects, too_long.schema))
+        load = f"backfill-{uuid.uuid4().hex[:12]}"
+        parquet.append_once(unknown, rejects, load, "event_date")
+        return history.append(pairs.where(name_fits()), load)
 
-    The old days leave the table only once their summary is stored in ``summaries`` and accounts
-    for every row. Newer days are not rewritten.
 
-    Returns:
-        All summaries stored so far.
-    """
-    rows = history.read()
-    sizes = dict(rows.groupBy("event_date").count().collect())
-    old_days = [day for day in sizes if (max(sizes) - day).days > kept_days]
-    summary = hourly_summary(rows.where(F.col("event_date").isin(old_days)))
-    summary = summary.withColumn("event_date", utc_date("hour_start"))
-    if old_days:
-        parquet.write_partitions(parquet.clustered(summary, "event_date"), summaries, "event_date")
-    stored = parquet.read_folder(history.spark, summaries, summary.schema)
-    if old_days:
-        just_written = stored.where(F.col("event_date").isin(old_days))
-        summarized = just_written.agg(F.sum("row_count")).first()[0]
-        kept = history.read().where(~F.col("event_date").isin(old_days)).count()
-        if summarized + kept != sum(sizes.values()):
-            raise RuntimeError("summarized and kept rows do not add up; nothing has expired")
-        history.expire_before(max(sizes) - datetime.timedelta(days=kept_days))
-    return stored.drop("event_date")
-
-
-def _copy_of_history(spark: SparkSession, data_dir: str, archive: str) -> ArchiveTable:
+def copy_of_history(spark: SparkSession, data_dir: str, archive: str) -> ArchiveTable:
+    """A data folder's history, imported into a new archive."""
     table = ArchiveTable.history(spark, archive).create()
     table.import_rows(tables.history(spark, data_dir))
     return table
@@ -189,7 +151,7 @@ def load_archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per day and station before and after repairing the archive from the retained topics."""
     archive = scratch_folder(spark, "backfill")
-    history = _copy_of_history(spark, data_dir, archive)
+    history = copy_of_history(spark, data_dir, archive)
     topics = tables.station_topic(data_dir), tables.weather_topic(data_dir)
     backfill(*topics, history, f"{archive}/rejected/backfill")
     original = F.col("load") == IMPORT_LOAD
@@ -202,10 +164,3 @@ def backfill_archive(spark: SparkSession, data_dir: str) -> DataFrame:
             F.avg("occupancy_rate").alias("avg_occupancy"),
         )
     )
-
-
-@query
-def expire_old_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly summaries that replace history rows older than a week."""
-    archive = scratch_folder(spark, "retention")
-    return expire(_copy_of_history(spark, data_dir, archive), f"{archive}/hourly_history")

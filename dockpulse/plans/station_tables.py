@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.catalog import query
-from dockpulse.functions.clock import utc_date
+from dockpulse.functions.clock import DAY, bucket, utc_date
 from dockpulse.functions.stock import is_low
 from dockpulse.operators.rows import having, latest
 from dockpulse.operators.timeline import runs, with_running
 from dockpulse.plans import messages
 from dockpulse.plans.readings import distinct_readings
 from dockpulse.schemas import DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, record
-from dockpulse.sources import parquet, tables
+from dockpulse.sources import files, parquet, tables
 from dockpulse.sources.merged import MergedTable
 from dockpulse.sources.scratch import materialize, scratch_folder
 
@@ -51,25 +51,39 @@ def update_current_stations(
     """Bring the table of each station's latest state up to date, and return it.
 
     A new table is seeded from the history. The messages that arrived since the last load are then
-    merged in arrival order, in the given number of loads.
+    merged in arrival order, in the given number of loads. A message may also appear with a stamp
+    that the loads have passed, so each day whose number of messages has changed is applied again.
     """
-    table = MergedTable(history.sparkSession, path, CURRENT_STATIONS, "shard")
+    spark, tally = history.sparkSession, f"{path}/_merge/messages_per_day"
+    table = MergedTable(spark, path, CURRENT_STATIONS, "shard")
 
-    def apply(states: DataFrame, source: str, row_number: str, position: int) -> None:
+    def changes(states: DataFrame, source: str, row_number: str) -> DataFrame:
         origin = {"source": F.lit(source), "source_id": F.col(row_number)}
-        changes = _newest_states(having(states, "station_id").withColumns(origin))
-        table.merge(changes, position, lambda stored, new: _newest_states(stored.unionByName(new)))
+        return _newest_states(having(states, "station_id").withColumns(origin))
+
+    def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return _newest_states(stored.unionByName(new))
 
     if table.position() is None:
-        apply(history, "archive", "id", _SEED_POSITION)
+        table.merge(changes(history, "archive", "id"), _SEED_POSITION, newest)
     readings = messages.decode_stations(station_messages).where("event_time <= received_at")
+    day, passed = bucket("received_at", DAY), ~_after("received_at", table.position())
+    counts = station_messages.groupBy(day).agg(F.count("*"), F.count_if(passed)).collect()
+    applied = dict(files.read_note(spark, tally, default=[]))
+    if grown := [number for number, _, old in counts if old and old != applied.get(number)]:
+        table.mend(changes(readings.where(day.isin(grown)), "topic", "message_id"), newest)
     for position, in_load in _new_loads(station_messages, "received_at", table.position(), loads):
-        apply(readings.where(in_load), "topic", "message_id", position)
+        table.merge(changes(readings.where(in_load), "topic", "message_id"), position, newest)
+    files.write_note(spark, tally, [[number, total] for number, total, _ in counts])
     return table.read().drop("source_id", "shard")
 
 
 def update_daily_rollup(history: DataFrame, path: str, loads: int = 1) -> DataFrame:
-    """Merge the rows archived since the last load into the daily summary, and return it."""
+    """Merge the rows archived since the last load into the daily summary, and return it.
+
+    A row may appear with a stamp that the loads have passed, as a batch becomes visible date by
+    date. Each day that has more such rows than its summary counts is therefore summarized anew.
+    """
     table = MergedTable(history.sparkSession, path, DAILY_ROLLUP, "event_date")
     single_rows = history.withColumns(
         {
@@ -83,6 +97,13 @@ def update_daily_rollup(history: DataFrame, path: str, loads: int = 1) -> DataFr
             "occupancy_sum": F.col("occupancy_rate"),
         }
     )
+    if table.position() is not None:
+        passed = single_rows.where(~_after("processed_at", table.position()))
+        counted = dict(table.read().groupBy("event_date").agg(F.sum("row_count")).collect())
+        sizes = passed.groupBy("event_date").count().collect()
+        if grown := [day for day, size in sizes if size > counted.get(day, 0)]:
+            anew = _add_up_days(passed.where(F.col("event_date").isin(grown)))
+            table.mend(anew, lambda stored, new: new)
     for position, in_load in _new_loads(history, "processed_at", table.position(), loads):
         changes = _add_up_days(single_rows.where(in_load))
         table.merge(changes, position, lambda stored, new: _add_up_days(stored.unionByName(new)))
@@ -115,21 +136,21 @@ def _new_loads(
     Yields:
         Each period's last microsecond and the condition that selects its rows.
     """
-
-    def after(position: int | None) -> Column:
-        if position in (None, _SEED_POSITION):
-            return F.lit(True)
-        return F.col(stamp) > F.timestamp_micros(F.lit(position))
-
     micros = F.unix_micros(stamp)
-    first, last = rows.where(after(reached)).agg(F.min(micros), F.max(micros)).first()
+    first, last = rows.where(_after(stamp, reached)).agg(F.min(micros), F.max(micros)).first()
     if first is None:
         return
     for end in sorted({first + (last - first) * n // loads for n in range(1, loads + 1)}):
-        yield end, after(reached) & ~after(end)
+        yield end, _after(stamp, reached) & ~_after(stamp, end)
         reached = end
 
 
+def _after(stamp: str, position: int | None) -> Column:
+    if position in (None, _SEED_POSITION):
+        return F.lit(True)
+    return F.col(stamp) > F.timestamp_micros(F.lit(position))
+
+
 def _newest_states(states: DataFrame) -> DataFrame:
     """Each station's latest state. On a tie 'topic' wins, as it sorts after 'archive'."""
     columns = [name for name in CURRENT_STATIONS.names if name not in ("station_id", "shard")]

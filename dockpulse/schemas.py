@@ -49,6 +49,14 @@ ALERT_LOG = record(
     event_time=TIMESTAMP,
     sent_at=TIMESTAMP,
 )
+CHAT_RESPONSES = record(
+    response_id=LONG,
+    message_id=LONG,
+    channel=STRING,
+    responded_at=TIMESTAMP,
+    http_status=INT,
+    retry_after=INT,
+)
 
 STATION_MESSAGE = record(
     station_id=LONG,

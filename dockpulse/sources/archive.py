@@ -1,7 +1,11 @@
 """The stored history and alert tables."""
 
 import datetime
+import re
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +19,22 @@ from dockpulse.sources.sequence import IdSequence
 IMPORT_LOAD = "import"
 
 
+class Folder(NamedTuple):
+    """The rows that one load brought for one date."""
+
+    day: datetime.date
+    load: str
+
+    @classmethod
+    def at(cls, path: str) -> "Folder":
+        """The folder that a path names or lies in."""
+        day, load = re.findall(r"event_date=([\d-]+)/load=([^/]+)", path)[-1]
+        return cls(datetime.date.fromisoformat(day), load)
+
+    def __str__(self) -> str:
+        return f"event_date={self.day}/load={self.load}"
+
+
 @dataclass(frozen=True)
 class ArchiveTable:
     """Plain Parquet in folders ``event_date=<UTC date>/load=<name>``.
@@ -61,11 +81,21 @@ class ArchiveTable:
         return files.exists(self.spark, self._note("schema"))
 
     def read(self) -> DataFrame:
-        """All rows that have not expired, with their ``event_date`` and ``load``."""
-        layout = schemas.record(event_date=schemas.DATE, load=schemas.STRING)
-        rows = self.spark.read.schema(T.StructType([*self.schema, *layout])).parquet(self.path)
-        first_day = self.first_day()
-        return rows if first_day is None else rows.where(F.col("event_date") >= first_day)
+        """The rows of all folders that are not retired, with their ``event_date`` and ``load``."""
+        rows = self.spark.read.schema(self._layout).parquet(self.path)
+        state = self._replacements()
+        if state["pending"]:
+            rows = rows.where(F.col("load") != state["pending"]["load"])
+        if state["retired"]:
+            folder = F.format_string("event_date=%s/load=%s", F.col("event_date").cast("string"), "load")
+            retired = F.split(F.lit(" ".join(state["retired"])), " ")
+            rows = rows.where(~F.array_contains(retired, folder))
+        return rows
+
+    def read_folders(self, folders: Sequence[Folder | str]) -> DataFrame:
+        """Like :meth:`read` for the given folders, whether or not they are retired."""
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return parquet.read_parts(self.spark, self.path, self._layout, paths)
 
     def read_load(self, load: str) -> DataFrame:
         """The rows of one completed load, found without listing the other loads."""
@@ -79,31 +109,89 @@ class ArchiveTable:
         )
         return parquet.append_once(stamped, self.path, load, "event_date", self._ids())
 
-    def import_rows(self, rows: DataFrame) -> None:
+    def import_rows(self, rows: DataFrame, load: Column | str = IMPORT_LOAD) -> None:
         """Store rows that bring their ids, replacing an earlier import of the same dates.
 
-        Nothing is shuffled: each task writes one file per date that it holds.
+        Nothing is shuffled: each task writes one file per folder that it has rows for. An import
+        that has been merged or summarized cannot be replaced, so rows of its date fail the write.
         """
         imported = Observation()
-        dated = rows.select(*self.schema.names, _event_date(), F.lit(IMPORT_LOAD).alias("load"))
+        dated = rows.select(*self.schema.names, _event_date(), F.lit(load).alias("load"))
+        retired = map(Folder.at, self._replacements()["retired"])
+        if fixed := [folder.day for folder in retired if folder.load == IMPORT_LOAD]:
+            is_open = ~F.col("event_date").isin(fixed)
+            dated = dated.where(F.assert_true(is_open, "a date was merged or has expired").isNull())
         observed = dated.observe(imported, F.max("id").alias("greatest_id"))
         parquet.write_partitions(observed, self.path, "event_date", "load")
         self._ids().skip_past(imported.get["greatest_id"])
 
     def first_day(self) -> datetime.date | None:
-        """The date before which all rows have expired, if any have."""
+        """The date before which rows have been replaced by summaries, if any have."""
         day = files.read_note(self.spark, self._note("first_day"))
         return day and datetime.date.fromisoformat(day)
 
-    def expire_before(self, day: datetime.date) -> None:
-        """Take all earlier dates out of the table in one step, without rewriting a file."""
+    def close_days_before(self, day: datetime.date) -> None:
+        """Record a new :meth:`first_day`."""
         files.write_note(self.spark, self._note("first_day"), day.isoformat())
 
-    def expired_folders(self) -> list[str]:
-        """The folders that no reader sees any more, for the storage's owner to reclaim."""
-        first_day = self.first_day()
-        days = [name for name in files.subfolders(self.spark, self.path) if "=" in name]
-        return [f"{self.path}/{d}" for d in days if first_day and d < f"event_date={first_day}"]
+    def replace_folders(
+        self,
+        purpose: str,
+        choose: Callable[[list[Folder]], list[Folder]],
+        write: Callable[[DataFrame, str], None],
+    ) -> None:
+        """Retire some folders in favour of a new load, here or in another table.
+
+        The plan is recorded first, and an interrupted one is completed before a new one is made.
+        Readers see the old folders until one note retires them and reveals the load.
+
+        Args:
+            choose: Picks from the table's folders, if it has any.
+            write: Gets their rows and the load's name, and must be safe to repeat.
+        """
+        state = self._replacements()
+        if state["pending"] and not state["pending"]["load"].startswith(purpose):
+            raise RuntimeError(f"the interrupted {state['pending']['load']} must be run again first")
+        if state["pending"]:
+            state = self._carry_out(state, write)
+        retired = set(state["retired"])
+        live = [folder for folder in self._folders() if str(folder) not in retired]
+        if chosen := live and choose(live):
+            load = f"{purpose}-{uuid.uuid4().hex[:12]}"
+            state["pending"] = {"load": load, "folders": list(map(str, chosen))}
+            files.write_note(self.spark, self._note("replacements"), state)
+            self._carry_out(state, write)
+
+    def retired_paths(self) -> list[str]:
+        """The folders that :meth:`read` no longer shows, for the storage's owner to reclaim."""
+        retired = set(self._replacements()["retired"])
+        return [f"{self.path}/{folder}" for folder in self._folders() if str(folder) in retired]
+
+    def _carry_out(self, state: dict, write: Callable[[DataFrame, str], None]) -> dict:
+        plan = state["pending"]
+        write(self.read_folders(plan["folders"]), plan["load"])
+        present, earlier = set(self._folders()), map(Folder.at, state["retired"])
+        still = [str(folder) for folder in earlier if folder in present or folder.load == IMPORT_LOAD]
+        state = {"pending": None, "retired": still + plan["folders"]}
+        files.write_note(self.spark, self._note("replacements"), state)
+        return state
+
+    def _replacements(self) -> dict:
+        untouched = {"pending": None, "retired": []}
+        return files.read_note(self.spark, self._note("replacements"), default=untouched)
+
+    def _folders(self) -> list[Folder]:
+        return [
+            Folder.at(f"{day}/{load}")
+            for day in files.subfolders(self.spark, self.path)
+            if day.startswith("event_date=")
+            for load in files.subfolders(self.spark, f"{self.path}/{day}")
+        ]
+
+    @property
+    def _layout(self) -> T.StructType:
+        folder = schemas.record(event_date=schemas.DATE, load=schemas.STRING)
+        return T.StructType([*self.schema, *folder])
 
     def _ids(self) -> IdSequence:
         return IdSequence(self.spark, self._note("next_id"), "id")

@@ -74,8 +74,13 @@ def draft_folder(spark: SparkSession, table: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        system, draft = _resolve(spark, path)
-        system.delete(draft, True)
+        remove_own(spark, path)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a draft or part of a workspace. Nothing else is ever deleted."""
+    system, target = _resolve(spark, path)
+    system.delete(target, True)
 
 
 def read_note(spark: SparkSession, path: str, default: Any = None) -> Any:

@@ -61,17 +61,14 @@ class MergedTable:
             parquet.write_partitions(self._arranged(changes), self.path, self.partition)
             self._record(position, copied=True)
             return
-        with files.draft_folder(self.spark, self.path) as draft:
-            # Even a skipped load is computed: a stateful stream saves its state only that way.
-            new, touched = self._stage(changes, draft)
-            if position <= reached or not touched:
-                return
-            stored = parquet.read_partitions(
-                self.spark, self.path, self.schema, self.partition, touched
-            )
-            parquet.write_table(self._arranged(combine(stored, new)), self._side, "pending")
-        self._record(position, copied=False)
+        self._apply(changes, combine, position, skip=position <= reached)
+
+    def mend(
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
+        """Like :meth:`merge` without moving the position, so ``combine`` must be safe to repeat."""
         self._complete_copy()
+        self._apply(changes, combine, self.position(), skip=False)
 
     def upsert(self, changes: DataFrame, position: int, keys: list[str]) -> None:
         """Merge a load whose rows replace the stored rows with the same keys."""
@@ -83,6 +80,19 @@ class MergedTable:
     def _side(self) -> str:
         return f"{self.path}/_merge"
 
+    def _apply(self, changes: DataFrame, combine: Callable, position: int, skip: bool) -> None:
+        with files.draft_folder(self.spark, self.path) as draft:
+            # Even a skipped load is computed: a stateful stream saves its state only that way.
+            new, touched = self._stage(changes, draft)
+            if skip or not touched:
+                return
+            stored = parquet.read_partitions(
+                self.spark, self.path, self.schema, self.partition, touched
+            )
+            parquet.write_table(self._arranged(combine(stored, new)), self._side, "pending")
+        self._record(position, copied=False)
+        self._complete_copy()
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return parquet.clustered(rows.select(*self.schema.names), self.partition)
 

@@ -2,12 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from dockpulse.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -16,6 +18,21 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/dockpulse/{label}-{uuid.uuid4().hex}"
 
 
+class Workspace:
+    """A new scratch folder. All that it holds was written by this run, which may thus remove it."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.path = scratch_folder(spark, label)
+
+    def remove(self, folders: Iterable[str]) -> None:
+        """Delete folders inside the workspace; any other path is refused."""
+        for folder in folders:
+            if not folder.startswith(f"{self.path}/") or ".." in folder.removeprefix(self.path):
+                raise ValueError(f"{folder} is not part of this run's workspace")
+            files.remove_own(self.spark, folder)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to the shared folder and read them back.
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from dockpulse.sources import files
 
-_MAX_TASKS = 2**20
 # ``monotonically_increasing_id`` counts a task's rows in its lower 33 bits.
 _ROW_IN_TASK_MASK = 2**33 - 1
 
@@ -35,12 +34,16 @@ class IdSequence:
     def numbering(self, rows: DataFrame) -> Iterator[DataFrame]:
         """The rows with unused numbers. The block must write them, once.
 
-        The tasks' numbers interleave, so no task needs to know how many rows the others have.
+        The tasks' numbers interleave, so no task needs to know how many rows the others have. The
+        first 8 tasks share every second number, the first 64 every second of the rest, and so on,
+        which keeps the gaps of a small write small.
         """
         task = F.spark_partition_id()
-        lane = F.when(task < _MAX_TASKS, task).otherwise(F.raise_error("too many tasks to number"))
+        tier = F.coalesce(*[F.when(task < 8 ** (tier + 1), tier) for tier in range(10)])
+        lanes = F.pow(8, tier + 1).cast("long")
         row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
-        numbered = rows.withColumn(self.column, row_in_task * _MAX_TASKS + lane + self._next())
+        offset = ((row_in_task * lanes + task) * 2 + 1) * F.pow(2, tier).cast("long") - 1
+        numbered = rows.withColumn(self.column, offset + self._next())
         used = Observation()
         yield numbered.observe(used, F.max(self.column).alias("greatest"))
         self.skip_past(used.get["greatest"])

@@ -54,3 +54,8 @@ def history_at(spark: SparkSession, location: str) -> DataFrame:
 def alert_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored low-stock alerts."""
     return spark.read.schema(schemas.ALERT_LOG).parquet(path(data_dir, "alert_log"))
+
+
+def chat_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the chat services replied to posted alerts."""
+    return spark.read.schema(schemas.CHAT_RESPONSES).parquet(path(data_dir, "chat_responses"))

@@ -1,162 +1,159 @@
-"""Posting alerts to Discord and Telegram, with a receipt for every attempt to deliver one."""
+"""Emptying the outbox: printing, posting and retrying notifications, with a receipt for each try."""
 
-import urllib.error
-import urllib.request
+import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
-from time import sleep
-from typing import NamedTuple
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.streaming import StreamingQuery
 
 from dockpulse.catalog import query
-from dockpulse.plans.alerts import readable_alerts
-from dockpulse.plans.notifications import (
-    ALL_CHANNELS,
-    Channels,
-    ChatAccounts,
-    chat_payloads,
-    for_each_channel,
-)
+from dockpulse.operators.rows import stack
+from dockpulse.plans.notifications import ALL_CHANNELS, Channels
 from dockpulse.schemas import INT, LONG, STRING, record
-from dockpulse.sources import tables
+from dockpulse.sources import files, parquet, tables
+from dockpulse.sources.chats import MAX_POSTS, RATE_LIMITED, Chats, RecordedChats
+from dockpulse.sources.scratch import materialize
 from dockpulse.sources.topics import Topic
+from dockpulse.streaming.notifier import OUTBOX, OUTBOX_TABLE, start_notifier
 from dockpulse.streaming.runtime import StreamJob
 
 RECEIPTS_TABLE = "receipts"
 RECEIPTS = record(
     message_id=LONG,
     channel=STRING,
-    station_id=LONG,
-    payload=STRING,
-    status=STRING,
-    attempts=INT,
-    error=STRING,
+    attempt=INT,
+    pause_seconds=LONG,
+    http_status=INT,
+    retry_after=INT,
+    outcome=STRING,
 )
+UNDELIVERABLE_TABLE = "undeliverable"
 
-# Both services refuse a message whose text has more characters than this.
-MAX_TEXT_LENGTH = 4_096
-
-# How many tasks may post at a time before the services begin to limit the rate.
-SENDERS = 4
-
-_RECEIPT = record(status=STRING, attempts=INT, error=STRING)
-
-
-class Receipt(NamedTuple):
-    """How one delivery ended: ``sent``, ``failed`` or ``dry_run``."""
-
-    status: str
-    attempts: int
-    error: str | None = None
+Console = Callable[[str], None] | None
 
+_NOTIFICATION = ["message_id", "channel"]
 
-Sender = Callable[[str, str], Receipt]
 
+def start_delivery(
+    job: StreamJob, outbox: str, chats: Chats, console: Console = print
+) -> StreamingQuery:
+    """Print or post each notification of an outbox once, and append to ``receipts``.
 
-def dry_run(channel: str, payload: str) -> Receipt:
-    """A sender that contacts nobody."""
-    return Receipt("dry_run", attempts=0)
-
-
-@dataclass(frozen=True)
-class HttpSender:
-    """Posts payloads, retrying after network faults, server errors and rate limits.
-
-    Receipts name only a status code or an exception's type, as its text may quote the secret URL.
-    """
-
-    accounts: ChatAccounts
-    max_attempts: int = 3
-    timeout_seconds: float = 10.0
-    longest_pause_seconds: float = 30.0
-
-    def __call__(self, channel: str, payload: str) -> Receipt:
-        headers = {"Content-Type": "application/json", "User-Agent": "dockpulse"}
-        request = urllib.request.Request(self._url(channel), payload.encode(), headers)
-        for attempt in range(1, self.max_attempts + 1):
-            pause = 2.0 ** (attempt - 1)
-            try:
-                with urllib.request.urlopen(request, timeout=self.timeout_seconds):
-                    return Receipt("sent", attempt)
-            except urllib.error.HTTPError as refusal:
-                error = f"HTTP {refusal.code}"
-                if refusal.code < 500 and refusal.code != 429:
-                    break
-                asked = refusal.headers.get("Retry-After", "")
-                pause = float(asked) if asked.isdecimal() else pause
-            except OSError as fault:
-                error = type(fault).__name__
-            if attempt < self.max_attempts:
-                sleep(min(pause, self.longest_pause_seconds))
-        return Receipt("failed", attempt, error)
-
-    def _url(self, channel: str) -> str:
-        if channel == "discord":
-            return self.accounts.discord_webhook
-        return f"https://api.telegram.org/bot{self.accounts.telegram_token}/sendMessage"
-
-
-def post(outgoing: DataFrame, send: Sender, senders: int | None = SENDERS) -> DataFrame:
-    """Receipts for rows of ``message_id``, ``channel``, ``station_id`` and ``payload``.
-
-    Messages go out whenever the result is computed, so write it once. Failed receipts can be
-    passed in again.
+    A failed post is recorded and stops nothing. Receipts are stored exactly once, but a batch that
+    is interrupted prints and posts its notifications again.
 
     Args:
-        senders: How many tasks may talk to the services at a time; ``None`` sets no limit.
+        console: Gets every console block, of which one partition at a time is fetched. Without it,
+            console notifications are passed over.
     """
-    receipt_type = to_arrow_type(_RECEIPT)
+    files.make_folder(job.spark, outbox)
+    reader = job.spark.readStream.schema(OUTBOX)
+    reader = reader.option("maxBytesPerTrigger", parquet.batch_bytes(job.spark))
+    notifications = reader.parquet(outbox, recursiveFileLookup=True)
+    return job.for_each_batch(notifications, partial(_deliver, job, chats, console))
 
-    def deliver(channel: str, payload: str, too_long: bool) -> Receipt:
-        if too_long:
-            return Receipt("failed", 0, "text too long")
-        try:
-            return send(channel, payload)
-        except Exception as fault:
-            return Receipt("failed", 1, type(fault).__name__)
 
-    @F.arrow_udf(_RECEIPT)
-    def deliver_all(channels: pa.Array, payloads: pa.Array, too_long: pa.Array) -> pa.Array:
-        receipts = map(deliver, channels.to_pylist(), payloads.to_pylist(), too_long.to_pylist())
-        return pa.array(list(receipts), receipt_type)
+def start_bot(
+    job: StreamJob, alerts: Topic, channels: Channels, chats: Chats, console: Console = print
+) -> StreamingQuery:
+    """Fill an outbox from the alert topic and deliver it, in one job."""
+    return start_notifier(job, alerts, channels, then=partial(_deliver, job, chats, console))
 
-    rows = outgoing.select("message_id", "channel", "station_id", "payload")
-    if senders:
-        rows = rows.repartition(senders, "message_id")
-    receipt = deliver_all.asNondeterministic()("channel", "payload", _too_long())
-    return rows.withColumn("receipt", receipt).select(*rows.columns, "receipt.*")
 
+def retry_failed(
+    spark: SparkSession, receipts: str, outbox: str, undeliverable: str, chats: Chats
+) -> DataFrame:
+    """Post again what failed for a passing reason, up to five posts in all.
 
-def start_delivery(
-    job: StreamJob, alerts: Topic, channels: Channels, send: Sender, senders: int | None = SENDERS
-) -> StreamingQuery:
-    """Post each alert of the topic to the enabled chat services and append to ``receipts``.
+    No answer, a rate limit and a server error may pass. The pause before the next post is the
+    service's hint, or else doubles from two seconds. Each post adds a receipt and the receipts alone
+    say what is due, so an interrupted run resumes and a rerun posts nothing.
 
-    A failed post is recorded and stops nothing. Receipts are stored exactly once, but a batch
-    that is interrupted posts its messages again.
+    Args:
+        undeliverable: The table that gets, with its payload, what was rejected or given up.
+
+    Returns:
+        How each notification whose first post failed has ended: ``sent``, ``rejected``, ``gave_up``.
     """
-    payloads = chat_payloads(channels)
-    if not payloads:
-        raise ValueError("no chat service is enabled")
-    outgoing = for_each_channel(readable_alerts(job.follow(alerts, any_order=True)), payloads)
-    return job.append_to(post(outgoing, send, senders), RECEIPTS_TABLE, RECEIPTS)
+    payloads = parquet.read_folder(spark, outbox, OUTBOX).select(*_NOTIFICATION, "payload")
+    hint, attempts = F.col("retry_after"), F.col("attempts")
+    pause = F.when(hint >= 0, hint).otherwise(F.pow(2, attempts)).cast("long")
+    tries = parquet.read_folder(spark, receipts, RECEIPTS).where("outcome = 'failed' OR attempt > 1")
+    tries = materialize(tries, "failed-posts")
+    while True:
+        due = _standings(tries).where(_may_pass() & (attempts < MAX_POSTS))
+        posts = due.select(*_NOTIFICATION, (attempts + 1).alias("attempt"), pause.alias("pause_seconds"))
+        load = f"retry-{uuid.uuid4().hex[:12]}"
+        if not parquet.append_once(_posted(posts.join(payloads, _NOTIFICATION), chats), receipts, load):
+            break
+        tries = tries.unionByName(parquet.read_folder(spark, f"{receipts}/load={load}", RECEIPTS))
+
+    outcome = F.when(_may_pass(), "gave_up").when(_accepted(), "sent").otherwise("rejected")
+    ends = _standings(tries).select(
+        *_NOTIFICATION, attempts, "http_status", outcome.alias("outcome"), "wait_seconds"
+    )
+    lost = ends.where(F.col("outcome") != "sent").join(payloads, _NOTIFICATION)
+    known = parquet.read_folder(spark, undeliverable, lost.schema)
+    parquet.append_once(lost.join(known, _NOTIFICATION, "left_anti"), undeliverable, load)
+    return ends
+
+
+def _deliver(job: StreamJob, chats: Chats, console: Console, batch: DataFrame, number: int) -> None:
+    on_console = F.col("channel") == "console"
+    first = batch.withColumns({"attempt": F.lit(1), "pause_seconds": F.lit(0).cast("long")})
+    receipts = _posted(first.where(~on_console), chats)
+    if console:
+        for (block,) in first.where(on_console).select("payload").toLocalIterator():
+            console(block)
+        printed = first.where(on_console).withColumn("outcome", F.lit("printed"))
+        receipts = stack([receipts, printed]).select(*RECEIPTS.names)
+    parquet.append_once(receipts, job.path(RECEIPTS_TABLE), job.load_name(number))
+
+
+def _posted(posts: DataFrame, chats: Chats) -> DataFrame:
+    answered = chats.post(posts.select(*_NOTIFICATION, "payload", "attempt", "pause_seconds"))
+    outcome = F.when(_accepted(), "sent").otherwise("failed")
+    return answered.withColumn("outcome", outcome).select(*RECEIPTS.names)
+
+
+def _standings(receipts: DataFrame) -> DataFrame:
+    """Per notification, its number of posts, the answer to the last, and the sum of the pauses."""
+    return receipts.groupBy(*_NOTIFICATION).agg(
+        F.max("attempt").alias("attempts"),
+        *[F.max_by(name, "attempt").alias(name) for name in ("http_status", "retry_after")],
+        F.sum("pause_seconds").alias("wait_seconds"),
+    )
+
+
+def _accepted() -> Column:
+    return F.col("http_status") < 400
+
+
+def _may_pass() -> Column:
+    status = F.col("http_status")
+    return status.isNull() | (status == RATE_LIMITED) | (status >= 500)
+
+
+def _deliver_recorded(spark: SparkSession, data_dir: str) -> tuple[StreamJob, str, Chats]:
+    """Fill an outbox and post it to the recorded services; return the job, outbox and services."""
+    notifier, job = (StreamJob.one_off(spark, label) for label in ("notifier", "delivery"))
+    start_notifier(notifier, tables.alert_topic(data_dir), ALL_CHANNELS).awaitTermination()
+    outbox, chats = notifier.path(OUTBOX_TABLE), RecordedChats(tables.chat_responses(spark, data_dir))
+    start_delivery(job, outbox, chats, console=None).awaitTermination()
+    return job, outbox, chats
 
 
-def _too_long() -> Column:
-    texts = [F.get_json_object("payload", path) for path in ("$.text", "$.embeds[0].description")]
-    worth_a_look = F.octet_length("payload") > MAX_TEXT_LENGTH
-    return worth_a_look & (F.length(F.coalesce(*texts)) > MAX_TEXT_LENGTH)
+@query
+def deliver_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receipts of posting every alert to both chat services, as their logged answers have it."""
+    job, _, _ = _deliver_recorded(spark, data_dir)
+    return job.read(RECEIPTS_TABLE, RECEIPTS).drop("attempt", "pause_seconds")
 
 
 @query
-def deliver_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The receipts of a dry run that takes every alert up to the door of both chat services."""
-    job = StreamJob.one_off(spark, "delivery")
-    alerts = tables.alert_topic(data_dir)
-    start_delivery(job, alerts, ALL_CHANNELS, dry_run, senders=None).awaitTermination()
-    return job.read(RECEIPTS_TABLE, RECEIPTS)
+def retry_failed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each notification whose first post failed ends after retries, by the logged answers."""
+    job, outbox, chats = _deliver_recorded(spark, data_dir)
+    return retry_failed(spark, job.path(RECEIPTS_TABLE), outbox, job.path(UNDELIVERABLE_TABLE), chats)

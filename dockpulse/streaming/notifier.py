@@ -1,6 +1,6 @@
 """The alert bot: one formatted notification per alert and enabled channel, in an outbox."""
 
-import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +17,6 @@ from dockpulse.sources.scratch import cached
 from dockpulse.sources.topics import Topic
 from dockpulse.streaming.runtime import StreamJob
 
-log = logging.getLogger(__name__)
-
-LOGGED_NOTIFICATIONS = 20
-
 OUTBOX_TABLE = "outbox"
 UNDECODABLE_TABLE = "undecodable_alerts"
 OUTBOX = record(
@@ -36,12 +32,17 @@ OUTBOX = record(
 
 
 def start_notifier(
-    job: StreamJob, alerts: Topic, channels: Channels = CONSOLE_ONLY
+    job: StreamJob,
+    alerts: Topic,
+    channels: Channels = CONSOLE_ONLY,
+    then: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Fill ``outbox`` from the alert topic; what is no alert goes to ``undecodable_alerts``.
 
     Each batch is stored under its own name, so a restart neither loses nor repeats a notification.
-    The first console blocks of each batch also go to the log.
+
+    Args:
+        then: Gets each batch's notifications and number once they are stored.
     """
     readable = F.col("readable")
     decoded = (
@@ -59,9 +60,8 @@ def start_notifier(
             notify = partial(parquet.append_once, outgoing, job.path(OUTBOX_TABLE), load)
             set_aside = partial(parquet.append_once, broken, job.path(UNDECODABLE_TABLE), load)
             run_together(job.spark, [notify, set_aside])
-            if log.isEnabledFor(logging.INFO):
-                for block in outgoing.where("channel = 'console'").take(LOGGED_NOTIFICATIONS):
-                    log.info("\n%s", block.payload)
+            if then:
+                then(outgoing, number)
 
     return job.for_each_batch(decoded, handle)
 

@@ -25,9 +25,10 @@ def write_all(folder, seed):
         weather_polls=_renumbered(rng, _weather_polls(rng), "poll_id"),
         station_messages=_topic(rng, _station_messages(rng)),
         weather_messages=_topic(rng, _weather_messages(rng)),
-        alert_messages=_topic(rng, _alert_messages(rng)),
+        alert_messages=(alerts := _topic(rng, _alert_messages(rng))),
         station_status=_renumbered(rng, history, "id"),
         alert_log=_renumbered(rng, _alert_log(rng, history), "id"),
+        chat_responses=_renumbered(rng, _chat_responses(rng, alerts), "response_id"),
     )
 
 
@@ -139,6 +140,20 @@ def _alert_messages(rng):
     return rows
 
 
+def _chat_responses(rng, alerts):
+    return [
+        {
+            "message_id": _sometimes(rng, alert["message_id"], 10**9),
+            "channel": _sometimes(rng, rng.choice(["discord", "telegram"]), "Discord", "console"),
+            "responded_at": at(rng.choice([0, 1, 2, 3, 40_000]) + _jitter(rng)),
+            "http_status": rng.choice([200, 399, 400, 428, 429, 429, 499, 500, 503, None]),
+            "retry_after": rng.choice([None, None, -1, 0, 7, 2**31 - 1]),
+        }
+        for alert in alerts
+        for _ in range(rng.randrange(13))
+    ]
+
+
 def _station_polls(rng):
     rows = []
     for feed in (1, 1, 2, 3):

@@ -28,6 +28,7 @@ INPUT_SCHEMAS = {
     "alert_messages": schemas.TOPIC,
     "station_status": schemas.HISTORY,
     "alert_log": schemas.ALERT_LOG,
+    "chat_responses": schemas.CHAT_RESPONSES,
 }
 
 

@@ -21,6 +21,7 @@ INPUTS = {
     "alerts": "alert_messages",
     "history": "station_status",
     "alert-log": "alert_log",
+    "responses": "chat_responses",
 }
 
 
@@ -64,7 +65,7 @@ def test_the_list_explains_every_query(run, capsys):
         ("daily-rollup +history --loads 2", "daily_rollup", 2),
         ("station-map +station-polls", "station_map", 1),
         ("notify +alerts --once", "outbox", 2),
-        ("deliver +alerts --once --dry-run", "receipts", 1),
+        ("bot +alerts +responses --once", "receipts", 2),
         ("transitions +stations --drain --low-stock-percent 20", "transitions", 1),
     ],
 )
@@ -95,7 +96,9 @@ def test_an_archive_is_loaded_repaired_bounded_and_queried(spark, run, tmp_path,
     run(f"backfill +stations +weather {archive}")
     run(f"expire {archive}")
     unused = capsys.readouterr().out.splitlines()
-    assert unused == [f"{tmp_path}/archive/station_status/event_date=2025-10-11"]
+    assert unused == [f"{tmp_path}/archive/station_status/event_date=2025-10-11/load=import"]
+    run(f"merge-files {archive}")
+    assert capsys.readouterr().out.splitlines() == unused
 
     script = tmp_path / "bikes.sql"
     script.write_text("-- What is left.\nSELECT bikes_available FROM station_status;\n")

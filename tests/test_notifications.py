@@ -1,10 +1,12 @@
 """Alert messages, their wording and their delivery. All addresses and tokens are made up."""
 
-import contextlib
+import io
 import json
 import random
+import time
 import urllib.error
 import urllib.request
+import urllib.response
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from dockpulse.functions.text import one_decimal
 from dockpulse.plans import alerts, notifications
 from dockpulse.plans.notifications import ALL_CHANNELS, Channels, ChatAccounts
 from dockpulse.schemas import TOPIC
+from dockpulse.sources import chats, parquet
 from dockpulse.sources.topics import FolderTopic
 from dockpulse.streaming import delivery, notifier
 from tests import support
@@ -128,7 +131,7 @@ def test_settings_enable_channels(environment, channels):
 
 
 def test_secrets_are_never_printed():
-    assert "made-up" not in repr(delivery.HttpSender(ACCOUNTS))
+    assert "made-up" not in repr([ACCOUNTS, chats.LiveChats(ACCOUNTS.urls())])
 
 
 def test_the_notifier_resumes_and_sets_undecodable_messages_aside(job, tmp_path):
@@ -147,54 +150,59 @@ def refusal(code, **headers):
 
 
 @pytest.mark.parametrize(
-    "faults, receipt, pauses",
+    "fault, answer",
     [
-        ([], ("sent", 1, None), []),
-        ([refusal(429, **{"Retry-After": "7"}), refusal(502)], ("sent", 3, None), [7, 2]),
-        ([refusal(400)], ("failed", 1, "HTTP 400"), []),
-        ([TimeoutError(ACCOUNTS.telegram_token)] * 3, ("failed", 3, "TimeoutError"), [1, 2]),
+        (None, (204, None)),
+        (refusal(429, **{"Retry-After": "7"}), (429, 7)),
+        (refusal(503, **{"Retry-After": "tomorrow"}), (503, None)),
+        (TimeoutError(ACCOUNTS.telegram_token), (None, None)),
     ],
 )
-def test_the_http_sender_retries_only_what_may_pass(monkeypatch, faults, receipt, pauses):
-    requests, slept = [], []
-
+def test_a_post_ends_in_an_answer_whatever_happens(monkeypatch, fault, answer):
     def respond(request, timeout):
-        requests.append((request.full_url, request.data))
-        if len(requests) <= len(faults):
-            raise faults[len(requests) - 1]
-        return contextlib.nullcontext()
+        assert request.full_url == "https://api.telegram.org/botmade-up-token/sendMessage"
+        assert request.data == '{"text": "ż"}'.encode()
+        if fault:
+            raise fault
+        return urllib.response.addinfourl(io.BytesIO(), {}, request.full_url, 204)
 
     monkeypatch.setattr(urllib.request, "urlopen", respond)
-    monkeypatch.setattr(delivery, "sleep", slept.append)
-    assert delivery.HttpSender(ACCOUNTS)("telegram", '{"text": "ż"}') == receipt
-    assert slept == pauses
-    url = "https://api.telegram.org/botmade-up-token/sendMessage"
-    assert set(requests) == {(url, '{"text": "ż"}'.encode())}
+    assert chats.http_post(ACCOUNTS.urls()["telegram"], '{"text": "ż"}') == answer
 
 
-def test_delivery_records_failures_and_goes_on(job, tmp_path):
-    def discord_is_down(channel, payload):
-        if channel == "discord":
-            raise ConnectionError("https://chat.invalid/hook/made-up")
-        return delivery.Receipt("sent", 1)
+def test_the_bot_prints_every_alert_and_paces_its_posts(job, tmp_path):
+    def discord_is_down(url, payload):
+        return 503 if "hook" in url else 200, int(time.monotonic() * 1_000) % 2**31
 
-    topic = FolderTopic(str(tmp_path / "alerts"))
-    add_file(topic.path, [message(1, 0, station_id=2**62 + 1), message(2, 0, name="x" * 5_000)])
+    topic, printed = FolderTopic(str(tmp_path / "alerts")), []
+    add_file(topic.path, [message(number, 0, station_id=number) for number in range(50)])
+    services = chats.LiveChats(ACCOUNTS.urls(), posts_per_second=100, transport=discord_is_down)
     for _ in range(2):
-        delivery.start_delivery(job, topic, ALL_CHANNELS, discord_is_down).awaitTermination()
-    receipts = job.read(delivery.RECEIPTS_TABLE, delivery.RECEIPTS)
-    assert values(receipts, "message_id", "channel", "station_id", "status", "error") == [
-        (1, "discord", 2**62 + 1, "failed", "ConnectionError"),
-        (1, "telegram", 2**62 + 1, "sent", None),
-        (2, "discord", None, "failed", "text too long"),
-        (2, "telegram", None, "failed", "text too long"),
+        delivery.start_bot(job, topic, ALL_CHANNELS, services, printed.append).awaitTermination()
+    assert len(printed) == len(set(printed)) == 50
+    receipts = job.read(delivery.RECEIPTS_TABLE, delivery.RECEIPTS).groupBy("channel", "outcome")
+    took_long_enough = F.max("retry_after") - F.min("retry_after") >= 450
+    assert values(receipts.agg(F.count("*"), took_long_enough), "*") == [
+        ("console", "printed", 50, None),
+        ("discord", "failed", 50, True),
+        ("telegram", "sent", 50, True),
     ]
 
 
-def test_the_dry_run_reaches_both_services_for_every_alert(spark, awkward_dir):
-    receipts = delivery.deliver_notifications(spark, awkward_dir)
-    assert values(receipts, "message_id", "channel", "status") == [
-        (number, channel, "dry_run")
-        for number in sorted(expected_payloads(awkward_dir))
-        for channel in ("discord", "telegram")
-    ]
+def test_retries_resume_after_an_interruption_and_a_rerun_posts_nothing(spark, job, tmp_path):
+    def answer(url, payload):
+        return (429, 0) if "hook" in url else (404, None)
+
+    topic = FolderTopic(str(tmp_path / "alerts"))
+    add_file(topic.path, [message(1, 0)])
+    services = chats.LiveChats(ACCOUNTS.urls(), transport=answer)
+    delivery.start_bot(job, topic, ALL_CHANNELS, services, console=None).awaitTermination()
+    places = [job.path(name) for name in ("receipts", "outbox", "undeliverable")]
+    with support.crashing("move", "undeliverable"), pytest.raises(OSError):
+        delivery.retry_failed(spark, *places, services)
+    for _ in range(2):
+        ends = delivery.retry_failed(spark, *places, services)
+        expected = [("discord", 5, "gave_up"), ("telegram", 1, "rejected")]
+        assert values(ends, "channel", "attempts", "outcome") == expected
+    assert parquet.read_folder(spark, places[0], delivery.RECEIPTS).count() == 6
+    assert spark.read.parquet(places[2]).where("payload LIKE '%ALARM%'").count() == 2

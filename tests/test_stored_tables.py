@@ -7,16 +7,19 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from dockpulse import schemas
-from dockpulse.plans import archiving, readings, station_tables
+from dockpulse.plans import archiving, readings, station_tables, upkeep
 from dockpulse.sources import parquet, tables
 from dockpulse.sources.archive import ArchiveTable
 from dockpulse.sources.merged import MergedTable
-from dockpulse.sources.scratch import materialize
+from dockpulse.sources.scratch import Workspace, materialize
 from dockpulse.sources.sequence import IdSequence
 from tests.support import (
+    assert_same_rows,
     crashing,
+    duckdb_records,
     frame,
     history_row,
+    records,
     station_message,
     values,
     weather_message,
@@ -41,10 +44,10 @@ def test_ids_are_unique_across_partitions_and_calls(spark, tmp_path):
     ids.skip_past(100)
     handed_out = []
     for condition in ("n < 5 or n > 39", "n < 0", "n >= 0"):
-        with ids.numbering(spark.range(0, 50, 1, 7).toDF("n").where(condition)) as numbered:
+        with ids.numbering(spark.range(0, 50, 1, 11).toDF("n").where(condition)) as numbered:
             handed_out += values(materialize(numbered, "numbered"), "id")
     assert handed_out == sorted(set(handed_out))
-    assert len(handed_out) == 65 and handed_out[0] == (101,)
+    assert len(handed_out) == 65 and handed_out[0] == (101,) and handed_out[-1] < (3_000,)
 
 
 def test_tasks_that_die_halfway_through_a_write_leave_no_trace(table, history):
@@ -124,20 +127,83 @@ def test_an_interrupted_or_repeated_backfill_adds_no_row_twice(spark, table, his
     assert spark.read.parquet(str(tmp_path / "rejects")).count() == 2
 
 
+def test_a_second_backfill_of_a_day_keeps_the_first_ones_rejects(spark, table, tmp_path):
+    for second in (0, 7_200):
+        (tmp_path / str(second)).mkdir()
+        data_dir = write_tables(
+            tmp_path / str(second),
+            station_messages=[station_message(1, second, name="x" * 256)],
+            weather_messages=[weather_message(1, second)],
+        )
+        topics = tables.station_topic(data_dir), tables.weather_topic(data_dir)
+        archiving.backfill(*topics, table, str(tmp_path / "rejects"))
+    assert spark.read.parquet(str(tmp_path / "rejects")).count() == 2
+
+
 def test_old_days_leave_only_after_their_summary_is_stored(spark, table, history, tmp_path):
     seconds = [0, 10, DAY - 1, DAY, 8 * DAY + 5]
     table.create().import_rows(history(*[history_row(n, s) for n, s in enumerate(seconds)]))
     summaries = str(tmp_path / "hourly")
-    with crashing("write_note", "first_day"), pytest.raises(OSError):
-        archiving.expire(table, summaries)
+    with crashing("move", "hourly"), pytest.raises(OSError):
+        upkeep.expire(table, summaries)
     assert table.read().count() == 5
 
     for _ in range(2):
-        assert values(archiving.expire(table, summaries), "row_count") == [(1,), (2,)]
+        assert values(upkeep.expire(table, summaries), "row_count") == [(1,), (2,)]
         assert values(tables.history_at(spark, table.path), "id") == [(3,), (4,)]
 
-    table.import_rows(history(history_row(5, 9 * DAY)))
-    assert values(archiving.expire(table, summaries), "row_count") == [(1,), (1,), (2,)]
+    table.append(history(history_row(0, 20, bikes=8), history_row(0, 9 * DAY)), "late")
+    assert table.read().count() == 4
+    figures = values(upkeep.expire(table, summaries), "row_count", "avg_occupancy")
+    assert figures == [(1, 25.0), (1, 25.0), (3, 30.0)] and table.read().count() == 2
+    with pytest.raises(Exception, match="has expired"):
+        table.import_rows(history(history_row(0, 0)))
+
+
+def test_expired_rows_are_gone_from_the_querys_copy(spark, awkward_dir):
+    summaries = upkeep.expire_old_history(spark, awkward_dir)
+    archive = summaries.inputFiles()[0].partition("/hourly_history/")[0]
+    kept = spark.read.parquet(f"{archive}/station_status").count()
+    summarized = summaries.agg(F.sum("row_count")).first()[0]
+    assert kept and kept + summarized == tables.history(spark, awkward_dir).count()
+
+
+def test_a_workspace_removes_nothing_outside_itself(spark, tmp_path):
+    workspace = Workspace(spark, "own")
+    for path in (str(tmp_path), f"{workspace.path}/../other", f"{workspace.path}-other/part"):
+        with pytest.raises(ValueError, match="not part of"):
+            workspace.remove([path])
+
+
+def test_merging_files_survives_an_interruption_and_takes_in_late_rows(table, history):
+    for load in ("first", "second"):
+        table.create().append(history(*[history_row(0, day * DAY) for day in range(3)]), load)
+    before = values(table.read(), *schemas.HISTORY.names)
+    with crashing("move", "event_date=2025-10-21"), pytest.raises(OSError):
+        upkeep.merge_files(table)
+    assert values(table.read(), *schemas.HISTORY.names) == before
+
+    table.append(history(history_row(0, 5, rain=None)), "late")
+    before = values(table.read(), *schemas.HISTORY.names)
+    upkeep.merge_files(table)
+    assert values(table.read(), *schemas.HISTORY.names) == before
+    in_use = set(values(table.read(), "_metadata.file_path"))
+    assert len(in_use) == 4 and len(table.retired_paths()) == 6
+    upkeep.merge_files(table)
+    assert set(values(table.read(), "_metadata.file_path")) == in_use
+
+
+def test_the_merged_copy_has_every_row_in_one_file_per_closed_date(spark, awkward_dir):
+    days = records(upkeep.merge_archive_files(spark, awkward_dir))
+    assert all(day["files_after"] == (1 if day["closed"] else day["files_before"]) for day in days)
+    expected = """
+        SELECT event_time::DATE AS event_date, event_date < max(event_date) OVER () AS closed,
+            count(*) AS row_count, count(DISTINCT processed_at) AS batches, min(id) AS min_id,
+            max(id) AS max_id, count(DISTINCT date_trunc('hour', processed_at)) AS files_before,
+            if(closed, 1, files_before) AS files_after
+        FROM station_status GROUP BY event_date
+    """
+    assert_same_rows(days, duckdb_records(expected, awkward_dir))
 
 
 def test_compacting_again_replaces(history, tmp_path):
@@ -155,6 +221,18 @@ def test_the_rollup_merges_late_rows_and_counts_none_twice(history, tmp_path):
     assert figures == [(1, 0, 20.0), (2, 1, 20.0)]
 
 
+def test_rows_that_appear_behind_the_last_load_are_still_merged(spark, history, tmp_path):
+    stamp = history_row(0, DAY)["processed_at"]
+    rows = [history_row(n, s, processed_at=stamp) for n, s in enumerate([DAY, DAY, DAY - 1])]
+    arrivals = [station_message(n, s, station_id=n + 10) for n, s in enumerate([DAY, DAY, 0])]
+    for visible in (1, 3, 3):
+        archive, topic = history(*rows[:visible]), frame(spark, arrivals[:visible], schemas.TOPIC)
+        summary = station_tables.update_daily_rollup(archive, str(tmp_path / "rollup"))
+        current = station_tables.update_current_stations(archive, topic, str(tmp_path / "current"))
+    assert values(summary, "row_count") == [(1,), (2,)]
+    assert values(current, "station_id") == [(1,), (10,), (11,), (12,)]
+
+
 def test_a_late_message_never_overwrites_newer_state(spark, history, tmp_path):
     archive = history(history_row(1, 100, bikes=1), history_row(2, 100, station_id=2, bikes=1))
     arrived = [station_message(1, 100, bikes=2), station_message(2, 50, station_id=3, bikes=3)]
