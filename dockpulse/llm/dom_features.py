@@ -19,6 +19,7 @@ _NAMED_PARTS = {
 _PART_OF_WORD = {word: part for part, words in _NAMED_PARTS.items() for word in words.split()}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PARAGRAPH_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote ul ol li".split())
+_FRAMING_TAGS = frozenset("aside dialog footer header nav".split())
 _SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 
 
@@ -43,7 +44,13 @@ def node_features(nodes: list[Node]) -> list[list[str]]:
             own_prose[parent] += own_prose[index]
 
     prose = max(chars[0] - linked[0], 1)
-    densest = own_prose.index(max(own_prose))
+    parts = [_named_parts(node.names) for node in nodes]
+    # The likeliest body of the article: the most prose outside parts that are marked as other.
+    marked = []
+    for node, own_parts in zip(nodes, parts):
+        other = node.tag in _FRAMING_TAGS or bool(own_parts) and "article" not in own_parts
+        marked.append(other or node.parent >= 0 and marked[node.parent])
+    densest = max(range(count), key=lambda index: own_prose[index] / (10 if marked[index] else 1))
     titles = [index for index, node in enumerate(nodes) if node.tag == "h1"]
     title = max(titles, key=own_prose.__getitem__, default=-1)
     twins = Counter((node.parent, node.tag, node.names) for node in nodes)
@@ -63,12 +70,16 @@ def node_features(nodes: list[Node]) -> list[list[str]]:
         to_title, to_densest = relation(index, title), relation(index, densest)
         own = [
             f"tag {tag}",
+            f"{kind} in {nodes[node.parent].tag if index else None}",
             f"{kind} size {size.bit_length()}",
             f"{kind} linked {(4 * linked[index] + size - 1) // max(size, 1)}",
             f"{kind} title {to_title}",
             f"{kind} title {to_title} densest {to_densest}",
+            f"{kind} marked {marked[index]} densest {to_densest}",
             f"{kind} follows {previous_tag.get(node.parent)}",
         ]
+        if size == chars[0]:
+            own.append(f"all of the page in {tag}")
         if kind == "text":
             own.append(f"sentence {node.text.endswith(_SENTENCE_ENDS)}")
         if kind == "container":
@@ -78,11 +89,13 @@ def node_features(nodes: list[Node]) -> list[list[str]]:
                 f"twins {min(twins[node.parent, tag, node.names], 3)} {tag}",
                 f"controls {bool(controls[index])} title {to_title}",
             ]
-        if node.names:
-            words = [word.lower() for word in _NAME_WORD.findall(node.names)]
-            parts = sorted({_PART_OF_WORD[word] for word in words if word in _PART_OF_WORD})
-            own += [f"named {part} {to_title == 'holds'}" for part in parts]
+        own += [f"named {part} {to_title == 'holds'}" for part in parts[index]]
         if size:
             previous_tag[node.parent] = tag
         features.append(own)
     return features
+
+
+def _named_parts(names: str) -> list[str]:
+    words = (word.lower() for word in _NAME_WORD.findall(names))
+    return sorted({_PART_OF_WORD[word] for word in words if word in _PART_OF_WORD})

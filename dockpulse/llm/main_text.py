@@ -42,7 +42,7 @@ class ContentModel:
         return pairs[:, :, ARTICLE].sum(axis=1)
 
 
-def train(labelled: DataFrame, max_pages: int = 1_500, passes: int = 6) -> ContentModel:
+def train(labelled: DataFrame, max_pages: int = 1_500, passes: int = 12) -> ContentModel:
     """Learn the potentials from at most ``max_pages`` labelled pages, drawn by a hash of the page.
 
     Executors parse and label the trees; the weights are fitted on that bounded sample. Rows with a
@@ -53,6 +53,7 @@ def train(labelled: DataFrame, max_pages: int = 1_500, passes: int = 6) -> Conte
     """
     known = labelled.select("html", "text").dropna()
     drawn = known.orderBy(F.xxhash64("html", "text")).limit(max_pages)
+    drawn = drawn.repartition(labelled.sparkSession.sparkContext.defaultParallelism)
     tree = from_text(_labelled_tree, _LABELLED_TREE, F.col("html"), F.col("text"))
     trees = materialize(
         drawn.select(F.xxhash64("html", "text").alias("order"), tree.alias("tree")), "labelled-trees"
@@ -137,6 +138,7 @@ def _labelled_tree(html: bytes, text: str) -> dict:
         BOILERPLATE if not blocks else WRAPPER if index < top else ARTICLE
         for index, blocks in enumerate(held)
     ]
+    states[0] = states[0] if held[0] else WRAPPER
     return {
         "parents": [node.parent for node in nodes],
         "features": node_features(nodes),

@@ -6,15 +6,16 @@ one forest, so that each step is a single array operation over all nodes of a de
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 # A root is treated as the child of a node in this state.
 ROOT_PARENT_STATE = 0
 
-_LEARNING_RATE = 0.3
+_LEARNING_RATE = 0.5
 _DECAY = 1e-3
+_DROPOUT = 0.15
 
 
 @dataclass(frozen=True)
@@ -81,18 +82,25 @@ def pair_marginals(forest: Forest, weights: np.ndarray) -> np.ndarray:
 def fit(
     batches: Sequence[tuple[Forest, np.ndarray]], features: int, states: int, passes: int
 ) -> np.ndarray:
-    """The weights under which the given states of the nodes are most likely, found by AdaGrad."""
+    """The weights under which the given states of the nodes are most likely, found by AdaGrad.
+
+    Each step hides some features at random. No cue can then lean on another, which lets a tag or a
+    name decide alone in a layout unlike those seen.
+    """
+    dice = np.random.default_rng(0)
     weights = np.zeros((features, states, states))
     squares = np.ones_like(weights)
     for _ in range(passes):
-        for forest, labels in batches:
+        for whole, labels in batches:
+            shown = dice.random(len(whole.features)) >= _DROPOUT
+            forest = replace(whole, owners=whole.owners[shown], features=whole.features[shown])
             excess = pair_marginals(forest, weights)
             parent_labels = np.append(labels, ROOT_PARENT_STATE)[forest.parents]
             excess[np.arange(len(labels)), parent_labels, labels] -= 1
             slope = _sum_by(forest.features, excess[forest.owners], features) + _DECAY * weights
             squares += slope**2
             weights -= _LEARNING_RATE * slope / np.sqrt(squares)
-    return weights
+    return weights * (1 - _DROPOUT)
 
 
 def _sum_by(groups: np.ndarray, tables: np.ndarray, count: int) -> np.ndarray:
