@@ -99,8 +99,8 @@ def week_profiles(history: DataFrame) -> DataFrame:
     )
 
 
-def daily_flows(history: DataFrame) -> DataFrame:
-    """Pickups, returns and van visits per station and day, from steps in its bike count."""
+def bike_steps(history: DataFrame) -> DataFrame:
+    """Each reading's ``step`` in bikes since a fresh previous one, its ``span`` and ``by_van``."""
     readings = with_adjacent(
         distinct_readings(history, ["bikes_available"]),
         ["station_id"],
@@ -108,13 +108,20 @@ def daily_flows(history: DataFrame) -> DataFrame:
         previous=["event_time", "bikes_available"],
     )
     step = F.col("bikes_available").cast("long") - F.col("previous_bikes_available")
-    by_van = F.abs(step) >= VAN_VISIT_BIKES
+    span = clock.seconds_between("previous_event_time", "event_time")
+    steps = {"step": step, "span": span, "by_van": F.abs(step) >= VAN_VISIT_BIKES}
+    return readings.where(span <= STALE_SECONDS).withColumns(steps)
+
+
+def daily_flows(history: DataFrame) -> DataFrame:
+    """Pickups, returns and van visits per station and day, from steps in its bike count."""
+    step, by_van = F.col("step"), F.col("by_van")
 
     def total(condition: Column, bikes: Column) -> Column:
         return F.sum(F.when(condition, bikes).otherwise(0))
 
     return (
-        readings.where(clock.seconds_between("previous_event_time", "event_time") <= STALE_SECONDS)
+        bike_steps(history)
         .groupBy("station_id", clock.utc_date("event_time").alias("event_date"))
         .agg(
             total(~by_van & (step < 0), -step).alias("pickups"),
