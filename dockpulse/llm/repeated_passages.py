@@ -81,8 +81,10 @@ def _repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     """Per ``doc_id``, the hashes of its windows that a smaller id has too."""
     buckets = task_count(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).dropna()
+    # Where a window is sent depends on its slab, so a repeated task must form the same slabs.
     windows = (
-        texts.mapInArrow(partial(_deal_windows, length, buckets, SLAB_WINDOWS), _PACKED)
+        texts.sortWithinPartitions("doc_id", "text")
+        .mapInArrow(partial(_deal_windows, length, buckets, SLAB_WINDOWS), _PACKED)
         .repartitionById(buckets, "bucket")
         .select("bucket", "settled", F.inline(F.arrays_zip("hash", "doc_id")))
     )
