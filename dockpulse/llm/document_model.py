@@ -155,8 +155,8 @@ def _logistic_weights(matrix: np.ndarray, outcome: np.ndarray) -> np.ndarray:
         return weights
 
     def loss(candidate: np.ndarray) -> float:
-        scores = matrix @ candidate
-        return np.sum(np.logaddexp(0, scores) - outcome * scores) + _RIDGE / 2 * candidate @ candidate
+        scores, penalty = matrix @ candidate, _RIDGE / 2 * candidate @ candidate
+        return np.sum(np.logaddexp(0, scores) - outcome * scores) + penalty
 
     for _ in range(_NEWTON_STEPS):
         chance = _sigmoid(matrix @ weights)

@@ -74,8 +74,8 @@ def host_verdicts(checked: DataFrame, limits: Limits = Limits()) -> DataFrame:
     mean = shrinkage.prior_mean(hosts, failures, size)
     strength = shrinkage.prior_strength(hosts, failures, size, mean)
     rate = F.round(shrinkage.shrunk(failures, size, mean, strength), 9)
-    blocked = rate > limits.max_host_failure_rate
-    return hosts.select("host", size, rate.alias("host_failure_rate"), blocked.alias("host_blocked"))
+    blocked = (rate > limits.max_host_failure_rate).alias("host_blocked")
+    return hosts.select("host", size, rate.alias("host_failure_rate"), blocked)
 
 
 def _rules(limits: Limits) -> dict[str, Column]:

@@ -51,13 +51,11 @@ def train(labelled: DataFrame, max_pages: int = 1_500, passes: int = 12) -> Cont
     Args:
         labelled: Rows with ``html`` and the ``text`` that :func:`extract` should give for it.
     """
-    known = labelled.select("html", "text").dropna()
-    drawn = known.orderBy(F.xxhash64("html", "text")).limit(max_pages)
-    drawn = drawn.repartition(labelled.sparkSession.sparkContext.defaultParallelism)
+    known = labelled.select("html", "text", F.xxhash64("html", "text").alias("order")).dropna()
+    cores = labelled.sparkSession.sparkContext.defaultParallelism
+    drawn = known.orderBy("order").limit(max_pages).repartition(cores)
     tree = from_text(_labelled_tree, _LABELLED_TREE, F.col("html"), F.col("text"))
-    trees = materialize(
-        drawn.select(F.xxhash64("html", "text").alias("order"), tree.alias("tree")), "labelled-trees"
-    )
+    trees = materialize(drawn.select("order", tree.alias("tree")), "labelled-trees")
     names = trees.select(F.explode(F.flatten("tree.features")).alias("name")).distinct().collect()
     vocabulary = {name: number for number, (name,) in enumerate(sorted(names))}
     sample = trees.select("order", "tree.*").toArrow().sort_by("order")

@@ -20,6 +20,7 @@ from dockpulse.sources.scratch import materialize
 MOST_BLOCKS = 1 << 18
 
 _BISECTIONS = 50
+_DRAW_COLUMNS = ("source", "n_tokens", "epoch", "block", "position", "exponent", "weight", "quota")
 
 
 @dataclass(frozen=True)
@@ -62,9 +63,9 @@ def mix(
         tokens: The length of a document; by default its words between white space.
 
     Returns:
-        One row per draw: ``key``, ``doc_id``, ``source``, the source's ``weight``, ``n_tokens``,
-        ``epoch``, ``block`` and ``position``. That lies between 0 and 1, and reading the draws in
-        its order gives each source its weight throughout.
+        One row per draw: ``key``, ``doc_id``, ``source``, ``n_tokens``, ``epoch``, ``block``,
+        ``position``, the ``exponent`` found, and the source's ``weight`` and ``quota``. Positions
+        lie between 0 and 1, and reading in their order gives each source its weight throughout.
 
     Raises:
         ValueError: If the budget exceeds ``max_epochs`` times the corpus.
@@ -89,7 +90,7 @@ def mix(
         dealt.join(_scheduled_blocks(dealt, target.seed), ["source", "block"])
         .withColumn("position", middle / F.col("quota"))
         .where(F.col("position") <= 1)
-        .select("key", "key.doc_id", "source", "weight", "n_tokens", "epoch", "block", "position")
+        .select("key", "key.doc_id", *_DRAW_COLUMNS)
     )
 
 
@@ -110,7 +111,9 @@ def source_quotas(sized: DataFrame, target: Target) -> DataFrame:
     weight = F.pow("supply", exponent) / float(supplies**exponent @ counts)
     blocks = F.least(F.ceil(F.col("supply") / target.block_tokens), F.lit(MOST_BLOCKS))
     quota = F.round(weight * budget).cast("long")
-    return sources.withColumns({"weight": weight, "quota": quota, "blocks": blocks})
+    return sources.withColumns(
+        {"exponent": F.lit(exponent), "weight": weight, "quota": quota, "blocks": blocks}
+    )
 
 
 def choose_exponent(
@@ -151,7 +154,7 @@ def _bisect(falling: Callable[[float], float], limit: float) -> float:
 
 
 def _scheduled_blocks(dealt: DataFrame, seed: int) -> DataFrame:
-    """Each use of a block within the quota, with the ``offset`` of its source's tokens before it."""
+    """Each use of a block within the quota, with its ``offset`` in the source's tokens."""
     blocks = dealt.groupBy("source", "block", "supply", "quota").agg(
         F.sum("n_tokens").alias("tokens")
     )

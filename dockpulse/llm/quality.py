@@ -14,6 +14,7 @@ from dockpulse.operators.joins import join_groups
 from dockpulse.sources.scratch import materialize
 
 _SUREST = 1e-6
+_EXPLANATIONS = ("p_junk", "p_toxic", "host_prior", "path_prior")
 
 
 def classify(
@@ -55,7 +56,7 @@ def classify(
         "doc_id",
         "host",
         "path",
-        *[F.round(name, 6).alias(name) for name in ("p_junk", "p_toxic", "host_prior", "path_prior")],
+        *[F.round(name, 6).alias(name) for name in _EXPLANATIONS],
         score.alias("score"),
         (score >= threshold).alias("kept"),
     )

@@ -25,8 +25,8 @@ from dockpulse.operators.joins import every_salt, join_groups
 from dockpulse.sources.scratch import materialize, materialize_with
 
 SHINGLE_SEED = 42
-# The top of the tree is grown from this many fingerprints for each shard. The sample decides only
-# how evenly the work is spread; every fingerprint is indexed and searched for.
+# The top of the tree is grown from about this many fingerprints for each shard, and at most twice
+# as many. They decide only how evenly the work is spread; every fingerprint is indexed and sought.
 SAMPLES_PER_SHARD = 32
 MOST_SHARD_LEVELS = 16
 
@@ -108,8 +108,9 @@ def spanning_links(distinct: DataFrame, count: int, max_bits: int, shard_size: i
     """
     shard_levels = min(_levels(count / shard_size), MOST_SHARD_LEVELS)
     masks = bands(max(shard_levels, _levels(count / _LEAF_SIZE)))
-    drawn = distinct.orderBy(F.xxhash64("fingerprint")).limit(SAMPLES_PER_SHARD << shard_levels)
-    sample = drawn.toArrow()["fingerprint"].to_numpy().view(np.uint64)
+    wanted = SAMPLES_PER_SHARD << shard_levels
+    drawn = distinct.where(F.pmod(F.xxhash64("fingerprint"), F.lit(max(count, 1))) < wanted)
+    sample = drawn.limit(2 * wanted).toArrow()["fingerprint"].to_numpy().view(np.uint64)
     top = VantageTree(sample, masks[:shard_levels])
 
     def pieces(slack: int, capacity: int) -> np.ndarray:

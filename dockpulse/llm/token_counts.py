@@ -105,8 +105,8 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache: str) -> DataFrame
     contents = materialize(distinct.join(stored, "content", "left"), "looked-up-contents")
 
     misses = contents.where(F.isnull("n_tokens")).drop("n_tokens")
-    missing_texts = texts.join(misses, "key").select("content", "size", F.col("text").cast("binary"))
-    encoded = missing_texts.mapInArrow(
+    unknown = texts.join(misses, "key").select("content", "size", F.col("text").cast("binary"))
+    encoded = unknown.mapInArrow(
         partial(_encode, tokenizer), "content binary, size long, n_tokens long"
     )
     new = materialize(encoded.distinct(), "new-token-counts")

@@ -36,8 +36,8 @@ def test_documents_exactly_on_the_limits_pass(spark):
     def repeating(repeated, total):
         return " ".join(["same"] * repeated + [f"word{n}" for n in range(total - repeated)])
 
-    rows = list(enumerate([repeating(0, 49), repeating(0, 50), repeating(30, 60), repeating(31, 60)]))
-    result = host_rules.judge(documents(spark, rows))
+    texts = [repeating(0, 49), repeating(0, 50), repeating(30, 60), repeating(31, 60)]
+    result = host_rules.judge(documents(spark, enumerate(texts)))
     assert values(result, "doc_id", "base_failed") == [(0, True), (1, False), (2, False), (3, True)]
     assert set(values(result, "host_failure_rate", "host_blocked")) == {(0.5, False)}
 

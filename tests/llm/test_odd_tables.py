@@ -18,7 +18,7 @@ from tests.llm.texts import documents, odd_rows, prose
 from tests.support import records
 
 OPERATORS = "rules quality mixing passages tokens simhash secrets decontamination".split()
-WORKING_NAMES = "key row size hash block found words rules content root first position _salt".split()
+OWN_NAMES = "key row size hash block found words rules content root first position _salt".split()
 
 
 @pytest.fixture
@@ -50,7 +50,7 @@ def test_columns_with_clashing_names_change_nothing(spark, side_by_side, apply,
     def both(name):
         docs = documents(spark, odd_rows())
         plain = apply(name, docs)
-        clashing = {*WORKING_NAMES, *plain.columns} - set(docs.columns)
+        clashing = {*OWN_NAMES, *plain.columns} - set(docs.columns)
         crowded = apply(name, docs.withColumns(dict.fromkeys(clashing, F.lit("clash"))))
         return [sorted(map(repr, records(result))) for result in (plain, crowded)]
 

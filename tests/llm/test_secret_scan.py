@@ -79,7 +79,7 @@ def test_a_query_never_rules_out_a_text_that_matches():
             return dice.choice([*"abBé.", "ab", "bab", "[ab]", "[^a]", "[a-c]", r"\b", "(?!bb)"])
         left, right = pattern(depth - 1), pattern(dice.randrange(depth))
         repeat = dice.choice(["?", "*", "+", "{2}", "{0}", "{1,2}?", "{4,}"])
-        return dice.choice([left + right, left + right, f"({left}|{right})", f"(?:{right}){repeat}"])
+        return dice.choice([left + right] * 2 + [f"({left}|{right})", f"(?:{right}){repeat}"])
 
     texts = ["".join(dice.choices("aabbBcé ", k=dice.randrange(10))) for _ in range(300)]
     selective = 0
