@@ -5,6 +5,8 @@ tables. All but the last return the columns they were given, whatever their name
 gives none out. Rows with the same id and text are one document and share its verdict.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from dockpulse.llm import (
     secret_scan,
     simhash,
 )
+from dockpulse.session import build_session
 from dockpulse.sources.scratch import materialize
 
 
@@ -76,3 +79,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and store the mixture in training order."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the mixture")
+    args = parser.parse_args()
+    with build_session("dockpulse corpus") as spark:
+        run(spark, args.data).orderBy("position", "doc_id").write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
