@@ -96,7 +96,7 @@ def is_sparse(points: DataFrame, radius_m: int) -> bool:
 
 
 def with_crowding(points: DataFrame, radius_m: int) -> DataFrame:
-    """Add whether a point's cell is ``crowded``, and ``near_crowd`` if such a cell may be in reach."""
+    """Add whether a point's cell is ``crowded``, and ``near_crowd`` if one may be in reach."""
     edge = _edge_for(radius_m)
     own_cell = sphere.cell(F.col("point"), edge)
     sizes = points.groupBy(own_cell.alias("cell")).count()

@@ -33,7 +33,7 @@ def banded_quantiles(
     """One row per group with ``group_size`` and the named quantiles of values with a ``count``.
 
     This suits values that may all differ. Bands of values are counted first; only the bands that
-    hold a wanted position are then sorted, each by itself. The counts are read twice, so store them.
+    hold a wanted position are then sorted, each by itself. The counts are read twice.
     """
     counts = counts.withColumn("_band", F.floor(F.col(value) / band_width))
     group = Window.partitionBy(*keys)

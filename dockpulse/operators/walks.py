@@ -46,7 +46,7 @@ def shortest_walks(starts: DataFrame, goals: DataFrame, link_m: int) -> DataFram
 
 
 def _spread(points: DataFrame, link_m: int) -> DataFrame:
-    """Improve the paths until no point is ``fresh``: has a path that its neighbours have not seen."""
+    """Improve the paths until none is ``fresh``, that is, still unseen by its neighbours."""
     fresh_in_crowd = F.bool_or(F.when(F.col("fresh"), F.col("near_crowd")))
     points, in_crowd = materialize_with(points, "walks", fresh_in_crowd)
     links = materialize(_links(points.where(~F.col("crowded")), link_m), "links")

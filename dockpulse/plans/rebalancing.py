@@ -111,8 +111,8 @@ def _finest_useful_grid(stations: DataFrame) -> int | None:
     """The first grid in which some cube has both spare bikes and a need for them."""
     cubes = F.posexplode(F.array(*map(_cube, range(len(_GRIDS))))).alias("grid", "cube")
     has_both = ((F.min("balance") < 0) & (F.max("balance") > 0)).alias("has_both")
-    useful = stations.select("balance", cubes).groupBy("grid", "cube").agg(has_both).where("has_both")
-    return useful.agg(F.min("grid")).first()[0]
+    judged = stations.select("balance", cubes).groupBy("grid", "cube").agg(has_both)
+    return judged.where("has_both").agg(F.min("grid")).first()[0]
 
 
 def _plan_pass(stations: DataFrame, grid: int, number: int) -> DataFrame:

@@ -35,13 +35,13 @@ def lost_pickups(history: DataFrame) -> DataFrame:
             total(~empty & (F.col("step") < 0), -F.col("step")).alias("pickups"),
         )
     )
-    known = F.col("stocked") > 0
+    known, demand = F.col("stocked") > 0, F.try_divide("pickups", "stocked")
     return (
         hours.groupBy("station_id")
         .agg(
             F.sum("empty").alias("empty_seconds"),
             total(~known, F.col("empty")).alias("unknown_seconds"),
-            total(known, F.col("empty") * F.col("pickups") / F.col("stocked")).alias("lost_pickups"),
+            total(known, F.col("empty") * demand).alias("lost_pickups"),
             F.sum("pickups").alias("seen_pickups"),
         )
         .where(F.col("empty_seconds") > 0)

@@ -90,7 +90,8 @@ def merge_files(history: ArchiveTable) -> None:
         arranged = rows.repartition(sum(needed.values()), "event_date", piece)
         by_station = arranged.sortWithinPartitions("event_date", "station_id", "event_time")
         parquet.append_once(by_station.drop("load"), history.path, load, "event_date")
-        if _checksums(history.read_folders([Folder(day, load) for day in needed])) != _checksums(rows):
+        merged = history.read_folders([Folder(day, load) for day in needed])
+        if _checksums(merged) != _checksums(rows):
             raise RuntimeError("the merged files hold other rows; the old files stay in the table")
 
     history.replace_folders("merge", fragmented, merge)

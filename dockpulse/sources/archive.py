@@ -87,7 +87,7 @@ class ArchiveTable:
         if state["pending"]:
             rows = rows.where(F.col("load") != state["pending"]["load"])
         if state["retired"]:
-            folder = F.format_string("event_date=%s/load=%s", F.col("event_date").cast("string"), "load")
+            folder = F.concat(F.lit("event_date="), "event_date", F.lit("/load="), "load")
             retired = F.split(F.lit(" ".join(state["retired"])), " ")
             rows = rows.where(~F.array_contains(retired, folder))
         return rows
@@ -151,7 +151,7 @@ class ArchiveTable:
         """
         state = self._replacements()
         if state["pending"] and not state["pending"]["load"].startswith(purpose):
-            raise RuntimeError(f"the interrupted {state['pending']['load']} must be run again first")
+            raise RuntimeError(f"the interrupted {state['pending']['load']} must be finished first")
         if state["pending"]:
             state = self._carry_out(state, write)
         retired = set(state["retired"])
@@ -171,7 +171,7 @@ class ArchiveTable:
         plan = state["pending"]
         write(self.read_folders(plan["folders"]), plan["load"])
         present, earlier = set(self._folders()), map(Folder.at, state["retired"])
-        still = [str(folder) for folder in earlier if folder in present or folder.load == IMPORT_LOAD]
+        still = [str(old) for old in earlier if old in present or old.load == IMPORT_LOAD]
         state = {"pending": None, "retired": still + plan["folders"]}
         files.write_note(self.spark, self._note("replacements"), state)
         return state

@@ -64,8 +64,8 @@ class LiveChats:
         """Add the answers. Posts go out whenever the result is computed, so write it once."""
         lane = F.array_position(F.lit(list(self.urls)).cast("array<string>"), F.col("channel"))
         queued = posts.repartitionById(len(self.urls) + 1, lane.cast("int"))
-        schema = T.StructType([*posts.schema, *_ANSWER])
-        return queued.sortWithinPartitions("pause_seconds", "message_id").mapInArrow(self._send, schema)
+        in_order = queued.sortWithinPartitions("pause_seconds", "message_id")
+        return in_order.mapInArrow(self._send, T.StructType([*posts.schema, *_ANSWER]))
 
     def _send(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         began = turn = time.monotonic()
@@ -74,18 +74,19 @@ class LiveChats:
                 requests = []
                 for post in batch.select(["channel", "payload", "pause_seconds"]).to_pylist():
                     if url := self.urls.get(post["channel"]):
-                        time.sleep(max(0, max(turn, began + post["pause_seconds"]) - time.monotonic()))
+                        due = max(turn, began + post["pause_seconds"])
+                        time.sleep(max(0, due - time.monotonic()))
                         turn = time.monotonic() + 1 / self.posts_per_second
                     requests.append(url and pool.submit(self.transport, url, post["payload"]))
                 answers = [request.result() if request else (None, None) for request in requests]
-                for index, name in enumerate(_ANSWER.names):
-                    batch = batch.append_column(name, pa.array([a[index] for a in answers], pa.int32()))
+                for name, column in zip(_ANSWER.names, zip(*answers)):
+                    batch = batch.append_column(name, pa.array(column, pa.int32()))
                 yield batch
 
 
 @dataclass(frozen=True)
 class RecordedChats:
-    """A stand-in that contacts nobody and never waits: the n-th post gets the n-th logged answer."""
+    """A stand-in that neither sends nor waits: the n-th post gets the n-th logged answer."""
 
     responses: DataFrame
 

@@ -83,17 +83,17 @@ def _chains(alerts: DataFrame) -> DataFrame:
         F.sum("alerts").alias("alerts"),
     )
     order = [F.desc("carried"), "received_at"]
-    earlier = F.sum("alerts").over(Window.partitionBy("station_id").orderBy(*order)) - F.col("alerts")
+    so_far = F.sum("alerts").over(Window.partitionBy("station_id").orderBy(*order))
     burst = F.struct("number", "carried", "received_at", "message_id", "occupancy_rate", "earlier")
     in_order = F.sort_array(F.collect_list(burst))
 
-    def follow(passes: Column, following: Column) -> Column:
-        waited = seconds_between(F.element_at(passes, -1).received_at, following.received_at)
-        return F.when(waited < COOLDOWN_SECONDS, passes).otherwise(F.array_append(passes, following))
+    def follow(passes: Column, later: Column) -> Column:
+        waited = seconds_between(F.element_at(passes, -1).received_at, later.received_at)
+        return F.when(waited < COOLDOWN_SECONDS, passes).otherwise(F.array_append(passes, later))
 
     return (
         first_few(bursts, ["station_id"], order, BURSTS_PER_PASS, "number")
-        .withColumn("earlier", earlier)
+        .withColumn("earlier", so_far - F.col("alerts"))
         .groupBy("station_id")
         .agg(
             F.aggregate(in_order, F.slice(in_order, 1, 1), follow).alias("passes"),
@@ -109,11 +109,12 @@ def _passed_alerts(chains: DataFrame) -> DataFrame:
         between = burst.earlier - F.get("passes", index - 1).earlier - 1
         return burst.withField("suppressed_before", F.coalesce(between, F.lit(0)))
 
-    return chains.select("station_id", F.inline(F.transform("passes", counted))).where("NOT carried")
+    passes = chains.select("station_id", F.inline(F.transform("passes", counted)))
+    return passes.where(~F.col("carried"))
 
 
 def _not_yet_followed(alerts: DataFrame, ends: DataFrame, stations: int) -> DataFrame:
-    """The ends of unfinished chains and the alerts beyond; those in a cooldown share its instant."""
+    """The ends of open chains and the alerts beyond; those in a cooldown share its instant."""
     reached = ends.select("station_id", "until", F.col("received_at").alias("passed_at"))
     beyond = ~F.col("carried") & (F.col("received_at") > F.col("until"))
     cooling = seconds_between("passed_at", "received_at") < COOLDOWN_SECONDS

@@ -1,4 +1,4 @@
-"""Emptying the outbox: printing, posting and retrying notifications, with a receipt for each try."""
+"""Printing, posting and retrying an outbox's notifications, with a receipt for each try."""
 
 import uuid
 from collections.abc import Callable
@@ -68,25 +68,26 @@ def retry_failed(
     """Post again what failed for a passing reason, up to five posts in all.
 
     No answer, a rate limit and a server error may pass. The pause before the next post is the
-    service's hint, or else doubles from two seconds. Each post adds a receipt and the receipts alone
-    say what is due, so an interrupted run resumes and a rerun posts nothing.
+    service's hint, or else doubles from two seconds. Each post adds a receipt, and the receipts
+    alone say what is due, so an interrupted run resumes and a rerun posts nothing.
 
     Args:
         undeliverable: The table that gets, with its payload, what was rejected or given up.
 
     Returns:
-        How each notification whose first post failed has ended: ``sent``, ``rejected``, ``gave_up``.
+        Each notification whose first post failed, as ``sent``, ``rejected`` or ``gave_up``.
     """
     payloads = parquet.read_folder(spark, outbox, OUTBOX).select(*_NOTIFICATION, "payload")
     hint, attempts = F.col("retry_after"), F.col("attempts")
     pause = F.when(hint >= 0, hint).otherwise(F.pow(2, attempts)).cast("long")
-    tries = parquet.read_folder(spark, receipts, RECEIPTS).where("outcome = 'failed' OR attempt > 1")
-    tries = materialize(tries, "failed-posts")
+    stored = parquet.read_folder(spark, receipts, RECEIPTS)
+    tries = materialize(stored.where("outcome = 'failed' OR attempt > 1"), "failed-posts")
     while True:
         due = _standings(tries).where(_may_pass() & (attempts < MAX_POSTS))
-        posts = due.select(*_NOTIFICATION, (attempts + 1).alias("attempt"), pause.alias("pause_seconds"))
+        posts = due.withColumns({"attempt": attempts + 1, "pause_seconds": pause})
+        answered = _posted(posts.join(payloads, _NOTIFICATION), chats)
         load = f"retry-{uuid.uuid4().hex[:12]}"
-        if not parquet.append_once(_posted(posts.join(payloads, _NOTIFICATION), chats), receipts, load):
+        if not parquet.append_once(answered, receipts, load):
             break
         tries = tries.unionByName(parquet.read_folder(spark, f"{receipts}/load={load}", RECEIPTS))
 
@@ -140,14 +141,15 @@ def _deliver_recorded(spark: SparkSession, data_dir: str) -> tuple[StreamJob, st
     """Fill an outbox and post it to the recorded services; return the job, outbox and services."""
     notifier, job = (StreamJob.one_off(spark, label) for label in ("notifier", "delivery"))
     start_notifier(notifier, tables.alert_topic(data_dir), ALL_CHANNELS).awaitTermination()
-    outbox, chats = notifier.path(OUTBOX_TABLE), RecordedChats(tables.chat_responses(spark, data_dir))
+    outbox = notifier.path(OUTBOX_TABLE)
+    chats = RecordedChats(tables.chat_responses(spark, data_dir))
     start_delivery(job, outbox, chats, console=None).awaitTermination()
     return job, outbox, chats
 
 
 @query
 def deliver_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The receipts of posting every alert to both chat services, as their logged answers have it."""
+    """The receipts of posting every alert to stand-ins that give the chats' logged answers."""
     job, _, _ = _deliver_recorded(spark, data_dir)
     return job.read(RECEIPTS_TABLE, RECEIPTS).drop("attempt", "pause_seconds")
 
@@ -156,4 +158,5 @@ def deliver_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 def retry_failed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each notification whose first post failed ends after retries, by the logged answers."""
     job, outbox, chats = _deliver_recorded(spark, data_dir)
-    return retry_failed(spark, job.path(RECEIPTS_TABLE), outbox, job.path(UNDELIVERABLE_TABLE), chats)
+    receipts, undeliverable = job.path(RECEIPTS_TABLE), job.path(UNDELIVERABLE_TABLE)
+    return retry_failed(spark, receipts, outbox, undeliverable, chats)

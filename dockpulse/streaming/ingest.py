@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockpulse import schemas
 from dockpulse.catalog import query
-from dockpulse.operators.strict_json import with_body
 from dockpulse.plans.polls import open_station_polls, open_weather_polls, place_readings
 from dockpulse.session import run_together
 from dockpulse.sources import parquet, tables
@@ -53,9 +52,12 @@ def _follow(spark: SparkSession, poll_log: str, schema: T.StructType) -> DataFra
 
 
 def _messages(readings: DataFrame, schema: T.StructType, origin: Sequence[str]) -> DataFrame:
-    """Keyless JSON messages that date from their poll and carry where they came from."""
-    value = F.to_json(F.struct(*schema.names), {"ignoreNullFields": "false"})
-    return readings.select(value.alias("value"), F.col("fetched_at").alias("received_at"), *origin)
+    """Keyless JSON messages that date from their poll.
+
+    A folder topic also keeps where they came from and their fields, which spares readers a parse.
+    """
+    value = F.to_json(F.struct(*schema.names), {"ignoreNullFields": "false"}).alias("value")
+    return readings.select(value, F.col("fetched_at").alias("received_at"), *origin, *schema.names)
 
 
 def _publish(
@@ -82,7 +84,8 @@ def _publish(
 def _published(
     spark: SparkSession, topic: FolderTopic, schema: T.StructType, **origin: T.DataType
 ) -> DataFrame:
-    return with_body(topic.read(spark, **origin), schema).select(*origin, "body.*")
+    attached = origin | {field.name: field.dataType for field in schema}
+    return topic.scan(spark, **attached).select(*attached)
 
 
 @query

@@ -56,7 +56,8 @@ def _put_in_order(
     per_batch = ordered[0].files_per_batch
     size = files.size_in_bytes(spark, topics[0].path)
     batches = max(1, math.ceil(size / parquet.batch_bytes(spark)))
-    by_arrival = topics[0].scan(spark).where(wanted).repartitionByRange(batches * per_batch, _arrival())
+    largest = topics[0].scan(spark).where(wanted)
+    by_arrival = largest.repartitionByRange(batches * per_batch, _arrival())
     written = _write_in_order(by_arrival, f"{ordered[0].path}/{part}")
     for topic, target in zip(topics[1:], ordered[1:]):
         ends = _last_arrivals(spark, written[per_batch - 1 : -1 : per_batch])

@@ -111,7 +111,8 @@ class StreamJob:
             with cached(batch):
                 new = batch.withColumn("carried", F.lit(False))
                 found, kept = step(new.unionByName(left.withColumn("carried", F.lit(True))))
-                parquet.write_table(kept.select(*batch.columns), self.folder, f"carried/{number % 2}")
+                turn = f"carried/{number % 2}"
+                parquet.write_table(kept.select(*batch.columns), self.folder, turn)
                 parquet.append_once(found, self.path(table), self.load_name(number))
 
         return self.for_each_batch(rows, handle)

@@ -68,7 +68,8 @@ def presence_changes(sightings: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A station that has been reported silent is forgotten; its return is a first sighting again.
     """
-    latest = F.timestamp_seconds(F.lit(sightings.agg(F.max(F.unix_seconds("event_time"))).first()[0]))
+    (last_second,) = sightings.agg(F.max(F.unix_seconds("event_time"))).first()
+    latest = F.timestamp_seconds(F.lit(last_second))
     before = seconds_between(_in_order(F.lag("event_time")), "event_time")
     after = seconds_between("event_time", F.coalesce("next", latest))
     compared = sightings.withColumn("next", _in_order(F.lead("event_time"))).withColumns(

@@ -221,12 +221,13 @@ def test_van_tours_can_be_driven(spark, maps, map_name):
         for number, stop in enumerate(tour, 1):
             station = by_id[stop["station_id"]]
             moved[stop["station_id"]] += stop["bikes"]
+            before, total = station["bikes_available"], moved[stop["station_id"]]
             if stop["action"] == "pickup":
-                assert station["bikes_available"] - moved[stop["station_id"]] >= station["capacity"] / 2
+                assert before - total >= station["capacity"] / 2
                 aboard += stop["bikes"]
             else:
                 assert station["low_stock"]
-                assert station["bikes_available"] + moved[stop["station_id"]] < station["capacity"] * 0.3 + 1
+                assert before + total < station["capacity"] * 0.3 + 1
                 aboard -= stop["bikes"]
             assert stop["bikes"] > 0 and 0 <= aboard <= rebalancing.VAN_BIKES
             assert (stop["stop_no"], stop["van_bikes"]) == (number, aboard)

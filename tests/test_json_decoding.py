@@ -181,7 +181,8 @@ def test_a_bad_place_or_city_affects_only_itself(spark):
     ],
 )
 def test_repeated_keys_and_endless_numbers_spoil_no_poll(spark, first, bikes):
-    log = poll_log(spark, ['{"countries": [{"cities": [{"places": [' + first + ', {"uid": 2}]}]}]}'])
+    body = '{"countries": [{"cities": [{"places": [' + first + ', {"uid": 2}]}]}]}'
+    log = poll_log(spark, [body])
     readings = polls.place_readings(polls.open_station_polls(log))
     assert values(readings, "station_id", "bikes_available") == [(1, bikes), (2, 0)]
     assert values(feed_health.poll_health(log), "usable", "max_places") == [(1, 2)]

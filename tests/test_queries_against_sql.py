@@ -37,4 +37,4 @@ def test_query_copes_with_bare_tables(spark, side_by_side, bare_dir, name):
     if name in STATED:
         assert_same_rows(found, duckdb_records(plain_sql(name), bare_dir))
     else:
-        assert len(found) == (1 if name in ("sample_history_by_weather", "merge_archive_files") else 0)
+        assert len(found) == int(name in ("sample_history_by_weather", "merge_archive_files"))

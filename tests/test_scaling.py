@@ -118,8 +118,8 @@ def test_a_reading_goes_to_the_same_task_whatever_the_order_of_its_batch(hub, tm
 
 def test_only_the_rows_at_seams_are_shuffled_twice(hub):
     steps = timeline.with_adjacent(hub, ["station_id"], ["event_time"], previous=["message_id"])
-    plan = physical_plan(steps)
-    inner, seams = (re.findall(r"(?:- |\) )(Filter|\w*Exchange)", part) for part in plan.split("Range"))
+    branches = physical_plan(steps).split("Range")
+    inner, seams = (re.findall(r"(?:- |\) )(Filter|\w*Exchange)", part) for part in branches)
     assert (inner, seams) == (["Filter", "Exchange"], ["Exchange", "Filter", "ReusedExchange"])
 
 
