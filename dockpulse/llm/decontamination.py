@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from dockpulse.llm import corpus
 from dockpulse.llm.words import BARE_WORD, bare_words, count_words
-from dockpulse.operators.joins import join_lookup
+from dockpulse.operators import joins
 from dockpulse.operators.rows import stack, with_costly_column
 from dockpulse.sources.scratch import materialize, materialize_with
 
+_SIEVE_ROWS = 1 << 21
+
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """Mark the words of each document that lie in an occurrence of a benchmark window.
@@ -25,6 +27,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     Null and empty texts have no words on either side, and an empty benchmark hits nothing. Every
     row of ``docs`` gets a result. Items with the same id count as one; an item without an id hits
     words but is not listed.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
 
     Args:
         docs: Rows with ``doc_id`` and ``text``.
@@ -117,18 +120,30 @@ def _extended_hits(texts: DataFrame, windows: DataFrame, size: int, guarantee: i
     nearby = F.slice("words", first, 3 * guarantee).alias("nearby")
     selected = winnow(texts, guarantee).select("key", "fingerprint", "position", nearby)
     lookup = anchors.drop("digest").distinct()
-    start = F.col("position") - F.col("anchor") + 1
+    if size > joins.BROADCAST_ROWS:
+        selected = _sieved(selected, lookup)
+    start = F.greatest(F.col("position") - F.col("anchor") + 1, F.lit(1))
     window = F.slice("nearby", start - first + 1, "length")
-    return join_lookup(selected, lookup, ["fingerprint"], size, start >= 1, identity="key").select(
+    hits = joins.join_lookup(selected, lookup, ["fingerprint"], size, identity="key")
+    return hits.select(
         "key", start.alias("start"), F.size(window).alias("length"), _digest(window).alias("digest")
     )
 
 
+def _sieved(selected: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Drop most fingerprints that a large benchmark lacks, by a bitmap of bounded size."""
+    bit = F.pmod("fingerprint", F.lit(64)).cast("int")
+    slot = F.pmod(F.shiftright("fingerprint", 6), F.lit(_SIEVE_ROWS)).alias("slot")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = F.broadcast(lookup.groupBy(slot).agg(F.bit_or(mask).alias("bits")))
+    return selected.select("*", slot).join(bitmap, "slot").where(F.getbit("bits", bit) == 1)
+
+
 def _confirmed(suspects: DataFrame, windows: DataFrame, size: int) -> DataFrame:
     """Sum up per ``key`` the suspected windows that the benchmark really has."""
     owners = windows.select("digest", "item_id").distinct()
     found = (
-        join_lookup(suspects, owners, ["digest"], size, identity="key")
+        joins.join_lookup(suspects, owners, ["digest"], size, identity="key")
         .groupBy("key")
         .agg(
             F.collect_set(F.struct("start", "length")).alias("places"),
