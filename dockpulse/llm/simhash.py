@@ -31,9 +31,9 @@ SAMPLES_PER_SHARD = 32
 MOST_SHARD_LEVELS = 16
 
 _LEAF_SIZE = 8
-_QUERIES_PER_RESIDENT = 2
+_QUERIES_PER_RESIDENT = 4
 _ROUTED_AT_ONCE = 2048
-_SCRAMBLER = np.uint64(0x9E3779B97F4A7C15)
+_LOT_BITS = 32
 _ROUTED = "shard long, piece long, copies long, fingerprints array<long>, slack array<byte>"
 
 
@@ -44,6 +44,7 @@ def near_duplicates(
 
     Texts without words, null included, have fingerprint zero and are linked like any other. Every
     row gets a result. Rows without an id take part, and a group of only such rows has a null id.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
 
     Args:
         docs: Rows with ``doc_id`` and ``text``.
@@ -108,8 +109,10 @@ def spanning_links(distinct: DataFrame, count: int, max_bits: int, shard_size: i
     """
     shard_levels = min(_levels(count / shard_size), MOST_SHARD_LEVELS)
     masks = bands(max(shard_levels, _levels(count / _LEAF_SIZE)))
+    lot = F.shiftrightunsigned(F.xxhash64("fingerprint"), 64 - _LOT_BITS)
+    allotted = distinct.withColumn("lot", lot)
     wanted = SAMPLES_PER_SHARD << shard_levels
-    drawn = distinct.where(F.pmod(F.xxhash64("fingerprint"), F.lit(max(count, 1))) < wanted)
+    drawn = allotted.where(F.col("lot") < (wanted << _LOT_BITS) // max(count, 1))
     sample = drawn.limit(2 * wanted).toArrow()["fingerprint"].to_numpy().view(np.uint64)
     top = VantageTree(sample, masks[:shard_levels])
 
@@ -118,8 +121,9 @@ def spanning_links(distinct: DataFrame, count: int, max_bits: int, shard_size: i
         return 1 + (arrivals * (count / max(len(sample), 1) / capacity)).astype(np.int64)
 
     def routed(route: _Route, piece: str, copy: str):
-        sent = distinct.mapInArrow(route.send, _ROUTED).withColumnRenamed("piece", piece)
-        return sent.withColumn(copy, every_salt(F.col("copies"))).groupBy("shard", "part", "lane")
+        sent = allotted.sortWithinPartitions("lot").mapInArrow(route.send, _ROUTED)
+        copied = sent.withColumnRenamed("piece", piece).withColumn(copy, every_salt(sent.copies))
+        return copied.groupBy("shard", "part", "lane")
 
     parts, lanes = pieces(0, 2 * shard_size), pieces(max_bits, _QUERIES_PER_RESIDENT * shard_size)
     residents = routed(_Route(top, 0, parts, lanes), "part", "lane")
@@ -133,7 +137,10 @@ def spanning_links(distinct: DataFrame, count: int, max_bits: int, shard_size: i
 
 @dataclass(frozen=True)
 class _Route:
-    """Sends fingerprints to the shards within ``slack``, each to one of the shard's ``pieces``."""
+    """Sends fingerprints to the shards within ``slack``, each to one of the shard's ``pieces``.
+
+    Its ``lot`` picks the piece, so fingerprints in order of their lots travel in few, long lists.
+    """
 
     top: VantageTree
     slack: int
@@ -142,24 +149,24 @@ class _Route:
 
     def send(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = batch["fingerprint"].to_numpy().view(np.uint64)
-            for first in range(0, len(points), _ROUTED_AT_ONCE):
-                yield self._packed(points[first : first + _ROUTED_AT_ONCE])
-
-    def _packed(self, points: np.ndarray) -> pa.RecordBatch:
-        points, shards, slack = _visits(self.top, points, self.slack)
-        pieces = ((points * _SCRAMBLER) >> 32).astype(np.int64) % self.pieces[shards]
-        groups, lists = pack(pieces * self.top.leaves + shards, points.view(np.int64), slack)
+            for first in range(0, len(batch), _ROUTED_AT_ONCE):
+                yield self._packed(batch.slice(first, _ROUTED_AT_ONCE))
+
+    def _packed(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        points = batch["fingerprint"].to_numpy()
+        rows, shards, slack = _visits(self.top, points.view(np.uint64), self.slack)
+        pieces = batch["lot"].to_numpy()[rows] * self.pieces[shards] >> _LOT_BITS
+        groups, lists = pack(pieces * self.top.leaves + shards, points[rows], slack)
         piece, shard = np.divmod(groups, self.top.leaves)
         columns = [shard, piece, self.copies[shard], *lists]
         return pa.record_batch(columns, ["shard", "piece", "copies", "fingerprints", "slack"])
 
 
 def _visits(top: VantageTree, points: np.ndarray, slack: int) -> tuple[np.ndarray, ...]:
-    """Fingerprint, shard and slack left. A pair across two shards is sought in the later only."""
+    """Index, shard and slack left. A pair across two shards is sought in the later only."""
     rows, shards, left = top.reach(points, np.full(len(points), slack, np.int8))
     onward = shards >= top.homes(points)[rows]
-    return points[rows[onward]], shards[onward], left[onward]
+    return rows[onward], shards[onward], left[onward]
 
 
 def _link(residents: pa.Table, queries: pa.Table, masks: list[int], max_bits: int) -> pa.Table:

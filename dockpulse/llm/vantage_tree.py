@@ -19,14 +19,19 @@ _PAIRS_AT_ONCE = 1 << 22
 
 
 def bands(depth: int) -> list[int]:
-    """A bit mask for each level. Their width is odd, so that a radius can halve a node."""
-    width = (64 // max(depth, 1) - 1) | 1
-    return [((1 << width) - 1) << (level * width) for level in range(depth)]
+    """A bit mask for each level. Their width is odd, so that a radius can halve a node.
+
+    Wider bands prune more, so spare bits go to the top, where crossing a boundary costs a shuffle.
+    """
+    narrow = (64 // max(depth, 1) - 1) | 1
+    widths = [narrow + 2 * (2 * level + 2 <= 64 - narrow * depth) for level in range(depth)]
+    return [((1 << width) - 1) << sum(widths[:level]) for level, width in enumerate(widths)]
 
 
 class VantageTree:
     """A complete binary tree in which node ``n`` of a level has the children ``2n`` and ``2n + 1``.
 
+    A node's vantage point is the greatest of its fingerprints and its radius their median distance.
     Any fingerprint has one home leaf, whether or not the tree was grown from it.
     """
 
