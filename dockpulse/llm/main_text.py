@@ -70,7 +70,8 @@ def train(labelled: DataFrame, max_pages: int = 1_500, passes: int = 12) -> Cont
 def extract(pages: DataFrame, model: ContentModel) -> DataFrame:
     """The blocks of each whole page that are more likely article than not, in page order.
 
-    A null or empty page has the empty text. Every row gets a result, whatever its id and address.
+    A null or empty page has the empty text. Repeated rows and null ids each get a result.
+    Pages of any length are read whole, other columns are ignored, and no rows give no rows.
 
     Args:
         pages: Rows with ``page_id``, ``url`` and ``html``.

@@ -83,7 +83,8 @@ def scan(
     rule's candidates, and only these are verified with the pattern. A rule that has no mandatory
     trigram is verified on every text.
 
-    A null text has no secrets. Every row gets a result, whatever its id.
+    A null or empty text has no secrets. Repeated rows and null ids each get a result.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
 
     Args:
         docs: Rows with ``doc_id`` and ``text``.

@@ -85,7 +85,8 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache: str) -> DataFrame
     One text of each digest that it lacks is encoded, and the new counts are appended in one step.
     An interrupted run therefore adds nothing, and entries that two runs both added do no harm.
 
-    A null text is empty and has no tokens. Every row gets a result, whatever its id.
+    A null text is empty and has no tokens. Repeated rows and null ids each get a result.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
 
     Args:
         docs: Rows with ``doc_id`` and ``text``.
