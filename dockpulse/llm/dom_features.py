@@ -19,81 +19,104 @@ _NAMED_PARTS = {
 _PART_OF_WORD = {word: part for part, words in _NAMED_PARTS.items() for word in words.split()}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PARAGRAPH_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote ul ol li".split())
-_FRAMING_TAGS = frozenset("aside dialog footer header nav".split())
+_FRAMING_TAGS = frozenset("aside dialog footer form header nav".split())
 _SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 
 
 def node_features(nodes: list[Node]) -> list[list[str]]:
     """The names of the features that each node has."""
-    count = len(nodes)
-    chars = [len(node.text) for node in nodes]
-    linked = [node.linked for node in nodes]
-    blocks = [int(node.tag == TEXT) for node in nodes]
-    controls = [node.controls for node in nodes]
-    # The unlinked text that a node holds in its own paragraphs, with no container in between.
-    own_prose = [size - links for size, links in zip(chars, linked)]
-    last = list(range(count))
-    for index in range(count - 1, 0, -1):
-        parent, tag = nodes[index].parent, nodes[index].tag
-        chars[parent] += chars[index]
-        linked[parent] += linked[index]
-        blocks[parent] += blocks[index]
-        controls[parent] += controls[index]
-        last[parent] = max(last[parent], last[index])
-        if tag == TEXT or tag in _PARAGRAPH_TAGS:
-            own_prose[parent] += own_prose[index]
-
-    prose = max(chars[0] - linked[0], 1)
-    parts = [_named_parts(node.names) for node in nodes]
-    # The likeliest body of the article: the most prose outside parts that are marked as other.
-    marked = []
-    for node, own_parts in zip(nodes, parts):
-        other = node.tag in _FRAMING_TAGS or bool(own_parts) and "article" not in own_parts
-        marked.append(other or node.parent >= 0 and marked[node.parent])
-    densest = max(range(count), key=lambda index: own_prose[index] / (10 if marked[index] else 1))
-    titles = [index for index, node in enumerate(nodes) if node.tag == "h1"]
-    title = max(titles, key=own_prose.__getitem__, default=-1)
-    twins = Counter((node.parent, node.tag, node.names) for node in nodes)
-    previous_tag = {}
-
-    def relation(index: int, anchor: int) -> str:
-        parent = max(nodes[index].parent, 0)
-        if anchor < 0 or index <= anchor <= last[index]:
-            return "none" if anchor < 0 else "is" if anchor == index else "holds"
-        side = "before" if index < anchor else "within" if index <= last[anchor] else "after"
-        return f"just {side}" if parent <= anchor <= last[parent] else side
-
-    features = []
+    page, previous_tag, features = _Page(nodes), {}, []
     for index, node in enumerate(nodes):
-        size, tag = chars[index], node.tag
-        kind = "text" if tag == TEXT else "paragraph" if tag in _PARAGRAPH_TAGS else "container"
-        to_title, to_densest = relation(index, title), relation(index, densest)
-        own = [
-            f"tag {tag}",
-            f"{kind} in {nodes[node.parent].tag if index else None}",
+        features.append(page.describe(index, previous_tag.get(node.parent)))
+        if page.chars[index]:
+            previous_tag[node.parent] = node.tag
+    return features
+
+
+class _Page:
+    """Totals over each node's subtree, and the two landmarks that nodes are placed against.
+
+    Attributes:
+        own_prose: The unlinked text of a node's own paragraphs, with no container in between.
+        last: The last node of each subtree.
+        marked: Whether a node lies in an element whose tag or name suggests boilerplate.
+        title: The longest main heading, or -1.
+        densest: The node with the most prose of its own, where marked prose counts little.
+    """
+
+    def __init__(self, nodes: list[Node]):
+        self.nodes = nodes
+        self.chars = [len(node.text) for node in nodes]
+        self.linked = [node.linked for node in nodes]
+        self.blocks = [int(node.tag == TEXT) for node in nodes]
+        self.controls = [node.controls for node in nodes]
+        self.own_prose = [len(node.text) - node.linked for node in nodes]
+        self.last = list(range(len(nodes)))
+        for index in range(len(nodes) - 1, 0, -1):
+            parent = nodes[index].parent
+            for total in (self.chars, self.linked, self.blocks, self.controls):
+                total[parent] += total[index]
+            if _kind(nodes[index].tag) != "container":
+                self.own_prose[parent] += self.own_prose[index]
+            self.last[parent] = max(self.last[parent], self.last[index])
+
+        headings = [index for index, node in enumerate(nodes) if node.tag == "h1"]
+        self.title = max(headings, key=self.own_prose.__getitem__, default=-1)
+        self.twins = Counter((node.parent, node.tag, node.names) for node in nodes)
+        self.parts = [_named_parts(node.names) if node.names else [] for node in nodes]
+        self.marked = []
+        for index, (node, parts) in enumerate(zip(nodes, self.parts)):
+            suspect = node.tag in _FRAMING_TAGS or any(part != "article" for part in parts)
+            suspect &= not index <= self.title <= self.last[index]
+            self.marked.append(suspect or index > 0 and self.marked[node.parent])
+        weighed = [prose / (1 + 30 * marked) for prose, marked in zip(self.own_prose, self.marked)]
+        self.densest = weighed.index(max(weighed))
+
+    def describe(self, index: int, previous_tag: str | None) -> list[str]:
+        node, size, linked = self.nodes[index], self.chars[index], self.linked[index]
+        kind, marked = _kind(node.tag), self.marked[index]
+        title, densest = self._relation(index, self.title), self._relation(index, self.densest)
+        features = [
+            f"tag {node.tag}",
+            f"{kind} in {self.nodes[node.parent].tag if index else None}",
+            f"{kind} follows {previous_tag}",
             f"{kind} size {size.bit_length()}",
-            f"{kind} linked {(4 * linked[index] + size - 1) // max(size, 1)}",
-            f"{kind} title {to_title}",
-            f"{kind} title {to_title} densest {to_densest}",
-            f"{kind} marked {marked[index]} densest {to_densest}",
-            f"{kind} follows {previous_tag.get(node.parent)}",
+            f"{kind} linked {(4 * linked + size - 1) // max(size, 1)}",
+            f"{kind} marked {marked}",
+            f"{kind} title {title}",
+            f"{kind} title {title} densest {densest} marked {marked}",
+            *(f"named {part} {title == 'holds'}" for part in self.parts[index]),
         ]
-        if size == chars[0]:
-            own.append(f"all of the page in {tag}")
+        if size == self.chars[0]:
+            features.append(f"all of the page in {node.tag}")
         if kind == "text":
-            own.append(f"sentence {node.text.endswith(_SENTENCE_ENDS)}")
+            features.append(f"sentence {node.text.endswith(_SENTENCE_ENDS)}")
         if kind == "container":
-            own += [
-                f"share {5 * (size - linked[index]) // prose} title {to_title}",
-                f"own {4 * own_prose[index] // max(size, 1)} blocks {blocks[index].bit_length()}",
-                f"twins {min(twins[node.parent, tag, node.names], 3)} {tag}",
-                f"controls {bool(controls[index])} title {to_title}",
+            share = 5 * (size - linked) // max(self.chars[0] - self.linked[0], 1)
+            own = 4 * self.own_prose[index] // max(size, 1)
+            features += [
+                f"share {share} title {title}",
+                f"own {own} blocks {self.blocks[index].bit_length()}",
+                f"twins {min(self.twins[node.parent, node.tag, node.names], 3)} {node.tag}",
+                f"controls {bool(self.controls[index])} title {title}",
             ]
-        own += [f"named {part} {to_title == 'holds'}" for part in parts[index]]
-        if size:
-            previous_tag[node.parent] = tag
-        features.append(own)
-    return features
+        return features
+
+    def _relation(self, index: int, landmark: int) -> str:
+        if landmark < 0:
+            return "none"
+        if index <= landmark <= self.last[index]:
+            return "is" if index == landmark else "holds"
+        if index < landmark:
+            side = "before"
+        else:
+            side = "within" if index <= self.last[landmark] else "after"
+        parent = self.nodes[index].parent
+        return f"just {side}" if parent <= landmark <= self.last[parent] else side
+
+
+def _kind(tag: str) -> str:
+    return "text" if tag == TEXT else "paragraph" if tag in _PARAGRAPH_TAGS else "container"
 
 
 def _named_parts(names: str) -> list[str]:

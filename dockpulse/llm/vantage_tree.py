@@ -4,8 +4,8 @@ Each node has a vantage point and a radius, and splits its fingerprints by their
 from that point into an inner and an outer half. By the triangle inequality, a query that misses a
 half by ``g`` differs from all its fingerprints in ``g`` bits or more.
 
-Over all 64 bits nearly every distance lies within a few bits of 32, so that bound would seldom
-prune. Each level therefore measures distance in a band of bits of its own. The distances in
+Over all 64 bits nearly every distance lies within a few bits of 32, so that bound prunes
+weakly. Each level therefore measures distance in a band of bits of its own. The distances in
 disjoint bands add up, and so do the bounds along a path: a query starts with a slack of the
 largest distance wanted, pays ``g`` for each boundary it crosses, and is pruned when it cannot pay.
 """
