@@ -78,7 +78,7 @@ def draft_folder(spark: SparkSession, table: str) -> Iterator[str]:
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a draft or part of a workspace. Nothing else is ever deleted."""
+    """Delete a folder that the caller itself made in this run. Nothing else is ever deleted."""
     system, target = _resolve(spark, path)
     system.delete(target, True)
 

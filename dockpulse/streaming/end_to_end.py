@@ -62,6 +62,7 @@ def pair_new_loads(
     them a step covers is recorded before it writes, so an interrupted step is repeated as it was.
     """
     spark, progress = job.spark, job.path("checkpoint/progress")
+    sinks.create(spark)
     loads = {topic: topic.loads(spark) for topic in (stations, weather)}
     present = [len(loads[stations]), len(loads[weather])]
 

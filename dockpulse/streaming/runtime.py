@@ -100,20 +100,26 @@ class StreamJob:
         """Start appending what ``step`` finds in each batch and in the rows left by the last one.
 
         The step gets both with a flag ``carried``, and returns the rows to append and those to
-        leave. These go to two tables in turn, so a repeated batch still finds its predecessor's.
+        leave. These are stored under the batch's number, so a repeated batch still finds its
+        predecessor's. A run removes those of its own that no batch can need again.
         """
+        own = set()
+
+        def folder(number: int) -> str:
+            return self.path(f"carried/load={number}")
 
         def handle(batch: DataFrame, number: int) -> None:
-            if number:
-                left = self.read(f"carried/{(number - 1) % 2}", batch.schema)
-            else:
-                left = parquet.no_rows(self.spark, batch.schema)
+            if not files.exists(self.spark, folder(number)):
+                own.add(number)
+            left = parquet.read_folder(self.spark, folder(number - 1), batch.schema)
             with cached(batch):
                 new = batch.withColumn("carried", F.lit(False))
                 found, kept = step(new.unionByName(left.withColumn("carried", F.lit(True))))
-                turn = f"carried/{number % 2}"
-                parquet.write_table(kept.select(*batch.columns), self.folder, turn)
+                parquet.append_once(kept.select(*batch.columns), self.path("carried"), str(number))
                 parquet.append_once(found, self.path(table), self.load_name(number))
+            if number - 2 in own:
+                own.remove(number - 2)
+                files.remove_own(self.spark, folder(number - 2))
 
         return self.for_each_batch(rows, handle)
 
