@@ -81,7 +81,7 @@ def winnow(texts: DataFrame, guarantee: int) -> DataFrame:
         with_costly_column(texts, "hashes", F.transform(_starts("words", gram), gram_hash))
         .withColumn("run_start", F.explode(_starts("hashes", width)))
         .withColumn("position", lowest(start))
-        .where(F.when(start > 1, F.col("position") != lowest(start - 1)).otherwise(True))
+        .where((start == 1) | (F.col("position") != lowest(F.greatest(start - 1, F.lit(1)))))
         .withColumn("fingerprint", F.get("hashes", F.col("position") - 1))
         .drop("hashes", "run_start")
     )

@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from dockpulse.llm import corpus
@@ -120,7 +120,7 @@ def spanning_links(distinct: DataFrame, count: int, max_bits: int, shard_size: i
         arrivals = np.bincount(_visits(top, sample, slack)[1], minlength=top.leaves)
         return 1 + (arrivals * (count / max(len(sample), 1) / capacity)).astype(np.int64)
 
-    def routed(route: _Route, piece: str, copy: str):
+    def routed(route: _Route, piece: str, copy: str) -> GroupedData:
         sent = allotted.sortWithinPartitions("lot").mapInArrow(route.send, _ROUTED)
         copied = sent.withColumnRenamed("piece", piece).withColumn(copy, every_salt(sent.copies))
         return copied.groupBy("shard", "part", "lane")
