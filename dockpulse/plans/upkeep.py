@@ -8,7 +8,7 @@ import datetime
 import math
 from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.catalog import query
@@ -100,7 +100,7 @@ def merge_files(history: ArchiveTable) -> None:
 def _joined_summaries(parts: DataFrame) -> DataFrame:
     """One row per station and hour, however many runs have summarized some of its rows."""
 
-    def mean(name: str, rows: str):
+    def mean(name: str, rows: str) -> Column:
         return F.try_divide(F.sum(F.col(name) * F.col(rows)), F.sum(rows)).alias(name)
 
     return parts.groupBy("station_id", "hour_start").agg(
