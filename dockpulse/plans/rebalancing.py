@@ -29,10 +29,9 @@ VAN_BIKES = 20
 TOUR_STOPS = 24
 DISTRICT_STOPS = 500
 
-# The edges of the cubes within which tours are planned. Each grid is laid out in four positions,
-# and two stations less than a quarter of an edge apart share a cube in one of them.
-DISTRICT_EDGES_M = (4_000, 32_000, 256_000)
-_GRIDS = [(edge, edge * shift / 4) for edge in DISTRICT_EDGES_M for shift in range(4)]
+# The edge and shift, in metres, of each grid of cubes within which tours are planned. The coarsest
+# lies in four positions, in one of which any two stations within a quarter of an edge share a cube.
+_GRIDS = [(4_000, 0), (32_000, 2_000), *((256_000, 64_000 * shift) for shift in range(4))]
 
 _STOP = record(route_id=LONG, stop_no=INT, change=INT, van_bikes=INT, leg_m=INT)
 _PLANNED = record(
