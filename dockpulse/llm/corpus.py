@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockpulse.operators import joins
+from dockpulse.schemas import LONG, record
 from dockpulse.sources import tables
 from dockpulse.sources.parquet import spread_if_small
 from dockpulse.sources.scratch import materialize_with
@@ -73,7 +74,9 @@ def boxed(docs: DataFrame, keep_repeats: bool = True) -> DataFrame:
 
     Without ``keep_repeats`` a key has one row: the first in the order of the other columns.
     """
-    rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+    # Stored keys have nullable fields. Were a join to cast this one, it would shuffle once more.
+    key = row_key().cast(record(doc_id=docs.schema["doc_id"].dataType, text_hash=LONG))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
     if keep_repeats:
         return rows
     repeats = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from dockpulse.llm import corpus, decontamination, secret_scan
+from dockpulse.operators import joins
 from tests.llm.texts import documents, odd_rows, prose
-from tests.support import records, values
+from tests.support import physical_plan, records, values
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -37,6 +38,17 @@ def test_exactly_one_row_of_each_group_stays(spark, sample_dir):
     assert values(kept, "doc_id") == [(None,), (2,), (7,), (9,)]
 
 
+@pytest.mark.parametrize("name", ["simhash_near_dedup", "source_mixing"])
+def test_texts_are_shuffled_once_when_nothing_can_be_broadcast(spark, monkeypatch, name):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    result = STAGES[name](session, documents(session, [(1, "a"), (2, "a"), (3, "b")]), "")
+    assert physical_plan(result).count("Exchange hashpartitioning(key") == 2
+    assert "hashpartitioning(cast" not in physical_plan(result)
+    assert result.count() == (2 if name == "simhash_near_dedup" else 3)
+
+
 def test_the_pipeline_removes_planted_faults_and_keeps_clean_documents(spark, sample_dir, tmp_path):
     docs, labels = corpus.documents(spark, sample_dir), corpus.labels(spark, sample_dir)
     benchmark = corpus.benchmark(spark, sample_dir)
