@@ -3,7 +3,9 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from typing import NamedTuple
+
+from dockpulse.llm import markup
 
 TEXT = "#text"
 
@@ -58,82 +60,101 @@ def parse(html: str) -> list[Node]:
     is a space and two in a row end a block. Scripts, styles and hidden elements are left out.
     """
     builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    for kind, content, attribute_text in markup.tokens(html):
+        if kind == markup.START:
+            builder.start(content, attribute_text)
+        elif kind == markup.END:
+            builder.end(content)
+        else:
+            builder.add_text(content)
     builder.end_text()
     return builder.nodes
 
 
-class _TreeBuilder(HTMLParser):
+class _Element(NamedTuple):
+    """An element that is still open.
+
+    Attributes:
+        block: The index of the node that takes its content.
+        scope: The tag of the innermost element, up to this one, that a new block may end.
+    """
+
+    tag: str
+    names: str
+    block: int
+    scope: str
+    unseen: bool
+
+
+class _TreeBuilder:
     def __init__(self):
-        super().__init__()
         self.nodes = [Node(-1, "body")]
-        # Each open element's tag and names, the block that it lies in, and whether it is unseen.
-        self._open = [("body", "", 0, False)]
+        self._open = [_Element("body", "", 0, "body", False)]
         self._open_tags = Counter()
         self._pieces, self._names, self._linked, self._after_break = [], "", 0, False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attribute_text: str) -> None:
+        """Open an element, or apply a line break."""
+        current = self._open[-1]
         if tag in _CONTROLS:
-            self.nodes[self._open[-1][2]].controls += 1
-        if tag == "hr" or tag == "br" and self._after_break:
+            self.nodes[current.block].controls += 1
+        if tag not in _VOID and tag not in _DOCUMENT:
+            self._begin(tag, attribute_text)
+        elif current.unseen:
+            return
+        elif tag == "hr" or tag == "br" and self._after_break:
             self.end_text()
         elif tag == "br":
-            self.handle_data(" ")
+            self.add_text(" ")
             self._after_break = True
-        elif tag not in _VOID and tag not in _DOCUMENT:
-            self._begin(tag, dict(attrs))
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
+        """Close the innermost open element with this tag, if any, and all that it holds."""
         closed = None
         while closed != tag and self._open_tags[tag]:
-            if self._open[-1][2] != self._open[-2][2]:
+            if self._open[-1].block != self._open[-2].block:
                 self.end_text()
-            closed = self._open.pop()[0]
+            closed = self._open.pop().tag
             self._open_tags[closed] -= 1
 
-    def handle_data(self, data: str) -> None:
-        tag, names, _, unseen = self._open[-1]
-        blank = data.isspace()
-        if unseen or blank and not self._pieces:
+    def add_text(self, data: str) -> None:
+        """Extend the current block's text, unless it is hidden."""
+        current, blank = self._open[-1], data.isspace()
+        if current.unseen or blank and not self._pieces:
             return
         if not self._pieces:
-            self._names = names if tag in _INLINE else ""
+            self._names = current.names if current.tag in _INLINE else ""
         self._pieces.append(data)
         self._after_break &= blank
         if self._open_tags["a"]:
             self._linked += len(data.strip())
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Read ``<![`` as browsers do. The inherited method raises on unknown keywords."""
-        return self.parse_bogus_comment(i, report)
-
     def end_text(self) -> None:
         """Make the text since the last block boundary a leaf of the current block."""
         if text := " ".join("".join(self._pieces).split()):
             linked = min(self._linked, len(text))
-            self.nodes.append(Node(self._open[-1][2], TEXT, self._names, text, linked))
+            self.nodes.append(Node(self._open[-1].block, TEXT, self._names, text, linked))
         self._pieces, self._linked, self._after_break = [], 0, False
 
-    def _begin(self, tag: str, attributes: dict[str, str | None]) -> None:
-        names, hidden = "", False
-        if attributes:
-            names = " ".join(filter(None, map(attributes.get, _NAMING_ATTRIBUTES)))
-            hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
+    def _begin(self, tag: str, attribute_text: str) -> None:
+        names, hidden = _names_and_hiding(attribute_text) if attribute_text else ("", False)
         is_block = tag not in _INLINE and tag not in _WITHOUT_PROSE
         if is_block:
             ended = ("p", *_ENDS.get(tag, ()))
-            while (current := self._current_element()) in ended:
-                self.handle_endtag(current)
-        _, _, block, unseen = self._open[-1]
-        unseen = unseen or bool(hidden) or tag in _WITHOUT_PROSE
+            while self._open[-1].scope in ended:
+                self.end(self._open[-1].scope)
+        parent = self._open[-1]
+        block, unseen = parent.block, parent.unseen or hidden or tag in _WITHOUT_PROSE
         if is_block and not unseen:
             self.end_text()
             self.nodes.append(Node(block, tag, names))
             block = len(self.nodes) - 1
-        self._open.append((tag, names, block, unseen))
+        scope = parent.scope if tag in _INLINE and not hidden else tag
+        self._open.append(_Element(tag, names, block, scope, unseen))
         self._open_tags[tag] += 1
 
-    def _current_element(self) -> str:
-        tag, _, block, unseen = self._open[-1]
-        return tag if unseen else self.nodes[block].tag
+
+def _names_and_hiding(attribute_text: str) -> tuple[str, bool]:
+    attributes = markup.attributes(attribute_text)
+    hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
+    return " ".join(filter(None, map(attributes.get, _NAMING_ATTRIBUTES))), bool(hidden)

@@ -56,6 +56,9 @@ def model(spark):
         ('<div hidden><p>a</div><p style="display: none">b<p>c<span hidden>d</span>', ["c"]),
         ("<ul><li>a<li>b</ul></div></p><table><tr><td>c<td>d<tr><td>e", list("abcde")),
         ("a < b<![odd]> c<svg/>", ["a < b c"]),
+        ("<ul><li hidden><a href=/x/>a<li>b</ul><p hidden><b>c<p>d", ["b", "d"]),
+        ("<p>a<noscript><hr><br></noscript>b</p>", ["ab"]),
+        ('<p>cut off<a href="x', ["cut off"]),
     ],
 )
 def test_blocks_of_untidy_markup(html, expected):
