@@ -4,7 +4,7 @@ import hashlib
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache, partial
+from functools import partial
 from importlib import metadata
 from pathlib import Path
 
@@ -24,6 +24,7 @@ CACHE_SCHEMA = T.StructType().add("content", T.BinaryType()).add("n_tokens", T.L
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 _REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORD_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -74,10 +75,28 @@ class Tokenizer:
 
         if not self.by_word:
             return count
-        count_word = lru_cache(_REMEMBERED_WORDS)(count)
+        count_word = _WordCounts(count).__getitem__
         return lambda text: sum(map(count_word, text.split()))
 
 
+class _WordCounts(dict):
+    """Counts words on demand, and remembers a bounded number of short ones.
+
+    In a script without spaces a word is a whole paragraph, which would fill a task's memory.
+    """
+
+    def __init__(self, count: Callable[[bytes], int]):
+        self._count = count
+
+    def __missing__(self, word: bytes) -> int:
+        tokens = self._count(word)
+        if len(word) <= _REMEMBERED_WORD_BYTES:
+            if len(self) >= _REMEMBERED_WORDS:
+                self.clear()
+            self[word] = tokens
+        return tokens
+
+
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache: str) -> DataFrame:
     """Count the tokens of each whole text, without special tokens, truncation or padding.
 

@@ -1,6 +1,7 @@
 """Token counts against the tokenizer libraries, and the cache behind them."""
 
 import random
+import tracemalloc
 
 import pytest
 import sentencepiece
@@ -45,6 +46,19 @@ def test_counting_word_by_word_is_exact(tokenizer_dir, by_word):
         assert summed(text.encode()) == whole(text), text
 
 
+def test_texts_without_spaces_are_counted_but_not_kept_in_memory(tokenizer_dir, by_word):
+    whole, summed = library_counter(tokenizer_dir / "word_bpe_49k.json"), by_word.counter()
+    texts = [f"{number}{'自転車。' * 200}" for number in range(100)]
+    expected = sum(map(whole, texts))
+    tracemalloc.start()
+    try:
+        assert sum(summed(text.encode()) for text in texts) == expected
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert held < sum(len(text.encode()) for text in texts) / 4
+
+
 def test_only_distinct_misses_are_appended(spark, tmp_path, by_word):
     def run(rows):
         result = count_tokens(documents(spark, rows), by_word, str(tmp_path))
