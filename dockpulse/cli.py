@@ -308,10 +308,10 @@ def _present(result: DataFrame, output: str | None, name: str) -> None:
 def _stream(spark: SparkSession, args: Namespace, start: Callable, *inputs, **settings) -> None:
     """Run ``start(job, *inputs, **settings)`` for as long as the options say."""
     job = StreamJob(spark, args.output, None if args.once or args.drain else args.trigger)
-    run_until_stopped(start(job, *inputs, **settings))
+    run_until_stopped(job, start(job, *inputs, **settings))
     if args.drain:
         job.drain()
-        run_until_stopped(start(job, *inputs, **settings))
+        run_until_stopped(job, start(job, *inputs, **settings))
 
 
 def _rules(args: Namespace) -> Rules:

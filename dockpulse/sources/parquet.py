@@ -1,6 +1,6 @@
 """Parquet reads, and writes that are safe to repeat."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,6 +21,12 @@ def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
 
 
+def one_row(spark: SparkSession, schema: T.StructType, values: Mapping[str, object]) -> DataFrame:
+    """A table of one row, which is null in the columns that ``values`` lacks."""
+    literals = [F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in schema]
+    return spark.range(1, numPartitions=1).select(*literals)
+
+
 def read_folder(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The given columns of a job's output; no rows if the job has written none yet."""
     if not files.exists(spark, path):

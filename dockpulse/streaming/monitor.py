@@ -125,8 +125,7 @@ def write_batch(
     load = job.load_name(number)
     accepted, rejected = pairs.where(name_fits()), pairs.where(~name_fits())
     alerts = accepted.where(is_low(rules))
-    literals = [F.lit(figures.get(f.name)).cast(f.dataType).alias(f.name) for f in STATISTICS]
-    statistics = job.spark.range(1, numPartitions=1).select(*literals)
+    statistics = parquet.one_row(job.spark, STATISTICS, figures)
     writes = [
         partial(sinks.store, sinks.history, accepted, load),
         partial(parquet.append_once, statistics, job.path(STATISTICS_TABLE), load),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from dockpulse.schemas import LONG, record
 from dockpulse.session import overridden, task_count
 from dockpulse.sources import files, parquet
 from dockpulse.sources.scratch import cached, scratch_folder
@@ -45,6 +46,9 @@ END_OF_TIME = 221_845_392_000
 # How far the partitions or files of a topic may run apart while a job reads them in portions.
 ARRIVAL_SKEW_SECONDS = 60
 
+REFUSALS_TABLE = "batch_refusals"
+REFUSALS = record(batch_number=LONG, message_count=LONG, refused_count=LONG, dropped_count=LONG)
+
 Step = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
 
@@ -206,19 +210,23 @@ def watermark_delay(lateness_seconds: int) -> str:
     return f"{lateness_seconds + ARRIVAL_SKEW_SECONDS + 1} seconds"
 
 
-def run_until_stopped(query: StreamingQuery) -> None:
-    """Wait for a query to end, and stop it on SIGINT or SIGTERM. Its failure is raised.
+def run_until_stopped(job: StreamJob, query: StreamingQuery) -> None:
+    """Wait for a job's query to end, and stop it on SIGINT or SIGTERM. Its failure is raised.
+
+    Each batch is logged with the size of the state: when one of two input topics falls silent, the
+    watermark stands still and the state keeps growing.
 
-    Each batch's refused messages are logged, and the size of the state: when one of two input
-    topics falls silent, the watermark stands still and the state keeps growing.
+    A batch that refused untimely messages, or dropped rows that it read out of order, gets a row in
+    the job's :data:`REFUSALS_TABLE`, which shows when a backfill is due. Spark gives these counts
+    only after a batch is committed, so a process that is killed may leave its last ones out.
     """
     asked_to_stop, reported = threading.Event(), -1
     numbers = (signal.SIGINT, signal.SIGTERM)
     before = {number: signal.signal(number, lambda *_: asked_to_stop.set()) for number in numbers}
     try:
         while not query.awaitTermination(1) and not asked_to_stop.is_set():
-            reported = _report(query, reported)
-        _report(query, reported)
+            reported = _report(job, query, reported)
+        _report(job, query, reported)
     finally:
         query.stop()
         for number, handler in before.items():
@@ -235,22 +243,28 @@ def alongside(query: StreamingQuery) -> Iterator[None]:
         query.stop()
 
 
-def _report(query: StreamingQuery, reported: int) -> int:
-    """Log the batches with input after the number ``reported``, and return the last number."""
+def _report(job: StreamJob, query: StreamingQuery, reported: int) -> int:
+    """Report the batches with input after the number ``reported``, and return the last number."""
     if not query.lastProgress or query.lastProgress.batchId <= reported:
         return reported
     for progress in query.recentProgress:
         if progress.batchId <= reported or not progress.numInputRows:
             continue
         reported = progress.batchId
+        refused = sum(figures["refused"] for figures in progress.observedMetrics.values())
+        dropped = sum(part.numRowsDroppedByWatermark for part in progress.stateOperators)
         log.info(
             "batch %d: %d rows read in %.1f s, %d rows of state, %d refused as untimely",
             progress.batchId,
             progress.numInputRows,
             progress.batchDuration / 1_000,
             sum(part.numRowsTotal for part in progress.stateOperators),
-            sum(figures["refused"] for figures in progress.observedMetrics.values()),
+            refused,
         )
-        if dropped := sum(part.numRowsDroppedByWatermark for part in progress.stateOperators):
+        if dropped:
             log.warning("%d rows were read out of arrival order and dropped", dropped)
+        if refused or dropped:
+            counts = dict(zip(REFUSALS.names, (reported, progress.numInputRows, refused, dropped)))
+            row = parquet.one_row(job.spark, REFUSALS, counts)
+            parquet.append_once(row, job.path(REFUSALS_TABLE), str(reported))
     return reported

@@ -13,7 +13,7 @@ from dockpulse import schemas
 from dockpulse.rules import Rules
 from dockpulse.sources.topics import FolderTopic
 from dockpulse.streaming import monitor
-from dockpulse.streaming.runtime import StreamJob, run_until_stopped
+from dockpulse.streaming.runtime import REFUSALS, REFUSALS_TABLE, StreamJob, run_until_stopped
 from tests.support import add_file, crashing, records, station_message, values, weather_message
 
 
@@ -116,20 +116,30 @@ def test_the_log_counts_refused_messages_and_no_reading_leaves_the_jvm(rig, capl
     readings = [station_message(number, 0, delay=delay) for number, delay in delays.items()]
     query = rig.start(readings, [weather_message(1, 0, delay=9_000)])
     with caplog.at_level("INFO", "dockpulse"):
-        run_until_stopped(query)
+        run_until_stopped(rig.job, query)
     assert "3 refused as untimely" in caplog.text
     query.explain()
     plan = capsys.readouterr().out
     assert "StreamingSymmetricHashJoin" in plan and not re.search("Python|Arrow|Pandas", plan)
 
 
+def test_refusals_are_stored_once_even_if_their_batch_pairs_nothing(rig):
+    readings = [station_message(1, 0), station_message(2, 0, delay=601)]
+    query = rig.start(readings, [weather_message(1, 0, delay=9_000)])
+    for _ in range(2):
+        run_until_stopped(rig.job, query)
+    run_until_stopped(rig.job, rig.start([station_message(3, 60)]))
+    assert rig.pairs() == []
+    assert values(rig.job.read(REFUSALS_TABLE, REFUSALS), "*") == [(0, 3, 2, 0)]
+
+
 def test_a_running_monitor_stops_cleanly_on_a_signal(spark, rig):
     rig.job = StreamJob(spark, rig.job.folder, interval="200 milliseconds")
     settings_before = spark.conf.getAll
     query = rig.start([station_message(1, 0)], [weather_message(1, 0)])
     query.processAllAvailable()
     threading.Timer(0.5, os.kill, (os.getpid(), signal.SIGTERM)).start()
-    run_until_stopped(query)
+    run_until_stopped(rig.job, query)
     assert not query.isActive and query.exception() is None
     assert rig.pairs() == [(1, 12.0)]
     assert spark.conf.getAll == settings_before
