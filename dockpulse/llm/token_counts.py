@@ -23,6 +23,7 @@ from dockpulse.sources.scratch import materialize
 CACHE_SCHEMA = T.StructType().add("content", T.BinaryType()).add("n_tokens", T.LongType())
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
+_REMEMBERED_CONTENTS = 100_000
 _REMEMBERED_WORDS = 400_000
 _REMEMBERED_WORD_BYTES = 64
 
@@ -139,8 +140,17 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache: str) -> DataFrame
 
 
 def _encode(tokenizer: Tokenizer, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    count = None
+    """Count each content once. Repeated rows share a key, so all of them come from the join."""
+    count, seen = None, set()
     for batch in batches:
         count = count or tokenizer.counter()
-        counts = pa.array([count(text.as_py()) for text in batch["text"]], pa.int64())
-        yield batch.drop_columns("text").append_column("n_tokens", counts)
+        rows, counts = [], []
+        for row, (content, text) in enumerate(zip(batch["content"].to_pylist(), batch["text"])):
+            if content not in seen:
+                if len(seen) >= _REMEMBERED_CONTENTS:
+                    seen.clear()
+                seen.add(content)
+                rows.append(row)
+                counts.append(count(text.as_py()))
+        firsts = batch.drop_columns("text").take(pa.array(rows, pa.int64()))
+        yield firsts.append_column("n_tokens", pa.array(counts, pa.int64()))

@@ -69,6 +69,19 @@ def test_only_distinct_misses_are_appended(spark, tmp_path, by_word):
     assert run([(6, "d")]) == ([(6, True)], 3)
 
 
+def test_a_task_encodes_repeated_rows_once(spark, tmp_path):
+    calls = spark.sparkContext.accumulator(0)
+
+    class CountingCalls(Tokenizer):
+        def counter(self):
+            return lambda text: calls.add(1) or len(text)
+
+    docs = documents(spark, [(1, "a b")] * 25_000 + [(None, "c")] * 3, partitions=1)
+    result = count_tokens(docs, CountingCalls("tokenizers", b""), str(tmp_path))
+    assert values(result.groupBy("n_tokens").count(), "*") == [(1, 3), (3, 25_000)]
+    assert calls.value == 2
+
+
 def test_hits_come_from_the_cache_even_if_it_holds_them_twice(spark, tmp_path, by_word):
     docs = documents(spark, [(1, "a b")])
     count_tokens(docs, by_word, str(tmp_path / "true"))
