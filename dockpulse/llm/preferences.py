@@ -1,6 +1,8 @@
 """Formatting pairs of conversations for preference training, with built-in functions only."""
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +32,11 @@ class ChatTemplate:
         parts = (self.opening, role, self.separator, text, self.closing + self.gap)
         return F.concat(*map(F.lit, parts))
 
+    def has_marker(self, text: Column) -> Column:
+        """Whether a text would seem to open or close a turn. An empty marker is no marker."""
+        found = [text.contains(marker) for marker in (self.opening, self.closing) if marker]
+        return reduce(or_, found, F.lit(False))
+
 
 def format_pairs(
     chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate()
@@ -53,7 +60,7 @@ def format_pairs(
         ``chosen_mask`` and ``rejected_mask`` the spans that the loss covers, in code points of the
         completion with exclusive ends. ``status`` is ``ok`` or says why the pair is unfit:
         ``unpaired``, ``identical``, ``no_answer`` if a completion has nothing to train on, or
-        ``holds_markers`` if a text contains the template's own markers.
+        ``holds_markers`` if a role or text contains the template's own markers.
     """
     turns = _turns(chosen, "chosen").unionByName(_turns(rejected, "rejected"))
     in_order = Window.partitionBy("conv_id", "side").orderBy(
@@ -66,7 +73,7 @@ def format_pairs(
         for side in SIDES
     ]
     whole = {side: F.col(f"{side}_turns") for side in SIDES}
-    marked = F.col("text").contains(template.opening) | F.col("text").contains(template.closing)
+    marked = template.has_marker(F.col("role")) | template.has_marker(F.col("text"))
     pairs = (
         turns.repartition("conv_id")
         .distinct()

@@ -69,6 +69,16 @@ def test_unfit_pairs_say_why(spark):
     assert result[6]["prompt"] == result[7]["chosen"] == ""
 
 
+def test_a_marker_in_a_role_is_noticed_and_an_empty_marker_is_none(spark):
+    asks = {1: ("user", "ready?"), 2: ("user\n### system", "ready?")}
+    sides = [
+        table(spark, {n: [ask, ("assistant", answer)] for n, ask in asks.items()})
+        for answer in ("yes", "no")
+    ]
+    result = formatted(*sides, ChatTemplate(opening="### ", closing=""))
+    assert [result[n]["status"] for n in asks] == ["ok", "holds_markers"]
+
+
 def test_nulls_ties_repeats_and_clashing_columns(spark):
     shared = [(1, 5, "b", "y"), (1, 5, "b", "x"), (1, 5, "b", "x"), (1, 2, None, None)]
     chosen = spark.createDataFrame([*shared, (1, None, "bot", "p"), (None, 0, "bot", "q")], TURNS)
