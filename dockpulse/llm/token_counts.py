@@ -84,6 +84,7 @@ class _WordCounts(dict):
     """Counts words on demand, and remembers a bounded number of short ones.
 
     In a script without spaces a word is a whole paragraph, which would fill a task's memory.
+    Frequent words tend to come early, so room is made by forgetting the latest quarter.
     """
 
     def __init__(self, count: Callable[[bytes], int]):
@@ -93,7 +94,8 @@ class _WordCounts(dict):
         tokens = self._count(word)
         if len(word) <= _REMEMBERED_WORD_BYTES:
             if len(self) >= _REMEMBERED_WORDS:
-                self.clear()
+                for _ in range(_REMEMBERED_WORDS // 4):
+                    self.popitem()
             self[word] = tokens
         return tokens
 
