@@ -122,7 +122,8 @@ class ArchiveTable:
             is_open = ~F.col("event_date").isin(fixed)
             dated = dated.where(F.assert_true(is_open, "a date was merged or has expired").isNull())
         observed = dated.observe(imported, F.max("id").alias("greatest_id"))
-        parquet.write_partitions(observed, self.path, "event_date", "load")
+        with parquet.small_tasks(rows.sparkSession):
+            parquet.write_partitions(observed, self.path, "event_date", "load")
         self._ids().skip_past(imported.get["greatest_id"])
 
     def first_day(self) -> datetime.date | None:
