@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockpulse import schemas
-from dockpulse.plans import upkeep
+from dockpulse.plans import archiving, upkeep
 from dockpulse.sources import tables
 from dockpulse.sources.archive import ArchiveTable
 from tests.support import T0, history_row, values
@@ -124,3 +124,15 @@ def test_each_small_date_is_merged_by_a_task_of_its_own(session, table, logged_t
         upkeep.merge_files(table)
     assert values(table.read(), *schemas.HISTORY.names) == before
     assert [task.written for task in tasks if task.written] == [2] * 69
+
+
+def test_stored_and_rejected_rows_are_loaded_by_small_tasks(
+    session, table, bulky_dir, logged_tasks, tmp_path
+):
+    name = F.when(F.col("id") % 2 == 0, F.repeat("name", 2)).otherwise(F.col("name"))
+    rows = tables.history(session, bulky_dir).withColumn("name", name)
+    with logged_tasks() as tasks:
+        archiving.load_table(rows, table, str(tmp_path / "rejects"))
+    assert table.read().count() == BULKY_ROWS / 2
+    assert sum(task.written for task in tasks) == BULKY_ROWS
+    assert max(task.read for task in tasks if task.written) < BULKY_ROWS / 6
