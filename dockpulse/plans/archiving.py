@@ -113,18 +113,20 @@ def backfill(
         return 0
 
     since = F.timestamp_seconds(F.lit(first_bucket * rules.bucket_seconds))
-    archived = (
-        history.read()
-        .where(F.col("event_date").isin(days) & (F.col("event_time") >= since))
-        .select(F.col("station_id").alias("known_id"), F.col("event_time").alias("known_time"))
-        .distinct()
-    )
+    recent = history.read().where(F.col("event_date").isin(days) & (F.col("event_time") >= since))
+    archived = recent.select(
+        F.col("station_id").alias("known_id"), F.col("event_time").alias("known_time")
+    ).distinct()
     is_known = [
         F.col("station_id").eqNullSafe(F.col("known_id")),
         F.col("event_time") == F.col("known_time"),
     ]
-    readings = messages.station_readings(stations.read(spark), rules).drop("key", "value", "body")
-    with cached(readings.join(archived, is_known, "anti")) as missing:
+    retained = stations.read(spark)
+    readings = messages.station_readings(retained, rules).drop("key", "value", "body")
+    with (
+        parquet.small_shuffles(retained, recent),
+        cached(readings.join(archived, is_known, "anti")) as missing,
+    ):
         pairs = pair_with_weather(missing, conditions, rules)
         too_long = pairs.where(~name_fits()).withColumn("event_date", utc_date("event_time"))
         unknown = too_long.exceptAll(parquet.read_folder(spark, rejects, too_long.schema))

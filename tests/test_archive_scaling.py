@@ -12,7 +12,7 @@ from dockpulse import schemas
 from dockpulse.plans import archiving, upkeep
 from dockpulse.sources import tables
 from dockpulse.sources.archive import ArchiveTable
-from tests.support import T0, history_row, values
+from tests.support import T0, history_row, values, weather_message, write_tables
 
 DAY = 86_400
 BULKY_ROWS = 200_000
@@ -136,3 +136,20 @@ def test_stored_and_rejected_rows_are_loaded_by_small_tasks(
     assert table.read().count() == BULKY_ROWS / 2
     assert sum(task.written for task in tasks) == BULKY_ROWS
     assert max(task.read for task in tasks if task.written) < BULKY_ROWS / 6
+
+
+def test_a_backfill_joins_and_writes_in_small_tasks(
+    session, table, bulky_dir, logged_tasks, tmp_path
+):
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table.import_rows(history(session, 10, days=1))
+    weather = tables.weather_topic(write_tables(tmp_path, weather_messages=[weather_message(1, 0)]))
+    stations = tables.station_topic(str(tmp_path / "retained"))
+    body = F.to_json(F.struct("station_id", "name", F.lit(T0).alias("timestamp")))
+    retained = tables.history(session, bulky_dir).select(body.alias("value"))
+    stations.publish(retained.repartition(20), "retained")
+    with logged_tasks() as tasks:
+        added = archiving.backfill(stations, weather, table, str(tmp_path / "rejects"))
+    assert added == BULKY_ROWS - 10 and table.read().count() == BULKY_ROWS
+    assert max(max(task.shuffled, task.written) for task in tasks) < BULKY_ROWS / 3
