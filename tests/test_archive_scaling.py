@@ -153,3 +153,16 @@ def test_a_backfill_joins_and_writes_in_small_tasks(
         added = archiving.backfill(stations, weather, table, str(tmp_path / "rejects"))
     assert added == BULKY_ROWS - 10 and table.read().count() == BULKY_ROWS
     assert max(max(task.shuffled, task.written) for task in tasks) < BULKY_ROWS / 3
+
+
+def test_old_rows_are_grouped_once_and_in_small_tasks(
+    session, table, bulky_dir, logged_tasks, tmp_path
+):
+    table.import_rows(tables.history(session, bulky_dir))
+    with logged_tasks() as tasks:
+        summaries = upkeep.expire(table, str(tmp_path / "hourly"))
+    with logged_tasks() as reading:
+        sizes = values(summaries, "row_count")
+    assert sizes == [(1,)] * (BULKY_ROWS - table.read().count())
+    assert max(task.shuffled for task in tasks if task.read) < len(sizes) / 3
+    assert not any(task.shuffled or task.memory for task in reading)
